@@ -67,7 +67,7 @@ def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*RECORD_KEY)
         .agg(F.min("digest").alias("least"), F.max("digest").alias("greatest"))
     )
-    records = read_table(spark, data_dir, "batch_records").select("delivery_id", *RECORD_KEY, digest)
+    records = json_text_columns(read_table(spark, data_dir, "batch_records")).select("delivery_id", *RECORD_KEY, digest)
     # Null where the key is not held, so such a row counts as neither changed nor unchanged.
     unchanged = (F.col("digest") == F.col("least")) & (F.col("digest") == F.col("greatest"))
     kinds = {
