@@ -48,9 +48,18 @@ def can_cast(source: T.DataType, target: T.DataType) -> bool:
     return any(isinstance(source, family) and isinstance(target, family) for family in (T.NumericType, _TEMPORAL_TYPES))
 
 
-def safe_cast(value: Column, source: T.DataType, field: T.StructField) -> Column:
+def is_conformed(origin: T.StructField, field: T.StructField) -> bool:
+    """Whether a column is known to have a declared field's type and range already."""
+    declared = field.metadata.get(CANONICAL_TYPE)
+    same_type = origin.dataType.simpleString() == field.dataType.simpleString()
+    return same_type and declared in (None, origin.metadata.get(CANONICAL_TYPE))
+
+
+def safe_cast(value: Column, origin: T.StructField, field: T.StructField) -> Column:
     """Cast a flat value to a declared field, or to null if it does not fit."""
-    target = field.dataType
+    if is_conformed(origin, field):
+        return value
+    source, target = origin.dataType, field.dataType
     if not can_cast(source, target):
         raise SchemaMismatch(f"{field.name}: {source.simpleString()} cannot become {target.simpleString()}")
     if source == target or isinstance(source, T.NullType):

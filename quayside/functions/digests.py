@@ -23,11 +23,15 @@ def row_digest(columns: Sequence[str]) -> Column:
 
     Null equals null and differs from empty text.
     """
+    return F.unhex(hex_row_digest(columns))
+
+
+def hex_row_digest(columns: Sequence[str]) -> Column:
     return F.sha2(F.to_json(F.struct(*map(column, columns)), _LOSSLESS_JSON), 256)
 
 
 def bag_digest(digest: Column) -> Column:
-    """Aggregate row digests into one that ignores their order but not their repeats.
+    """Aggregate hex row digests into one that ignores their order but not their repeats.
 
     The digests are cut into 60-bit lanes and added up. Sums combine on the map side, and unlike
     XOR they do not cancel a pair of equal rows. Null digests count as no row.

@@ -7,11 +7,14 @@ leaves are rewritten to values that ``to_json`` renders faithfully, and the resu
 expression per column.
 """
 
+from functools import cache, reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.errors import UnloadableType
+from quayside.functions.text import bind
 from quayside.functions.utc import utc_clock
 
 # Field metadata flag for a list of key/value structs that stands for a map.
@@ -24,6 +27,7 @@ FLOAT_TYPES = (T.FloatType, T.DoubleType)
 _WRITTEN_AS_IS = (T.NullType, T.BooleanType, T.IntegralType, T.StringType, T.BinaryType)
 _WRITTEN_AS_TEXT = (T.DecimalType, T.DateType, T.TimeType, T.TimestampType, T.TimestampNTZType)
 
+_JSON_OPTIONS = {"ignoreNullFields": "false", "timeZone": "UTC"}
 # Control characters whose \u escape has a letter, which Spark writes in upper case.
 _LETTERED_ESCAPES = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
 
@@ -32,21 +36,16 @@ def json_text(value: Column, field: T.StructField) -> Column:
     """Render a nested column. Null stays null; an unusable map key fails the job."""
     if field.metadata.get(MAP_ENTRIES):
         ready = _object(value["key"], value["value"], _entries_type(field), field.name)
-    else:
+    elif _needs_rewrite(field.dataType):
         ready = _json_ready(value, field.dataType, field.name)
-    return compact_json(ready)
+    else:
+        return compact_json(value)
+    return bind(F.to_json(ready, _JSON_OPTIONS), _lower_case_escapes)
 
 
 def compact_json(value: Column) -> Column:
     """Render a value made of text, integers and booleans, with null fields kept."""
-    text = F.to_json(value, {"ignoreNullFields": "false"})
-    # Escaped backslashes are parked as NUL, which JSON text never holds raw, so that the
-    # characters after them are not taken for an escape.
-    lowered = F.replace(text, F.lit("\\\\"), F.lit("\0"))
-    for code in _LETTERED_ESCAPES:
-        lowered = F.replace(lowered, F.lit(f"\\u{code:04X}"), F.lit(f"\\u{code:04x}"))
-    lowered = F.replace(lowered, F.lit("\0"), F.lit("\\\\"))
-    return F.when(text.contains("\\u00"), lowered).otherwise(text)
+    return _lower_case_escapes(F.to_json(value, _JSON_OPTIONS))
 
 
 def scalar_text(value: Column, dtype: T.DataType) -> Column:
@@ -161,11 +160,10 @@ def _json_ready(value: Column, dtype: T.DataType, path: str) -> Column:
 
 def _object(keys: Column, items: Column, dtype: T.MapType, path: str) -> Column:
     """A map with text keys. The check is explicit, so a last-key-wins session cannot bypass it."""
-    texts = _key_texts(keys, dtype)
     if _needs_rewrite(dtype.valueType):
         items = F.transform(items, lambda item: _json_ready(item, dtype.valueType, f"{path}<item>"))
     failure = F.raise_error(f"{path} has a null, non-finite or repeated map key")
-    return F.when(_clash(texts), failure).otherwise(F.map_from_arrays(texts, items))
+    return F.when(_clash(keys, dtype), failure).otherwise(F.map_from_arrays(_key_texts(keys, dtype), items))
 
 
 def _key_texts(keys: Column, dtype: T.MapType) -> Column:
@@ -174,9 +172,11 @@ def _key_texts(keys: Column, dtype: T.MapType) -> Column:
     return F.transform(keys, lambda key: key_text(key, dtype.keyType))
 
 
-def _clash(texts: Column) -> Column:
-    usable = F.array_except(texts, F.array(F.lit(None).cast("string")))
-    return F.array_size(usable) < F.array_size(texts)
+def _clash(keys: Column, dtype: T.MapType) -> Column:
+    """Whether a key has no text, or the text of another. Most types tell without being rendered."""
+    if not isinstance(dtype.keyType, (T.BooleanType, T.IntegralType, *_WRITTEN_AS_TEXT)):
+        keys = _key_texts(keys, dtype)
+    return F.array_size(F.array_except(keys, F.array(F.lit(None)))) < F.array_size(keys)
 
 
 def _unusable(value: Column, dtype: T.DataType) -> Column:
@@ -191,7 +191,7 @@ def _unusable(value: Column, dtype: T.DataType) -> Column:
 
 
 def _unusable_in_map(keys: Column, items: Column, dtype: T.MapType) -> Column:
-    return _clash(_key_texts(keys, dtype)) | _unusable(items, T.ArrayType(dtype.valueType))
+    return _clash(keys, dtype) | _unusable(items, T.ArrayType(dtype.valueType))
 
 
 def _entries_type(field: T.StructField) -> T.MapType:
@@ -203,4 +203,17 @@ def _iso_clock(clock: Column) -> Column:
     """ISO text with no fraction at a whole second, and exactly six digits otherwise."""
     text = F.replace(clock.cast("string"), F.lit(" "), F.lit("T"))
     padded = F.concat(text, F.lit("00000"))
-    return F.regexp_extract(padded, r"\A.*\d\d:\d\d:\d\d(?:\.\d{6})?", 0)
+    return F.regexp_extract(padded, r"\A[^:]++:\d\d:\d\d(?:\.\d{6})?", 0)
+
+
+def _lower_case_escapes(text: Column) -> Column:
+    lowered = reduce(lambda so_far, swap: F.replace(so_far, *swap), _escape_swaps(), text)
+    return F.when(text.contains("\\u00"), lowered).otherwise(text)
+
+
+@cache
+def _escape_swaps() -> list[tuple[Column, Column]]:
+    # Escaped backslashes are parked as NUL, which JSON text never holds raw, so that the characters
+    # after them are not taken for an escape.
+    lettered = [(f"\\u{code:04X}", f"\\u{code:04x}") for code in _LETTERED_ESCAPES]
+    return [(F.lit(old), F.lit(new)) for old, new in [("\\\\", "\0"), *lettered, ("\0", "\\\\")]]

@@ -1,6 +1,7 @@
 """Small building blocks for expressions over text."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -44,6 +45,7 @@ def quote(name: Column) -> Column:
     return F.concat(F.lit("`"), F.replace(name, F.lit("`"), F.lit("``")), F.lit("`"))
 
 
+@cache
 def column(name: str) -> Column:
     """Select a column by its exact name, even if that has dots or backticks."""
     return F.col("`" + name.replace("`", "``") + "`")

@@ -1,0 +1,184 @@
+"""What merging many deliveries, one at a time, comes to. It is worked out on their keys alone.
+
+The functions here take ``mentions``, one narrow row for each delivered row, and ``held``, one for
+each destination row. Both have the key columns, which include ``stream_id``. A mention also has
+its delivery's ``sent_at`` and ``delivery_id``, and its ``turn``, which grows in order of sending.
+
+A delivery fails if it has a key twice that the destination holds by then.
+"""
+
+from collections.abc import Callable, Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from quayside.operators.deliveries import SENT_ORDER, sent_order
+from quayside.operators.merge import has_key
+from quayside.operators.skew import SUM, lookup, running
+
+# What identifies a delivered row.
+ROW_ID = ["delivery_id", "row_no"]
+# The most claims on contested keys that one task follows in order during one pass.
+CLAIMS_PER_TASK = 4096
+
+
+def with_turn(deliveries: DataFrame) -> DataFrame:
+    """Add ``turn``. Being one integer, it lets Spark aggregate by hashing instead of by sorting."""
+    return deliveries.orderBy(*SENT_ORDER).withColumn("turn", F.monotonically_increasing_id())
+
+
+def surviving_rows(held: DataFrame, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The id of the delivered row that each inserted or updated row ends up as.
+
+    No delivery may fail. A key keeps as many rows as it had at first, in the destination or else in
+    its first delivery. If its mentions have ``updates`` set, the last one that matched those rows
+    gives all of them their values. Otherwise new rows stay as they came, and held ones are left out.
+    """
+    rows = mentions.unionByName(held.select(*keys, F.lit(-1).alias("turn")), allowMissingColumns=True)
+    fates = (
+        rows.where(has_key(keys))
+        .groupBy(*keys)
+        .agg(
+            F.min("turn").alias("first_turn"),
+            (F.bool_or("updates") & (F.max("turn") > F.min("turn"))).alias("updated"),
+            *[F.max_by(part, "turn").alias(f"last_{part}") for part in ROW_ID],
+        )
+    )
+    return (
+        lookup(rows, fates, keys)
+        .where(~has_key(keys) | (F.col("turn") == F.col("first_turn")))
+        .select(*[F.when(F.col("updated"), F.col(f"last_{part}")).otherwise(F.col(part)).alias(part) for part in ROW_ID])
+        .where(has_key(ROW_ID))
+    )
+
+
+def repeated_keys(held: DataFrame, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per delivery and key that it has at least twice.
+
+    ``would_fail`` tells whether the key is held by then, if all earlier deliveries are applied.
+    """
+    repeated = _per_delivery(mentions.where(has_key(keys)), keys).where(F.col("batch_rows") > 1)
+    delivered_before = F.col("first_turn") < F.col("turn")
+    return lookup(repeated, _origins(held, mentions, keys), keys, "inner").select(
+        *repeated.columns,
+        "held_rows",
+        delivered_before.alias("delivered_before"),
+        ((F.col("held_rows") > 0) | delivered_before).alias("would_fail"),
+    )
+
+
+def first_failures(held: DataFrame, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stream_id`` and ``failed_at``, the place in sent order of the delivery that stops it."""
+    failing = repeated_keys(held, mentions, keys).where("would_fail")
+    return failing.groupBy("stream_id").agg(F.min(sent_order()).alias("failed_at"))
+
+
+def all_failures(
+    held: DataFrame,
+    mentions: DataFrame,
+    keys: Sequence[str],
+    keep: Callable[[DataFrame], DataFrame],
+    claims_per_task: int = CLAIMS_PER_TASK,
+) -> DataFrame:
+    """The ``delivery_id`` of each delivery that fails when failed ones are skipped.
+
+    A failed delivery inserts nothing, which can save a later one, so outcomes depend on each other.
+    Only *claims* matter: the deliveries' mentions of keys that some delivery repeats. Each pass
+    decides every delivery that depends on no undecided one, and also follows each stream's earliest
+    claims in order, so long chains need few passes. What is left goes to the next pass; nothing is
+    dropped. ``keep`` materialises a DataFrame, which cuts the lineage between passes.
+    """
+    contested = repeated_keys(held, mentions, keys).where("would_fail")
+    contested = contested.select(*keys, (F.col("held_rows") > 0).alias("held")).distinct()
+    claims = lookup(_per_delivery(mentions.where(has_key(keys)), keys), contested, keys, "inner")
+    repeated = (F.col("batch_rows") > 1).alias("repeated")
+    claims = keep(claims.select("stream_id", "turn", "delivery_id", F.struct(*keys).alias("key"), repeated, "held"))
+    failed = []
+    while True:
+        verdicts = keep(_verdicts(claims, keep, claims_per_task))
+        failed.append(verdicts.where("fails").select("delivery_id"))
+        if verdicts.where(F.col("fails").isNull()).isEmpty():
+            return reduce(DataFrame.unionByName, failed)
+        claims = keep(_undecided(claims, verdicts))
+
+
+def change_counts(held: DataFrame, mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``inserted_rows`` and ``updated_rows`` of each upserted delivery. None of them may fail."""
+    per_delivery = _per_delivery(mentions, keys)
+    origins = _origins(held, per_delivery, keys, F.min_by("batch_rows", "turn").alias("first_rows"))
+    matched = F.when(F.col("held_rows") > 0, F.col("held_rows")).when(
+        F.col("first_turn") < F.col("turn"), F.col("first_rows")
+    )
+    return (
+        lookup(per_delivery, origins, keys)
+        .groupBy("delivery_id")
+        .agg(
+            F.sum(F.when(matched.isNull(), F.col("batch_rows")).otherwise(0)).alias("inserted_rows"),
+            F.sum(F.coalesce(matched, F.lit(0))).alias("updated_rows"),
+        )
+    )
+
+
+def _per_delivery(mentions: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return mentions.groupBy(*keys, "turn", *SENT_ORDER).agg(F.count("*").alias("batch_rows"))
+
+
+def _origins(held: DataFrame, mentions: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """For each key, its number of held rows and the turn of the first delivery that has it."""
+    rows = mentions.unionByName(held.select(*keys, F.lit(1).alias("held")), allowMissingColumns=True)
+    by_key = rows.where(has_key(keys)).groupBy(*keys)
+    return by_key.agg(F.count("held").alias("held_rows"), F.min("turn").alias("first_turn"), *more)
+
+
+def _verdicts(claims: DataFrame, keep: Callable[[DataFrame], DataFrame], claims_per_task: int) -> DataFrame:
+    """``fails`` for each claiming delivery: true, false, or null while it is undecided."""
+    earliest = claims.groupBy("key").agg(F.min("turn").alias("first_turn"))
+    deliveries = (
+        lookup(claims, earliest, ["key"], "inner")
+        .groupBy("stream_id", "turn", "delivery_id")
+        .agg(
+            F.count("*").alias("claims"),
+            F.bool_or(F.col("repeated") & F.col("held")).alias("doomed"),
+            F.bool_or(F.col("repeated") & (F.col("first_turn") < F.col("turn"))).alias("waits"),
+        )
+    )
+    deliveries = running(deliveries, ["stream_id"], ["turn"], SUM, F.col("claims"), "claims_so_far", keep=keep)
+    early = F.col("claims_so_far") <= claims_per_task
+    followed = _follow_in_order(lookup(claims, deliveries.where(early), ["delivery_id"], "left_semi"))
+    obvious = F.when(F.col("doomed"), True).when(~F.col("waits"), False)
+    return followed.unionByName(deliveries.where(~early).select("delivery_id", obvious.alias("fails")))
+
+
+def _follow_in_order(claims: DataFrame) -> DataFrame:
+    """Decide each stream's deliveries one after another. The caller bounds the claims per stream."""
+    deliveries = claims.groupBy("stream_id", "turn", "delivery_id").agg(
+        F.bool_or(F.col("repeated") & F.col("held")).alias("doomed"),
+        F.collect_list("key").alias("keys"),
+        F.collect_list(F.when(F.col("repeated"), F.col("key"))).alias("repeats"),
+    )
+    queues = deliveries.groupBy("stream_id").agg(
+        F.sort_array(F.collect_list(F.struct("turn", "delivery_id", "doomed", "keys", "repeats"))).alias("queue")
+    )
+
+    def state(inserted: Column, fails: Column) -> Column:
+        return F.struct(inserted.alias("inserted"), fails.alias("fails"))
+
+    def step(before: Column, delivery: Column) -> Column:
+        fails = delivery["doomed"] | F.arrays_overlap(before["inserted"], delivery["repeats"])
+        inserted = F.when(fails, before["inserted"]).otherwise(F.concat(before["inserted"], delivery["keys"]))
+        return state(inserted, F.array_append(before["fails"], fails))
+
+    no_keys = F.slice(F.col("queue")[0]["keys"], 1, 0)
+    verdicts = F.aggregate("queue", state(no_keys, F.array().cast("array<boolean>")), step)["fails"]
+    paired = queues.select("queue.delivery_id", verdicts.alias("fails"))
+    return paired.select(F.inline(F.arrays_zip("delivery_id", "fails")))
+
+
+def _undecided(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The claims of undecided deliveries; a key is now held if an earlier applied one has it."""
+    judged = lookup(claims, verdicts, ["delivery_id"], "inner")
+    inserted = judged.where(~F.col("fails")).groupBy("key").agg(F.min("turn").alias("inserted_at"))
+    held = F.col("held") | F.coalesce(F.col("inserted_at") < F.col("turn"), F.lit(False))
+    undecided = lookup(judged.where(F.col("fails").isNull()), inserted, ["key"])
+    return undecided.withColumn("held", held).select(claims.columns)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.errors import SchemaMismatch
-from quayside.functions.casts import CANONICAL_TYPE, safe_cast
-from quayside.functions.json_text import NESTED_TYPES, degraded_leaves, has_unusable_key, json_text
+from quayside.functions.casts import is_conformed, safe_cast
+from quayside.functions.json_text import NESTED_TYPES, compact_json, degraded_leaves, has_unusable_key, json_text
 from quayside.functions.text import column
 
 logger = logging.getLogger(__name__)
@@ -18,13 +18,13 @@ PROBLEMS = "problems"
 
 
 def json_text_columns(rows: DataFrame) -> DataFrame:
-    """Replace each struct, list and map column by JSON text.
+    """Replace each struct, list, map and variant column by JSON text.
 
     Names, positions, nullability and metadata stay. Types that text would corrupt raise
     ``UnloadableType`` before any row is read; a column with leaves that have no JSON form is warned
     about once.
     """
-    if not any(isinstance(field.dataType, NESTED_TYPES) for field in rows.schema):
+    if not any(isinstance(field.dataType, (*NESTED_TYPES, T.VariantType)) for field in rows.schema):
         return rows
     return rows.select(*map(_flat, rows.schema))
 
@@ -46,7 +46,7 @@ def conform(rows: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) ->
 
     def strict(field: T.StructField) -> Column:
         source = flat.schema[field.name]
-        value = safe_cast(column(field.name), source.dataType, field)
+        value = safe_cast(column(field.name), source, field)
         if _can_fail(source, field):
             problem = _problem(value, field)
             failure = F.raise_error(F.concat(F.lit(f"a value of {field.name} is "), problem))
@@ -64,7 +64,7 @@ def conform_checked(rows: DataFrame, schema: T.StructType, keep: Sequence[str] =
     """
     flat = _declared_columns(rows, schema, keep)
     casts = {
-        f"_cast_{place}": safe_cast(column(field.name), flat.schema[field.name].dataType, field)
+        f"_cast_{place}": safe_cast(column(field.name), flat.schema[field.name], field)
         for place, field in enumerate(schema)
     }
     values = dict(zip(schema.names, map(F.col, casts)))
@@ -88,11 +88,14 @@ def conform_checked(rows: DataFrame, schema: T.StructType, keep: Sequence[str] =
 
 
 def _flat(field: T.StructField) -> Column:
-    if not isinstance(field.dataType, NESTED_TYPES):
+    if isinstance(field.dataType, NESTED_TYPES):
+        if degraded := "; ".join(degraded_leaves(field)):
+            logger.warning("Column %s has values with no JSON form, which land as text: %s", field.name, degraded)
+        text = json_text(column(field.name), field)
+    elif isinstance(field.dataType, T.VariantType):
+        text = compact_json(column(field.name))
+    else:
         return column(field.name)
-    if degraded := degraded_leaves(field):
-        logger.warning("Column %s has values with no JSON form, which land as text: %s", field.name, "; ".join(degraded))
-    text = json_text(column(field.name), field)
     # The empty text is never used; it tells Spark that the column is still not nullable.
     return (text if field.nullable else F.coalesce(text, F.lit(""))).alias(field.name, metadata=field.metadata)
 
@@ -112,8 +115,7 @@ def _declared_columns(rows: DataFrame, schema: T.StructType, keep: Sequence[str]
 
 
 def _can_fail(source: T.StructField, field: T.StructField) -> bool:
-    narrowed = source.dataType != field.dataType or CANONICAL_TYPE in field.metadata
-    return narrowed or (source.nullable and not field.nullable)
+    return not is_conformed(source, field) or (source.nullable and not field.nullable)
 
 
 def _problem(cast: Column, field: T.StructField) -> Column:

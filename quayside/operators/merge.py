@@ -4,18 +4,16 @@ The rules are those of SQL. Keys compare with ``=``, so a key with a null never
 target row takes the source's values, nulls included, and so does every repeat of it. Unmatched
 source rows are all inserted, repeats included. Two source rows may not update one target row.
 
-A *backlog* is many batches in one DataFrame, told apart and ordered by the ``order`` columns. Its
-functions give what merging the batches one at a time would give, in a fixed number of joins.
-
-Every join looks the target up in a per-key summary of the source. So a small source is broadcast
-and the target is not shuffled at all, and with a large one a hot key is split over many tasks.
+The target is only ever looked up in the source's distinct keys, never joined in full. So a small
+source is broadcast and the target is not shuffled at all, and with a large one a hot key is split
+over many tasks. A full outer join would allow neither.
 """
 
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quayside.errors import AmbiguousMerge, SchemaMismatch
@@ -38,14 +36,25 @@ def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.where(has_key(keys)).select(*map(column, keys)).distinct()
 
 
+def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that come more than once."""
+    return _by_key(rows, keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).drop("_rows")
+
+
 def held_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source's keys that the target holds."""
     return lookup(target.select(*map(column, keys)), distinct_keys(source, keys), keys, "left_semi").distinct()
 
 
-def unmatched(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+def new_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The source rows that a merge inserts."""
-    return lookup(source, held_keys(target, source, keys), keys, "left_anti").select(*map(column, source.columns))
+    return lookup(source, held_keys(target, source, keys), keys, "left_anti").select(*map(column, target.columns))
+
+
+def new_by_content(target: DataFrame, source: DataFrame) -> DataFrame:
+    """The source rows that equal no target row. The whole row is the key, and in it null equals null."""
+    digest = row_digest(target.columns)
+    return new_by_key(target.withColumn(_DIGEST, digest), source.withColumn(_DIGEST, digest), [_DIGEST]).drop(_DIGEST)
 
 
 def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -68,16 +77,15 @@ def merge(
     Raises ``AmbiguousMerge`` at once if two source rows would update the same target row.
     """
     update_columns = columns_to_update(target.columns, keys, update_columns)
-    inserted = unmatched(target, source, keys)
+    inserted = new_by_key(target, source, keys)
     if not update_columns:
         return target.unionByName(inserted)
-    repeated = _by_key(source, keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
-    if ambiguous := held_keys(target, repeated, keys).take(1):
-        raise AmbiguousMerge(f"several rows of the batch match the key {ambiguous[0].asDict()}")
-    # A key that still repeats matches nothing, so it does not matter which of its rows is taken.
-    changes = _by_key(source, keys).agg(F.any_value(_struct(update_columns)).alias(_VALUES))
-    updated = _updated(lookup(target, changes, keys), target.columns, update_columns, F.col(_VALUES).isNotNull())
-    return updated.unionByName(inserted)
+    changes, repeated = source, duplicate_keys(source, keys)
+    if not repeated.isEmpty():
+        if ambiguous := held_keys(target, repeated, keys).take(1):
+            raise AmbiguousMerge(f"several rows of the batch match the key {ambiguous[0].asDict()}")
+        changes = lookup(source, repeated, keys, "left_anti")
+    return _update(target, changes, keys, update_columns, F.col(_VALUES).isNotNull()).unionByName(inserted)
 
 
 def merge_newest(target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
@@ -85,46 +93,9 @@ def merge_newest(target: DataFrame, source: DataFrame, keys: Sequence[str], vers
 
     The outcome is the same in whatever order, and in whatever batches, the rows come.
     """
-    others = columns_to_update(target.columns, keys)
-    changes = source.where(has_key(keys)).select(*map(column, keys), _struct(others).alias(_VALUES))
     newer = F.struct(*[F.col(_VALUES)[name].alias(name) for name in version]) > _struct(version)
-    updated = _updated(lookup(target, changes, keys), target.columns, others, newer)
-    return updated.unionByName(unmatched(target, source, keys))
-
-
-def upsert_backlog(target: DataFrame, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The target after upserting a backlog in which no batch matches ambiguously.
-
-    A key ends with as many rows as it had at first, in the target or else in its first batch, and
-    all of them hold the values of the last batch that matched them.
-    """
-    others = columns_to_update(target.columns, keys)
-    history = _by_key(rows, keys).agg(
-        F.min(_struct(order)).alias("_first"),
-        F.max(_struct(order)).alias("_last"),
-        F.max_by(_struct(others), _struct(order)).alias(_VALUES),
-    )
-    matched = lookup(target, history.select(*map(column, keys), _VALUES), keys)
-    updated = _updated(matched, target.columns, others, F.col(_VALUES).isNotNull())
-    inserted = _first_arrivals(target, rows, history, keys, order)
-    return updated.unionByName(_updated(inserted, target.columns, others, F.col("_last") > F.col("_first")))
-
-
-def new_by_key(target: DataFrame, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The rows that an insert-only merge of a backlog adds: those of each new key's first batch."""
-    history = _by_key(rows, keys).agg(F.min(_struct(order)).alias("_first"))
-    return _first_arrivals(target, rows, history, keys, order).select(*map(column, target.columns))
-
-
-def new_by_content(target: DataFrame, rows: DataFrame, order: Sequence[str] = ()) -> DataFrame:
-    """The rows that a keyless insert adds, from a backlog or, without ``order``, from one batch.
-
-    The whole row is the key, and in it null equals null.
-    """
-    digest = row_digest(target.columns)
-    target, rows = target.withColumn(_DIGEST, digest), rows.withColumn(_DIGEST, digest)
-    added = new_by_key(target, rows, [_DIGEST], order) if order else unmatched(target, rows, [_DIGEST])
-    return added.drop(_DIGEST)
+    updated = _update(target, source, keys, columns_to_update(target.columns, keys), newer)
+    return updated.unionByName(new_by_key(target, source, keys))
 
 
 def columns_to_update(columns: Sequence[str], keys: Sequence[str], chosen: Sequence[str] | None = None) -> list[str]:
@@ -135,23 +106,21 @@ def columns_to_update(columns: Sequence[str], keys: Sequence[str], chosen: Seque
     return others if chosen is None else list(chosen)
 
 
-def _first_arrivals(
-    target: DataFrame, rows: DataFrame, history: DataFrame, keys: Sequence[str], order: Sequence[str]
+def _update(
+    target: DataFrame, changes: DataFrame, keys: Sequence[str], update_columns: Sequence[str], where: Column
 ) -> DataFrame:
-    new_keys = history.join(held_keys(target, rows, keys), list(keys), "left_anti")
-    return lookup(rows, new_keys, keys).where(~has_key(keys) | (_struct(order) == F.col("_first")))
-
+    """The new values travel in a struct, so that a null among them is not mistaken for no match."""
 
-def _updated(rows: DataFrame, columns: Sequence[str], update_columns: Sequence[str], where: Column) -> DataFrame:
     def value(name: str) -> Column:
         if name not in update_columns:
             return column(name)
         return F.when(where, F.col(_VALUES)[name]).otherwise(column(name)).alias(name)
 
-    return rows.select(*map(value, columns))
+    packed = changes.where(has_key(keys)).select(*map(column, keys), _struct(update_columns).alias(_VALUES))
+    return lookup(target, packed, keys).select(*map(value, target.columns))
 
 
-def _by_key(rows: DataFrame, keys: Sequence[str]):
+def _by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     return rows.where(has_key(keys)).groupBy(*map(column, keys))
 
 

@@ -7,24 +7,32 @@ from pyspark.sql import functions as F
 
 from quayside.functions.json_text import json_text
 
+# The most children of one parent that a single task sorts and renders.
+CHILDREN_PER_TASK = 100_000
 
-def fold_as_json(children: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+
+def fold_as_json(
+    children: DataFrame, keys: Sequence[str], name: str, children_per_task: int = CHILDREN_PER_TASK
+) -> DataFrame:
     """One row per parent key, with its children as a JSON array sorted by their columns.
 
-    A parent with very many children is not sorted and rendered by one task. The children are cut
-    into sorted slices of even size, equal ones are counted instead of listed, and each slice renders
-    its own part of the array. Only the finished parts, which are the result, meet in the end.
+    The families are counted first. If one is too large for a task, the children are cut into sorted
+    slices of even size, and each slice renders its own part of an array. Only the finished text,
+    which is the result, then meets in one place.
     """
     fields = [field for field in children.columns if field not in keys]
-    counted = children.groupBy(*keys, *fields).agg(F.count("*").cast("int").alias("copies"))
-    sliced = counted.repartitionByRange(*keys, *fields).select(
-        *keys, F.spark_partition_id().alias("slice"), F.struct(*fields).alias("child"), "copies"
-    )
-    text = F.repeat(F.concat(F.lit(","), json_text(F.col("child"), sliced.schema["child"])), F.col("copies"))
-
-    def joined(order: str, piece) -> F.Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct(order, piece.alias("text"))))["text"], "")
-
-    parts = sliced.groupBy(*keys, "slice").agg(joined("child", text).alias("part"))
-    elements = F.substr(joined("slice", F.col("part")), F.lit(2))
-    return parts.groupBy(*keys).agg(F.concat(F.lit("["), elements, F.lit("]")).alias(name))
+    (largest,) = children.groupBy(*keys).count().agg(F.max("count")).first()
+    if (largest or 0) <= children_per_task:
+        return _arrays(children, keys, fields, name)
+
+    # Copies of one child are told apart by the partition that they come from, so they spread too.
+    ranged = children.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *fields, "_origin")
+    parts = _arrays(ranged.withColumn("_slice", F.spark_partition_id()), [*keys, "_slice"], fields, name)
+    elements = F.substring(name, 2, F.length(name) - 2).alias("elements")
+    in_order = F.sort_array(F.collect_list(F.struct("_slice", elements)))["elements"]
+    return parts.groupBy(*keys).agg(F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias(name))
+
+
+def _arrays(children: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
+    families = children.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+    return families.withColumn(name, json_text(F.col(name), families.schema[name]))

@@ -33,7 +33,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
         left, right = (side.schema[key].dataType.simpleString() for side in (rows, table))
         if left != right:
             raise SchemaMismatch(f"{key} is {left} on one side of a join and {right} on the other")
-    key_hash = F.xxhash64(*map(column, keys))
+    key_hash = F.hash(*map(column, keys))
     joined = rows.withColumn(_KEY_HASH, key_hash).join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
     return joined.drop(_KEY_HASH)
 

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.decimals import digits_after_point, digits_before_point, exact_text, native_decimal
+from quayside.modes import TRUNCATE_INSERT
 from quayside.operators.conform import PROBLEMS, conform_checked
 from quayside.operators.skew import lookup
-from quayside.sinks.batches import append_missing
+from quayside.sinks.batches import append_missing, write_rows
 from quayside.sinks.destination import QUARANTINE, Destination, Transaction
+from quayside.sources.schemas import declared_table
 from quayside.sources.scratch import output_folder
 from quayside.sources.tables import read_table
 
@@ -79,6 +81,24 @@ def conform_strict_batches(spark: SparkSession, data_dir: str, out_dir: str | No
     return batches.join(landed, _TEXT_BATCH, "left").fillna(0, ["landed_rows"])
 
 
+def land_declared(rows: DataFrame, declaration: DataFrame, mode: str, out_dir: str | None = None) -> DataFrame:
+    """Land rows of any schema in the table that its rows of ``endpoint_columns`` declare.
+
+    Columns are matched by name and cast to their canonical types. A row with a value that is missing
+    or out of its type's range goes to the quarantine, with that value's text among its problems.
+    """
+    spark = rows.sparkSession
+    schema, key = declared_table(declaration)
+    checked = conform_checked(rows, schema)
+    destination = Destination.create(spark, output_folder(spark, out_dir), schema, key)
+    with destination.transaction() as transaction:
+        checked = transaction.stage(checked)
+        write_rows(transaction, checked.where(F.col(PROBLEMS).isNull()), mode)
+        write_quarantine = transaction.replace if mode == TRUNCATE_INSERT else transaction.append
+        write_quarantine(checked.where(F.col(PROBLEMS).isNotNull()), QUARANTINE)
+    return destination.read()
+
+
 def conform_widen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit shipments to a narrower declaration: widen numbers, fill a missing column, flag overflow."""
     declared = T.StructType.fromDDL(

@@ -6,12 +6,15 @@ from pyspark.sql import functions as F
 from quayside.functions.json_text import compact_json
 from quayside.functions.text import whole
 from quayside.functions.type_map import to_canonical, to_native
+from quayside.modes import TRUNCATE_INSERT
 from quayside.operators.catalog import (
     BASE_TABLE,
     DATASET,
+    PRIMARY_KEY,
     check_destinations,
     define_tables,
     describe_tables,
+    resolve_catalog,
     user_tables,
 )
 from quayside.operators.chains import is_live
@@ -115,8 +118,45 @@ def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(*ADDRESS, "column_name", drift.alias("drift"), "expected_type", "actual_type")
         .where(F.col("drift").isNotNull())
     )
-    in_both = declared.select(*ADDRESS).distinct().join(columns.select(*ADDRESS).distinct(), ADDRESS)
-    return lookup(differing, in_both, ADDRESS, "left_semi")
+    return _at_common_addresses(differing, declared, columns)
+
+
+def key_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the columns in which an existing table's primary key differs from its declared key.
+
+    A merge matches on the declared key, while readers of the table trust the catalog's. A column is
+    'missing' from the catalog's key or 'extra' in it; the order of a key's columns does not matter.
+    """
+    declared = read_table(spark, data_dir, "endpoint_columns")
+    declared_key = declared.where(F.col("key_position").isNotNull()).select(*ADDRESS, "column_name", "key_position")
+    catalog_key = (
+        read_table(spark, data_dir, "catalog_keys")
+        .where(F.col("constraint_type") == PRIMARY_KEY)
+        .select(*ADDRESS, "column_name", "constraint_type")
+        .distinct()
+    )
+    drift = F.when(F.col("constraint_type").isNull(), "missing").when(F.col("key_position").isNull(), "extra")
+    differing = (
+        declared_key.join(catalog_key, [*ADDRESS, "column_name"], "full")
+        .select(*ADDRESS, "column_name", drift.alias("drift"))
+        .where(F.col("drift").isNotNull())
+    )
+    return _at_common_addresses(differing, declared, read_table(spark, data_dir, "catalog_tables"))
+
+
+def shared_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find warehouse tables that several streams write to, where one's refresh wipes the others' rows."""
+    streams = resolve_catalog(read_table(spark, data_dir, "sync_streams"))
+    return (
+        streams.where(F.col("table_catalog").isNotNull() & (F.col("table_schema") != ""))
+        .groupBy(*ADDRESS)
+        .agg(
+            F.count("*").alias("stream_count"),
+            F.count_if(F.col("write_mode") == TRUNCATE_INSERT).alias("refreshing_streams"),
+            F.min("stream_id").alias("first_stream_id"),
+        )
+        .where(F.col("stream_count") > 1)
+    )
 
 
 def destination_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,3 +188,8 @@ def orphan_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         .fillna({"target_exists": False, "job_count": 0, "droppable": True})
         .select(*ADDRESS, "target_name", "target_exists", "size_bytes", "job_count", "droppable")
     )
+
+
+def _at_common_addresses(rows: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
+    common = left.select(*ADDRESS).distinct().join(right.select(*ADDRESS).distinct(), ADDRESS)
+    return lookup(rows, common, ADDRESS, "left_semi")

@@ -73,6 +73,23 @@ SELECT * FROM (
 SEMI JOIN (SELECT {ADDRESS} FROM endpoint_columns INTERSECT SELECT {ADDRESS} FROM catalog_columns) USING ({ADDRESS})
 WHERE drift IS NOT NULL"""
 
+KEY_DRIFT = f"""
+WITH declared AS (SELECT {ADDRESS}, column_name FROM endpoint_columns WHERE key_position IS NOT NULL),
+actual AS (SELECT {ADDRESS}, column_name FROM catalog_keys WHERE constraint_type = 'PRIMARY KEY')
+SELECT * FROM (
+    SELECT *, 'missing' AS drift FROM (FROM declared EXCEPT FROM actual)
+    UNION ALL SELECT *, 'extra' FROM (FROM actual EXCEPT FROM declared))
+SEMI JOIN (SELECT {ADDRESS} FROM endpoint_columns INTERSECT SELECT {ADDRESS} FROM catalog_tables) USING ({ADDRESS})"""
+
+SHARED_DESTINATIONS = f"""
+SELECT
+    {ADDRESS}, count(*) AS stream_count, count(*) FILTER (write_mode = 'truncate_insert') AS refreshing_streams,
+    min(stream_id) AS first_stream_id
+FROM (SELECT * REPLACE (coalesce(nullif(table_catalog, ''), default_catalog) AS table_catalog) FROM sync_streams)
+WHERE table_catalog <> '' AND table_schema <> ''
+GROUP BY ALL
+HAVING stream_count > 1"""
+
 DESTINATION_PREFLIGHT = """
 SELECT stream_id, resolved_catalog, CASE
     WHEN coalesce(s.table_schema, '') = '' THEN 'no_dataset'

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.digests import bag_digest, empty_bag_digest, row_digest
+from quayside.functions.digests import bag_digest, empty_bag_digest, hex_row_digest
 from quayside.functions.failures import permanent_write_error
 from quayside.functions.load_ids import delivery_token, is_salted
 from quayside.modes import TRUNCATE_INSERT
@@ -23,7 +23,7 @@ def batch_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint each delivery's rows, whatever their order; ``same_as`` is the first with equal rows."""
     contents = (
         read_table(spark, data_dir, "batch_records")
-        .select(*DELIVERY, row_digest(RECORD).alias("digest"))
+        .select(*DELIVERY, hex_row_digest(RECORD).alias("digest"))
         .groupBy(*DELIVERY)
         .agg(F.count("*").alias("record_count"), bag_digest(F.col("digest")).alias("digest"))
     )

@@ -4,10 +4,12 @@ The text is compact and keeps non-ASCII as it is. Null fields and elements are w
 a null cell stays SQL null.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.functions.json_text import has_unusable_key, object_keys
 from quayside.functions.strict_json import json_kind, text_array
@@ -20,17 +22,22 @@ from quayside.sources.tables import RECORD_KEY, declared_schema, read_table
 
 
 def nested_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Land shipments in a table that stores each nested column as JSON text.
+    """Land shipments in a table that stores each nested column as JSON text."""
+    return land_nested(read_table(spark, data_dir, "shipments"), declared_schema("shipments"), ["shipment_id"], out_dir)
+
+
+def land_nested(rows: DataFrame, declared: T.StructType, unique_key: Sequence[str], out_dir: str | None) -> DataFrame:
+    """Create a flat table for rows of a declared, nested schema, land them in it and read it back.
 
     A row with a map key that JSON cannot hold goes to the quarantine whole. A rerun adds nothing.
     """
-    source, key = declared_schema("shipments"), ["shipment_id"]
-    destination = Destination.create(spark, output_folder(spark, out_dir), landing_schema(spark, source), key)
-    shipments = read_table(spark, data_dir, "shipments").withColumn("bad_columns", unusable_key_columns(source))
+    spark = rows.sparkSession
+    destination = Destination.create(spark, output_folder(spark, out_dir), landing_schema(spark, declared), unique_key)
+    checked = rows.withColumn("bad_columns", unusable_key_columns(declared))
     clean = F.size("bad_columns") == 0
     with destination.transaction() as transaction:
-        append_missing(transaction, conform(shipments.where(clean), transaction.schema), key)
-        append_missing(transaction, shipments.where(~clean), key, QUARANTINE)
+        append_missing(transaction, conform(checked.where(clean), transaction.schema), unique_key)
+        append_missing(transaction, checked.where(~clean), unique_key, QUARANTINE)
     return destination.read()
 
 

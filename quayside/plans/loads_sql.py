@@ -74,6 +74,40 @@ SELECT {ROW} FROM (
     UNION ALL SELECT *, 'keyless_insert' FROM ({KEYLESS_INSERT_LOAD})
 ) JOIN accepted USING (stream_id, write_mode)"""
 
+SYNC_REPORT = f"""
+WITH stops AS (
+    SELECT stream_id, 'upsert' AS write_mode, min(place) AS stop FROM {_MATCHED_ROWS} WHERE ambiguous GROUP BY stream_id
+), placed AS (
+    SELECT
+        *, {{'sent': sent_at, 'id': delivery_id}} AS place,
+        write_mode = 'truncate_insert' AND delivery_id NOT IN (SELECT delivery_id FROM {_SINCE_LAST_EMPTYING}) AS wiped
+    FROM batch_deliveries LEFT JOIN {_CHECKED_STREAMS} USING (stream_id) LEFT JOIN stops USING (stream_id, write_mode)
+), outcomes AS (
+    SELECT stream_id, delivery_id, CASE
+        WHEN write_mode IS NULL OR refusal IS NOT NULL OR (stop IS NOT NULL AND place > stop) THEN 'pending'
+        WHEN place = stop THEN 'failed'
+        WHEN wiped THEN 'superseded'
+        WHEN write_mode <> 'keyless_insert' AND row_number() OVER (
+            PARTITION BY stream_id, run_id, batch_seq, payload_sha256, wiped ORDER BY place) > 1 THEN 'replay'
+        ELSE 'applied' END AS outcome
+    FROM placed
+)
+SELECT
+    stream_id, write_mode,
+    CASE
+        WHEN write_mode IS NULL THEN 'unlisted'
+        WHEN refusal IS NOT NULL THEN 'refused'
+        WHEN bool_or(outcome = 'failed') THEN 'stopped'
+        ELSE 'synced' END AS status,
+    refusal,
+    count(*) FILTER (outcome = 'applied') AS applied_deliveries,
+    count(*) FILTER (outcome = 'replay') AS replay_deliveries,
+    count(*) FILTER (outcome = 'superseded') AS superseded_deliveries,
+    count(*) FILTER (outcome = 'pending') AS pending_deliveries,
+    min(delivery_id) FILTER (outcome = 'failed') AS failed_delivery_id
+FROM {_CHECKED_STREAMS} FULL JOIN outcomes USING (stream_id)
+GROUP BY stream_id, write_mode, refusal"""
+
 RESUME_APPEND_AFTER_STOP = f"""
 SELECT delivery_id, row_no, job_id, {ROW}
 FROM {RECORDS}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.digests import row_digest
 from quayside.functions.load_ids import empties_destination
 from quayside.modes import TRUNCATE_INSERT, UPSERT
-from quayside.operators.conflicts import repeated_keys
+from quayside.operators.backlog import repeated_keys, with_turn
 from quayside.operators.conform import json_text_columns
 from quayside.operators.deliveries import (
     APPLIED,
@@ -17,10 +17,11 @@ from quayside.operators.deliveries import (
     first_sendings,
     rows_of,
 )
-from quayside.operators.merge import collapse, has_key, newest
+from quayside.operators.merge import collapse, duplicate_keys, has_key, newest
 from quayside.operators.skew import MAX, lookup, running
 from quayside.plans.loads import open_destination
 from quayside.sinks.batches import BatchId, write_batch
+from quayside.sources.scratch import checkpoint
 from quayside.sources.tables import RECORD, RECORD_KEY, read_table
 
 _ROW = ["stream_id", *RECORD]
@@ -52,7 +53,7 @@ def merge_partial_update(spark: SparkSession, data_dir: str, out_dir: str | None
 def merge_multi_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that a delivery has twice, and tell which of them would make its merge fail."""
     deliveries = read_table(spark, data_dir, "batch_deliveries").select("stream_id", *SENT_ORDER)
-    rows = rows_of(deliveries, read_table(spark, data_dir, "batch_records"))
+    rows = rows_of(checkpoint(with_turn(deliveries)), read_table(spark, data_dir, "batch_records"))
     return repeated_keys(read_table(spark, data_dir, "target_rows"), rows, RECORD_KEY).select(
         "delivery_id", "record_id", "stream_id", "batch_rows", "held_rows", "delivered_before", "would_fail"
     )
@@ -107,8 +108,7 @@ def repair_duplicate_keys(spark: SparkSession, data_dir: str, out_dir: str | Non
     preference = ["updated_at", "account_id", "status", "amount", "note", "tags"]
     destination = open_destination(spark, data_dir, out_dir)
     with destination.transaction() as transaction:
-        counts = transaction.read().where(has_key(RECORD_KEY)).groupBy(*RECORD_KEY).count()
-        files = transaction.files_holding(counts.where(F.col("count") > 1).select(*RECORD_KEY))
+        files = transaction.files_holding(duplicate_keys(transaction.read(), RECORD_KEY))
         transaction.rewrite(files, collapse(transaction.read_files(files), RECORD_KEY, preference))
     return destination.read()
 

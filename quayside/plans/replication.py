@@ -1,21 +1,112 @@
 """Jobs that copy whole tables: discover the schema, map the types, create the destination, fill it."""
 
-import uuid
+import logging
+from concurrent.futures import ThreadPoolExecutor
+from itertools import batched
+from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
-from quayside.modes import TRUNCATE_INSERT
-from quayside.sinks.batches import write_batch
+from quayside.functions.type_map import to_native
+from quayside.modes import INSERT_ONLY, TRUNCATE_INSERT, UPSERT, WRITE_MODES
+from quayside.sinks.batches import BatchId, write_batch
 from quayside.sinks.destination import Destination
-from quayside.sources.schemas import landing_schema
-from quayside.sources.scratch import output_folder
-from quayside.sources.tables import table_path
+from quayside.sources.schemas import DeclaredColumn, destination_schema, landing_schema
+from quayside.sources.scratch import checkpoint, output_folder
+from quayside.sources.tables import ADDRESS, table_path
 
+logger = logging.getLogger(__name__)
 
-def replicate_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    source = spark.read.parquet(table_path(data_dir, "lineitem"))
+_OUTCOME = """
+    table_catalog string, table_schema string, table_name string, status string, failure string, row_count bigint"""
+
+
+def replicate_table(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    table: str = "lineitem",
+    key: str = "l_orderkey,l_linenumber",
+    refreshes: int = 2,
+) -> DataFrame:
+    """Copy a table whose schema is found at run time, by full refresh; each refresh replaces the last.
+
+    Types that cannot land are refused before the destination exists. ``key`` lists, with commas, the
+    columns that are recorded as its unenforced key.
+    """
+    source = spark.read.parquet(table_path(data_dir, table))
     schema = landing_schema(spark, source.schema)
-    destination = Destination.create(spark, output_folder(spark, out_dir), schema, ["l_orderkey", "l_linenumber"])
-    for _ in range(2):
+    destination = Destination.create(spark, output_folder(spark, out_dir), schema, key.split(",") if key else [])
+    for _ in range(refreshes):
         write_batch(destination, source, TRUNCATE_INSERT)
     return destination.read()
+
+
+def replicate_tables(catalog: DataFrame, selection: DataFrame, out_dir: str | None = None, at_once: int = 4) -> DataFrame:
+    """Copy the selected tables of a catalog, each with its own schema, key and write mode.
+
+    ``catalog`` comes from ``describe_tables``. ``selection`` has each chosen table's address, the
+    ``source`` path of its rows as Parquet, and a ``write_mode``; if that is null, a table with a key
+    is upserted and any other refreshed. Tables differ in schema, so each is a Spark job of its own,
+    ``at_once`` of them at a time, and one that fails does not stop the others.
+
+    Returns every table's ``status``: 'copied', 'unchanged', 'failed', 'refused' or 'not_selected'.
+    ``problem`` tells why a table failed, or why it was or would be refused.
+    """
+    spark = catalog.sparkSession
+    folder = output_folder(spark, out_dir)
+    plan = checkpoint(plan_replication(catalog, selection))
+    accepted = plan.where(F.col("source").isNotNull() & F.col("refusal").isNull())
+    outcomes = []
+    with ThreadPoolExecutor(at_once) as pool:
+        for tables in batched(accepted.toLocalIterator(), 16 * at_once):
+            outcomes += pool.map(lambda table: _copy(spark, table, folder), tables)
+    status = F.coalesce("status", F.when(F.col("source").isNull(), "not_selected").otherwise("refused"))
+    return plan.join(spark.createDataFrame(outcomes, _OUTCOME), ADDRESS, "left").select(
+        *ADDRESS,
+        "write_mode",
+        F.array_size("columns").alias("column_count"),
+        F.array_size("primary_key").alias("key_columns"),
+        status.alias("status"),
+        F.coalesce("failure", "refusal").alias("problem"),
+        "row_count",
+    )
+
+
+def plan_replication(catalog: DataFrame, selection: DataFrame) -> DataFrame:
+    """Give every table its write mode, and a ``refusal`` if no destination can be made for it."""
+    keyed, mode, names = F.size("primary_key") > 0, F.col("write_mode"), F.col("columns.name")
+    refusal = (
+        F.when(F.col("columns").isNull(), "not_in_catalog")
+        .when(F.size("columns") == 0, "no_columns")
+        .when(F.exists("columns.type", lambda canonical: to_native(canonical).isNull()), "unmapped_type")
+        .when(F.size(F.array_except("primary_key", names)) > 0, "unknown_key_column")
+        .when(~mode.isin(*WRITE_MODES), "unknown_mode")
+        .when(mode.isin(UPSERT, INSERT_ONLY) & ~keyed, "no_key")
+    )
+    return (
+        catalog.join(selection, ADDRESS, "full")
+        .withColumn("write_mode", F.coalesce(mode, F.when(keyed, UPSERT).otherwise(TRUNCATE_INSERT)))
+        .withColumn("refusal", refusal)
+    )
+
+
+def replica_path(folder: str, address: list[str]) -> str:
+    """Where a table's copy lies. Names are escaped, so that none can lead out of the folder."""
+    return "/".join([folder, *(quote(part, safe="").replace(".", "%2E") or "%" for part in address)])
+
+
+def _copy(spark: SparkSession, table: Row, folder: str) -> tuple:
+    address = [table[part] for part in ADDRESS]
+    try:
+        schema = destination_schema(spark, [DeclaredColumn(*described) for described in table.columns])
+        source = spark.read.parquet(table.source)
+        destination = Destination.create(spark, replica_path(folder, address), schema, table.primary_key)
+        # A refresh is safe to repeat. Any other mode knows a source that it has copied by its content.
+        batch = None if table.write_mode == TRUNCATE_INSERT else BatchId("replication", table.table_name, 1)
+        landed = write_batch(destination, source, table.write_mode, batch)
+        return (*address, "copied" if landed else "unchanged", None, destination.read().count())
+    except Exception as error:
+        logger.exception("Could not copy %s", ".".join(address))
+        return (*address, "failed", f"{type(error).__name__}: {error}".splitlines()[0], None)

@@ -3,16 +3,20 @@
 The destination holds the rows of all streams, told apart by ``stream_id``, and a ledger of the
 deliveries that it has dealt with. The result is what landing the deliveries one at a time would
 give, but the number of Spark jobs does not depend on how many streams and deliveries there are.
-Offering a delivery again changes nothing.
+
+The work goes from narrow data to wide. Replays and refreshes are settled on the delivery log, and
+merges on the rows' keys. Only then are whole records read, once, and only those that survive.
 """
 
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.errors import SchemaMismatch
+from quayside.functions.digests import row_digest
 from quayside.functions.load_ids import empties_destination
+from quayside.functions.text import column
 from quayside.modes import (
     APPEND,
     COMPARING_MODES,
@@ -23,10 +27,11 @@ from quayside.modes import (
     WRITE_MODES,
     check_mode,
 )
-from quayside.operators.conflicts import all_failures, change_counts, first_failures
-from quayside.operators.conform import conform
+from quayside.operators.backlog import ROW_ID, all_failures, change_counts, first_failures, surviving_rows, with_turn
+from quayside.operators.conform import conform, conform_checked
 from quayside.operators.deliveries import (
     APPLIED,
+    DELIVERY,
     FAILED,
     LEDGER_SCHEMA,
     SENT_ORDER,
@@ -35,14 +40,27 @@ from quayside.operators.deliveries import (
     rows_of,
     sent_order,
 )
-from quayside.operators.merge import columns_to_update, distinct_keys, new_by_content, new_by_key, upsert_backlog
+from quayside.operators.merge import columns_to_update, distinct_keys, has_key
 from quayside.operators.skew import lookup
-from quayside.sinks.destination import QUARANTINE, Snapshot, Transaction
+from quayside.sinks.destination import FILE, QUARANTINE, Snapshot, Transaction, file_names
 
 LEDGER = "deliveries"
 MERGE_COUNTS = "merge_counts"
 MERGE_COUNTS_SCHEMA = "delivery_id bigint, inserted_rows bigint, updated_rows bigint"
 
+# What a row is matched by: its stream, and its key or, in a keyless stream, its content.
+_IDENTITY = "_identity"
+_MATCH = ["stream_id", _IDENTITY]
+_DIGEST = "_digest"
+
+
+class _Merges(NamedTuple):
+    """The narrow view of the deliveries that are compared with the destination."""
+
+    mentions: DataFrame
+    held: DataFrame
+    outcomes: DataFrame
+
 
 def read_ledger(snapshot: Snapshot) -> DataFrame:
     """Each delivery dealt with and its outcome. A stopped stream's last one is 'failed'."""
@@ -54,83 +72,106 @@ def land_deliveries(
 ) -> None:
     """Land the deliveries, each given with its ``write_mode``, that the ledger does not have yet.
 
+    A record is identified by its ``delivery_id`` and ``row_no``.
+
     An upsert that matches ambiguously stops its stream: that delivery is recorded as failed, and
     the later ones stay pending. With ``skip_failed`` the stream carries on instead, even one that
     stopped earlier. Failed batches are then quarantined whole, and the table ``merge_counts`` tells
     what each of the others changed.
     """
-    ledger = read_ledger(transaction)
-    if not columns_to_update(transaction.schema.names, transaction.key):
+    schema, ledger = transaction.schema, read_ledger(transaction)
+    if not columns_to_update(schema.names, ["stream_id", *transaction.key]):
         deliveries = deliveries.replace(UPSERT, INSERT_ONLY, "write_mode")
-    plan = transaction.stage(decide_outcomes(pending(deliveries, ledger, skip_failed), ledger))
-    modes = _modes_in(plan, transaction)
+    outcomes = transaction.stage(decide_outcomes(pending(deliveries, ledger, skip_failed), ledger))
+    modes = _modes_in(outcomes)
     if not modes:
         return
 
-    def rows_in(wanted: set[str]) -> DataFrame:
-        applied = plan.where((F.col("outcome") == APPLIED) & F.col("write_mode").isin(*wanted))
-        rows = rows_of(applied.select("stream_id", *SENT_ORDER, "write_mode"), records)
-        return conform(rows, transaction.schema, keep=[*SENT_ORDER, "write_mode"])
-
-    # Rows that are compared with the destination are read several times; the others only once.
-    compared = transaction.stage(rows_in(COMPARING_MODES)) if modes & COMPARING_MODES else None
-    by_mode = {mode: compared.where(F.col("write_mode") == mode) for mode in modes & COMPARING_MODES}
-    emptied = plan.where(empties_destination() & (F.col("outcome") == APPLIED)).select("stream_id")
-
-    files = set()
+    applied = outcomes.where(F.col("outcome") == APPLIED)
+    landing, files = [], set()
+    if modes - COMPARING_MODES:
+        appended = applied.where(F.col("write_mode").isin(APPEND, TRUNCATE_INSERT))
+        landing.append(rows_of(appended.select(*DELIVERY), records))
+    if modes & COMPARING_MODES:
+        merges = _compare(transaction, outcomes, records, modes)
+        if UPSERT in modes:
+            merges = _skip_failures(transaction, merges, records) if skip_failed else _stop_at_failures(transaction, merges)
+            outcomes = merges.outcomes
+            files |= file_names(merges.held.where("updates"))
+        survivors = surviving_rows(merges.held, merges.mentions, _MATCH)
+        landing.append(lookup(survivors, records, ROW_ID, "inner"))
     if TRUNCATE_INSERT in modes:
+        emptied = applied.where(empties_destination()).select("stream_id")
         files |= transaction.files_holding(emptied)
-    if UPSERT in modes:
-        files |= transaction.files_holding(distinct_keys(by_mode[UPSERT], transaction.key))
-    held = transaction.read_files(files)
-    kept = lookup(held, emptied, ["stream_id"], "left_anti") if TRUNCATE_INSERT in modes else held
-    if UPSERT in modes:
-        settle = _skip_failures if skip_failed else _stop_at_failures
-        applied_rows, outcomes = settle(transaction, held, by_mode[UPSERT], plan)
-        kept = upsert_backlog(kept, applied_rows, transaction.key, SENT_ORDER)
-    else:
-        outcomes = plan
 
-    parts = [kept]
-    if modes - COMPARING_MODES:
-        parts.append(rows_in({APPEND, TRUNCATE_INSERT}).drop(*SENT_ORDER, "write_mode"))
-    if INSERT_ONLY in modes:
-        parts.append(new_by_key(transaction.read(), by_mode[INSERT_ONLY], transaction.key, SENT_ORDER))
-    if KEYLESS_INSERT in modes:
-        streams = plan.where(F.col("write_mode") == KEYLESS_INSERT).select("stream_id").distinct()
-        present = lookup(transaction.read(), streams, ["stream_id"], "left_semi")
-        parts.append(new_by_content(present, by_mode[KEYLESS_INSERT], SENT_ORDER))
-    transaction.rewrite(files, reduce(DataFrame.unionByName, parts))
+    kept = transaction.read_files(files)
+    if TRUNCATE_INSERT in modes:
+        kept = lookup(kept, emptied, ["stream_id"], "left_anti")
+    if UPSERT in modes:
+        updated = distinct_keys(merges.mentions.where("updates"), _MATCH)
+        kept = lookup(kept.withColumn(_IDENTITY, _by_key(transaction)), updated, _MATCH, "left_anti").drop(_IDENTITY)
+    transaction.rewrite(files, kept.unionByName(conform(reduce(DataFrame.unionByName, landing), schema)))
     transaction.append(outcomes.where("is_new").select(ledger.columns), LEDGER)
 
 
-def _modes_in(plan: DataFrame, transaction: Transaction) -> set[str]:
-    modes = {row.write_mode for row in plan.select("write_mode").distinct().take(len(WRITE_MODES) + 1)}
+def _modes_in(deliveries: DataFrame) -> set[str]:
+    modes = {row.write_mode for row in deliveries.select("write_mode").distinct().take(len(WRITE_MODES) + 1)}
     for mode in modes:
         check_mode(mode)
-    if modes & {UPSERT, INSERT_ONLY} and "stream_id" not in transaction.key:
-        raise SchemaMismatch("the key of a destination that streams share must include stream_id")
     return modes
 
 
-def _stop_at_failures(
-    transaction: Transaction, held: DataFrame, rows: DataFrame, plan: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The rows before each stream's first failure, and the outcomes up to and including it."""
-    stops = transaction.stage(first_failures(held, rows, transaction.key))
-    stop = F.col("failed_at")
-    applied = lookup(rows, stops, ["stream_id"]).where(stop.isNull() | (sent_order() < stop))
-    reached = lookup(plan, stops, ["stream_id"]).where(stop.isNull() | (sent_order() <= stop))
-    return applied, reached.withColumn("outcome", F.when(sent_order() == stop, FAILED).otherwise(F.col("outcome")))
-
-
-def _skip_failures(
-    transaction: Transaction, held: DataFrame, rows: DataFrame, plan: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """The rows of the deliveries that do not fail, and all outcomes."""
-    failed = all_failures(held, rows, transaction.key, transaction.stage)
-    applied = lookup(rows, failed, ["delivery_id"], "left_anti")
-    transaction.append(lookup(rows, failed, ["delivery_id"], "left_semi").drop("write_mode"), QUARANTINE)
-    transaction.append(change_counts(held, applied, transaction.key), MERGE_COUNTS)
-    marked = plan.join(failed.withColumn("failure", F.lit(FAILED)), "delivery_id", "left")
-    return applied, marked.withColumn("outcome", F.coalesce("failure", "outcome"))
+def _compare(transaction: Transaction, outcomes: DataFrame, records: DataFrame, modes: set[str]) -> _Merges:
+    """Stage the identities of the delivered rows, and of the destination rows that share one."""
+    mode = F.col("write_mode")
+    deliveries = outcomes.where((F.col("outcome") == APPLIED) & mode.isin(*COMPARING_MODES))
+    delivered, stored = conform_checked(records, transaction.schema, keep=ROW_ID), transaction.read_with_files()
+    identities = []
+    if KEYLESS_INSERT in modes:
+        digest = row_digest(transaction.schema.names)
+        delivered = delivered.withColumn(_DIGEST, digest)
+        streams = deliveries.select("stream_id", "write_mode").distinct()
+        stored = lookup(stored.withColumn(_DIGEST, digest), streams, ["stream_id"], "inner")
+        identities.append(F.when(mode == KEYLESS_INSERT, F.struct(*map(column, _own_key(transaction)), _DIGEST)))
+    if modes & {UPSERT, INSERT_ONLY}:
+        identities.append(_by_key(transaction))
+    identity = F.coalesce(*identities).alias(_IDENTITY)
+
+    rows = rows_of(with_turn(deliveries.select("stream_id", *SENT_ORDER, "write_mode")), delivered)
+    updates = (mode == UPSERT).alias("updates")
+    mentions = transaction.stage(rows.select("stream_id", identity, "turn", *SENT_ORDER, "row_no", updates))
+    mentioned = mentions.select(*_MATCH, "updates").distinct()
+    held = transaction.stage(lookup(stored.select("stream_id", identity, FILE), mentioned, _MATCH, "inner"))
+    return _Merges(mentions, held, outcomes)
+
+
+def _stop_at_failures(transaction: Transaction, merges: _Merges) -> _Merges:
+    """Keep the rows before each stream's first failure, and the outcomes up to and including it."""
+    stops = first_failures(merges.held.where("updates"), merges.mentions.where("updates"), _MATCH)
+    stops, stop = transaction.stage(stops), F.col("failed_at")
+    mentions = lookup(merges.mentions, stops, ["stream_id"]).where(stop.isNull() | (sent_order() < stop))
+    reached = lookup(merges.outcomes, stops, ["stream_id"]).where(stop.isNull() | (sent_order() <= stop))
+    outcome = F.when(sent_order() == stop, FAILED).otherwise(F.col("outcome"))
+    return _Merges(mentions, merges.held, reached.withColumn("outcome", outcome))
+
+
+def _skip_failures(transaction: Transaction, merges: _Merges, records: DataFrame) -> _Merges:
+    """Quarantine the deliveries that fail, and count what the others change."""
+    held = merges.held.where("updates")
+    failed = all_failures(held, merges.mentions.where("updates"), _MATCH, transaction.stage)
+    mentions = lookup(merges.mentions, failed, ["delivery_id"], "left_anti")
+    marked = merges.outcomes.join(failed.withColumn("failure", F.lit(FAILED)), "delivery_id", "left")
+    transaction.append(rows_of(marked.where(F.col("failure").isNotNull()).select(*DELIVERY), records), QUARANTINE)
+    transaction.append(change_counts(held, mentions.where("updates"), _MATCH), MERGE_COUNTS)
+    return _Merges(mentions, merges.held, marked.withColumn("outcome", F.coalesce("failure", "outcome")))
+
+
+def _own_key(snapshot: Snapshot) -> list[str]:
+    """The declared key within one stream."""
+    return [name for name in snapshot.key if name != "stream_id"] or snapshot.key
+
+
+def _by_key(snapshot: Snapshot) -> Column:
+    """The identity of a keyed row; null, so that it matches nothing, if part of its key is."""
+    key = _own_key(snapshot)
+    return F.when(has_key(key), F.struct(*map(column, key), F.lit(None).cast("string").alias(_DIGEST)))

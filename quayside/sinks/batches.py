@@ -9,7 +9,7 @@ from dataclasses import astuple, dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.digests import bag_digest, row_digest
+from quayside.functions.digests import bag_digest, hex_row_digest
 from quayside.functions.load_ids import TOKEN_DIGITS
 from quayside.functions.text import column
 from quayside.modes import APPEND, COMPARING_MODES, INSERT_ONLY, KEYLESS_INSERT, TRUNCATE_INSERT, check_mode
@@ -21,7 +21,7 @@ from quayside.operators.merge import (
     merge,
     merge_newest,
     new_by_content,
-    unmatched,
+    new_by_key,
 )
 from quayside.sinks.destination import ROWS, Destination, Transaction
 
@@ -120,7 +120,7 @@ def compact(destination: Destination, small_file_bytes: int = SMALL_FILE_BYTES)
 
 def content_digest(rows: DataFrame) -> str:
     """A fingerprint of flat rows that depends on neither their order nor their partitioning."""
-    digests = rows.select(row_digest(rows.columns).alias("digest"))
+    digests = rows.select(hex_row_digest(rows.columns).alias("digest"))
     return digests.agg(bag_digest(F.col("digest"))).first()[0]
 
 
@@ -133,7 +133,7 @@ def _apply(transaction: Transaction, rows: DataFrame, mode: str, update_columns:
     elif mode == KEYLESS_INSERT:
         transaction.append(new_by_content(transaction.read(), rows))
     elif mode == INSERT_ONLY or not columns_to_update(rows.columns, key, update_columns):
-        transaction.append(unmatched(transaction.read(), rows, key))
+        transaction.append(new_by_key(transaction.read(), rows, key))
     else:
         files = transaction.files_holding(distinct_keys(rows, key))
         transaction.rewrite(files, merge(transaction.read_files(files), rows, key, update_columns))

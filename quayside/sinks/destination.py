@@ -13,7 +13,7 @@ import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,7 @@ from quayside.sources.scratch import shared_folder
 # The destination's own table. Ledgers, quarantines and reports are tables beside it.
 ROWS = "rows"
 QUARANTINE = "quarantine"
+FILE = "_file"
 
 # With no more files than this, rewriting them all is cheaper than finding the affected ones.
 FEW_FILES = 16
@@ -70,11 +71,17 @@ class Snapshot:
         files = self.files()
         if len(files) <= FEW_FILES:
             return files
-        located = self.read().select(*map(column, keys.columns), _file_name())
-        return _names(lookup(located, keys, keys.columns, "left_semi"))
+        return file_names(lookup(self.read_with_files(), keys, keys.columns, "left_semi"))
 
     def files_smaller_than(self, size: int) -> set[str]:
-        return _names(self.read().where(F.col("_metadata.file_size") < size).select(_file_name())) if self.locations() else set()
+        return file_names(self.read_with_files().where(F.col(FILE)["size"] < size))
+
+    def read_with_files(self) -> DataFrame:
+        """The rows, each with the ``name`` and ``size`` of its file in the column ``_file``."""
+        if not self.locations():
+            return self.read().withColumn(FILE, F.lit(None).cast("struct<name:string,size:bigint>"))
+        name = F.substring_index("_metadata.file_path", "/", -3).alias("name")
+        return self.read().withColumn(FILE, F.struct(name, F.col("_metadata.file_size").alias("size")))
 
     def read_files(self, files: Iterable[str]) -> DataFrame:
         return self._scan(self.schema, sorted(files))
@@ -208,6 +215,11 @@ class Destination:
         return int(name.removesuffix(".json")), json.loads(self._versions.read_text(name))
 
 
+def file_names(rows: DataFrame) -> set[str]:
+    """The files that rows of ``read_with_files`` lie in: no more names than Spark's own listing has."""
+    return {row[0] for row in rows.select(F.col(FILE)["name"]).distinct().collect()}
+
+
 def _check_declaration(schema: T.StructType, key: Sequence[str]) -> None:
     for field in schema:
         degraded_leaves(field)
@@ -219,12 +231,3 @@ def _check_declaration(schema: T.StructType, key: Sequence[str]) -> None:
 
 def _types(schema: T.StructType) -> dict[str, str]:
     return {field.name: field.dataType.simpleString() for field in schema}
-
-
-def _file_name() -> Column:
-    return F.substring_index("_metadata.file_path", "/", -3).alias("_file")
-
-
-def _names(located: DataFrame) -> set[str]:
-    """Collects one name per file, which is no more than Spark's own listing of the table."""
-    return {row[0] for row in located.select("_file").distinct().collect()}

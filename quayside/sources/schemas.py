@@ -3,16 +3,18 @@
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.errors import UnloadableType
+from quayside.errors import SchemaMismatch, UnloadableType
 from quayside.functions.casts import CANONICAL_TYPE
 from quayside.functions.json_text import MAP_ENTRIES, degraded_leaves
 from quayside.functions.type_map import to_canonical, to_spark
 from quayside.operators.catalog import with_native_type
 
+MOST_COLUMNS = 10_000
+
 _CANONICAL_NAMES = {
     T.BooleanType: "Boolean",
     T.ByteType: "Int8",
@@ -79,10 +81,20 @@ def landing_schema(spark: SparkSession, source: T.StructType) -> T.StructType:
     columns = [DeclaredColumn(field.name, canonical_name(field.dataType), field.nullable) for field in source]
     schema = destination_schema(spark, columns)
     for landed, field in zip(schema, source):
-        landed.metadata |= {name: value for name, value in field.metadata.items() if name != MAP_ENTRIES}
+        landed.metadata = {name: value for name, value in field.metadata.items() if name != MAP_ENTRIES}
     return schema
 
 
+def declared_table(columns: DataFrame) -> tuple[T.StructType, list[str]]:
+    """The schema and key of a destination, from one table's rows of ``endpoint_columns``."""
+    rows = columns.orderBy("ordinal_position", "column_name").take(MOST_COLUMNS + 1)
+    if not 0 < len(rows) <= MOST_COLUMNS:
+        raise SchemaMismatch(f"a table must declare from 1 to {MOST_COLUMNS} columns")
+    declared = [DeclaredColumn(row.column_name, row.canonical_type, not row.required) for row in rows]
+    key = sorted((row.key_position, row.column_name) for row in rows if row.key_position is not None)
+    return destination_schema(columns.sparkSession, declared), [name for _, name in key]
+
+
 def _map_types(spark: SparkSession, canonical_types: Iterable[str]) -> dict[str, tuple[str, str | None]]:
     """Run one table's few types through the same expressions that map a whole catalog."""
     listed = F.lit(sorted(canonical_types)).cast("array<string>")
