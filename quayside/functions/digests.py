@@ -1,9 +1,10 @@
 """Fingerprints of rows and of whole batches."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.functions.text import column
 
@@ -18,20 +19,20 @@ _LANES = 3
 _HEX_DIGITS_PER_LANE = 15
 
 
-def row_digest(columns: Sequence[str]) -> Column:
-    """SHA-256 of the named columns, so that wide rows are compared through a narrow shuffle.
-
-    Null equals null and differs from empty text.
-    """
-    return F.unhex(hex_row_digest(columns))
+def row_digest(fields: Iterable[T.StructField]) -> Column:
+    """SHA-256, in hex, of the given columns. Null equals null and differs from empty text."""
 
+    def value(field: T.StructField) -> Column:
+        # A count of microseconds is as exact as a formatted time, and much cheaper to write.
+        if isinstance(field.dataType, T.TimestampType):
+            return F.unix_micros(column(field.name)).alias(field.name)
+        return column(field.name)
 
-def hex_row_digest(columns: Sequence[str]) -> Column:
-    return F.sha2(F.to_json(F.struct(*map(column, columns)), _LOSSLESS_JSON), 256)
+    return F.sha2(F.to_json(F.struct(*map(value, fields)), _LOSSLESS_JSON), 256)
 
 
 def bag_digest(digest: Column) -> Column:
-    """Aggregate hex row digests into one that ignores their order but not their repeats.
+    """Aggregate row digests into one that ignores their order but not their repeats.
 
     The digests are cut into 60-bit lanes and added up. Sums combine on the map side, and unlike
     XOR they do not cancel a pair of equal rows. Null digests count as no row.

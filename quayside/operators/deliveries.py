@@ -4,17 +4,19 @@ A sender that gets no acknowledgement sends the same batch again, so a batch may
 times. A delivery that repeats an earlier one's identity and checksum is a *replay*.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.load_ids import empties_destination
 from quayside.modes import KEYLESS_INSERT
-from quayside.operators.skew import SUM, lookup, running
+from quayside.operators.skew import lookup
 
 # What ties records to their delivery.
 DELIVERY = ["delivery_id", "stream_id"]
 # What makes two deliveries the same batch.
-BATCH = ["stream_id", "run_id", "batch_seq", "payload_sha256"]
+BATCH = ["payload_sha256", "stream_id", "run_id", "batch_seq"]
 # The order in which deliveries happened.
 SENT_ORDER = ["sent_at", "delivery_id"]
 
@@ -34,10 +36,20 @@ def sent_order() -> Column:
     return F.struct(*SENT_ORDER)
 
 
-def first_sendings(deliveries: DataFrame) -> DataFrame:
-    """The deliveries that are no replay."""
-    rest = [name for name in deliveries.columns if name not in BATCH + SENT_ORDER]
-    return deliveries.groupBy(*BATCH).agg(F.min(F.struct(*SENT_ORDER, *rest)).alias("first")).select(*BATCH, "first.*")
+def first_sendings(deliveries: DataFrame, batch: Sequence[str] = BATCH, order: Sequence[str] = SENT_ORDER) -> DataFrame:
+    """The deliveries that are no replay.
+
+    Spark applies the limit to each input partition before the shuffle, so a batch that was sent very
+    often brings at most one row from each.
+    """
+    ranked = deliveries.withColumn("_sending", F.row_number().over(Window.partitionBy(*batch).orderBy(*order)))
+    return ranked.where("_sending = 1").drop("_sending")
+
+
+def with_is_first(deliveries: DataFrame, batch: Sequence[str] = BATCH, order: Sequence[str] = SENT_ORDER) -> DataFrame:
+    """Add ``is_first``, which is true for a batch's first sending and null for its replays."""
+    firsts = first_sendings(deliveries, batch, order).select("delivery_id", F.lit(True).alias("is_first"))
+    return deliveries.join(firsts, "delivery_id", "left")
 
 
 def rows_of(deliveries: DataFrame, records: DataFrame) -> DataFrame:
@@ -54,9 +66,15 @@ def with_write_mode(deliveries: DataFrame, streams: DataFrame) -> DataFrame:
     return lookup(deliveries, streams.select("stream_id", "write_mode"), ["stream_id"], "inner")
 
 
-def with_epoch_no(deliveries: DataFrame) -> DataFrame:
-    """Add ``epoch_no``: how often the stream's destination has been emptied, this delivery included."""
-    return running(deliveries, ["stream_id"], SENT_ORDER, SUM, empties_destination().cast("bigint"), "epoch_no")
+def with_wipes(deliveries: DataFrame, *also: str) -> DataFrame:
+    """Add ``emptying``, the last delivery that empties the stream, and whether that ``wiped`` this one.
+
+    ``emptying`` has that delivery's place in sent order, and its values of the columns in ``also``.
+    """
+    place = F.struct(*SENT_ORDER, *also)
+    emptyings = deliveries.where(empties_destination()).groupBy("stream_id").agg(F.max(place).alias("emptying"))
+    wiped = F.coalesce(place < F.col("emptying"), F.lit(False))
+    return lookup(deliveries, emptyings, ["stream_id"]).withColumn("wiped", wiped)
 
 
 def pending(deliveries: DataFrame, ledger: DataFrame, resume_stopped: bool = False) -> DataFrame:
@@ -68,7 +86,7 @@ def pending(deliveries: DataFrame, ledger: DataFrame, resume_stopped: bool = Fal
     return lookup(unseen, stopped, ["stream_id"], "left_anti")
 
 
-def decide_outcomes(new: DataFrame, ledger: DataFrame) -> DataFrame:
+def decide_outcomes(new: DataFrame, ledger: DataFrame, refreshes: bool = True) -> DataFrame:
     """Decide, without reading any record, which new deliveries are to be applied.
 
     Gives the ledger's columns and ``is_new``. A delivery before its stream's last emptying is
@@ -76,27 +94,24 @@ def decide_outcomes(new: DataFrame, ledger: DataFrame) -> DataFrame:
     applied, and one in the ledger counts as first. A keyless insert applies replays too, since it
     compares rows. If an emptying is logged late, the deliveries that were sent after it and have
     already landed come again, with ``is_new`` false, because it wipes them.
+
+    ``refreshes`` may be false if no delivery belongs to a refresh, which saves a join.
     """
-    streams = new.select("stream_id").distinct()
-    known = lookup(ledger.drop("outcome"), streams, ["stream_id"], "left_semi")
-    history = known.withColumn("is_new", F.lit(False)).unionByName(new.select(*known.columns, F.lit(True).alias("is_new")))
-
-    emptyings = (
-        history.where(empties_destination())
-        .groupBy("stream_id")
-        .agg(F.max(sent_order()).alias("emptied_at"), F.max_by("is_new", sent_order()).alias("emptied_now"))
-    )
-    history = lookup(history, emptyings, ["stream_id"]).withColumn(
-        "wiped", F.coalesce(sent_order() < F.col("emptied_at"), F.lit(False))
+    known = ledger.drop("outcome")
+    history = new.select(*known.columns, F.lit(True).alias("is_new")).unionByName(
+        known.withColumn("is_new", F.lit(False))
     )
-    firsts = history.groupBy(*BATCH, "wiped").agg(F.min(F.struct("is_new", *SENT_ORDER))["delivery_id"].alias("delivery_id"))
+    if refreshes:
+        history = with_wipes(history, "is_new").withColumn("emptied_now", F.col("emptying.is_new"))
+    else:
+        history = history.withColumns({"wiped": F.lit(False), "emptied_now": F.lit(False)})
     outcome = (
         F.when(F.col("wiped"), SUPERSEDED)
         .when(F.col("is_first") | (F.col("write_mode") == KEYLESS_INSERT), APPLIED)
         .otherwise(REPLAY)
     )
     return (
-        history.join(firsts.select("delivery_id", F.lit(True).alias("is_first")), "delivery_id", "left")
+        with_is_first(history, [*BATCH, "wiped"], ["is_new", *SENT_ORDER])
         .withColumn("outcome", outcome)
         .where(F.col("is_new") | (F.col("emptied_now") & (F.col("outcome") == APPLIED)))
         .select(*ledger.columns, "is_new")

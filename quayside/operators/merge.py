@@ -1,66 +1,161 @@
-"""MERGE on a declared but unenforced key, as joins.
+"""MERGE on a declared but unenforced key, for one batch or for many in order.
 
 The rules are those of SQL. Keys compare with ``=``, so a key with a null never matches. A matched
 target row takes the source's values, nulls included, and so does every repeat of it. Unmatched
-source rows are all inserted, repeats included. Two source rows may not update one target row.
+source rows are all inserted, repeats included. Two rows of a batch may not update one target row.
 
-The target is only ever looked up in the source's distinct keys, never joined in full. So a small
-source is broadcast and the target is not shuffled at all, and with a large one a hot key is split
-over many tasks. A full outer join would allow neither.
+Each source row has a *turn*, which tells when its batch is merged. However many turns there are, a
+key keeps the rows with which it first appeared, and they end with the values of its last turn. So a
+whole backlog takes one shuffle by key, the same as a single batch.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import and_
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import AmbiguousMerge, SchemaMismatch
-from quayside.functions.digests import row_digest
 from quayside.functions.text import column
-from quayside.operators.skew import lookup
+from quayside.operators.skew import key_hash, profile_keys, with_group_totals
 
+# A source column of any ordered type, never null. A source without it is a single batch.
+TURN = "_turn"
+
+# A source is small if it has at most so many rows, and the target so many times more.
+SMALL_SOURCE_ROWS = 2_000_000
+SMALL_SOURCE_RATIO = 8
+
+_HELD_ROWS = "_held_rows"
+_FIRST_TURN = "_first_turn"
+_LAST_TURN = "_last_turn"
 _VALUES = "_values"
-_DIGEST = "_digest"
+_HASH = "_hash"
 
 
-def has_key(keys: Sequence[str]) -> Column:
-    """Whether no part of the key is null."""
+class Comparison(NamedTuple):
+    """A target and a source, measured once for whichever way they are then combined.
+
+    ``near`` has at least the target rows that share a key with the source, and ``far`` the others.
+    The source may be replaced by any part of itself.
+    """
+
+    near: DataFrame
+    far: DataFrame
+    source: DataFrame
+    keys: Sequence[str]
+    hot: Column | None
+
+
+def compare(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Comparison:
+    """Count both sides' keys. The source is read again later, and must give the same rows then.
+
+    Of a small source the key hashes are broadcast, so that only the target rows that it may match
+    are shuffled at all.
+    """
     if not keys:
         raise SchemaMismatch("a merge needs a key")
-    return reduce(and_, [column(key).isNotNull() for key in keys])
+    if TURN not in source.columns:
+        source = source.withColumn(TURN, F.lit(1))
+    types = dict(target.dtypes).items() & dict(source.dtypes).items()
+    if unlike := [key for key in keys if key not in dict(types)]:
+        raise SchemaMismatch(f"both sides must have, with the same type, the key columns {', '.join(unlike)}")
+    (held, offered), hot = profile_keys(keys, target, source)
+    if offered > min(SMALL_SOURCE_ROWS, held / SMALL_SOURCE_RATIO):
+        return Comparison(target, target.limit(0), source, keys, hot)
+    hashes = F.broadcast(source.select(key_hash(keys).alias(_HASH)).distinct())
+    near, far = (target.join(hashes, key_hash(keys) == F.col(_HASH), how) for how in ("left_semi", "left_anti"))
+    return Comparison(near, far, source, keys, hot)
 
 
-def distinct_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return rows.where(has_key(keys)).select(*map(column, keys)).distinct()
+def merge(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], update_columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Merge one batch. By default all other columns are updated; with none, rows are only inserted.
+
+    Raises ``AmbiguousMerge`` at once if two source rows would update the same target row.
+    """
+    update_columns = columns_to_update(target.columns, keys, update_columns)
+    comparison = compare(target, source, keys)
+    if not update_columns:
+        return target.unionByName(inserted(comparison))
+    if ambiguous := key_mentions(comparison).where("would_fail").select(*map(column, keys)).take(1):
+        raise AmbiguousMerge(f"several rows of the batch match the key {ambiguous[0].asDict()}")
+    return upserted(comparison, update_columns)
 
 
-def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys that come more than once."""
-    return _by_key(rows, keys).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1).drop("_rows")
+def upserted(
+    comparison: Comparison, update_columns: Sequence[str] | None = None, version: Sequence[str] = ()
+) -> DataFrame:
+    """All rows after merging the source turn by turn. None of its turns may match ambiguously.
+
+    With ``version``, a row is updated only from one whose values of those columns are greater.
+    """
+    near, far, _, keys, _ = comparison
+    updating = columns_to_update(near.columns, keys, update_columns)
+    # The values travel in a struct, so that a null among them is not mistaken for no match.
+    last = {_LAST_TURN: F.max(TURN), _VALUES: F.max_by(_struct(updating), TURN)}
+    rows = _traced(comparison, near.columns, keys, last)
 
+    updated = has_key(keys) & F.col(_LAST_TURN).isNotNull() & (_is_held() | (F.col(_LAST_TURN) > F.col(_FIRST_TURN)))
+    if version:
+        updated &= F.struct(*[F.col(_VALUES)[name].alias(name) for name in version]) > _struct(version)
+    survivors = rows.where(F.col(TURN).isNull() | ~has_key(keys) | _comes_first())
+    chosen = survivors.withColumn(_VALUES, F.when(updated, F.col(_VALUES)).otherwise(_struct(updating)))
+    others = [column(name) for name in near.columns if name not in updating]
+    return far.unionByName(chosen.select(*others, f"{_VALUES}.*"))
 
-def held_keys(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source's keys that the target holds."""
-    return lookup(target.select(*map(column, keys)), distinct_keys(source, keys), keys, "left_semi").distinct()
 
+def inserted(comparison: Comparison) -> DataFrame:
+    """The source rows whose key is not held when their turn comes."""
+    near, _, _, keys, _ = comparison
+    held_keys = near.select(*map(column, keys)).where(has_key(keys))
+    rows = _traced(comparison._replace(near=held_keys), near.columns, keys)
+    return rows.where(~has_key(keys) | _comes_first()).select(*map(column, near.columns))
 
-def new_by_key(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The source rows that a merge inserts."""
-    return lookup(source, held_keys(target, source, keys), keys, "left_anti").select(*map(column, target.columns))
 
+def inserted_by_content(comparison: Comparison) -> DataFrame:
+    """The source rows that equal no held row when their turn comes. Here null equals null."""
+    names = comparison.near.columns
+    return _traced(comparison, names, names).where(_comes_first()).select(*map(column, names))
 
-def new_by_content(target: DataFrame, source: DataFrame) -> DataFrame:
-    """The source rows that equal no target row. The whole row is the key, and in it null equals null."""
-    digest = row_digest(target.columns)
-    return new_by_key(target.withColumn(_DIGEST, digest), source.withColumn(_DIGEST, digest), [_DIGEST]).drop(_DIGEST)
+
+def distinct_new_rows(comparison: Comparison) -> DataFrame:
+    """One copy of each source row that equals no target row."""
+    names = comparison.near.columns
+    rows = _both_sides(comparison, names).groupBy(*map(column, names))
+    return rows.agg(_count_held().alias(_HELD_ROWS)).where(~_is_held()).drop(_HELD_ROWS)
+
+
+def key_mentions(comparison: Comparison) -> DataFrame:
+    """One row for each turn and each key in it, null keys included, that tells how the key stands.
+
+    ``batch_rows`` counts the key's rows in that turn and ``held_rows`` those in the target.
+    ``delivered_before`` tells whether an earlier turn has the key. If all earlier turns are applied,
+    ``matches`` tells whether the key is held by then, and ``would_fail`` whether that is ambiguous.
+    """
+    near, _, _, keys, _ = comparison
+    rows = _traced(comparison._replace(near=near.select(*map(column, keys))), keys, keys)
+    mentions = rows.where(F.col(TURN).isNotNull()).groupBy(*map(column, keys), TURN, _HELD_ROWS, _FIRST_TURN).count()
+    matches = has_key(keys) & ~_comes_first()
+    return mentions.select(
+        *map(column, keys),
+        TURN,
+        F.col("count").alias("batch_rows"),
+        F.col(_HELD_ROWS).alias("held_rows"),
+        (F.col(TURN) > F.col(_FIRST_TURN)).alias("delivered_before"),
+        matches.alias("matches"),
+        (matches & (F.col("count") > 1)).alias("would_fail"),
+    )
 
 
 def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
     """For each key without a null, the row with the greatest ``version``; null is lowest."""
     others = [name for name in rows.columns if name not in keys]
-    chosen = _by_key(rows, keys).agg(F.max_by(_struct(others), _struct(version)).alias(_VALUES))
+    by_key = rows.where(has_key(keys)).groupBy(key_hash(keys), *map(column, keys))
+    chosen = by_key.agg(F.max_by(_struct(others), _struct(version)).alias(_VALUES))
     return chosen.select(*map(column, keys), f"{_VALUES}.*").select(*map(column, rows.columns))
 
 
@@ -69,33 +164,15 @@ def collapse(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Da
     return newest(rows, keys, version).unionByName(rows.where(~has_key(keys)))
 
 
-def merge(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], update_columns: Sequence[str] | None = None
-) -> DataFrame:
-    """Merge one batch. By default all other columns are updated; with none, rows are only inserted.
-
-    Raises ``AmbiguousMerge`` at once if two source rows would update the same target row.
-    """
-    update_columns = columns_to_update(target.columns, keys, update_columns)
-    inserted = new_by_key(target, source, keys)
-    if not update_columns:
-        return target.unionByName(inserted)
-    changes, repeated = source, duplicate_keys(source, keys)
-    if not repeated.isEmpty():
-        if ambiguous := held_keys(target, repeated, keys).take(1):
-            raise AmbiguousMerge(f"several rows of the batch match the key {ambiguous[0].asDict()}")
-        changes = lookup(source, repeated, keys, "left_anti")
-    return _update(target, changes, keys, update_columns, F.col(_VALUES).isNotNull()).unionByName(inserted)
-
+def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys without a null that come more than once."""
+    counts = rows.where(has_key(keys)).groupBy(*map(column, keys)).agg(F.count("*").alias(_HELD_ROWS))
+    return counts.where(F.col(_HELD_ROWS) > 1).drop(_HELD_ROWS)
 
-def merge_newest(target: DataFrame, source: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Merge a collapsed source, updating a row only if the source's ``version`` is greater.
 
-    The outcome is the same in whatever order, and in whatever batches, the rows come.
-    """
-    newer = F.struct(*[F.col(_VALUES)[name].alias(name) for name in version]) > _struct(version)
-    updated = _update(target, source, keys, columns_to_update(target.columns, keys), newer)
-    return updated.unionByName(new_by_key(target, source, keys))
+def has_key(keys: Sequence[str]) -> Column:
+    """Whether no part of the key is null."""
+    return reduce(and_, [column(key).isNotNull() for key in keys])
 
 
 def columns_to_update(columns: Sequence[str], keys: Sequence[str], chosen: Sequence[str] | None = None) -> list[str]:
@@ -106,22 +183,31 @@ def columns_to_update(columns: Sequence[str], keys: Sequence[str], chosen: Seque
     return others if chosen is None else list(chosen)
 
 
-def _update(
-    target: DataFrame, changes: DataFrame, keys: Sequence[str], update_columns: Sequence[str], where: Column
+def _both_sides(comparison: Comparison, names: Sequence[str]) -> DataFrame:
+    """Target and source rows together. Those of the target have no turn."""
+    offered = comparison.source.select(*map(column, names), TURN)
+    return offered.unionByName(comparison.near, allowMissingColumns=True)
+
+
+def _traced(
+    comparison: Comparison, names: Sequence[str], keys: Sequence[str], more: Mapping[str, Column] | None = None
 ) -> DataFrame:
-    """The new values travel in a struct, so that a null among them is not mistaken for no match."""
+    """Both sides' rows, each with its key's number of target rows and first turn."""
+    totals = {_HELD_ROWS: _count_held(), _FIRST_TURN: F.min(TURN), **(more or {})}
+    return with_group_totals(_both_sides(comparison, names), keys, totals, comparison.hot)
+
+
+def _count_held() -> Column:
+    return F.count_if(F.col(TURN).isNull())
 
-    def value(name: str) -> Column:
-        if name not in update_columns:
-            return column(name)
-        return F.when(where, F.col(_VALUES)[name]).otherwise(column(name)).alias(name)
 
-    packed = changes.where(has_key(keys)).select(*map(column, keys), _struct(update_columns).alias(_VALUES))
-    return lookup(target, packed, keys).select(*map(value, target.columns))
+def _is_held() -> Column:
+    return F.col(_HELD_ROWS) > 0
 
 
-def _by_key(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
-    return rows.where(has_key(keys)).groupBy(*map(column, keys))
+def _comes_first() -> Column:
+    """Whether a source row is among those with which its key first appears."""
+    return ~_is_held() & (F.col(TURN) == F.col(_FIRST_TURN))
 
 
 def _struct(names: Sequence[str]) -> Column:

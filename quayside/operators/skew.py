@@ -1,11 +1,14 @@
-"""Joins and ordered scans that stay parallel when one key holds a large share of the rows.
+"""Joins and windows that stay parallel when one key holds a large share of the rows.
 
 One stream, delivery, key or table may own a third of any input. Aggregations cope by themselves,
-since they combine on the map side. Joins and windows do not, so the library sends them through
-``lookup``, ``running`` and ``numbered``, which split a hot group over many tasks.
+since they combine on the map side. Joins and windows do not, so the library sends joins through
+``lookup``, and measures its keys with ``profile_keys`` before it opens a window. Ordinary groups
+then take the window, which is one shuffle, and hot ones are split over many tasks.
 """
 
-from collections.abc import Callable, Sequence
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,38 +18,90 @@ from quayside.errors import SchemaMismatch
 from quayside.functions.text import column
 from quayside.sources.scratch import checkpoint
 
+# Keys are counted in this many hash buckets for each shuffle partition.
+BUCKETS_PER_TASK = 16
+# Fewer rows than this are not worth splitting, whatever their share.
+LEAST_HOT_ROWS = 20_000
+
 _KEY_HASH = "_key_hash"
+_GROUP = "_group"
 _SLICE = "_slice"
 _CARRY = "_carry"
 
 
+class KeyProfile(NamedTuple):
+    """How many rows each measured table has, and a test for the rows of hot keys, if there are any."""
+
+    sizes: list[int]
+    hot: Column | None
+
+
+class Total(NamedTuple):
+    """An aggregate, and how to combine two of its results, either of which may be null."""
+
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+SUM = Total(F.sum, lambda left, right: F.coalesce(left + right, left, right))
+MAX = Total(F.max, F.greatest)
+
+
+def key_hash(keys: Sequence[str]) -> Column:
+    """Equal keys have equal hashes, nulls included. Unequal ones may too, so it only narrows a search."""
+    return F.xxhash64(*map(column, keys))
+
+
+def profile_keys(keys: Sequence[str], *tables: DataFrame) -> KeyProfile:
+    """Find the keys that have, in all the tables together, more rows than one task's fair share.
+
+    Only the key columns are read. They are counted in a number of buckets that follows from the
+    session's parallelism, so neither the shuffle nor the collected counts grow with the data.
+    """
+    tasks = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket = F.pmod(key_hash(keys), F.lit(BUCKETS_PER_TASK * tasks))
+    tagged = [rows.select(F.lit(place).alias("place"), bucket.alias("bucket")) for place, rows in enumerate(tables)]
+    sizes, loads = [0] * len(tables), Counter()
+    for place, number, count in reduce(DataFrame.union, tagged).groupBy("place", "bucket").count().collect():
+        sizes[place] += count
+        loads[number] += count
+    share = max(LEAST_HOT_ROWS, sum(sizes) / tasks)
+    hot = sorted(number for number, count in loads.items() if count > share)
+    return KeyProfile(sizes, bucket.isin(hot) if hot else None)
+
+
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join possibly skewed ``rows`` to a ``table`` that has at most one row per key.
 
     Spark broadcasts the table if its measured size allows. Otherwise adaptive execution splits a
     hot key's rows over many tasks, but only if both sides come straight from a shuffle and nothing
-    relies on the join's partitioning. An aggregate joined back to its input, the usual case here,
-    breaks the first condition, and a second join on the same keys breaks the other. Joining on a
-    private hash of the keys as well meets both, and gives the sort a cheap numeric prefix.
+    relies on the join's partitioning. An aggregate joined back to its input breaks the first
+    condition, and a second join on the same keys breaks the other. Joining on a private hash of the
+    keys as well meets both, and gives the sort a cheap numeric prefix.
     """
     for key in keys:
         left, right = (side.schema[key].dataType.simpleString() for side in (rows, table))
         if left != right:
             raise SchemaMismatch(f"{key} is {left} on one side of a join and {right} on the other")
-    key_hash = F.hash(*map(column, keys))
-    joined = rows.withColumn(_KEY_HASH, key_hash).join(table.withColumn(_KEY_HASH, key_hash), [_KEY_HASH, *keys], how)
-    return joined.drop(_KEY_HASH)
+    hashed = {_KEY_HASH: key_hash(keys)}
+    return rows.withColumns(hashed).join(table.withColumns(hashed), [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
-class Total(NamedTuple):
-    """An aggregate, and how to combine two of its results, either of which may be null."""
-
-    aggregate: Callable[[Column], Column]
-    combine: Callable[[Column, Column], Column]
-
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], hot: Column | None
+) -> DataFrame:
+    """Add to each row aggregates of its group, like a window without an order. Null equals null.
 
-SUM = Total(F.sum, lambda left, right: F.coalesce(left + right, left, right))
-MAX = Total(F.max, F.greatest)
+    ``hot`` comes from ``profile_keys``, on these keys or some of them. Hot groups are aggregated on
+    the map side and joined back instead, so their rows never meet in one task.
+    """
+    whole_group = Window.partitionBy(key_hash(keys), *map(column, keys))
+    light = _light(rows, keys, hot).withColumns({name: total.over(whole_group) for name, total in totals.items()})
+    if hot is None:
+        return light
+    heavy = rows.where(hot).withColumn(_GROUP, F.struct(*map(column, keys)))
+    groups = heavy.groupBy(_GROUP).agg(*[total.alias(name) for name, total in totals.items()])
+    return light.unionByName(lookup(heavy, groups, [_GROUP]).drop(_GROUP))
 
 
 def running(
@@ -56,22 +111,27 @@ def running(
     total: Total,
     value: Column,
     name: str,
+    hot: Column | None,
     include_own: bool = True,
     keep: Callable[[DataFrame], DataFrame] = checkpoint,
 ) -> DataFrame:
     """Add a running total of ``value`` within each group, like a window ordered by ``order``.
 
-    The rows are cut into slices of even size. A window runs inside each slice, and a group that
-    spans several slices carries the totals of the earlier ones forward. ``keep`` materialises the
-    slices.
+    Hot groups are cut into slices of even size, which ``keep`` materialises. A window runs inside
+    each slice, and the totals of a group's earlier slices are carried forward.
     """
-    sliced = keep(_sliced(rows, [*keys, *order]))
-    carried = _carried(sliced, keys, total, value)
-    inside = Window.partitionBy(_SLICE, *keys).orderBy(*order)
-    so_far = total.aggregate(value).over(inside.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1))
-    carry = F.when(F.col("_group") == F.struct(*keys), F.col(_CARRY))
-    joined = sliced.withColumn(name, so_far).join(carried, _SLICE, "left")
-    return joined.select(*rows.columns, total.combine(carry, F.col(name)).alias(name))
+
+    def so_far(prefix: Column) -> Column:
+        window = Window.partitionBy(prefix, *keys).orderBy(*order)
+        return total.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1))
+
+    light = _light(rows, keys, hot).withColumn(name, so_far(key_hash(keys)))
+    if hot is None:
+        return light
+    sliced = keep(_sliced(rows.where(hot), [*keys, *order]))
+    joined = sliced.withColumn(name, so_far(F.col(_SLICE))).join(_carried(sliced, keys, total, value), _SLICE, "left")
+    carry = F.when(F.col(_GROUP) == F.struct(*keys), F.col(_CARRY))
+    return light.unionByName(joined.select(*rows.columns, total.combine(carry, F.col(name)).alias(name)))
 
 
 def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
@@ -84,6 +144,11 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     return joined.select(*map(column, rows.columns), SUM.combine(F.col(_CARRY), F.col(name)).alias(name))
 
 
+def _light(rows: DataFrame, keys: Sequence[str], hot: Column | None) -> DataFrame:
+    """The rows of ordinary groups, partitioned so that later steps by the same keys need no shuffle."""
+    return (rows if hot is None else rows.where(~hot)).repartition(*map(column, keys))
+
+
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """The bounds are sampled, so callers materialise the slices before they read them twice."""
     return rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id())
@@ -95,7 +160,7 @@ def _carried(sliced: DataFrame, keys: Sequence[str], total: Total, value: Column
     Only one group can cross a slice's lower bound. So there is at most one row per shuffle
     partition, whatever the size of the data, and the result is safe to broadcast.
     """
-    earlier = Window.partitionBy("_group").orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    subtotals = sliced.groupBy(F.struct(*keys).alias("_group"), _SLICE).agg(total.aggregate(value).alias(_CARRY))
+    earlier = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    subtotals = sliced.groupBy(F.struct(*keys).alias(_GROUP), _SLICE).agg(total.aggregate(value).alias(_CARRY))
     carried = subtotals.withColumn(_CARRY, total.aggregate(F.col(_CARRY)).over(earlier))
     return F.broadcast(carried.where(F.col(_CARRY).isNotNull()))

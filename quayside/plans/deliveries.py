@@ -1,14 +1,22 @@
 """Reports on the log of deliveries."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.digests import bag_digest, empty_bag_digest, hex_row_digest
+from quayside.functions.digests import bag_digest, empty_bag_digest, row_digest
 from quayside.functions.failures import permanent_write_error
-from quayside.functions.load_ids import delivery_token, is_salted
+from quayside.functions.load_ids import delivery_token, empties_destination, is_salted
 from quayside.modes import TRUNCATE_INSERT
-from quayside.operators.deliveries import BATCH, DELIVERY, received_rows, sent_order, with_epoch_no, with_write_mode
-from quayside.operators.skew import MAX, lookup, running
+from quayside.operators.deliveries import (
+    BATCH,
+    DELIVERY,
+    SENT_ORDER,
+    received_rows,
+    sent_order,
+    with_wipes,
+    with_write_mode,
+)
+from quayside.operators.skew import MAX, SUM, lookup, profile_keys, running, with_group_totals
 from quayside.sources.tables import RECORD, read_table
 
 _RUN = ["stream_id", "run_id"]
@@ -21,9 +29,9 @@ def configured_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint each delivery's rows, whatever their order; ``same_as`` is the first with equal rows."""
+    records = read_table(spark, data_dir, "batch_records")
     contents = (
-        read_table(spark, data_dir, "batch_records")
-        .select(*DELIVERY, hex_row_digest(RECORD).alias("digest"))
+        records.select(*DELIVERY, row_digest(records.select(RECORD).schema).alias("digest"))
         .groupBy(*DELIVERY)
         .agg(F.count("*").alias("record_count"), bag_digest(F.col("digest")).alias("digest"))
     )
@@ -66,24 +74,22 @@ def load_token(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncate_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace full refreshes: which deliveries empty the table, append or are skipped, and are wiped later."""
-    deliveries = _refresh_deliveries(spark, data_dir)
-    firsts = deliveries.groupBy(*BATCH, "epoch_no").agg(F.min(sent_order())["delivery_id"].alias("delivery_id"))
-    last_epochs = deliveries.groupBy("stream_id").agg(F.count_if(F.col("batch_seq") == 1).alias("last_epoch"))
+    deliveries, hot = _refresh_deliveries(spark, data_dir)
+    numbered = _with_epoch_no(with_wipes(deliveries), hot)
+    traced = with_group_totals(numbered, [*BATCH, "epoch_no"], {"first": F.min(sent_order())}, hot)
     truncation = F.when(F.col("received_rows").isNull(), "truncate_only").otherwise("truncate_and_load")
-    action = F.when(F.col("batch_seq") == 1, truncation).when(F.col("is_first"), "append").otherwise("skip")
-    return (
-        lookup(deliveries, last_epochs, ["stream_id"])
-        .join(firsts.select("delivery_id", F.lit(True).alias("is_first")), "delivery_id", "left")
-        .join(received_rows(read_table(spark, data_dir, "batch_records")), DELIVERY, "left")
-        .select(*DELIVERY, "epoch_no", action.alias("action"), (F.col("epoch_no") < F.col("last_epoch")).alias("superseded"))
+    action = F.when(empties_destination(), truncation).when(sent_order() == F.col("first"), "append").otherwise("skip")
+    return traced.join(received_rows(read_table(spark, data_dir, "batch_records")), DELIVERY, "left").select(
+        *DELIVERY, "epoch_no", action.alias("action"), F.col("wiped").alias("superseded")
     )
 
 
 def refresh_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find refresh batches that may have landed twice because a restarted writer forgot its epoch."""
     loads = F.when(F.col("epoch").isNull(), F.col("sendings")).otherwise(1)
+    deliveries, hot = _refresh_deliveries(spark, data_dir)
     return (
-        _refresh_deliveries(spark, data_dir)
+        _with_epoch_no(deliveries, hot)
         .where(is_salted())
         .groupBy(*BATCH, "epoch_no", "epoch")
         .agg(F.count("*").alias("sendings"), F.min(sent_order()).alias("first"))
@@ -97,11 +103,12 @@ def refresh_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def batch_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ranges of batch numbers that a run never delivered."""
     seq = F.col("batch_seq")
-    delivered = read_table(spark, data_dir, "batch_deliveries").where(seq >= 1).select(*_RUN, seq).distinct()
-    traced = running(delivered, _RUN, ["batch_seq"], MAX, seq, "previous", include_own=False)
-    first_missing = F.coalesce("previous", F.lit(0)) + 1
-    gaps = traced.where(first_missing < seq)
-    return gaps.select(*_RUN, first_missing.alias("first_missing"), (seq - 1).alias("last_missing"))
+    delivered = read_table(spark, data_dir, "batch_deliveries").where(seq >= 1).select(*_RUN, seq)
+    hot = profile_keys(_RUN, delivered).hot
+    traced = running(delivered.distinct(), _RUN, ["batch_seq"], MAX, seq, "previous", hot, include_own=False)
+    previous = F.coalesce("previous", F.lit(0))
+    gaps = traced.where(previous < seq - 1)
+    return gaps.select(*_RUN, (previous + 1).alias("first_missing"), (seq - 1).alias("last_missing"))
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,6 +144,12 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _refresh_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+def _refresh_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column | None]:
+    """The deliveries of the streams that refresh, and a test for those of hot streams."""
     deliveries = configured_deliveries(spark, data_dir).where(F.col("write_mode") == TRUNCATE_INSERT)
-    return with_epoch_no(deliveries.drop("row_count"))
+    return deliveries, profile_keys(["stream_id"], deliveries).hot
+
+
+def _with_epoch_no(deliveries: DataFrame, hot: Column | None) -> DataFrame:
+    """Add ``epoch_no``: how often the stream's destination has been emptied, this delivery included."""
+    return running(deliveries, ["stream_id"], SENT_ORDER, SUM, empties_destination().cast("bigint"), "epoch_no", hot)

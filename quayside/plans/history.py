@@ -24,7 +24,7 @@ from quayside.operators.chains import (
 )
 from quayside.operators.deliveries import DELIVERY, received_rows
 from quayside.operators.intervals import join_inside
-from quayside.operators.skew import SUM, lookup, running
+from quayside.operators.skew import SUM, lookup, profile_keys, running
 from quayside.plans.deliveries import configured_deliveries
 from quayside.sources.tables import ADDRESS, read_table
 
@@ -190,16 +190,16 @@ def overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "load_jobs")
         .where(F.col("ended_at") > F.col("created_at"))
         .select("job_id", *ADDRESS, "created_at", "ended_at")
-        .distinct()
     )
     starts = F.col("event") == "created_at"
     instants = (
-        jobs.unpivot(ADDRESS, ["created_at", "ended_at"], "event", "at")
+        jobs.distinct()
+        .unpivot(ADDRESS, ["created_at", "ended_at"], "event", "at")
         .groupBy(*ADDRESS, "at")
         .agg(F.count_if(starts).alias("started"), F.sum(F.when(starts, 1).otherwise(-1)).alias("change"))
     )
     return (
-        running(instants, ADDRESS, ["at"], SUM, F.col("change"), "active")
+        running(instants, ADDRESS, ["at"], SUM, F.col("change"), "active", profile_keys(ADDRESS, jobs).hot)
         .groupBy(*ADDRESS)
         .agg(
             F.max("active").alias("peak_jobs"),

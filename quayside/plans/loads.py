@@ -25,7 +25,7 @@ from quayside.sinks.backlog import MERGE_COUNTS, MERGE_COUNTS_SCHEMA, land_deliv
 from quayside.sinks.batches import compact, write_rows
 from quayside.sinks.destination import Destination
 from quayside.sources.scratch import output_folder
-from quayside.sources.tables import RECORD_KEY, declared_schema, read_table
+from quayside.sources.tables import RECORD_KEY, declared_schema, read_table, table_path
 
 REPORT = "report"
 SUBMITTED = "submitted"
@@ -34,14 +34,15 @@ SUBMITTED = "submitted"
 def open_destination(
     spark: SparkSession, data_dir: str, out_dir: str | None, key: Sequence[str] = RECORD_KEY
 ) -> Destination:
-    """The table of all streams' destinations, set up from ``target_rows`` on first use."""
-    rows = read_table(spark, data_dir, "target_rows")
-    return Destination.create(spark, output_folder(spark, out_dir), declared_schema("target_rows"), key, rows)
+    """The table of all streams' destinations. It starts as ``target_rows``, which must exist."""
+    folder, existing = output_folder(spark, out_dir), table_path(data_dir, "target_rows")
+    return Destination.create(spark, folder, declared_schema("target_rows"), key, existing)
 
 
 def checked_streams(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each configured stream's ``write_mode``, and its ``refusal`` if it may not be written."""
-    streams = check_destinations(read_table(spark, data_dir, "sync_streams"), read_table(spark, data_dir, "catalog_tables"))
+    tables = read_table(spark, data_dir, "catalog_tables")
+    streams = check_destinations(read_table(spark, data_dir, "sync_streams"), tables)
     refusal = F.when(~F.col("write_mode").isin(*STREAM_MODES), "unknown_mode").when(
         F.col("verdict") != READY, F.col("verdict")
     )
@@ -80,7 +81,7 @@ def upsert_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     """
     destination = open_destination(spark, data_dir, out_dir)
     with destination.transaction() as transaction:
-        land_deliveries(transaction, _deliveries(spark, data_dir, UPSERT), read_table(spark, data_dir, "batch_records"))
+        land_deliveries(transaction, *_log(spark, data_dir), UPSERT)
         stopped = read_ledger(transaction).where(F.col("outcome") == FAILED)
         transaction.replace(stopped.select(*DELIVERY, "run_id", "batch_seq", "sent_at"), REPORT)
     return destination.read()
@@ -133,19 +134,20 @@ def compact_appended_loads(
     settled deliveries do not land again when they are offered with the rest.
     """
     destination = open_destination(spark, data_dir, out_dir)
-    deliveries, records = _deliveries(spark, data_dir, APPEND), read_table(spark, data_dir, "batch_records")
+    deliveries, records = _log(spark, data_dir)
     with destination.transaction() as transaction:
-        land_deliveries(transaction, deliveries.where(F.col("sent_at") < instant(settled_before)), records)
+        land_deliveries(transaction, deliveries.where(F.col("sent_at") < instant(settled_before)), records, APPEND)
     compact(destination)
     with destination.transaction() as transaction:
-        land_deliveries(transaction, deliveries, records)
+        land_deliveries(transaction, deliveries, records, APPEND)
 
     before = read_table(spark, data_dir, "target_rows").groupBy("stream_id").agg(F.count("*").alias("rows_before"))
     totals = destination.read().groupBy("stream_id").agg(
         F.count("*").alias("row_count"), F.sum(F.col("amount").cast("decimal(28,2)")).alias("total_amount")
     )
     appended = F.col("row_count") - F.coalesce("rows_before", F.lit(0))
-    return totals.join(before, "stream_id", "left").select("stream_id", "row_count", appended.alias("appended_rows"), "total_amount")
+    both = totals.join(before, "stream_id", "left")
+    return both.select("stream_id", "row_count", appended.alias("appended_rows"), "total_amount")
 
 
 def stream_outcomes(streams: DataFrame, deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -173,24 +175,24 @@ def stream_outcomes(streams: DataFrame, deliveries: DataFrame, ledger: DataFrame
 
 
 def _sync(spark: SparkSession, data_dir: str, out_dir: str | None) -> Destination:
-    deliveries = read_table(spark, data_dir, "batch_deliveries")
+    deliveries, records = _log(spark, data_dir)
     destination = open_destination(spark, data_dir, out_dir)
     with destination.transaction() as transaction:
         streams = transaction.stage(checked_streams(spark, data_dir))
-        accepted = with_write_mode(deliveries, streams.where(F.col("refusal").isNull()))
-        land_deliveries(transaction, accepted, read_table(spark, data_dir, "batch_records"))
+        land_deliveries(transaction, with_write_mode(deliveries, streams.where(F.col("refusal").isNull())), records)
         transaction.replace(stream_outcomes(streams, deliveries, read_ledger(transaction)), REPORT)
     return destination
 
 
-def _land_all(spark: SparkSession, data_dir: str, out_dir: str | None, mode: str, skip_failed: bool = False) -> Destination:
+def _land_all(
+    spark: SparkSession, data_dir: str, out_dir: str | None, mode: str, skip_failed: bool = False
+) -> Destination:
+    """Land all deliveries by one write mode, whatever their streams' settings."""
     destination = open_destination(spark, data_dir, out_dir)
-    records = read_table(spark, data_dir, "batch_records")
     with destination.transaction() as transaction:
-        land_deliveries(transaction, _deliveries(spark, data_dir, mode), records, skip_failed)
+        land_deliveries(transaction, *_log(spark, data_dir), mode, skip_failed)
     return destination
 
 
-def _deliveries(spark: SparkSession, data_dir: str, mode: str) -> DataFrame:
-    """All deliveries under one write mode, whatever their streams' settings."""
-    return read_table(spark, data_dir, "batch_deliveries").withColumn("write_mode", F.lit(mode))
+def _log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "batch_deliveries"), read_table(spark, data_dir, "batch_records")

@@ -1,27 +1,19 @@
 """Single large merges, dry runs of merges, and audits of the unenforced key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.digests import row_digest
 from quayside.functions.load_ids import empties_destination
-from quayside.modes import TRUNCATE_INSERT, UPSERT
-from quayside.operators.backlog import repeated_keys, with_turn
+from quayside.modes import TRUNCATE_INSERT
 from quayside.operators.conform import json_text_columns
-from quayside.operators.deliveries import (
-    APPLIED,
-    DELIVERY,
-    LEDGER_SCHEMA,
-    SENT_ORDER,
-    decide_outcomes,
-    first_sendings,
-    rows_of,
-)
-from quayside.operators.merge import collapse, duplicate_keys, has_key, newest
-from quayside.operators.skew import MAX, lookup, running
+from quayside.operators.deliveries import BATCH, DELIVERY, SENT_ORDER, first_sendings, rows_of, sent_order, with_wipes
+from quayside.operators.merge import TURN, collapse, compare, duplicate_keys, has_key, key_mentions, newest
+from quayside.operators.skew import MAX, key_hash, lookup, profile_keys, running
 from quayside.plans.loads import open_destination
-from quayside.sinks.batches import BatchId, write_batch
-from quayside.sources.scratch import checkpoint
+from quayside.sinks.batches import BatchId, record_load, write_collapsed
+from quayside.sinks.destination import Destination
 from quayside.sources.tables import RECORD, RECORD_KEY, read_table
 
 _ROW = ["stream_id", *RECORD]
@@ -35,9 +27,7 @@ def merge_collapsed_backlog(spark: SparkSession, data_dir: str, out_dir: str | N
     records = read_table(spark, data_dir, "batch_records")
     keyed = newest(records, RECORD_KEY, ["updated_at", "delivery_id", "row_no"]).select(_ROW)
     keyless = records.where(~has_key(RECORD_KEY)).select(_ROW).distinct()
-    destination = open_destination(spark, data_dir, out_dir)
-    write_batch(destination, keyed.unionByName(keyless), UPSERT, _backlog_id(records))
-    return destination.read()
+    return _merge_once(open_destination(spark, data_dir, out_dir), records, keyed.unionByName(keyless))
 
 
 def merge_partial_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -45,40 +35,42 @@ def merge_partial_update(spark: SparkSession, data_dir: str, out_dir: str | None
     key = ["stream_id", "account_id", "record_id"]
     records = read_table(spark, data_dir, "batch_records")
     source = collapse(records, key, ["delivery_id", "row_no"])
-    destination = open_destination(spark, data_dir, out_dir, key)
-    write_batch(destination, source, UPSERT, _backlog_id(records), update_columns=["status", "updated_at"])
-    return destination.read()
+    return _merge_once(open_destination(spark, data_dir, out_dir, key), records, source, ["status", "updated_at"])
 
 
 def merge_multi_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the keys that a delivery has twice, and tell which of them would make its merge fail."""
-    deliveries = read_table(spark, data_dir, "batch_deliveries").select("stream_id", *SENT_ORDER)
-    rows = rows_of(checkpoint(with_turn(deliveries)), read_table(spark, data_dir, "batch_records"))
-    return repeated_keys(read_table(spark, data_dir, "target_rows"), rows, RECORD_KEY).select(
-        "delivery_id", "record_id", "stream_id", "batch_rows", "held_rows", "delivered_before", "would_fail"
+    deliveries = read_table(spark, data_dir, "batch_deliveries").select(*DELIVERY, sent_order().alias(TURN))
+    held, records = (
+        read_table(spark, data_dir, table).where(has_key(RECORD_KEY)) for table in ("target_rows", "batch_records")
+    )
+    repeated = key_mentions(compare(held, rows_of(deliveries, records), RECORD_KEY)).where(F.col("batch_rows") > 1)
+    return repeated.select(
+        f"{TURN}.delivery_id", "record_id", "stream_id", "batch_rows", "held_rows", "delivered_before", "would_fail"
     )
 
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count what each delivery alone would insert, change or leave as it is. Nothing is written."""
-    digest = row_digest(RECORD).alias("digest")
+    values = F.struct(*[name for name in RECORD if name not in RECORD_KEY])
+    # A key's rows are all equal if the least equals the greatest. Otherwise any row changes one.
     held = (
         read_table(spark, data_dir, "target_rows")
-        .select(*RECORD_KEY, digest)
-        .groupBy(*RECORD_KEY)
-        .agg(F.min("digest").alias("least"), F.max("digest").alias("greatest"))
+        .where(has_key(RECORD_KEY))
+        .groupBy(key_hash(RECORD_KEY), *RECORD_KEY)
+        .agg(F.when(F.min(values) == F.max(values), F.min(values)).alias("only_version"))
+        .select(*RECORD_KEY, "only_version", F.lit(True).alias("is_held"))
     )
-    records = json_text_columns(read_table(spark, data_dir, "batch_records")).select("delivery_id", *RECORD_KEY, digest)
-    # Null where the key is not held, so such a row counts as neither changed nor unchanged.
-    unchanged = (F.col("digest") == F.col("least")) & (F.col("digest") == F.col("greatest"))
+    unchanged = values.eqNullSafe(F.col("only_version"))
     kinds = {
         "null_key_rows": F.col("record_id").isNull(),
-        "new_rows": F.col("record_id").isNotNull() & F.col("least").isNull(),
-        "changed_rows": ~unchanged,
+        "new_rows": F.col("record_id").isNotNull() & F.col("is_held").isNull(),
+        "changed_rows": F.col("is_held") & ~unchanged,
         "unchanged_rows": unchanged,
     }
     counts = (
-        lookup(records, held, RECORD_KEY)
+        json_text_columns(read_table(spark, data_dir, "batch_records"))
+        .transform(lookup, held, RECORD_KEY)
         .groupBy(*DELIVERY)
         .agg(*[F.count_if(condition).alias(name) for name, condition in kinds.items()])
     )
@@ -90,7 +82,7 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find violations of the declared key: null keys, copies of a row, and conflicting rows."""
     keys = (
         read_table(spark, data_dir, "target_rows")
-        .groupBy(*RECORD_KEY, row_digest(RECORD))
+        .groupBy(_ROW)
         .agg(F.count("*").alias("copies"))
         .groupBy(*RECORD_KEY)
         .agg(F.sum("copies").alias("row_count"), F.count("*").alias("versions"))
@@ -108,25 +100,25 @@ def repair_duplicate_keys(spark: SparkSession, data_dir: str, out_dir: str | Non
     preference = ["updated_at", "account_id", "status", "amount", "note", "tags"]
     destination = open_destination(spark, data_dir, out_dir)
     with destination.transaction() as transaction:
-        files = transaction.files_holding(duplicate_keys(transaction.read(), RECORD_KEY))
+        files = transaction.files_holding(duplicate_keys(transaction.read(), RECORD_KEY), RECORD_KEY)
         transaction.rewrite(files, collapse(transaction.read_files(files), RECORD_KEY, preference))
     return destination.read()
 
 
 def stale_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find rows that a merge would write over newer data, since merges do not compare times."""
-    deliveries = first_sendings(read_table(spark, data_dir, "batch_deliveries")).select("stream_id", *SENT_ORDER)
-    delivered = rows_of(deliveries, read_table(spark, data_dir, "batch_records"))
-    held = read_table(spark, data_dir, "target_rows").groupBy(*RECORD_KEY).agg(F.max("updated_at").alias("updated_at"))
-    versions = (
-        delivered.select(*RECORD_KEY, *SENT_ORDER, "updated_at", "row_no")
-        .unionByName(held, allowMissingColumns=True)
-        .where(has_key(RECORD_KEY) & F.col("updated_at").isNotNull())
+    target, records = (
+        read_table(spark, data_dir, table).where(has_key([*RECORD_KEY, "updated_at"]))
+        for table in ("target_rows", "batch_records")
     )
+    deliveries = first_sendings(read_table(spark, data_dir, "batch_deliveries")).select("stream_id", *SENT_ORDER)
+    held = target.groupBy(*RECORD_KEY).agg(F.max("updated_at").alias("updated_at"))
     # Held versions have no delivery and so come first. Within a delivery the oldest row comes
     # first, so that its own rows never make each other stale.
     order = [*SENT_ORDER, "updated_at", "row_no"]
-    traced = running(versions, RECORD_KEY, order, MAX, F.col("updated_at"), "newest_before")
+    versions = rows_of(deliveries, records).select(*RECORD_KEY, *order).unionByName(held, allowMissingColumns=True)
+    hot = profile_keys(RECORD_KEY, records).hot
+    traced = running(versions, RECORD_KEY, order, MAX, F.col("updated_at"), "newest_before", hot)
     stale = traced.where(F.col("updated_at") < F.col("newest_before"))
     return stale.select("delivery_id", "row_no", *RECORD_KEY, "updated_at", "newest_before")
 
@@ -134,19 +126,15 @@ def stale_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per stream the rows that full refreshes would keep, add and remove. Nothing is written."""
     deliveries = read_table(spark, data_dir, "batch_deliveries").withColumn("write_mode", F.lit(TRUNCATE_INSERT))
-    no_ledger = spark.createDataFrame([], LEDGER_SCHEMA).limit(0)
-    applied = decide_outcomes(deliveries, no_ledger).where(F.col("outcome") == APPLIED).select(*DELIVERY)
+    applied = first_sendings(with_wipes(deliveries).where(~F.col("wiped")).select(*BATCH, *SENT_ORDER))
     emptied = deliveries.where(empties_destination()).select("stream_id", F.lit(0).alias("after")).distinct()
 
-    digest = row_digest(RECORD).alias("digest")
-    held = read_table(spark, data_dir, "target_rows").select("stream_id", digest, F.lit(1).alias("before"))
-    records = json_text_columns(read_table(spark, data_dir, "batch_records")).select(*DELIVERY, digest)
-    landed = rows_of(applied, records).select("stream_id", "digest", F.lit(0).alias("before"), F.lit(1).alias("after"))
+    held = lookup(read_table(spark, data_dir, "target_rows"), emptied, ["stream_id"]).fillna(1, ["after"])
+    landed = json_text_columns(rows_of(applied.select(*DELIVERY), read_table(spark, data_dir, "batch_records")))
     streams = (
-        lookup(held, emptied, ["stream_id"])
-        .fillna(1, ["after"])
-        .unionByName(landed)
-        .groupBy("digest", "stream_id")
+        held.withColumn("before", F.lit(1))
+        .unionByName(landed.select(*_ROW, F.lit(0).alias("before"), F.lit(1).alias("after")))
+        .groupBy(_ROW)
         .agg(F.sum("before").alias("before"), F.sum("after").alias("after"))
         .groupBy("stream_id")
         .agg(
@@ -164,7 +152,13 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _backlog_id(records: DataFrame) -> BatchId:
-    """Name a backlog by how far its log has grown, so that merging it again changes nothing."""
-    count, last_delivery = records.agg(F.count("*"), F.max("delivery_id")).first()
-    return BatchId(run_id="backlog", stream_id="all", batch_seq=1, checksum=f"{count} rows up to {last_delivery}")
+def _merge_once(
+    destination: Destination, log: DataFrame, source: DataFrame, update_columns: Sequence[str] | None = None
+) -> DataFrame:
+    """A backlog is named by how far its log has grown, so that merging it again changes nothing."""
+    count, last_delivery = log.agg(F.count("*"), F.max("delivery_id")).first()
+    backlog = BatchId(run_id="backlog", stream_id="all", batch_seq=1, checksum=f"{count} rows up to {last_delivery}")
+    with destination.transaction() as transaction:
+        if record_load(transaction, backlog):
+            write_collapsed(transaction, source, update_columns)
+    return destination.read()

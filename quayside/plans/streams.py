@@ -5,7 +5,7 @@ A job's inbox and checkpoint lie in its destination's folder, so running it agai
 """
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +15,20 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.failures import permanent_write_error
 from quayside.functions.utc import utc_hour
-from quayside.modes import APPEND, KEYLESS_INSERT, TRUNCATE_INSERT, UPSERT
+from quayside.modes import APPEND, TRUNCATE_INSERT
 from quayside.operators.chains import chain_report
+from quayside.operators.conform import conform
 from quayside.operators.deliveries import BATCH, SENT_ORDER, first_sendings, rows_of, with_write_mode
+from quayside.operators.merge import collapse, distinct_new_rows
 from quayside.plans.casting import quarantine_bad_messages
 from quayside.plans.loads import checked_streams, open_destination
 from quayside.sinks.backlog import land_deliveries
-from quayside.sinks.batches import write_newest, write_rows
+from quayside.sinks.batches import compare_stored, write_collapsed, write_rows
 from quayside.sinks.destination import Destination, Transaction
 from quayside.sources.scratch import output_folder
-from quayside.sources.tables import RECORD, RECORD_KEY, declared_schema, read_table
+from quayside.sources.tables import RECORD_KEY, declared_schema, read_table, table_path
 from quayside.streaming.feeds import ordered_stream, table_stream
-from quayside.streaming.sinks import BatchWriter, drain, transactional_writer, write_stream
+from quayside.streaming.sinks import BatchWriter, drain, transactional_writer
 
 logger = logging.getLogger(__name__)
 
@@ -57,12 +59,13 @@ def stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """
     position = T.StructType.fromDDL("sent_at timestamp_ltz, delivery_id bigint, row_no int")
     schema = T.StructType([*declared_schema("target_rows"), *position])
-    held = read_table(spark, data_dir, "target_rows")
-    destination = Destination.create(spark, output_folder(spark, out_dir), schema, RECORD_KEY, held)
+    existing = table_path(data_dir, "target_rows")
+    destination = Destination.create(spark, output_folder(spark, out_dir), schema, RECORD_KEY, existing)
     deliveries = _counted_deliveries(destination, data_dir)
 
     def write(transaction: Transaction, records: DataFrame, _: int) -> None:
-        write_newest(transaction, rows_of(deliveries, records), position.names)
+        last_sent = collapse(rows_of(deliveries, records), RECORD_KEY, position.names)
+        write_collapsed(transaction, last_sent, version=position.names)
 
     return _drain_table(destination, data_dir, "batch_records", write).drop(*position.names)
 
@@ -71,16 +74,19 @@ def stream_keyless_insert(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Insert each distinct record once. The table itself is the memory, so repeats never expire."""
 
     def write(transaction: Transaction, records: DataFrame, _: int) -> None:
-        write_rows(transaction, records.select("stream_id", *RECORD).distinct(), KEYLESS_INSERT)
+        comparison = compare_stored(transaction, conform(records, transaction.schema), by_content=True)
+        transaction.append(distinct_new_rows(comparison))
 
     return _drain_table(open_destination(spark, data_dir, out_dir), data_dir, "batch_records", write)
 
 
 def stream_raw_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cast text messages, quarantine the bad ones, and keep each key's newest version."""
+    version = ["updated_at", "message_id"]
 
     def write(transaction: Transaction, messages: DataFrame, _: int) -> None:
-        write_newest(transaction, quarantine_bad_messages(transaction, messages), ["updated_at", "message_id"])
+        typed = quarantine_bad_messages(transaction, messages)
+        write_collapsed(transaction, collapse(typed, RECORD_KEY, version), version=version)
 
     destination = Destination.create(spark, output_folder(spark, out_dir), NEWEST_MESSAGE, RECORD_KEY)
     return _drain_table(destination, data_dir, "raw_records", write)
@@ -90,7 +96,7 @@ def stream_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     """Run full refreshes from a stream of deliveries, emptying a destination whenever its read restarts."""
     destination = open_destination(spark, data_dir, out_dir)
     for deliveries in _delivery_periods(destination, data_dir):
-        drain(_delivery_writer(destination, data_dir, deliveries.withColumn("write_mode", F.lit(TRUNCATE_INSERT))))
+        drain(_delivery_writer(destination, data_dir, deliveries, TRUNCATE_INSERT))
     return destination.read()
 
 
@@ -111,7 +117,7 @@ def stream_sync_restart(
     with destination.transaction() as transaction:
         streams = transaction.replace(checked_streams(spark, data_dir), "streams").where(F.col("refusal").isNull())
     for deliveries in _delivery_periods(destination, data_dir):
-        writer = _delivery_writer(destination, data_dir, with_write_mode(deliveries, streams), stop_once)
+        writer = _delivery_writer(destination, data_dir, with_write_mode(deliveries, streams), after_commit=stop_once)
         try:
             drain(writer)
         except StreamingQueryException as stop:
@@ -159,10 +165,14 @@ def _maintain(
 
     There is no watermark, because rows may repeat or come late by any amount.
     """
+
+    def write(transaction: Transaction, changed: DataFrame, _: int) -> None:
+        write_collapsed(transaction, transaction.stage(changed))
+
     folder = output_folder(spark, out_dir)
     summary = summarise(table_stream(spark, data_dir, table, _inbox(folder)))
     destination = Destination.create(spark, folder, summary.schema, key)
-    drain(write_stream(summary, destination, UPSERT, _checkpoint(folder)).outputMode("update"))
+    drain(transactional_writer(summary, destination, _checkpoint(folder), write).outputMode("update"))
     return destination.read()
 
 
@@ -179,16 +189,23 @@ def _counted_deliveries(destination: Destination, data_dir: str) -> DataFrame:
         return transaction.replace(first_sendings(deliveries).select("stream_id", *SENT_ORDER), "first_sendings")
 
 
-def _delivery_periods(destination: Destination, data_dir: str):
+def _delivery_periods(destination: Destination, data_dir: str) -> Iterator[DataFrame]:
     deliveries = read_table(destination.spark, data_dir, "batch_deliveries")
     return ordered_stream(deliveries, "sent_at", _inbox(destination.path))
 
 
 def _delivery_writer(
-    destination: Destination, data_dir: str, deliveries: DataFrame, after_commit: Callable[[int], None] | None = None
+    destination: Destination,
+    data_dir: str,
+    deliveries: DataFrame,
+    mode: str | None = None,
+    after_commit: Callable[[int], None] | None = None,
 ) -> DataStreamWriter:
+    records = read_table(destination.spark, data_dir, "batch_records")
+
     def write(transaction: Transaction, offered: DataFrame, _: int) -> None:
-        land_deliveries(transaction, offered.distinct(), read_table(destination.spark, data_dir, "batch_records"))
+        # The stream's session is a copy with its own settings; staged rows belong to the caller's.
+        land_deliveries(transaction, transaction.stage(offered.distinct()), records, mode)
 
     return transactional_writer(deliveries, destination, _checkpoint(destination.path), write, after_commit)
 

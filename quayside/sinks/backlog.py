@@ -5,62 +5,38 @@ deliveries that it has dealt with. The result is what landing the deliveries one
 give, but the number of Spark jobs does not depend on how many streams and deliveries there are.
 
 The work goes from narrow data to wide. Replays and refreshes are settled on the delivery log, and
-merges on the rows' keys. Only then are whole records read, once, and only those that survive.
+failing merges on the rows' keys. Only then are whole records read, and all modes write together.
 """
 
 from functools import reduce
-from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.digests import row_digest
+from quayside.errors import SchemaMismatch
 from quayside.functions.load_ids import empties_destination
-from quayside.functions.text import column
-from quayside.modes import (
-    APPEND,
-    COMPARING_MODES,
-    INSERT_ONLY,
-    KEYLESS_INSERT,
-    TRUNCATE_INSERT,
-    UPSERT,
-    WRITE_MODES,
-    check_mode,
-)
-from quayside.operators.backlog import ROW_ID, all_failures, change_counts, first_failures, surviving_rows, with_turn
-from quayside.operators.conform import conform, conform_checked
+from quayside.modes import APPEND, INSERT_ONLY, KEYLESS_INSERT, TRUNCATE_INSERT, UPSERT, WRITE_MODES, check_mode
+from quayside.operators.conflicts import all_failures, change_counts, first_failures
+from quayside.operators.conform import conform
 from quayside.operators.deliveries import (
     APPLIED,
     DELIVERY,
     FAILED,
     LEDGER_SCHEMA,
-    SENT_ORDER,
     decide_outcomes,
     pending,
     rows_of,
     sent_order,
 )
-from quayside.operators.merge import columns_to_update, distinct_keys, has_key
+from quayside.operators.merge import TURN, Comparison, columns_to_update, compare, upserted
 from quayside.operators.skew import lookup
-from quayside.sinks.destination import FILE, QUARANTINE, Snapshot, Transaction, file_names
+from quayside.sinks.batches import rows_to_insert
+from quayside.sinks.destination import QUARANTINE, Snapshot, Transaction
 
 LEDGER = "deliveries"
 MERGE_COUNTS = "merge_counts"
 MERGE_COUNTS_SCHEMA = "delivery_id bigint, inserted_rows bigint, updated_rows bigint"
 
-# What a row is matched by: its stream, and its key or, in a keyless stream, its content.
-_IDENTITY = "_identity"
-_MATCH = ["stream_id", _IDENTITY]
-_DIGEST = "_digest"
-
-
-class _Merges(NamedTuple):
-    """The narrow view of the deliveries that are compared with the destination."""
-
-    mentions: DataFrame
-    held: DataFrame
-    outcomes: DataFrame
-
 
 def read_ledger(snapshot: Snapshot) -> DataFrame:
     """Each delivery dealt with and its outcome. A stopped stream's last one is 'failed'."""
@@ -68,110 +44,103 @@ def read_ledger(snapshot: Snapshot) -> DataFrame:
 
 
 def land_deliveries(
-    transaction: Transaction, deliveries: DataFrame, records: DataFrame, skip_failed: bool = False
+    transaction: Transaction,
+    deliveries: DataFrame,
+    records: DataFrame,
+    mode: str | None = None,
+    skip_failed: bool = False,
 ) -> None:
-    """Land the deliveries, each given with its ``write_mode``, that the ledger does not have yet.
-
-    A record is identified by its ``delivery_id`` and ``row_no``.
+    """Land the deliveries that the ledger does not have yet, by ``mode`` or else by their ``write_mode``.
 
     An upsert that matches ambiguously stops its stream: that delivery is recorded as failed, and
     the later ones stay pending. With ``skip_failed`` the stream carries on instead, even one that
     stopped earlier. Failed batches are then quarantined whole, and the table ``merge_counts`` tells
     what each of the others changed.
     """
-    schema, ledger = transaction.schema, read_ledger(transaction)
-    if not columns_to_update(schema.names, ["stream_id", *transaction.key]):
+    key = transaction.key
+    if key and "stream_id" not in key:
+        raise SchemaMismatch(f"the key of {transaction.path} must include stream_id, or streams would match each other")
+    if mode is not None:
+        deliveries = deliveries.withColumn("write_mode", F.lit(mode))
+    if not columns_to_update(transaction.schema.names, key):
         deliveries = deliveries.replace(UPSERT, INSERT_ONLY, "write_mode")
-    outcomes = transaction.stage(decide_outcomes(pending(deliveries, ledger, skip_failed), ledger))
-    modes = _modes_in(outcomes)
+    ledger = read_ledger(transaction)
+    new = pending(deliveries, ledger, skip_failed) if transaction.has(LEDGER) else deliveries
+    outcomes = transaction.stage(decide_outcomes(new, ledger, refreshes=mode in (None, TRUNCATE_INSERT)))
+    modes, records = _scope(outcomes, records)
     if not modes:
         return
 
-    applied = outcomes.where(F.col("outcome") == APPLIED)
-    landing, files = [], set()
-    if modes - COMPARING_MODES:
-        appended = applied.where(F.col("write_mode").isin(APPEND, TRUNCATE_INSERT))
-        landing.append(rows_of(appended.select(*DELIVERY), records))
-    if modes & COMPARING_MODES:
-        merges = _compare(transaction, outcomes, records, modes)
-        if UPSERT in modes:
-            merges = _skip_failures(transaction, merges, records) if skip_failed else _stop_at_failures(transaction, merges)
-            outcomes = merges.outcomes
-            files |= file_names(merges.held.where("updates"))
-        survivors = surviving_rows(merges.held, merges.mentions, _MATCH)
-        landing.append(lookup(survivors, records, ROW_ID, "inner"))
-    if TRUNCATE_INSERT in modes:
-        emptied = applied.where(empties_destination()).select("stream_id")
-        files |= transaction.files_holding(emptied)
+    delivered = _delivered(transaction, outcomes, records)
+    added = [_in_mode(delivered, APPEND, TRUNCATE_INSERT).drop(TURN)] if modes & {APPEND, TRUNCATE_INSERT} else []
+    for inserting in sorted(modes & {INSERT_ONLY, KEYLESS_INSERT}):
+        added.append(rows_to_insert(transaction, _in_mode(delivered, inserting), inserting))
 
-    kept = transaction.read_files(files)
+    files = transaction.files_holding(_in_mode(delivered, UPSERT), key) if UPSERT in modes else set()
     if TRUNCATE_INSERT in modes:
-        kept = lookup(kept, emptied, ["stream_id"], "left_anti")
+        emptied = outcomes.where((F.col("outcome") == APPLIED) & empties_destination()).select("stream_id")
+        files |= transaction.files_holding(emptied, ["stream_id"])
+        kept = lookup(transaction.read_files(files), emptied, ["stream_id"], "left_anti")
+    else:
+        kept = transaction.read_files(files)
+
+    entries = outcomes.where("is_new").drop("is_new")
     if UPSERT in modes:
-        updated = distinct_keys(merges.mentions.where("updates"), _MATCH)
-        kept = lookup(kept.withColumn(_IDENTITY, _by_key(transaction)), updated, _MATCH, "left_anti").drop(_IDENTITY)
-    transaction.rewrite(files, kept.unionByName(conform(reduce(DataFrame.unionByName, landing), schema)))
-    transaction.append(outcomes.where("is_new").select(ledger.columns), LEDGER)
+        comparison = compare(kept, _in_mode(delivered, UPSERT), key)
+        settle = _skip_failures if skip_failed else _stop_at_failures
+        kept = upserted(settle(transaction, comparison, entries, records))
+    else:
+        transaction.append(entries, LEDGER)
+    transaction.rewrite(files, reduce(DataFrame.unionByName, added, kept))
 
 
-def _modes_in(deliveries: DataFrame) -> set[str]:
-    modes = {row.write_mode for row in deliveries.select("write_mode").distinct().take(len(WRITE_MODES) + 1)}
+def _scope(outcomes: DataFrame, records: DataFrame) -> tuple[set[str], DataFrame]:
+    """The write modes in use, and the records in the new deliveries' range of ids.
+
+    Ids grow with the log, so the range reaches the scan and a small backlog skips the old records.
+    """
+    ranges = outcomes.groupBy("write_mode").agg(F.min("delivery_id"), F.max("delivery_id"))
+    found = ranges.limit(len(WRITE_MODES) + 1).collect()
+    if not found:
+        return set(), records
+    modes, least, greatest = zip(*found)
     for mode in modes:
         check_mode(mode)
-    return modes
-
-
-def _compare(transaction: Transaction, outcomes: DataFrame, records: DataFrame, modes: set[str]) -> _Merges:
-    """Stage the identities of the delivered rows, and of the destination rows that share one."""
-    mode = F.col("write_mode")
-    deliveries = outcomes.where((F.col("outcome") == APPLIED) & mode.isin(*COMPARING_MODES))
-    delivered, stored = conform_checked(records, transaction.schema, keep=ROW_ID), transaction.read_with_files()
-    identities = []
-    if KEYLESS_INSERT in modes:
-        digest = row_digest(transaction.schema.names)
-        delivered = delivered.withColumn(_DIGEST, digest)
-        streams = deliveries.select("stream_id", "write_mode").distinct()
-        stored = lookup(stored.withColumn(_DIGEST, digest), streams, ["stream_id"], "inner")
-        identities.append(F.when(mode == KEYLESS_INSERT, F.struct(*map(column, _own_key(transaction)), _DIGEST)))
-    if modes & {UPSERT, INSERT_ONLY}:
-        identities.append(_by_key(transaction))
-    identity = F.coalesce(*identities).alias(_IDENTITY)
-
-    rows = rows_of(with_turn(deliveries.select("stream_id", *SENT_ORDER, "write_mode")), delivered)
-    updates = (mode == UPSERT).alias("updates")
-    mentions = transaction.stage(rows.select("stream_id", identity, "turn", *SENT_ORDER, "row_no", updates))
-    mentioned = mentions.select(*_MATCH, "updates").distinct()
-    held = transaction.stage(lookup(stored.select("stream_id", identity, FILE), mentioned, _MATCH, "inner"))
-    return _Merges(mentions, held, outcomes)
-
-
-def _stop_at_failures(transaction: Transaction, merges: _Merges) -> _Merges:
-    """Keep the rows before each stream's first failure, and the outcomes up to and including it."""
-    stops = first_failures(merges.held.where("updates"), merges.mentions.where("updates"), _MATCH)
-    stops, stop = transaction.stage(stops), F.col("failed_at")
-    mentions = lookup(merges.mentions, stops, ["stream_id"]).where(stop.isNull() | (sent_order() < stop))
-    reached = lookup(merges.outcomes, stops, ["stream_id"]).where(stop.isNull() | (sent_order() <= stop))
-    outcome = F.when(sent_order() == stop, FAILED).otherwise(F.col("outcome"))
-    return _Merges(mentions, merges.held, reached.withColumn("outcome", outcome))
-
-
-def _skip_failures(transaction: Transaction, merges: _Merges, records: DataFrame) -> _Merges:
-    """Quarantine the deliveries that fail, and count what the others change."""
-    held = merges.held.where("updates")
-    failed = all_failures(held, merges.mentions.where("updates"), _MATCH, transaction.stage)
-    mentions = lookup(merges.mentions, failed, ["delivery_id"], "left_anti")
-    marked = merges.outcomes.join(failed.withColumn("failure", F.lit(FAILED)), "delivery_id", "left")
-    transaction.append(rows_of(marked.where(F.col("failure").isNotNull()).select(*DELIVERY), records), QUARANTINE)
-    transaction.append(change_counts(held, mentions.where("updates"), _MATCH), MERGE_COUNTS)
-    return _Merges(mentions, merges.held, marked.withColumn("outcome", F.coalesce("failure", "outcome")))
-
-
-def _own_key(snapshot: Snapshot) -> list[str]:
-    """The declared key within one stream."""
-    return [name for name in snapshot.key if name != "stream_id"] or snapshot.key
-
-
-def _by_key(snapshot: Snapshot) -> Column:
-    """The identity of a keyed row; null, so that it matches nothing, if part of its key is."""
-    key = _own_key(snapshot)
-    return F.when(has_key(key), F.struct(*map(column, key), F.lit(None).cast("string").alias(_DIGEST)))
+    return set(modes), records.where(F.col("delivery_id").between(min(least), max(greatest)))
+
+
+def _delivered(transaction: Transaction, outcomes: DataFrame, records: DataFrame) -> DataFrame:
+    """The rows of the applied deliveries, conformed, each with its turn and write mode."""
+    applied = outcomes.where(F.col("outcome") == APPLIED).select(*DELIVERY, "write_mode", sent_order().alias(TURN))
+    return conform(rows_of(applied, records), transaction.schema, keep=["write_mode", TURN])
+
+
+def _in_mode(delivered: DataFrame, *modes: str) -> DataFrame:
+    return delivered.where(F.col("write_mode").isin(*modes)).drop("write_mode")
+
+
+def _stop_at_failures(
+    transaction: Transaction, comparison: Comparison, entries: DataFrame, records: DataFrame
+) -> Comparison:
+    """Record the deliveries up to each stream's first failure, and keep the rows before it."""
+    stop = F.col("failed_at")
+    reached = (
+        lookup(entries, first_failures(comparison), ["stream_id"])
+        .where(stop.isNull() | (sent_order() <= stop))
+        .withColumn("outcome", F.when(sent_order() == stop, FAILED).otherwise(F.col("outcome")))
+    )
+    recorded = transaction.append(reached.drop("failed_at"), LEDGER)
+    return comparison._replace(source=_in_mode(_delivered(transaction, recorded, records), UPSERT))
+
+
+def _skip_failures(
+    transaction: Transaction, comparison: Comparison, entries: DataFrame, records: DataFrame
+) -> Comparison:
+    """Record all deliveries, quarantine those that fail, and keep and count the rows of the others."""
+    failures = all_failures(comparison, transaction.stage).withColumn("failure", F.lit(FAILED))
+    marked = entries.join(failures, "delivery_id", "left").withColumn("outcome", F.coalesce("failure", "outcome"))
+    recorded = transaction.append(marked.drop("failure"), LEDGER)
+    transaction.append(rows_of(recorded.where(F.col("outcome") == FAILED).select(*DELIVERY), records), QUARANTINE)
+    comparison = comparison._replace(source=_in_mode(_delivered(transaction, recorded, records), UPSERT))
+    transaction.append(change_counts(comparison), MERGE_COUNTS)
+    return comparison

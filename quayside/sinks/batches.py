@@ -9,19 +9,19 @@ from dataclasses import astuple, dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.digests import bag_digest, hex_row_digest
+from quayside.functions.digests import bag_digest, row_digest
 from quayside.functions.load_ids import TOKEN_DIGITS
 from quayside.functions.text import column
 from quayside.modes import APPEND, COMPARING_MODES, INSERT_ONLY, KEYLESS_INSERT, TRUNCATE_INSERT, check_mode
 from quayside.operators.conform import conform
 from quayside.operators.merge import (
-    collapse,
+    Comparison,
     columns_to_update,
-    distinct_keys,
+    compare,
+    inserted,
+    inserted_by_content,
     merge,
-    merge_newest,
-    new_by_content,
-    new_by_key,
+    upserted,
 )
 from quayside.sinks.destination import ROWS, Destination, Transaction
 
@@ -70,15 +70,13 @@ def write_batch(
         logger.warning("A batch for %s has no identity, so a retry may land it twice", destination.path)
     with destination.transaction() as transaction:
         rows = conform(rows, transaction.schema)
-        digested = batch is not None and batch.checksum is None
+        digested = batch is not None and batch.checksum is None and mode != TRUNCATE_INSERT
         if digested:
             rows = transaction.stage(rows)
             batch = replace(batch, checksum=content_digest(rows))
-        if batch and not _record_load(transaction, batch.token, forget_others=mode == TRUNCATE_INSERT):
+        if batch and mode != TRUNCATE_INSERT and not record_load(transaction, batch):
             return False
-        if mode in COMPARING_MODES and not digested:
-            rows = transaction.stage(rows)
-        _apply(transaction, rows, mode, update_columns)
+        _apply(transaction, rows, mode, update_columns, staged=digested)
     return True
 
 
@@ -87,16 +85,33 @@ def write_rows(
 ) -> None:
     """Conform rows to the destination and apply them by a write mode, inside a transaction."""
     check_mode(mode)
-    rows = conform(rows, transaction.schema)
-    _apply(transaction, transaction.stage(rows) if mode in COMPARING_MODES else rows, mode, update_columns)
+    _apply(transaction, conform(rows, transaction.schema), mode, update_columns)
 
 
-def write_newest(transaction: Transaction, rows: DataFrame, version: Sequence[str]) -> None:
-    """Upsert so that each key holds its greatest ``version``, in whatever order the rows come."""
-    key = transaction.key
-    source = transaction.stage(collapse(conform(rows, transaction.schema), key, version))
-    files = transaction.files_holding(distinct_keys(source, key))
-    transaction.rewrite(files, merge_newest(transaction.read_files(files), source, key, version))
+def write_collapsed(
+    transaction: Transaction, rows: DataFrame, update_columns: Sequence[str] | None = None, version: Sequence[str] = ()
+) -> None:
+    """Upsert rows that have each key once, as ``collapse`` or an aggregate gives them.
+
+    Such rows cannot match ambiguously, so that check is saved. With ``version``, each key keeps its
+    greatest values of those columns, in whatever order and batches its rows come.
+    """
+    rows, key = conform(rows, transaction.schema), transaction.key
+    files = transaction.files_holding(rows, key)
+    transaction.rewrite(files, upserted(compare(transaction.read_files(files), rows, key), update_columns, version))
+
+
+def compare_stored(transaction: Transaction, rows: DataFrame, by_content: bool = False) -> Comparison:
+    """Compare conformed rows with the files that may hold their keys, or if there is none, their content."""
+    key = transaction.key or (transaction.schema.names if by_content else [])
+    return compare(transaction.read_files(transaction.files_holding(rows, key)), rows, key)
+
+
+def rows_to_insert(transaction: Transaction, rows: DataFrame, mode: str) -> DataFrame:
+    """The conformed rows that a keyless or an insert-only write adds."""
+    if mode == KEYLESS_INSERT:
+        return inserted_by_content(compare_stored(transaction, rows, by_content=True))
+    return inserted(compare_stored(transaction, rows))
 
 
 def append_missing(transaction: Transaction, rows: DataFrame, unique_key: Sequence[str], table: str = ROWS) -> None:
@@ -104,48 +119,49 @@ def append_missing(transaction: Transaction, rows: DataFrame, unique_key: Sequen
     transaction.append(rows.join(transaction.read(table, rows.schema), list(unique_key), "left_anti"), table)
 
 
-def compact(destination: Destination, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
-    """Fold small files into few, grouped by the first key column so that later merges touch fewer.
+def record_load(transaction: Transaction, batch: BatchId) -> bool:
+    """Note that a batch lands in this transaction; returns false if it landed before."""
+    entry = transaction.spark.sql("SELECT :token AS token", {"token": batch.token})
+    if transaction.has(LOADS) and not transaction.read(LOADS).where(F.col("token") == batch.token).isEmpty():
+        return False
+    transaction.append(entry, LOADS)
+    return True
+
+
+def compact(destination: Destination, table: str = ROWS, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
+    """Fold a table's small files into few. No row changes, and no other table is touched.
 
-    No row changes, and the tables beside the rows, which record what has landed, are not touched.
+    The destination's rows are grouped by their first key column, so that later merges touch fewer
+    files. The record of what has landed is a table of its own, and so outlives this.
     """
     with destination.transaction() as transaction:
-        files = transaction.files_smaller_than(small_file_bytes)
+        files = transaction.files_smaller_than(small_file_bytes, table)
         if len(files) > 1:
-            key = [column(name) for name in transaction.key]
+            key = [column(name) for name in transaction.key] if table == ROWS else []
             # Unlike a repartition, a rebalance splits a hot value's rows over several tasks.
-            folded = transaction.read_files(files).hint("rebalance", *key[:1])
-            transaction.rewrite(files, folded.sortWithinPartitions(*key) if key else folded)
+            folded = transaction.read_files(files, table).hint("rebalance", *key[:1])
+            transaction.rewrite(files, folded.sortWithinPartitions(*key) if key else folded, table)
 
 
 def content_digest(rows: DataFrame) -> str:
     """A fingerprint of flat rows that depends on neither their order nor their partitioning."""
-    digests = rows.select(hex_row_digest(rows.columns).alias("digest"))
-    return digests.agg(bag_digest(F.col("digest"))).first()[0]
+    return rows.select(row_digest(rows.schema).alias("digest")).agg(bag_digest(F.col("digest"))).first()[0]
 
 
-def _apply(transaction: Transaction, rows: DataFrame, mode: str, update_columns: Sequence[str] | None) -> None:
+def _apply(
+    transaction: Transaction, rows: DataFrame, mode: str, update_columns: Sequence[str] | None, staged: bool = False
+) -> None:
     key = transaction.key
+    if mode in COMPARING_MODES and not staged:
+        # A comparison reads its rows several times, and a caller's query need not repeat its result.
+        rows = transaction.stage(rows)
     if mode == APPEND:
         transaction.append(rows)
     elif mode == TRUNCATE_INSERT:
         transaction.replace(rows)
-    elif mode == KEYLESS_INSERT:
-        transaction.append(new_by_content(transaction.read(), rows))
-    elif mode == INSERT_ONLY or not columns_to_update(rows.columns, key, update_columns):
-        transaction.append(new_by_key(transaction.read(), rows, key))
+        transaction.drop(LOADS)
+    elif mode in (KEYLESS_INSERT, INSERT_ONLY) or not columns_to_update(rows.columns, key, update_columns):
+        transaction.append(rows_to_insert(transaction, rows, mode))
     else:
-        files = transaction.files_holding(distinct_keys(rows, key))
+        files = transaction.files_holding(rows, key)
         transaction.rewrite(files, merge(transaction.read_files(files), rows, key, update_columns))
-
-
-def _record_load(transaction: Transaction, token: str, forget_others: bool) -> bool:
-    """Note the token; returns false if it was there already."""
-    entry = transaction.spark.sql("SELECT :token AS token", {"token": token})
-    if forget_others:
-        transaction.replace(entry, LOADS)
-    elif transaction.read(LOADS, entry.schema).where(F.col("token") == token).isEmpty():
-        transaction.append(entry, LOADS)
-    else:
-        return False
-    return True

@@ -12,6 +12,7 @@ not overwrite, as on HDFS. Superseded files are left for readers that still use
 import json
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,24 +21,22 @@ from pyspark.sql import types as T
 from quayside.errors import ConcurrentWrite, MissingDestination, SchemaMismatch
 from quayside.functions.json_text import degraded_leaves
 from quayside.functions.text import column
-from quayside.operators.conform import conform
-from quayside.operators.skew import lookup
-from quayside.sources.files import Folder, OwnFolders
+from quayside.operators.skew import key_hash, lookup
+from quayside.sources.files import Folder, OwnFolders, literal_glob, path_of
 from quayside.sources.scratch import shared_folder
 
 # The destination's own table. Ledgers, quarantines and reports are tables beside it.
 ROWS = "rows"
 QUARANTINE = "quarantine"
-FILE = "_file"
 
-# With no more files than this, rewriting them all is cheaper than finding the affected ones.
-FEW_FILES = 16
+# With no more files than this, using them all is cheaper than finding the affected ones.
+FEW_FILES = 32
 
 _VERSIONS = "_versions"
 
 
 class Snapshot:
-    """The destination as of its latest version."""
+    """The destination as of one version."""
 
     def __init__(self, spark: SparkSession, path: str, version: int, state: dict):
         self.spark, self.path, self.version = spark, path, version
@@ -51,48 +50,40 @@ class Snapshot:
         """The declared schema, with its nullability and metadata."""
         return self._schema_of(ROWS)
 
+    def has(self, table: str) -> bool:
+        return table in self._tables
+
     def read(self, table: str = ROWS, if_absent: T.StructType | str | None = None) -> DataFrame:
         """Read a table. One that was never written is empty, with the schema ``if_absent``."""
-        if table in self._tables:
-            return self._scan(self._schema_of(table), self._tables[table]["paths"])
+        if self.has(table):
+            return self._scan(self._schema_of(table), self.locations(table))
         if if_absent is None:
             raise MissingDestination(f"{self.path} has no table {table}")
         return self._scan(if_absent, [])
 
     def locations(self, table: str = ROWS) -> list[str]:
         """The folders and files that make up a table, for readers other than this library."""
-        return [f"{self.path}/{name}" for name in self._tables[table]["paths"]]
-
-    def files(self) -> set[str]:
-        return {"/".join(location.split("/")[-3:]) for location in self.read().inputFiles()}
-
-    def files_holding(self, keys: DataFrame) -> set[str]:
-        """At least the files that have a row equal to one of the distinct ``keys``."""
-        files = self.files()
-        if len(files) <= FEW_FILES:
-            return files
-        return file_names(lookup(self.read_with_files(), keys, keys.columns, "left_semi"))
+        return [name if ":/" in name else f"{self.path}/{name}" for name in self._tables[table]["paths"]]
 
-    def files_smaller_than(self, size: int) -> set[str]:
-        return file_names(self.read_with_files().where(F.col(FILE)["size"] < size))
+    def files(self, table: str = ROWS) -> set[str]:
+        return set(map(path_of, self.read(table).inputFiles()))
 
-    def read_with_files(self) -> DataFrame:
-        """The rows, each with the ``name`` and ``size`` of its file in the column ``_file``."""
-        if not self.locations():
-            return self.read().withColumn(FILE, F.lit(None).cast("struct<name:string,size:bigint>"))
-        name = F.substring_index("_metadata.file_path", "/", -3).alias("name")
-        return self.read().withColumn(FILE, F.struct(name, F.col("_metadata.file_size").alias("size")))
+    def files_smaller_than(self, size: int, table: str = ROWS) -> set[str]:
+        if not self.locations(table):
+            return set()
+        small = self.read(table).where(F.col("_metadata.file_size") < size)
+        return _file_names(small.select("_metadata.file_path"))
 
-    def read_files(self, files: Iterable[str]) -> DataFrame:
-        return self._scan(self.schema, sorted(files))
+    def read_files(self, files: Iterable[str], table: str = ROWS) -> DataFrame:
+        return self._scan(self._schema_of(table), sorted(files))
 
     def _schema_of(self, table: str) -> T.StructType:
         return T.StructType.fromJson(self._tables[table]["schema"])
 
-    def _scan(self, schema: T.StructType | str, names: Sequence[str]) -> DataFrame:
-        if not names:
-            return self.spark.createDataFrame([], schema).limit(0)
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}" for name in names])
+    def _scan(self, schema: T.StructType | str, locations: Sequence[str]) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*map(literal_glob, locations))
+        # The limit lets Spark drop joins with an empty table from its plans.
+        return rows if locations else rows.limit(0)
 
 
 class Transaction(Snapshot):
@@ -113,7 +104,16 @@ class Transaction(Snapshot):
         """
         location = f"{self._staged.path}/{self._staged.new_name('stage-')}"
         rows.write.parquet(location)
-        return self.spark.read.schema(rows.schema).parquet(location)
+        return self._scan(rows.schema, [location])
+
+    def files_holding(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
+        """At least the files that share a key with the rows. Only the key columns are read."""
+        files = self.files()
+        if len(files) <= FEW_FILES or not keys:
+            return files
+        hashed = key_hash(keys).alias("hash")
+        wanted = self.stage(rows.select(hashed).distinct())
+        return _file_names(lookup(self.read().select(hashed, "_metadata.file_path"), wanted, ["hash"], "left_semi"))
 
     def append(self, rows: DataFrame, table: str = ROWS) -> DataFrame:
         """Add rows that already have the table's columns, and return them as written."""
@@ -121,15 +121,31 @@ class Transaction(Snapshot):
 
     def replace(self, rows: DataFrame, table: str = ROWS, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's only content. A partitioned table can only be replaced."""
-        if table in self._tables:
+        if self.has(table):
             self._tables[table]["paths"] = []
         return self._write(rows, table, partition_by)
 
-    def rewrite(self, files: set[str], rows: DataFrame) -> None:
+    def drop(self, table: str) -> None:
+        """Forget one of the tables beside the rows, if it is there."""
+        self._tables.pop(table, None)
+
+    def rewrite(self, files: set[str], rows: DataFrame, table: str = ROWS) -> None:
         """Put rows in the place of some files, and leave the others as they are."""
         if files:
-            self._tables[ROWS]["paths"] = sorted(self.files() - files)
-        self.append(rows)
+            folders = set(map(dirname, files))
+            whole = [location for location in self.locations(table) if location not in folders]
+            rest = [file for file in sorted(self.files(table)) if dirname(file) in folders]
+            kept = [location for location in dict.fromkeys([*whole, *rest]) if location not in files]
+            self._tables[table]["paths"] = [location.removeprefix(f"{self.path}/") for location in kept]
+        self.append(rows, table)
+
+    def _adopt(self, location: str) -> None:
+        rows = self._scan(self.schema, [location])
+        if all(location in (file, dirname(file)) for file in map(path_of, rows.inputFiles())):
+            self._tables[ROWS]["paths"].append(location)
+        else:
+            # Partition values lie in folder names, and a file read on its own would lose them.
+            self.append(rows)
 
     def _write(self, rows: DataFrame, table: str, partition_by: Sequence[str]) -> DataFrame:
         entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "paths": []})
@@ -137,13 +153,13 @@ class Transaction(Snapshot):
         if _types(rows.schema) != _types(schema):
             raise SchemaMismatch(f"{table} is {schema.simpleString()}, but the rows are {rows.schema.simpleString()}")
         name = self._written.new_name(f"{table}/")
-        ordered = rows.select(*[column(field.name).alias(field.name, metadata=field.metadata) for field in schema])
+        ordered = rows if rows.columns == schema.names else rows.select(*map(column, schema.names))
         ordered.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
         entry["paths"].append(name)
-        return self._scan(schema, [name])
+        return self._scan(schema, [f"{self.path}/{name}"])
 
     @contextmanager
-    def _committing(self) -> Iterator["Transaction"]:
+    def _committing(self, versions: Folder) -> Iterator["Transaction"]:
         try:
             yield self
         except BaseException:
@@ -154,7 +170,7 @@ class Transaction(Snapshot):
         state = json.dumps(self._state)
         if self.version and state == self._unchanged:
             return
-        if not Folder(self.spark, f"{self.path}/{_VERSIONS}").publish_text(f"{self.version + 1:012d}.json", state):
+        if not versions.publish_text(f"{self.version + 1:012d}.json", state):
             self._written.remove_all()
             raise ConcurrentWrite(f"another writer changed {self.path} after version {self.version}")
 
@@ -163,8 +179,8 @@ class Destination:
     """A handle on a destination's folder. Using one that was never created fails."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, str(path).rstrip("/")
-        self._versions = Folder(spark, f"{self.path}/{_VERSIONS}")
+        self._versions = Folder(spark, f"{path}/{_VERSIONS}")
+        self.spark, self.path = spark, dirname(self._versions.path)
 
     @classmethod
     def create(
@@ -173,11 +189,13 @@ class Destination:
         path: str,
         schema: T.StructType | str,
         key: Sequence[str] = (),
-        rows: DataFrame | None = None,
+        existing: str | None = None,
     ) -> "Destination":
-        """Create a destination, holding ``rows`` if given, unless one like it is already there.
+        """Create a destination, unless one like it is already there.
 
-        ``key`` is recorded for merges and audits, and never enforced.
+        ``key`` is recorded for merges and audits, and never enforced. ``existing`` is a Parquet table
+        whose rows the destination starts with. Its files are taken over where they lie, not copied.
+        They are never changed or removed, and nobody else may do so while the destination lists them.
         """
         schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
         _check_declaration(schema, key)
@@ -188,9 +206,12 @@ class Destination:
                 raise SchemaMismatch(f"{path} is already {found.schema.simpleString()} with key {found.key}")
             return destination
         state = {"key": list(key), "marks": {}, "tables": {ROWS: {"schema": schema.jsonValue(), "paths": []}}}
-        with Transaction(spark, destination.path, 0, state)._committing() as transaction:
-            if rows is not None:
-                transaction.append(conform(rows, schema))
+        with Transaction(spark, destination.path, 0, state)._committing(destination._versions) as transaction:
+            if existing is not None:
+                table = Folder(spark, existing)
+                if not table.exists():
+                    raise MissingDestination(f"there is no table at {existing}")
+                transaction._adopt(table.path)
         return destination
 
     def exists(self) -> bool:
@@ -205,7 +226,7 @@ class Destination:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit when the block ends, or change nothing if it raises."""
-        with Transaction(self.spark, self.path, *self._latest())._committing() as transaction:
+        with Transaction(self.spark, self.path, *self._latest())._committing(self._versions) as transaction:
             yield transaction
 
     def _latest(self) -> tuple[int, dict]:
@@ -215,9 +236,9 @@ class Destination:
         return int(name.removesuffix(".json")), json.loads(self._versions.read_text(name))
 
 
-def file_names(rows: DataFrame) -> set[str]:
-    """The files that rows of ``read_with_files`` lie in: no more names than Spark's own listing has."""
-    return {row[0] for row in rows.select(F.col(FILE)["name"]).distinct().collect()}
+def _file_names(rows: DataFrame) -> set[str]:
+    """The distinct values of ``file_path``: no more names than Spark's own listing holds."""
+    return {path_of(row.file_path) for row in rows.select("file_path").distinct().collect()}
 
 
 def _check_declaration(schema: T.StructType, key: Sequence[str]) -> None:

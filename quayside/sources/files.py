@@ -1,22 +1,27 @@
 """Small control files, on whichever file system the session is configured for."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder reached through Hadoop's file system client."""
+    """A folder reached through Hadoop's file system client. ``path`` is absolute, with its scheme."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = str(path).rstrip("/")
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._hadoop_path(self.path).getFileSystem(settings)
+        given = self._hadoop_path(str(path))
+        self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self.path: str = self._fs.makeQualified(given).toString()
+
+    def exists(self) -> bool:
+        return self._fs.exists(self._hadoop_path(self.path))
 
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
-        found = self._fs.globStatus(self._child(pattern))
+        found = self._fs.globStatus(self._hadoop_path(f"{literal_glob(self.path)}/{pattern}"))
         return found[len(found) - 1].getPath().getName() if found else None
 
     def read_text(self, name: str) -> str:
@@ -57,3 +62,13 @@ class OwnFolders(Folder):
     def remove_all(self) -> None:
         while self._made:
             self._fs.delete(self._child(self._made.pop()), True)
+
+
+def path_of(uri: str) -> str:
+    """A file's path, in the form of ``Folder.path``, from the URI by which Spark reports it."""
+    return re.sub(r"\A(\w+):///", r"\1:/", unquote(uri))
+
+
+def literal_glob(path: str) -> str:
+    """Spark takes every path that it reads for a pattern; this one matches only itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from quayside.functions.json_text import MAP_ENTRIES
+from quayside.sources.files import literal_glob
 
 # A table's place in the warehouse: project, dataset and name.
 ADDRESS = ["table_catalog", "table_schema", "table_name"]
@@ -85,4 +86,4 @@ def table_path(data_dir: str, table: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return spark.read.schema(declared_schema(table)).parquet(table_path(data_dir, table))
+    return spark.read.schema(declared_schema(table)).parquet(literal_glob(table_path(data_dir, table)))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.sinks.destination import ROWS, Destination
+from quayside.sources.files import literal_glob
 from quayside.sources.tables import read_table, table_path
 
 MICRO_BATCHES = 3
@@ -18,15 +19,18 @@ def table_stream(
     """Read a table as a stream of about ``micro_batches`` batches, in no particular order.
 
     A file is the least that a batch can take. A table of enough files is therefore read where it
-    lies, and any other is first cut into files in ``inbox``, once.
+    lies, and any other is first cut into files in ``inbox``, once. A restart keeps that choice.
     """
     rows, location = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(rows.inputFiles())
-    if files < micro_batches:
+    files, feed = len(rows.inputFiles()), Destination(spark, inbox)
+    if files < micro_batches or feed.exists():
         files = micro_batches * math.ceil(spark.sparkContext.defaultParallelism / micro_batches)
-        (location,) = Destination.create(spark, inbox, rows.schema, rows=rows.repartition(files)).snapshot().locations()
-    per_batch = max(1, round(files / micro_batches))
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", per_batch).parquet(location)
+        with Destination.create(spark, inbox, rows.schema).transaction() as transaction:
+            if not transaction.locations():
+                transaction.append(rows.repartition(files))
+        (location,) = transaction.locations()
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(1, round(files / micro_batches)))
+    return reader.parquet(literal_glob(location))
 
 
 def ordered_stream(rows: DataFrame, time: str, inbox: str, periods: int = MICRO_BATCHES) -> Iterator[DataFrame]:
@@ -38,13 +42,13 @@ def ordered_stream(rows: DataFrame, time: str, inbox: str, periods: int = MICRO_
     """
     spark = rows.sparkSession
     micros = F.unix_micros(time)
-    shares = [(period + 1) / periods for period in range(periods - 1)]
+    shares = [(period + 1) / periods for period in range(periods)]
     cuts, last = rows.agg(F.percentile_approx(micros, shares), F.max(micros)).first()
     feed = Destination.create(spark, inbox, rows.schema)
-    for end in sorted({*cuts, last}) if last is not None else ():
+    for end in sorted({*cuts[:-1], last}) if last is not None else ():
         with feed.transaction() as transaction:
             start = transaction.marks.get("released_until")
             if start is None or start < end:
                 transaction.append(rows.where(micros <= end if start is None else micros.between(start + 1, end)))
                 transaction.marks["released_until"] = end
-        yield spark.readStream.schema(rows.schema).parquet(f"{feed.path}/{ROWS}/*")
+        yield spark.readStream.schema(rows.schema).parquet(f"{literal_glob(feed.path)}/{ROWS}/*")
