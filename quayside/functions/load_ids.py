@@ -8,11 +8,12 @@ finds the earlier attempts, and so never loads the rows twice.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.text import non_empty, whole
+from quayside.functions.text import matches
 from quayside.modes import KEYLESS_INSERT, TRUNCATE_INSERT, UPSERT
 
 TOKEN_DIGITS = 32
-_CHAIN_JOB = whole(rf"load_([0-9a-f]{{{TOKEN_DIGITS}}})_(0|[1-9]\d*)")
+_PREFIX = "load_"
+_CHAIN_JOB = rf"{_PREFIX}[0-9a-f]{{{TOKEN_DIGITS}}}_(?:0|[1-9]\d*)"
 
 
 def empties_destination() -> Column:
@@ -38,14 +39,15 @@ def delivery_token() -> Column:
 
 
 def chain_job_id(token: Column, index: Column) -> Column:
-    return F.concat(F.lit("load_"), token, F.lit("_"), index.cast("string"))
+    return F.concat(F.lit(_PREFIX), token, F.lit("_"), index.cast("string"))
 
 
 def job_token(job_id: Column) -> Column:
     """The token in a chain job's id; null for the jobs of other writers."""
-    return non_empty(F.regexp_extract(job_id, _CHAIN_JOB, 1))
+    return F.when(matches(job_id, _CHAIN_JOB), F.substring(job_id, len(_PREFIX) + 1, TOKEN_DIGITS))
 
 
 def job_index(job_id: Column) -> Column:
-    """A chain job's index; null if the job has no chain or the index is beyond any integer."""
-    return non_empty(F.regexp_extract(job_id, _CHAIN_JOB, 2)).try_cast("int")
+    """The index of a job that has a token; null if it has over nine digits, far beyond any chain."""
+    digits = F.substring_index(job_id, "_", -1)
+    return F.when(F.length(digits) < 10, digits.try_cast("int"))

@@ -8,7 +8,7 @@ constant stack space however long the text is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.text import bind, matches, occurrences, replace_repeatedly
+from quayside.functions.text import bind, matches, occurrences, replace_repeatedly, translated
 
 _SPACE = r"[ \t\n\r]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
@@ -40,11 +40,10 @@ def is_json(text: Column) -> Column:
 
 def json_kind(text: Column) -> Column:
     """The kind of JSON value that the text is; 'absent' for null and 'invalid' if it is none."""
-    kinds = F.create_map(*[F.lit(part) for entry in _KIND_BY_FIRST_CHARACTER.items() for part in entry])
     first = F.regexp_extract(text, r"\S", 0)
     return (
         F.when(text.isNull(), "absent")
-        .when(is_json(text), F.coalesce(F.try_element_at(kinds, first), F.lit("number")))
+        .when(is_json(text), F.coalesce(translated(first, _KIND_BY_FIRST_CHARACTER), F.lit("number")))
         .otherwise("invalid")
     )
 

@@ -1,6 +1,6 @@
 """Small building blocks for expressions over text."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cache
 
 from pyspark.sql import Column
@@ -26,6 +26,11 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def translated(text: Column, table: Mapping[str, str]) -> Column:
+    """The table's entry for the text, or null if it has none."""
+    return F.try_element_at(F.create_map(*[F.lit(part) for entry in table.items() for part in entry]), text)
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once for all its uses; Spark shares nothing inside a lambda."""
     return F.transform(F.array(value), use)[0]

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quayside.functions.decimals import SPARK_DECIMAL_DIGITS, native_decimal
-from quayside.functions.text import matches, non_empty, whole
+from quayside.functions.text import matches, non_empty, translated, whole
 
 # Pattern of a trimmed, upper-case native type -> canonical type.
 READ_RULES = {
@@ -60,6 +60,9 @@ SPARK_TYPES = {
     "Timestamp(MICROSECOND, UTC)": "timestamp",
 }
 
+# The families that no Parquet load can fill -> what to cast them to.
+UNLOADABLE_FAMILIES = {"Duration": "Utf8 or Int64", "Interval": "Utf8"}
+
 # Groups: precision and scale, without leading zeros.
 DECIMAL = r"Decimal(?:128|256)\(\s*0*(\d+)\s*,\s*0*(\d+)\s*\)"
 
@@ -99,7 +102,8 @@ def is_decimal(canonical: Column) -> Column:
 
 def unloadable_family(canonical: Column) -> Column:
     """'Duration' or 'Interval' for the types that no Parquet load can fill, else null."""
-    return non_empty(F.regexp_extract(F.trim(canonical), r"\A(Duration|Interval)(?![\p{L}\p{N}_])", 1))
+    family = rf"\A({'|'.join(UNLOADABLE_FAMILIES)})(?![\p{{L}}\p{{N}}_])"
+    return non_empty(F.regexp_extract(F.trim(canonical), family, 1))
 
 
 def to_spark(canonical: Column) -> Column:
@@ -113,11 +117,10 @@ def carried_as_text(canonical: Column) -> Column:
 
 
 def _own_spark_type(canonical: Column) -> Column:
-    names = F.create_map(*[F.lit(name) for entry in SPARK_TYPES.items() for name in entry])
     precision, scale = (digits.try_cast("int") for digits in _decimal_digits(canonical))
     fits = _valid_shape(precision, scale) & (precision <= SPARK_DECIMAL_DIGITS)
     decimal = F.when(fits, F.format_string("decimal(%d,%d)", precision, scale))
-    return F.coalesce(F.try_element_at(names, canonical), decimal)
+    return F.coalesce(translated(canonical, SPARK_TYPES), decimal)
 
 
 def _first_match(text: Column, rules: Mapping[str, str]) -> Column:

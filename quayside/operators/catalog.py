@@ -66,7 +66,8 @@ def describe_tables(tables: DataFrame, columns: DataFrame, keys: DataFrame) -> D
         .groupBy(*ADDRESS)
         .agg(_in_order("ordinal_position", F.col("column_name")).alias("primary_key"))
     )
-    described = user_tables(tables.select(*ADDRESS, "table_type")).join(column_lists, ADDRESS, "left").join(key_lists, ADDRESS, "left")
+    listed = user_tables(tables.select(*ADDRESS, "table_type"))
+    described = listed.join(column_lists, ADDRESS, "left").join(key_lists, ADDRESS, "left")
     return described.withColumns({name: F.coalesce(name, F.array()) for name in ("columns", "primary_key")})
 
 

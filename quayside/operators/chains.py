@@ -34,16 +34,16 @@ def has_failed() -> Column:
     return ~is_live() & F.col("error_result").isNotNull()
 
 
-def job_facts(jobs: DataFrame) -> DataFrame:
-    """The history with each job's chain and fate, and without its wide columns. Repeats stay."""
-    return jobs.select(
+def job_facts(jobs: DataFrame, *more: Column | str) -> DataFrame:
+    """The history with each job's chain and fate, and of its other columns only ``more``. Repeats stay."""
+    return jobs.withColumn("token", job_token(F.col("job_id"))).select(
         "job_id",
-        job_token(F.col("job_id")).alias("token"),
-        job_index(F.col("job_id")).alias("index"),
+        "token",
+        F.when(F.col("token").isNotNull(), job_index(F.col("job_id"))).alias("index"),
         is_live().alias("live"),
         has_committed().alias("committed"),
         (has_failed() & permanent_job_failure()).alias("hopeless"),
-        "output_rows",
+        *more,
     )
 
 
@@ -81,13 +81,12 @@ def chain_states(facts: DataFrame) -> DataFrame:
         chain_job_id(F.col("token"), last).alias("last_job_id"),
         (F.col("jobs") - F.col("next_index")).alias("ignored_jobs"),
         (F.getbit("hopeless", last) == 1).alias("failed_for_good"),
-        "indexes",
     )
 
 
 def chain_report(jobs: DataFrame) -> DataFrame:
     """Each token's state and next free index, from a table or a stream of job history."""
-    facts = job_facts(jobs).drop("output_rows").withColumn("hopeless", F.lit(False)).distinct()
+    facts = job_facts(jobs).withColumn("hopeless", F.lit(False)).distinct()
     return chain_states(facts).select("token", "next_index", "chain_state", "last_job_id", "ignored_jobs")
 
 

@@ -6,31 +6,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.json_text import json_text
+from quayside.operators.skew import profile_keys
 
-# The most children of one parent that a single task sorts and renders.
-CHILDREN_PER_TASK = 100_000
 
-
-def fold_as_json(
-    children: DataFrame, keys: Sequence[str], name: str, children_per_task: int = CHILDREN_PER_TASK
-) -> DataFrame:
+def fold_as_json(children: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """One row per parent key, with its children as a JSON array sorted by their columns.
 
-    The families are counted first. If one is too large for a task, the children are cut into sorted
-    slices of even size, and each slice renders its own part of an array. Only the finished text,
-    which is the result, then meets in one place.
+    A family too large for one task is cut into sorted slices of even size, and each slice renders its
+    own part of the array. Only the finished text, which is the result, then meets in one place.
     """
     fields = [field for field in children.columns if field not in keys]
-    (largest,) = children.groupBy(*keys).count().agg(F.max("count")).first()
-    if (largest or 0) <= children_per_task:
-        return _arrays(children, keys, fields, name)
+    hot = profile_keys(keys, children).hot
+    # Lists do not shrink by being built twice, so the rows are shuffled before they are collected.
+    light = _arrays((children if hot is None else children.where(~hot)).repartition(*keys), keys, fields, name)
+    if hot is None:
+        return light
 
     # Copies of one child are told apart by the partition that they come from, so they spread too.
-    ranged = children.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*keys, *fields, "_origin")
-    parts = _arrays(ranged.withColumn("_slice", F.spark_partition_id()), [*keys, "_slice"], fields, name)
+    heavy = children.where(hot).withColumn("_origin", F.spark_partition_id())
+    sliced = heavy.repartitionByRange(*keys, *fields, "_origin").withColumn("_slice", F.spark_partition_id())
     elements = F.substring(name, 2, F.length(name) - 2).alias("elements")
     in_order = F.sort_array(F.collect_list(F.struct("_slice", elements)))["elements"]
-    return parts.groupBy(*keys).agg(F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias(name))
+    whole = F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias(name)
+    return light.unionByName(_arrays(sliced, [*keys, "_slice"], fields, name).groupBy(*keys).agg(whole))
 
 
 def _arrays(children: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:

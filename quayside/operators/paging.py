@@ -18,7 +18,8 @@ def all_pages(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
     """Give every row its page, ``batch_seq``, and its place in the page, ``row_no``; both from 1."""
     page = F.expr(f"{_PLACE} div {size:d}") + 1
     row_no = (F.col(_PLACE) % size + 1).cast("int")
-    return numbered(rows, [column(name) for name in order], _PLACE).withColumns({"batch_seq": page, "row_no": row_no}).drop(_PLACE)
+    placed = numbered(rows, [column(name) for name in order], _PLACE)
+    return placed.withColumns({"batch_seq": page, "row_no": row_no}).drop(_PLACE)
 
 
 def page_at(rows: DataFrame, order: Sequence[str], offset: int, size: int) -> DataFrame:

@@ -144,6 +144,12 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     return joined.select(*map(column, rows.columns), SUM.combine(F.col(_CARRY), F.col(name)).alias(name))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small scan out to all cores, ahead of costly work on each row. A large one is left alone."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
 def _light(rows: DataFrame, keys: Sequence[str], hot: Column | None) -> DataFrame:
     """The rows of ordinary groups, partitioned so that later steps by the same keys need no shuffle."""
     return (rows if hot is None else rows.where(~hot)).repartition(*map(column, keys))

@@ -7,7 +7,7 @@ from pyspark.sql import types as T
 from quayside.functions.decimals import digits_after_point, digits_before_point, exact_text, native_decimal
 from quayside.modes import TRUNCATE_INSERT
 from quayside.operators.conform import PROBLEMS, conform_checked
-from quayside.operators.skew import lookup
+from quayside.operators.skew import lookup, spread
 from quayside.sinks.batches import append_missing, write_rows
 from quayside.sinks.destination import QUARANTINE, Destination, Transaction
 from quayside.sources.schemas import declared_table
@@ -33,7 +33,8 @@ def quarantine_bad_messages(transaction: Transaction, raw: DataFrame) -> DataFra
     """Quarantine each bad message once, with its text and problems; return the others, typed."""
     bad = F.col(PROBLEMS).isNotNull()
     checked = transaction.stage(cast_messages(raw).withColumn(_ORIGINAL, F.when(bad, F.col(_ORIGINAL))))
-    append_missing(transaction, checked.where(bad).select(f"{_ORIGINAL}.*", PROBLEMS).distinct(), MESSAGE_KEY, QUARANTINE)
+    rejected = checked.where(bad).select(f"{_ORIGINAL}.*", PROBLEMS).distinct()
+    append_missing(transaction, rejected, MESSAGE_KEY, QUARANTINE)
     return checked.where(~bad).drop(_ORIGINAL, PROBLEMS)
 
 
@@ -41,7 +42,7 @@ def raw_records_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Cast text messages and land each once; those with a bad value go to the quarantine."""
     destination = Destination.create(spark, output_folder(spark, out_dir), TYPED_MESSAGE, MESSAGE_KEY)
     with destination.transaction() as transaction:
-        typed = quarantine_bad_messages(transaction, read_table(spark, data_dir, "raw_records"))
+        typed = quarantine_bad_messages(transaction, spread(read_table(spark, data_dir, "raw_records")))
         append_missing(transaction, typed.distinct(), MESSAGE_KEY)
     return destination.read()
 
@@ -120,3 +121,6 @@ def wide_decimal_carry(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("fits", fits)
         .select("shipment_id", "exact_text", "fits", narrow.alias("narrow_value"))
     )
+
+
+JOBS = [raw_records_load, conform_rejects, conform_strict_batches, conform_widen, wide_decimal_carry]

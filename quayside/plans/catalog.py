@@ -161,7 +161,8 @@ def shared_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def destination_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that every stream's destination exists, since a load never creates one."""
-    checked = check_destinations(read_table(spark, data_dir, "sync_streams"), read_table(spark, data_dir, "catalog_tables"))
+    tables = read_table(spark, data_dir, "catalog_tables")
+    checked = check_destinations(read_table(spark, data_dir, "sync_streams"), tables)
     return checked.select("stream_id", F.col("table_catalog").alias("resolved_catalog"), "verdict")
 
 
@@ -193,3 +194,15 @@ def orphan_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def _at_common_addresses(rows: DataFrame, left: DataFrame, right: DataFrame) -> DataFrame:
     common = left.select(*ADDRESS).distinct().join(right.select(*ADDRESS).distinct(), ADDRESS)
     return lookup(rows, common, ADDRESS, "left_semi")
+
+
+JOBS = [
+    list_datasets,
+    discover_endpoints,
+    define_destination_tables,
+    schema_drift,
+    key_drift,
+    shared_destinations,
+    destination_preflight,
+    orphan_stage_tables,
+]

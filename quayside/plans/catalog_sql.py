@@ -1,7 +1,7 @@
 """What the jobs in ``catalog`` return, in DuckDB SQL."""
 
 from quayside.plans.column_types_sql import MAP_TYPES_READ, MAP_TYPES_WRITE, canonical_of
-from quayside.plans.common_sql import ADDRESS, JOBS, json_of
+from quayside.plans.common_sql import ADDRESS, DISTINCT_JOBS, json_of
 
 _TABLES = "(SELECT DISTINCT * FROM catalog_tables)"
 _COLUMNS = f"(SELECT DISTINCT * FROM catalog_columns JOIN ({MAP_TYPES_READ}) USING ({ADDRESS}, column_name))"
@@ -98,7 +98,8 @@ SELECT stream_id, resolved_catalog, CASE
     WHEN NOT bool_or(t.table_name = s.table_name) THEN 'table_missing'
     WHEN NOT bool_or(t.table_name = s.table_name AND table_type = 'BASE TABLE') THEN 'not_a_table'
     ELSE 'ready' END AS verdict
-FROM (SELECT *, coalesce(nullif(table_catalog, ''), nullif(default_catalog, '')) AS resolved_catalog FROM sync_streams) s
+FROM (
+    SELECT *, coalesce(nullif(table_catalog, ''), nullif(default_catalog, '')) AS resolved_catalog FROM sync_streams) s
 LEFT JOIN catalog_tables t ON t.table_catalog = resolved_catalog AND t.table_schema = s.table_schema
 GROUP BY stream_id, resolved_catalog, s.table_schema"""
 
@@ -113,5 +114,5 @@ SELECT
 FROM (
     SELECT *, left(table_name, -24) AS target_name FROM {_TABLES}
     WHERE regexp_full_match(table_name, '(?s).+__stage_[0-9a-f]{{16}}')) s
-LEFT JOIN (SELECT {ADDRESS}, count(*) AS jobs, bool_and(state = 'DONE') AS all_done FROM {JOBS} GROUP BY ALL)
+LEFT JOIN (SELECT {ADDRESS}, count(*) AS jobs, bool_and(state = 'DONE') AS all_done FROM {DISTINCT_JOBS} GROUP BY ALL)
 USING ({ADDRESS})"""

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.text import translated
 from quayside.functions.type_map import (
+    UNLOADABLE_FAMILIES,
     carried_as_text,
     is_decimal,
     normal_native,
@@ -14,7 +16,7 @@ from quayside.functions.type_map import (
 )
 from quayside.functions.type_tree import is_nested, leaves
 from quayside.operators.catalog import with_native_type
-from quayside.operators.skew import lookup
+from quayside.operators.skew import lookup, spread
 from quayside.sources.tables import ADDRESS, read_table
 
 _COLUMN = [*ADDRESS, "column_name"]
@@ -52,7 +54,7 @@ def unloadable_columns(spark: SparkSession, data_dir: str) -> DataFrame:
         read_table(spark, data_dir, "endpoint_columns")
         .select(*_COLUMN, unloadable_family(F.col("canonical_type")).alias("family"))
         .where(F.col("family").isNotNull())
-        .withColumn("cast_to", F.when(F.col("family") == "Duration", "Utf8 or Int64").otherwise("Utf8"))
+        .withColumn("cast_to", translated(F.col("family"), UNLOADABLE_FAMILIES))
     )
     existing = read_table(spark, data_dir, "catalog_tables").select(*ADDRESS, F.lit(True).alias("table_exists"))
     tables = (
@@ -67,7 +69,7 @@ def unloadable_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def nested_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the leaves of every declared nested type, with those that JSON text would harm marked."""
     declared = F.trim("canonical_type")
-    nested = read_table(spark, data_dir, "endpoint_columns").where(is_nested(declared))
+    nested = spread(read_table(spark, data_dir, "endpoint_columns").where(is_nested(declared)))
     return nested.select(*_COLUMN, F.inline(leaves(F.col("column_name"), declared))).drop("is_key")
 
 
@@ -90,3 +92,14 @@ def type_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("stable", stable)
         .select("native_type", "canonical_type", "written_type", "reread_type", "stable", "column_count", "table_count")
     )
+
+
+JOBS = [
+    map_types_read,
+    map_types_write,
+    decimal_native_choice,
+    spark_types_from_catalog,
+    unloadable_columns,
+    nested_type_check,
+    type_round_trip,
+]

@@ -32,4 +32,4 @@ FIRST_SENT_ROWS = f"""(
     SELECT r.*, d.run_id, d.batch_seq, d.sent_at, {{'sent': d.sent_at, 'id': d.delivery_id}} AS place
     FROM {RECORDS} r JOIN {FIRST_SENDINGS} d USING (delivery_id, stream_id))"""
 
-JOBS = "(SELECT DISTINCT * FROM load_jobs)"
+DISTINCT_JOBS = "(SELECT DISTINCT * FROM load_jobs)"

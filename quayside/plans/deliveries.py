@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quayside.functions.digests import bag_digest, empty_bag_digest, row_digest
 from quayside.functions.failures import permanent_write_error
 from quayside.functions.load_ids import delivery_token, empties_destination, is_salted
+from quayside.functions.utc import MICROS_PER_HOUR, micros_between
 from quayside.modes import TRUNCATE_INSERT
 from quayside.operators.deliveries import (
     BATCH,
@@ -16,7 +17,7 @@ from quayside.operators.deliveries import (
     with_wipes,
     with_write_mode,
 )
-from quayside.operators.skew import MAX, SUM, lookup, profile_keys, running, with_group_totals
+from quayside.operators.skew import MAX, SUM, lookup, profile_keys, running, spread, with_group_totals
 from quayside.sources.tables import RECORD, read_table
 
 _RUN = ["stream_id", "run_id"]
@@ -29,23 +30,48 @@ def configured_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_digest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprint each delivery's rows, whatever their order; ``same_as`` is the first with equal rows."""
-    records = read_table(spark, data_dir, "batch_records")
-    contents = (
-        records.select(*DELIVERY, row_digest(records.select(RECORD).schema).alias("digest"))
-        .groupBy(*DELIVERY)
-        .agg(F.count("*").alias("record_count"), bag_digest(F.col("digest")).alias("digest"))
-    )
-    digests = (
-        read_table(spark, data_dir, "batch_deliveries")
-        .join(contents, DELIVERY, "left")
-        .select("delivery_id", "record_count", F.coalesce("digest", empty_bag_digest()).alias("digest"))
-        .fillna(0, ["record_count"])
-    )
     content = ["record_count", "digest"]
+    digests = _contents(spark, data_dir).select("delivery_id", *content)
     firsts = digests.groupBy(*content).agg(F.min("delivery_id").alias("same_as"))
     return lookup(digests, firsts, content).select("delivery_id", *content, "same_as")
 
 
+def replay_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find replays whose rows differ from those of their batch's first sending.
+
+    A load trusts the checksum and skips a replay unread, so any row that only the replay has is lost.
+    """
+    contents = _contents(spark, data_dir)
+    first = F.struct(*SENT_ORDER, "record_count", "digest")
+    firsts = contents.groupBy(*BATCH).agg(F.min(first).alias("first"))
+    differing = lookup(contents, firsts, BATCH, "inner").where(F.col("digest") != F.col("first.digest"))
+    return differing.select(
+        *DELIVERY,
+        F.col("first.delivery_id").alias("first_delivery_id"),
+        "record_count",
+        F.col("first.record_count").alias("first_record_count"),
+    )
+
+
+def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how current each configured stream is: when it last delivered, and how new its data was.
+
+    ``silent_hours`` counts whole hours from its last delivery to the last one of any stream. Streams
+    that never delivered have nulls.
+    """
+    newest = read_table(spark, data_dir, "batch_records").groupBy(*DELIVERY).agg(F.max("updated_at").alias("newest"))
+    deliveries = read_table(spark, data_dir, "batch_deliveries")
+    activity = (
+        deliveries.join(newest, DELIVERY, "left")
+        .groupBy("stream_id")
+        .agg(F.max("sent_at").alias("last_sent_at"), F.max("newest").alias("newest_updated_at"))
+    )
+    now = deliveries.agg(F.max("sent_at")).scalar()
+    silence = F.floor(micros_between(F.col("last_sent_at"), now) / MICROS_PER_HOUR)
+    streams = read_table(spark, data_dir, "sync_streams").select("stream_id", "write_mode")
+    return streams.join(activity, "stream_id", "left").withColumn("silent_hours", silence)
+
+
 def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the rows received with the sender's count, and find rows of unlogged deliveries."""
     logged = read_table(spark, data_dir, "batch_deliveries").select(
@@ -144,6 +170,22 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _contents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivery with its ``record_count`` and the ``digest`` of its rows."""
+    records = spread(read_table(spark, data_dir, "batch_records"))
+    contents = (
+        records.select(*DELIVERY, row_digest(records.select(RECORD).schema).alias("digest"))
+        .groupBy(*DELIVERY)
+        .agg(F.count("*").alias("record_count"), bag_digest(F.col("digest")).alias("digest"))
+    )
+    return (
+        read_table(spark, data_dir, "batch_deliveries")
+        .join(contents, DELIVERY, "left")
+        .withColumn("digest", F.coalesce("digest", empty_bag_digest()))
+        .fillna(0, ["record_count"])
+    )
+
+
 def _refresh_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column | None]:
     """The deliveries of the streams that refresh, and a test for those of hot streams."""
     deliveries = configured_deliveries(spark, data_dir).where(F.col("write_mode") == TRUNCATE_INSERT)
@@ -153,3 +195,16 @@ def _refresh_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame,
 def _with_epoch_no(deliveries: DataFrame, hot: Column | None) -> DataFrame:
     """Add ``epoch_no``: how often the stream's destination has been emptied, this delivery included."""
     return running(deliveries, ["stream_id"], SENT_ORDER, SUM, empties_destination().cast("bigint"), "epoch_no", hot)
+
+
+JOBS = [
+    batch_digest,
+    replay_mismatches,
+    source_freshness,
+    delivery_completeness,
+    load_token,
+    truncate_epochs,
+    refresh_double_loads,
+    batch_sequence_gaps,
+    run_summary,
+]

@@ -1,5 +1,6 @@
 """What the jobs in ``deliveries`` return, in DuckDB SQL."""
 
+from quayside.plans.common_sql import FIRST_SENDINGS, VALUES
 from quayside.plans.history_sql import CLASSIFY_WRITE_ERRORS, TOKENED_DELIVERIES
 
 _RECEIVED = "(SELECT delivery_id, stream_id, count(*) AS received FROM batch_records GROUP BY ALL)"
@@ -8,6 +9,26 @@ _REFRESH_DELIVERIES = """(
     FROM batch_deliveries JOIN sync_streams USING (stream_id)
     WHERE write_mode = 'truncate_insert')"""
 
+REPLAY_MISMATCHES = f"""
+WITH contents AS (
+    SELECT delivery_id, stream_id, count(*) AS n, list_sort(list(struct_pack(record_id, {VALUES}))) AS content
+    FROM batch_records GROUP BY ALL
+)
+SELECT
+    d.delivery_id, d.stream_id, f.delivery_id AS first_delivery_id,
+    coalesce(own.n, 0) AS record_count, coalesce(original.n, 0) AS first_record_count
+FROM batch_deliveries d JOIN {FIRST_SENDINGS} f USING (stream_id, run_id, batch_seq, payload_sha256)
+LEFT JOIN contents own ON (own.delivery_id, own.stream_id) = (d.delivery_id, d.stream_id)
+LEFT JOIN contents original ON (original.delivery_id, original.stream_id) = (f.delivery_id, f.stream_id)
+WHERE own.content IS DISTINCT FROM original.content"""
+
+SOURCE_FRESHNESS = """
+SELECT
+    stream_id, write_mode, max(sent_at) AS last_sent_at, max(updated_at) AS newest_updated_at,
+    (epoch_us((SELECT max(sent_at) FROM batch_deliveries)) - epoch_us(last_sent_at)) // 3600000000 AS silent_hours
+FROM sync_streams LEFT JOIN batch_deliveries USING (stream_id) LEFT JOIN batch_records USING (delivery_id, stream_id)
+GROUP BY stream_id, write_mode"""
+
 DELIVERY_COMPLETENESS = f"""
 SELECT delivery_id, stream_id, row_count AS declared_rows, coalesce(received, 0) AS received_rows, CASE
     WHEN run_id IS NULL THEN 'unlogged'

@@ -20,9 +20,9 @@ CURSOR = "cursor_micros"
 def scan_typed(spark: SparkSession, data_dir: str, least_freight: int = 100) -> DataFrame:
     """Read chosen columns of the carried shipments with much freight, in their canonical types."""
     shipments = read_table(spark, data_dir, "shipments")
-    return shipments.where((F.col("freight") >= least_freight) & F.col("carrier").isNotNull()).select(
-        "shipment_id", "carrier", F.col("pieces").cast("bigint"), "freight", "updated_at", "timeline.due", "timeline.booked"
-    )
+    chosen = shipments.where((F.col("freight") >= least_freight) & F.col("carrier").isNotNull())
+    pieces = F.col("pieces").cast("bigint")
+    return chosen.select("shipment_id", "carrier", pieces, "freight", "updated_at", "timeline.due", "timeline.booked")
 
 
 def read_page_keyset(
@@ -57,8 +57,9 @@ def incremental_extract(
     Rows at the cursor itself are read again, since more of them may have come. The cursor is saved
     in the same commit as the rows, so a run that stops reads again from the old one.
     """
-    shipments = read_table(spark, data_dir, "shipments").select("shipment_id", "updated_at", "carrier", "freight", "attrs")
-    rows = json_text_columns(shipments).withColumn("next_cursor", F.col("updated_at"))
+    shipments = read_table(spark, data_dir, "shipments")
+    rows = json_text_columns(shipments.select("shipment_id", "updated_at", "carrier", "freight", "attrs"))
+    rows = rows.withColumn("next_cursor", F.col("updated_at"))
     destination = Destination.create(spark, output_folder(spark, out_dir), rows.schema)
     with destination.transaction() as transaction:
         saved = transaction.marks.get(CURSOR)
@@ -68,7 +69,8 @@ def incremental_extract(
         if newest is None:
             return rows.limit(0)
         next_cursor = F.timestamp_micros(F.lit(newest))
-        written = transaction.append(changed.where(F.col("updated_at") <= next_cursor).withColumn("next_cursor", next_cursor))
+        covered = changed.where(F.col("updated_at") <= next_cursor)
+        written = transaction.append(covered.withColumn("next_cursor", next_cursor))
         transaction.marks[CURSOR] = newest
     return written
 
@@ -101,3 +103,14 @@ def export(rows: DataFrame, out_dir: str | None, partition_by: Sequence[str] = (
     with destination.transaction() as transaction:
         transaction.replace(flat, partition_by=partition_by)
     return destination.read().select(*flat.columns)
+
+
+JOBS = [
+    scan_typed,
+    read_page_keyset,
+    read_page_offset,
+    paged_table_extract,
+    incremental_extract,
+    export_batches_parquet,
+    export_nested_orders,
+]

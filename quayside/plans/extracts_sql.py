@@ -5,12 +5,14 @@ from quayside.plans.common_sql import FIRST_SENT_ROWS, ROW, iso_clock, json_of,
 _CURSOR = "TIMESTAMPTZ '2026-03-15 00:00:00+00'"
 
 SCAN_TYPED = """
-SELECT shipment_id, carrier, pieces::BIGINT AS pieces, freight, updated_at, timeline.due AS due, timeline.booked AS booked
+SELECT
+    shipment_id, carrier, pieces::BIGINT AS pieces, freight, updated_at, timeline.due AS due, timeline.booked AS booked
 FROM shipments
 WHERE freight >= 100 AND carrier IS NOT NULL"""
 
 READ_PAGE_KEYSET = f"""
-SELECT shipment_id, (row_number() OVER (ORDER BY updated_at, shipment_id))::INTEGER AS row_no, updated_at, carrier, freight
+SELECT
+    shipment_id, (row_number() OVER (ORDER BY updated_at, shipment_id))::INTEGER AS row_no, updated_at, carrier, freight
 FROM shipments
 WHERE updated_at > {_CURSOR} OR (updated_at = {_CURSOR} AND shipment_id > 100)
 QUALIFY row_no <= 100"""

@@ -72,7 +72,7 @@ def reconcile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     # An index has no leading zeros, so length and then text order those of any size.
     index_order = F.struct(F.length("job_id"), "job_id")
     commits = (
-        job_facts(read_table(spark, data_dir, "load_jobs"))
+        job_facts(read_table(spark, data_dir, "load_jobs"), "output_rows")
         .where(F.col("committed") & F.col("token").isNotNull())
         .select("job_id", "token", "output_rows")
         .distinct()
@@ -93,6 +93,28 @@ def reconcile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return both.select("token", "delivery_id", wanted, count, loaded, verdict.alias("verdict"))
 
 
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for each kind of job failure how often it was retried, and how often the retry committed.
+
+    This checks the rules for permanent failures against experience: a permanent kind that heals is
+    given up too early, and a retryable kind that never heals wastes quota.
+    """
+    jobs = read_table(spark, data_dir, "load_jobs")
+    facts = job_facts(jobs, has_failed().alias("failed"), "error_result", "http_code")
+    attempts = facts.where(F.col("index") < MAX_CHAIN).drop("job_id").distinct()
+    retries = attempts.select("token", (F.col("index") - 1).alias("index"), F.col("committed").alias("healed"))
+    return (
+        attempts.where("failed")
+        .join(retries, ["token", "index"], "left")
+        .groupBy("error_result", "http_code", F.col("hopeless").alias("permanent"))
+        .agg(
+            F.count("*").alias("failed_jobs"),
+            F.count("healed").alias("retried_jobs"),
+            F.count_if("healed").alias("healed_jobs"),
+        )
+    )
+
+
 def chain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the jobs that a retry would miss: outside any chain, over the cap, behind a gap, or live mid-chain."""
     jobs = job_facts(read_table(spark, data_dir, "load_jobs"))
@@ -208,3 +230,18 @@ def overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         )
         .where(F.col("peak_jobs") > 1)
     )
+
+
+JOBS = [
+    load_chain_state,
+    load_decision,
+    classify_job_failures,
+    classify_write_errors,
+    reconcile_loads,
+    retry_outcomes,
+    chain_anomalies,
+    late_commit_after_truncate,
+    submit_conflict_actions,
+    daily_load_usage,
+    overlapping_loads,
+]

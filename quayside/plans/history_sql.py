@@ -1,6 +1,6 @@
 """What the jobs in ``history`` return, in DuckDB SQL."""
 
-from quayside.plans.common_sql import ADDRESS, JOBS, utc_clock
+from quayside.plans.common_sql import ADDRESS, DISTINCT_JOBS, utc_clock
 
 _TRANSIENT = "['rateLimitExceeded', 'quotaExceeded', 'backendError', 'internalError', 'tableUnavailable']"
 _FATAL_CODES = """[
@@ -29,7 +29,7 @@ _CHAINED_JOBS = f"""(
         SELECT
             *, nullif(regexp_extract(job_id, {_CHAIN_ID}, 1), '') AS token,
             try_cast(regexp_extract(job_id, {_CHAIN_ID}, 2) AS HUGEINT) AS n
-        FROM {JOBS}))"""
+        FROM {DISTINCT_JOBS}))"""
 
 LOAD_CHAIN_STATE = f"""
 SELECT
@@ -45,7 +45,7 @@ GROUP BY token"""
 
 CLASSIFY_JOB_FAILURES = f"""
 SELECT job_id, http_code, NOT heals AND {_CLIENT_ERROR} AS permanent, if(heals, 'reason', 'status') AS decided_by
-FROM (SELECT *, list_has_any({_REASONS}, {_TRANSIENT}) IS TRUE AS heals FROM {JOBS} WHERE {_FAILED})"""
+FROM (SELECT *, list_has_any({_REASONS}, {_TRANSIENT}) IS TRUE AS heals FROM {DISTINCT_JOBS} WHERE {_FAILED})"""
 
 CLASSIFY_WRITE_ERRORS = f"""
 SELECT error_id, error_kind, CASE error_kind
@@ -102,6 +102,16 @@ SELECT token, delivery_id, expected_rows, coalesce(jobs, 0) AS commits, loaded_r
     ELSE 'ok' END AS verdict
 FROM expected FULL JOIN loaded USING (token)"""
 
+RETRY_OUTCOMES = f"""
+SELECT
+    f.error_result, f.http_code, permanent, count(*) AS failed_jobs, count(r.job_id) AS retried_jobs,
+    count(*) FILTER (r.state = 'DONE' AND r.error_result IS NULL) AS healed_jobs
+FROM {_CHAINED_JOBS} f
+JOIN ({CLASSIFY_JOB_FAILURES}) c ON c.job_id = f.job_id
+LEFT JOIN {_CHAINED_JOBS} r ON r.token = f.token AND r.n = f.n + 1 AND r.n < 64
+WHERE f.n < 64
+GROUP BY 1, 2, 3"""
+
 CHAIN_ANOMALIES = f"""
 SELECT job_id, token, CASE
     WHEN token IS NULL THEN 'no_chain'
@@ -120,7 +130,8 @@ FROM {TOKENED_DELIVERIES} d JOIN {_CHAINED_JOBS} j
 WHERE empties AND {_COMMITTED} AND created_at < sent_at AND ended_at > sent_at AND j.token IS DISTINCT FROM d.token"""
 
 SUBMIT_CONFLICT_ACTIONS = f"""
-SELECT error_id, delivery_id, CASE WHEN token IS NULL THEN 'fail' WHEN destructive THEN 'retry' ELSE 'attach' END AS action
+SELECT
+    error_id, delivery_id, CASE WHEN token IS NULL THEN 'fail' WHEN destructive THEN 'retry' ELSE 'attach' END AS action
 FROM (SELECT DISTINCT * FROM write_errors) LEFT JOIN {TOKENED_DELIVERIES} USING (delivery_id)
 WHERE error_kind = 'api' AND http_code = 409"""
 
@@ -133,11 +144,11 @@ SELECT
     coalesce(sum(j.input_bytes), 0)::BIGINT AS input_bytes,
     coalesce(sum(j.input_bytes) FILTER ({_FAILED}), 0)::BIGINT AS wasted_bytes,
     coalesce(sum(output_rows) FILTER ({_COMMITTED}), 0)::BIGINT AS loaded_rows
-FROM {JOBS} j
+FROM {DISTINCT_JOBS} j
 GROUP BY 1, 2"""
 
 OVERLAPPING_LOADS = f"""
-WITH used AS (SELECT * FROM {JOBS} WHERE ended_at > created_at), starts AS (
+WITH used AS (SELECT * FROM {DISTINCT_JOBS} WHERE ended_at > created_at), starts AS (
     SELECT {ADDRESS}, a.job_id, a.created_at, count(*) AS active
     FROM used a JOIN used b USING ({ADDRESS})
     WHERE b.created_at <= a.created_at AND a.created_at < b.ended_at

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from quayside.functions.json_text import has_unusable_key, object_keys
 from quayside.functions.strict_json import json_kind, text_array
 from quayside.operators.conform import conform, json_text_columns, unusable_key_columns
+from quayside.operators.skew import spread
 from quayside.sinks.batches import append_missing
 from quayside.sinks.destination import QUARANTINE, Destination
 from quayside.sources.schemas import landing_schema
@@ -23,7 +24,8 @@ from quayside.sources.tables import RECORD_KEY, declared_schema, read_table
 
 def nested_table_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land shipments in a table that stores each nested column as JSON text."""
-    return land_nested(read_table(spark, data_dir, "shipments"), declared_schema("shipments"), ["shipment_id"], out_dir)
+    shipments = spread(read_table(spark, data_dir, "shipments"))
+    return land_nested(shipments, declared_schema("shipments"), ["shipment_id"], out_dir)
 
 
 def land_nested(rows: DataFrame, declared: T.StructType, unique_key: Sequence[str], out_dir: str | None) -> DataFrame:
@@ -32,7 +34,7 @@ def land_nested(rows: DataFrame, declared: T.StructType, unique_key: Sequence[st
     A row with a map key that JSON cannot hold goes to the quarantine whole. A rerun adds nothing.
     """
     spark = rows.sparkSession
-    destination = Destination.create(spark, output_folder(spark, out_dir), landing_schema(spark, declared), unique_key)
+    destination = Destination.create(spark, output_folder(spark, out_dir), landing_schema(declared), unique_key)
     checked = rows.withColumn("bad_columns", unusable_key_columns(declared))
     clean = F.size("bad_columns") == 0
     with destination.transaction() as transaction:
@@ -106,7 +108,8 @@ def json_key_failures(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("key.text").isNull(), "nonfinite_key")
         .when(F.row_number().over(same_key_in_cell) > 1, "repeated_key")
     )
-    judged = entries.select("shipment_id", "column_name", (F.col("place") + 1).alias("entry_no"), problem.alias("problem"))
+    entry_no = (F.col("place") + 1).alias("entry_no")
+    judged = entries.select("shipment_id", "column_name", entry_no, problem.alias("problem"))
     return judged.where(F.col("problem").isNotNull())
 
 
@@ -126,3 +129,18 @@ def opaque_json_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _as_json(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return json_text_columns(read_table(spark, data_dir, "shipments").select("shipment_id", name))
+
+
+JOBS = [
+    nested_table_load,
+    json_struct,
+    json_array,
+    json_map,
+    json_map_typed_keys,
+    json_temporal,
+    json_decimal_binary,
+    json_nonfinite,
+    json_key_failures,
+    json_read_back,
+    opaque_json_audit,
+]

@@ -196,3 +196,17 @@ def _land_all(
 
 def _log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "batch_deliveries"), read_table(spark, data_dir, "batch_records")
+
+
+JOBS = [
+    sync_all_streams,
+    sync_report,
+    append_load,
+    refresh_load,
+    upsert_load,
+    upsert_skip_failed_batches,
+    merge_insert_only,
+    keyless_insert_load,
+    resume_append_after_stop,
+    compact_appended_loads,
+]

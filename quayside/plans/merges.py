@@ -162,3 +162,15 @@ def _merge_once(
         if record_load(transaction, backlog):
             write_collapsed(transaction, source, update_columns)
     return destination.read()
+
+
+JOBS = [
+    merge_collapsed_backlog,
+    merge_partial_update,
+    merge_multi_match_keys,
+    merge_preview,
+    key_audit,
+    repair_duplicate_keys,
+    stale_overwrite_audit,
+    refresh_diff,
+]

@@ -12,6 +12,7 @@ from quayside.functions.type_map import to_native
 from quayside.modes import INSERT_ONLY, TRUNCATE_INSERT, UPSERT, WRITE_MODES
 from quayside.sinks.batches import BatchId, write_batch
 from quayside.sinks.destination import Destination
+from quayside.sources.files import literal_glob
 from quayside.sources.schemas import DeclaredColumn, destination_schema, landing_schema
 from quayside.sources.scratch import checkpoint, output_folder
 from quayside.sources.tables import ADDRESS, table_path
@@ -35,15 +36,17 @@ def replicate_table(
     Types that cannot land are refused before the destination exists. ``key`` lists, with commas, the
     columns that are recorded as its unenforced key.
     """
-    source = spark.read.parquet(table_path(data_dir, table))
-    schema = landing_schema(spark, source.schema)
+    source = spark.read.parquet(literal_glob(table_path(data_dir, table)))
+    schema = landing_schema(source.schema)
     destination = Destination.create(spark, output_folder(spark, out_dir), schema, key.split(",") if key else [])
     for _ in range(refreshes):
         write_batch(destination, source, TRUNCATE_INSERT)
     return destination.read()
 
 
-def replicate_tables(catalog: DataFrame, selection: DataFrame, out_dir: str | None = None, at_once: int = 4) -> DataFrame:
+def replicate_tables(
+    catalog: DataFrame, selection: DataFrame, out_dir: str | None = None, at_once: int = 4
+) -> DataFrame:
     """Copy the selected tables of a catalog, each with its own schema, key and write mode.
 
     ``catalog`` comes from ``describe_tables``. ``selection`` has each chosen table's address, the
@@ -100,7 +103,7 @@ def replica_path(folder: str, address: list[str]) -> str:
 def _copy(spark: SparkSession, table: Row, folder: str) -> tuple:
     address = [table[part] for part in ADDRESS]
     try:
-        schema = destination_schema(spark, [DeclaredColumn(*described) for described in table.columns])
+        schema = destination_schema([DeclaredColumn(*described) for described in table.columns])
         source = spark.read.parquet(table.source)
         destination = Destination.create(spark, replica_path(folder, address), schema, table.primary_key)
         # A refresh is safe to repeat. Any other mode knows a source that it has copied by its content.
@@ -110,3 +113,6 @@ def _copy(spark: SparkSession, table: Row, folder: str) -> tuple:
     except Exception as error:
         logger.exception("Could not copy %s", ".".join(address))
         return (*address, "failed", f"{type(error).__name__}: {error}".splitlines()[0], None)
+
+
+JOBS = [replicate_table]

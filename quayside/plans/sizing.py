@@ -89,7 +89,8 @@ def approx_json_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     texts = json_text_columns(read_table(spark, data_dir, "shipments").select(*names))
     sizes = texts.select(*[F.octet_length(name).cast("bigint").alias(name) for name in names])
-    return sizes.agg(*map(profile, names)).unpivot([], names, "column_name", "profile").select("column_name", "profile.*")
+    profiles = sizes.agg(*map(profile, names)).unpivot([], names, "column_name", "profile")
+    return profiles.select("column_name", "profile.*")
 
 
 def load_time_model(spark: SparkSession, data_dir: str, test_from: str = "2026-03-22T00:00:00Z") -> DataFrame:
@@ -134,3 +135,6 @@ def _percentiles(value: Column, percents: list[int], unit: str) -> list[Column]:
     """Several percentiles from one sketch, so that they never cross."""
     estimates = F.percentile_approx(value, [percent / 100 for percent in percents], QUANTILE_ACCURACY)
     return [estimates[place].alias(f"p{percent}_{unit}") for place, percent in enumerate(percents)]
+
+
+JOBS = [approx_key_uniqueness, approx_hot_keys, approx_load_latency, approx_json_sizes, load_time_model]

@@ -216,3 +216,15 @@ def _inbox(folder: str) -> str:
 
 def _checkpoint(folder: str) -> str:
     return f"{folder}/checkpoint"
+
+
+JOBS = [
+    stream_append,
+    stream_upsert,
+    stream_keyless_insert,
+    stream_raw_upsert,
+    stream_refresh,
+    stream_sync_restart,
+    stream_chain_state,
+    stream_failure_counts,
+]

@@ -29,7 +29,8 @@ SELECT {ROW} FROM target_rows UNION ALL (SELECT {ROW} FROM {RECORDS} EXCEPT SELE
 STREAM_RAW_UPSERT = f"""
 SELECT stream_id, record_id, message_id, amount, paid, due_on, updated_at, extra
 FROM ({RAW_RECORDS_LOAD})
-QUALIFY row_number() OVER (PARTITION BY stream_id, record_id ORDER BY updated_at DESC NULLS LAST, message_id DESC) = 1"""
+QUALIFY row_number() OVER (
+    PARTITION BY stream_id, record_id ORDER BY updated_at DESC NULLS LAST, message_id DESC) = 1"""
 
 STREAM_FAILURE_COUNTS = f"""
 SELECT

@@ -12,6 +12,10 @@ SETTINGS = {
     # Split a hot key's partition early, instead of at five times the median and 256 MB.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # Join by hashing, without sorting wide rows, when every measured partition of one side is small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # One micro-batch generates more than the default 100 classes, and the next needs the same ones.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python stack trace for every expression slows down the building of plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

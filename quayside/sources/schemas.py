@@ -1,17 +1,20 @@
-"""From one table's schema to canonical types, and from canonical types to a destination's schema."""
+"""From one table's schema to canonical types, and from canonical types to a destination's schema.
 
-from collections.abc import Iterable, Sequence
+These are the rules of ``type_map`` applied to the few columns of a single table, without a Spark job.
+"""
+
+import re
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from quayside.errors import SchemaMismatch, UnloadableType
 from quayside.functions.casts import CANONICAL_TYPE
+from quayside.functions.decimals import NATIVE_DECIMALS, SPARK_DECIMAL_DIGITS
 from quayside.functions.json_text import MAP_ENTRIES, degraded_leaves
-from quayside.functions.type_map import to_canonical, to_spark
-from quayside.operators.catalog import with_native_type
+from quayside.functions.type_map import DECIMAL, READ_RULES, SPARK_TYPES, UNLOADABLE_FAMILIES, WRITE_RULES
 
 MOST_COLUMNS = 10_000
 
@@ -59,27 +62,39 @@ def canonical_name(dtype: T.DataType) -> str:
     return _CANONICAL_NAMES.get(type(dtype), dtype.simpleString())
 
 
-def destination_schema(spark: SparkSession, columns: Sequence[DeclaredColumn]) -> T.StructType:
-    """The schema in which declared columns land. Each field remembers its canonical type.
-
-    Raises ``UnloadableType`` if a column has no native type.
-    """
-    mapped = _map_types(spark, {declared.canonical_type or "" for declared in columns})
-    fields = []
-    for name, canonical, nullable in columns:
-        spark_type, error = mapped[canonical or ""]
-        if error:
-            raise UnloadableType(f"column {name} of type {canonical} is refused: {error}")
-        fields.append(T.StructField(name, T.DataType.fromDDL(spark_type), nullable, {CANONICAL_TYPE: canonical}))
-    return T.StructType(fields)
-
-
-def landing_schema(spark: SparkSession, source: T.StructType) -> T.StructType:
+def carrier_type(declared: DeclaredColumn) -> str:
+    """The Spark type in which a column lands. Raises ``UnloadableType`` if it has no native type."""
+    canonical = (declared.canonical_type or "").strip(" ")
+    if native := _first_match(canonical, WRITE_RULES):
+        return SPARK_TYPES.get(_first_match(native, READ_RULES), "string")
+    reason = "no rule maps it"
+    if decimal := re.fullmatch(DECIMAL, canonical, re.ASCII):
+        precision, scale = map(int, decimal.groups())
+        fits = any(precision - scale <= before and scale <= after for before, after in NATIVE_DECIMALS.values())
+        if fits and precision >= max(1, scale):
+            return f"decimal({precision},{scale})" if precision <= SPARK_DECIMAL_DIGITS else "string"
+        reason = "no native decimal has that shape"
+    elif (family := re.match(r"\w*", canonical)[0]) in UNLOADABLE_FAMILIES:
+        reason = f"a load cannot fill it; cast it to {UNLOADABLE_FAMILIES[family]}"
+    raise UnloadableType(f"column {declared.name} of type {declared.canonical_type} is refused: {reason}")
+
+
+def destination_schema(columns: Sequence[DeclaredColumn]) -> T.StructType:
+    """The schema in which declared columns land. Each field remembers its canonical type."""
+    carriers = [T.DataType.fromDDL(carrier_type(declared)) for declared in columns]
+    return T.StructType(
+        [
+            T.StructField(name, carrier, nullable, {CANONICAL_TYPE: canonical})
+            for (name, canonical, nullable), carrier in zip(columns, carriers)
+        ]
+    )
+
+
+def landing_schema(source: T.StructType) -> T.StructType:
     """The schema in which a source lands: numbers widened, nested columns as text, the rest kept."""
     for field in source:
         degraded_leaves(field)
-    columns = [DeclaredColumn(field.name, canonical_name(field.dataType), field.nullable) for field in source]
-    schema = destination_schema(spark, columns)
+    schema = destination_schema([DeclaredColumn(f.name, canonical_name(f.dataType), f.nullable) for f in source])
     for landed, field in zip(schema, source):
         landed.metadata = {name: value for name, value in field.metadata.items() if name != MAP_ENTRIES}
     return schema
@@ -92,13 +107,8 @@ def declared_table(columns: DataFrame) -> tuple[T.StructType, list[str]]:
         raise SchemaMismatch(f"a table must declare from 1 to {MOST_COLUMNS} columns")
     declared = [DeclaredColumn(row.column_name, row.canonical_type, not row.required) for row in rows]
     key = sorted((row.key_position, row.column_name) for row in rows if row.key_position is not None)
-    return destination_schema(columns.sparkSession, declared), [name for _, name in key]
+    return destination_schema(declared), [name for _, name in key]
 
 
-def _map_types(spark: SparkSession, canonical_types: Iterable[str]) -> dict[str, tuple[str, str | None]]:
-    """Run one table's few types through the same expressions that map a whole catalog."""
-    listed = F.lit(sorted(canonical_types)).cast("array<string>")
-    types = spark.range(1, numPartitions=1).select(F.explode(listed).alias("canonical_type"))
-    landed = with_native_type(types).withColumn("landed_type", to_canonical(F.col("native_type")))
-    rows = landed.select("canonical_type", to_spark(F.col("landed_type")), "error").collect()
-    return {canonical: (spark_type, error) for canonical, spark_type, error in rows}
+def _first_match(text: str, rules: Mapping[str, str]) -> str | None:
+    return next((result for rule, result in rules.items() if re.fullmatch(rule, text, re.ASCII | re.DOTALL)), None)
