@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from quayside import build_session
+from quayside.operators import skew
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +27,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture
+def hot_keys(monkeypatch):
+    """Treat a key as hot by its share alone, so that small inputs take the paths for skew."""
+    monkeypatch.setattr(skew, "LEAST_HOT_ROWS", 0)
+
+
+@pytest.fixture(params=["even", "hot"])
+def either_path(request):
+    if request.param == "hot":
+        request.getfixturevalue("hot_keys")
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -1,15 +1,51 @@
-"""Helpers for comparing results."""
+"""Helpers for building small inputs and for comparing results."""
 
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from quayside.sources.tables import SCHEMAS, declared_schema
+
+START = datetime(2026, 3, 1, tzinfo=UTC)
+
+
+def at(seconds: float) -> datetime:
+    return START + timedelta(seconds=seconds)
+
+
+def frame(spark: SparkSession, schema: T.StructType | str, rows: Iterable[tuple | dict]) -> DataFrame:
+    """Rows given as tuples, or as dicts in which a missing column is null."""
+    schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(schema)), schema)
+
+
+def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
+    """Write a folder of input tables. Those that are not given are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name in SCHEMAS:
+        rows = pa.Table.from_pylist(list(tables.get(name, [])), to_arrow_schema(declared_schema(name)))
+        pq.write_table(rows, folder / f"{name}.parquet")
+    return str(folder)
+
+
+def values_of(frame: DataFrame) -> list[tuple]:
+    """All rows as tuples, in the frame's order."""
+    return [tuple(row.values()) for row in rows_of(frame)]
+
+
+def assert_values(frame: DataFrame, expected: Iterable[tuple]) -> None:
+    assert Counter(values_of(frame)) == Counter(expected)
 
 
 def rows_of(frame: DataFrame) -> list[dict]:
@@ -46,7 +82,7 @@ def assert_same_rows(actual: DataFrame | Iterable[dict], expected: DataFrame | I
 
 def assert_matches_sql(frame: DataFrame, data_dir: str, statement: str) -> None:
     actual, expected = _in_utc(frame.toArrow()), sql_table(data_dir, statement)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
+    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
     assert_same_rows(actual.to_pylist(), expected.to_pylist())
 
 
