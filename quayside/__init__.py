@@ -14,6 +14,7 @@ from quayside.session import build_session
 from quayside.sinks.backlog import land_deliveries
 from quayside.sinks.batches import BatchId, compact, write_batch
 from quayside.sinks.destination import Destination
+from quayside.sinks.sync import sync
 from quayside.sources.schemas import DeclaredColumn, destination_schema, landing_schema
 from quayside.streaming.sinks import write_stream
 
@@ -36,6 +37,7 @@ __all__ = [
     "land_deliveries",
     "landing_schema",
     "merge",
+    "sync",
     "write_batch",
     "write_stream",
 ]

@@ -59,12 +59,12 @@ def describe_tables(tables: DataFrame, columns: DataFrame, keys: DataFrame) -> D
         to_canonical(F.col("data_type")).alias("type"),
         (F.col("is_nullable") != "NO").alias("nullable"),
     )
-    column_lists = columns.distinct().groupBy(*ADDRESS).agg(_in_order("ordinal_position", description).alias("columns"))
+    column_lists = columns.groupBy(*ADDRESS).agg(_in_order("ordinal_position", description).alias("columns"))
+    key_column = F.struct("constraint_name", "column_name")
     key_lists = (
         keys.where(F.col("constraint_type") == PRIMARY_KEY)
-        .distinct()
         .groupBy(*ADDRESS)
-        .agg(_in_order("ordinal_position", F.col("column_name")).alias("primary_key"))
+        .agg(_in_order("ordinal_position", key_column)["column_name"].alias("primary_key"))
     )
     listed = user_tables(tables.select(*ADDRESS, "table_type"))
     described = listed.join(column_lists, ADDRESS, "left").join(key_lists, ADDRESS, "left")
@@ -98,6 +98,9 @@ def qualified_name() -> Column:
 
 
 def _in_order(position: str, item: Column) -> Column:
-    """Aggregate the items of a table's columns that have a position, by position and then name."""
+    """Aggregate the items of a table's columns that have a position, by position and then name.
+
+    Copies of a row count once, and are dropped on the map side.
+    """
     placed = F.when(F.col(position).isNotNull(), F.struct(position, "column_name", item.alias("item")))
-    return F.sort_array(F.collect_list(placed))["item"]
+    return F.sort_array(F.collect_set(placed))["item"]

@@ -29,7 +29,7 @@ def first_failures(comparison: Comparison) -> DataFrame:
 
 
 def all_failures(comparison: Comparison, keep: Keep) -> DataFrame:
-    """The ``delivery_id`` of each delivery that fails when failed ones are skipped.
+    """The ``stream_id`` and turn of each delivery that fails when failed ones are skipped.
 
     A failed delivery inserts nothing, which can save a later one, so outcomes depend on each other.
     Only *claims* matter: the deliveries' mentions of keys that some delivery repeats. A stream with
@@ -52,7 +52,7 @@ def all_failures(comparison: Comparison, keep: Keep) -> DataFrame:
         decided.append(keep(_decide_some(claims, keep)))
         claims = keep(_undecided(claims, decided[-1]))
     verdicts = reduce(DataFrame.unionByName, decided, _follow_in_order(claims))
-    return verdicts.where("fails").select(f"{TURN}.delivery_id")
+    return verdicts.where("fails").select(*_DELIVERY)
 
 
 def change_counts(comparison: Comparison) -> DataFrame:
@@ -83,7 +83,7 @@ def _decide_some(claims: DataFrame, keep: Keep) -> DataFrame:
     early = F.col("claims_so_far") <= CLAIMS_PER_TASK
     followed = _follow_in_order(lookup(claims, deliveries.where(early), [TURN], "left_semi"))
     obvious = F.when(F.col("doomed"), True).when(~F.col("waits"), False)
-    return followed.unionByName(deliveries.where(~early).select(TURN, obvious.alias("fails")))
+    return followed.unionByName(deliveries.where(~early).select(*_DELIVERY, obvious.alias("fails")))
 
 
 def _follow_in_order(claims: DataFrame) -> DataFrame:
@@ -107,13 +107,13 @@ def _follow_in_order(claims: DataFrame) -> DataFrame:
 
     no_keys = F.slice(F.col("queue")[0]["keys"], 1, 0)
     verdicts = F.aggregate("queue", state(no_keys, F.array().cast("array<boolean>")), step)["fails"]
-    paired = queues.select(f"queue.{TURN}", verdicts.alias("fails"))
-    return paired.select(F.inline(F.arrays_zip(TURN, "fails")))
+    paired = queues.select("stream_id", f"queue.{TURN}", verdicts.alias("fails"))
+    return paired.select("stream_id", F.inline(F.arrays_zip(TURN, "fails")))
 
 
 def _undecided(claims: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The claims of undecided deliveries; a key is now held if an earlier applied one has it."""
-    judged = lookup(claims, verdicts, [TURN], "inner")
+    judged = lookup(claims, verdicts, _DELIVERY, "inner")
     inserted = judged.where(~F.col("fails")).groupBy("key").agg(F.min(TURN).alias("inserted_at"))
     held = F.col("held") | F.coalesce(F.col("inserted_at") < F.col(TURN), F.lit(False))
     undecided = lookup(judged.where(F.col("fails").isNull()), inserted, ["key"])

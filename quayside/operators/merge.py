@@ -59,8 +59,8 @@ def compare(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Compar
         raise SchemaMismatch("a merge needs a key")
     if TURN not in source.columns:
         source = source.withColumn(TURN, F.lit(1))
-    types = dict(target.dtypes).items() & dict(source.dtypes).items()
-    if unlike := [key for key in keys if key not in dict(types)]:
+    alike = dict(set(target.dtypes) & set(source.dtypes))
+    if unlike := [key for key in keys if key not in alike]:
         raise SchemaMismatch(f"both sides must have, with the same type, the key columns {', '.join(unlike)}")
     (held, offered), hot = profile_keys(keys, target, source)
     if offered > min(SMALL_SOURCE_ROWS, held / SMALL_SOURCE_RATIO):
@@ -86,26 +86,22 @@ def merge(
     return upserted(comparison, update_columns)
 
 
-def upserted(
-    comparison: Comparison, update_columns: Sequence[str] | None = None, version: Sequence[str] = ()
+def upserted(comparison: Comparison, update_columns: Sequence[str] | None = None) -> DataFrame:
+    """All rows after merging the source turn by turn. None of its turns may match ambiguously."""
+    updates = _is_held() | (F.col(_LAST_TURN) > F.col(_FIRST_TURN))
+    return _merged(comparison, update_columns, inserts=_comes_first(), updates=updates)
+
+
+def upserted_last(
+    comparison: Comparison, update_columns: Sequence[str] | None = None, stored_turn: Column | None = None
 ) -> DataFrame:
-    """All rows after merging the source turn by turn. None of its turns may match ambiguously.
+    """All rows after merging only each key's last turn, in which it must have a single row.
 
-    With ``version``, a row is updated only from one whose values of those columns are greater.
+    If the target's rows keep their own turn, in ``stored_turn``, only a later one updates them.
     """
-    near, far, _, keys, _ = comparison
-    updating = columns_to_update(near.columns, keys, update_columns)
-    # The values travel in a struct, so that a null among them is not mistaken for no match.
-    last = {_LAST_TURN: F.max(TURN), _VALUES: F.max_by(_struct(updating), TURN)}
-    rows = _traced(comparison, near.columns, keys, last)
-
-    updated = has_key(keys) & F.col(_LAST_TURN).isNotNull() & (_is_held() | (F.col(_LAST_TURN) > F.col(_FIRST_TURN)))
-    if version:
-        updated &= F.struct(*[F.col(_VALUES)[name].alias(name) for name in version]) > _struct(version)
-    survivors = rows.where(F.col(TURN).isNull() | ~has_key(keys) | _comes_first())
-    chosen = survivors.withColumn(_VALUES, F.when(updated, F.col(_VALUES)).otherwise(_struct(updating)))
-    others = [column(name) for name in near.columns if name not in updating]
-    return far.unionByName(chosen.select(*others, f"{_VALUES}.*"))
+    updates = _is_held() if stored_turn is None else _is_held() & (F.col(_LAST_TURN) > stored_turn)
+    inserts = ~_is_held() & (F.col(TURN) == F.col(_LAST_TURN))
+    return _merged(comparison, update_columns, inserts, updates)
 
 
 def inserted(comparison: Comparison) -> DataFrame:
@@ -151,17 +147,12 @@ def key_mentions(comparison: Comparison) -> DataFrame:
     )
 
 
-def newest(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """For each key without a null, the row with the greatest ``version``; null is lowest."""
+def collapse(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """Keep for each key the row with the greatest ``version``, null being lowest, and all keyless rows."""
     others = [name for name in rows.columns if name not in keys]
     by_key = rows.where(has_key(keys)).groupBy(key_hash(keys), *map(column, keys))
     chosen = by_key.agg(F.max_by(_struct(others), _struct(version)).alias(_VALUES))
-    return chosen.select(*map(column, keys), f"{_VALUES}.*").select(*map(column, rows.columns))
-
-
-def collapse(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """Keep the newest row of each key, and all rows that have no key."""
-    return newest(rows, keys, version).unionByName(rows.where(~has_key(keys)))
+    return rows.where(~has_key(keys)).unionByName(chosen.select(*map(column, keys), f"{_VALUES}.*"))
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -183,6 +174,21 @@ def columns_to_update(columns: Sequence[str], keys: Sequence[str], chosen: Seque
     return others if chosen is None else list(chosen)
 
 
+def _merged(
+    comparison: Comparison, update_columns: Sequence[str] | None, inserts: Column, updates: Column
+) -> DataFrame:
+    """Keep the held, the keyless and the inserted rows; those that are updated take the last turn's values."""
+    near, far, _, keys, _ = comparison
+    updating = columns_to_update(near.columns, keys, update_columns)
+    # The values travel in a struct, so that a null among them is not mistaken for no match.
+    last = {_LAST_TURN: F.max(TURN), _VALUES: F.max_by(_struct(updating), TURN)}
+    rows = _traced(comparison, near.columns, keys, last).where(F.col(TURN).isNull() | ~has_key(keys) | inserts)
+    updated = has_key(keys) & F.col(_LAST_TURN).isNotNull() & updates
+    chosen = rows.withColumn(_VALUES, F.when(updated, F.col(_VALUES)).otherwise(_struct(updating)))
+    others = [column(name) for name in near.columns if name not in updating]
+    return far.unionByName(chosen.select(*others, f"{_VALUES}.*"))
+
+
 def _both_sides(comparison: Comparison, names: Sequence[str]) -> DataFrame:
     """Target and source rows together. Those of the target have no turn."""
     offered = comparison.source.select(*map(column, names), TURN)

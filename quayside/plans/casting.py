@@ -30,11 +30,10 @@ def cast_messages(raw: DataFrame) -> DataFrame:
 
 
 def quarantine_bad_messages(transaction: Transaction, raw: DataFrame) -> DataFrame:
-    """Quarantine each bad message once, with its text and problems; return the others, typed."""
+    """Quarantine each bad message once, with its text and problems; return the others once each, typed."""
     bad = F.col(PROBLEMS).isNotNull()
-    checked = transaction.stage(cast_messages(raw).withColumn(_ORIGINAL, F.when(bad, F.col(_ORIGINAL))))
-    rejected = checked.where(bad).select(f"{_ORIGINAL}.*", PROBLEMS).distinct()
-    append_missing(transaction, rejected, MESSAGE_KEY, QUARANTINE)
+    checked = transaction.stage(cast_messages(raw.distinct()).withColumn(_ORIGINAL, F.when(bad, F.col(_ORIGINAL))))
+    append_missing(transaction, checked.where(bad).select(f"{_ORIGINAL}.*", PROBLEMS), MESSAGE_KEY, QUARANTINE)
     return checked.where(~bad).drop(_ORIGINAL, PROBLEMS)
 
 
@@ -42,8 +41,8 @@ def raw_records_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Cast text messages and land each once; those with a bad value go to the quarantine."""
     destination = Destination.create(spark, output_folder(spark, out_dir), TYPED_MESSAGE, MESSAGE_KEY)
     with destination.transaction() as transaction:
-        typed = quarantine_bad_messages(transaction, spread(read_table(spark, data_dir, "raw_records")))
-        append_missing(transaction, typed.distinct(), MESSAGE_KEY)
+        typed = quarantine_bad_messages(transaction, read_table(spark, data_dir, "raw_records"))
+        append_missing(transaction, typed, MESSAGE_KEY)
     return destination.read()
 
 
@@ -90,7 +89,7 @@ def land_declared(rows: DataFrame, declaration: DataFrame, mode: str, out_dir: s
     """
     spark = rows.sparkSession
     schema, key = declared_table(declaration)
-    checked = conform_checked(rows, schema)
+    checked = conform_checked(spread(rows), schema)
     destination = Destination.create(spark, output_folder(spark, out_dir), schema, key)
     with destination.transaction() as transaction:
         checked = transaction.stage(checked)

@@ -7,27 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quayside.functions.utc import instant
-from quayside.modes import APPEND, INSERT_ONLY, KEYLESS_INSERT, STREAM_MODES, TRUNCATE_INSERT, UPSERT
-from quayside.operators.catalog import READY, check_destinations
+from quayside.modes import APPEND, INSERT_ONLY, KEYLESS_INSERT, TRUNCATE_INSERT, UPSERT
 from quayside.operators.chains import decide_loads
-from quayside.operators.deliveries import (
-    APPLIED,
-    BATCH,
-    DELIVERY,
-    FAILED,
-    REPLAY,
-    SUPERSEDED,
-    first_sendings,
-    rows_of,
-    with_write_mode,
-)
+from quayside.operators.deliveries import BATCH, DELIVERY, FAILED, first_sendings, rows_of, with_write_mode
 from quayside.sinks.backlog import MERGE_COUNTS, MERGE_COUNTS_SCHEMA, land_deliveries, read_ledger
 from quayside.sinks.batches import compact, write_rows
-from quayside.sinks.destination import Destination
+from quayside.sinks.destination import REPORT, Destination
+from quayside.sinks.sync import sync
 from quayside.sources.scratch import output_folder
 from quayside.sources.tables import RECORD_KEY, declared_schema, read_table, table_path
 
-REPORT = "report"
 SUBMITTED = "submitted"
 
 
@@ -39,22 +28,11 @@ def open_destination(
     return Destination.create(spark, folder, declared_schema("target_rows"), key, existing)
 
 
-def checked_streams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each configured stream's ``write_mode``, and its ``refusal`` if it may not be written."""
-    tables = read_table(spark, data_dir, "catalog_tables")
-    streams = check_destinations(read_table(spark, data_dir, "sync_streams"), tables)
-    refusal = F.when(~F.col("write_mode").isin(*STREAM_MODES), "unknown_mode").when(
-        F.col("verdict") != READY, F.col("verdict")
-    )
-    return streams.select("stream_id", "write_mode", refusal.alias("refusal"))
-
-
 def sync_all_streams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Land every configured stream's batches in its destination, each by its own write mode.
 
-    A stream with an unknown mode, or without a base table at its address, is refused before any
-    write and keeps its rows, as does one that is not configured. Rows, ledger and report are
-    committed together, so a run that stops anywhere can simply be started again.
+    Streams with an unknown mode or without a table are refused before any write. The table ``report``
+    tells each stream's outcome. A run that stops anywhere can simply be started again.
     """
     return _sync(spark, data_dir, out_dir).read()
 
@@ -150,37 +128,10 @@ def compact_appended_loads(
     return both.select("stream_id", "row_count", appended.alias("appended_rows"), "total_amount")
 
 
-def stream_outcomes(streams: DataFrame, deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
-    """One row per stream that is configured or has delivered, with what became of its deliveries."""
-    outcome = F.col("outcome")
-    counts = (
-        deliveries.select(*DELIVERY)
-        .join(ledger.select("delivery_id", "outcome"), "delivery_id", "left")
-        .groupBy("stream_id")
-        .agg(
-            *[F.count_if(outcome == name).alias(f"{name}_deliveries") for name in (APPLIED, REPLAY, SUPERSEDED)],
-            F.count_if(outcome.isNull()).alias("pending_deliveries"),
-            F.min(F.when(outcome == FAILED, F.col("delivery_id"))).alias("failed_delivery_id"),
-        )
-    )
-    status = (
-        F.when(F.col("write_mode").isNull(), "unlisted")
-        .when(F.col("refusal").isNotNull(), "refused")
-        .when(F.col("failed_delivery_id").isNotNull(), "stopped")
-        .otherwise("synced")
-    )
-    tallies = [name for name in counts.columns if name.endswith("_deliveries")]
-    report = streams.join(counts, "stream_id", "full").fillna(0, tallies)
-    return report.select("stream_id", "write_mode", status.alias("status"), "refusal", *tallies, "failed_delivery_id")
-
-
 def _sync(spark: SparkSession, data_dir: str, out_dir: str | None) -> Destination:
-    deliveries, records = _log(spark, data_dir)
+    settings, catalog = (read_table(spark, data_dir, table) for table in ("sync_streams", "catalog_tables"))
     destination = open_destination(spark, data_dir, out_dir)
-    with destination.transaction() as transaction:
-        streams = transaction.stage(checked_streams(spark, data_dir))
-        land_deliveries(transaction, with_write_mode(deliveries, streams.where(F.col("refusal").isNull())), records)
-        transaction.replace(stream_outcomes(streams, deliveries, read_ledger(transaction)), REPORT)
+    sync(destination, settings, catalog, *_log(spark, data_dir))
     return destination
 
 

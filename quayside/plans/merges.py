@@ -1,22 +1,21 @@
 """Single large merges, dry runs of merges, and audits of the unenforced key."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.load_ids import empties_destination
-from quayside.modes import TRUNCATE_INSERT
+from quayside.modes import APPEND, TRUNCATE_INSERT
 from quayside.operators.conform import json_text_columns
 from quayside.operators.deliveries import BATCH, DELIVERY, SENT_ORDER, first_sendings, rows_of, sent_order, with_wipes
-from quayside.operators.merge import TURN, collapse, compare, duplicate_keys, has_key, key_mentions, newest
+from quayside.operators.merge import TURN, collapse, compare, duplicate_keys, has_key, key_mentions
 from quayside.operators.skew import MAX, key_hash, lookup, profile_keys, running
 from quayside.plans.loads import open_destination
-from quayside.sinks.batches import BatchId, record_load, write_collapsed
-from quayside.sinks.destination import Destination
+from quayside.sinks.batches import BatchId, record_load, write_newest, write_rows
 from quayside.sources.tables import RECORD, RECORD_KEY, read_table
 
 _ROW = ["stream_id", *RECORD]
+# The order in which records were logged. No two have the same place in it.
+_LOG_ORDER = ["delivery_id", "row_no"]
 
 
 def merge_collapsed_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -25,17 +24,22 @@ def merge_collapsed_backlog(spark: SparkSession, data_dir: str, out_dir: str | N
     Rows without a key are inserted, once for each distinct content.
     """
     records = read_table(spark, data_dir, "batch_records")
-    keyed = newest(records, RECORD_KEY, ["updated_at", "delivery_id", "row_no"]).select(_ROW)
-    keyless = records.where(~has_key(RECORD_KEY)).select(_ROW).distinct()
-    return _merge_once(open_destination(spark, data_dir, out_dir), records, keyed.unionByName(keyless))
+    destination = open_destination(spark, data_dir, out_dir)
+    with destination.transaction() as transaction:
+        if record_load(transaction, _backlog_id(records)):
+            write_newest(transaction, records.where(has_key(RECORD_KEY)), ["updated_at", *_LOG_ORDER])
+            write_rows(transaction, records.where(~has_key(RECORD_KEY)).select(_ROW).distinct(), APPEND)
+    return destination.read()
 
 
 def merge_partial_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each composite key's last logged row, updating only ``status`` and ``updated_at``."""
-    key = ["stream_id", "account_id", "record_id"]
     records = read_table(spark, data_dir, "batch_records")
-    source = collapse(records, key, ["delivery_id", "row_no"])
-    return _merge_once(open_destination(spark, data_dir, out_dir, key), records, source, ["status", "updated_at"])
+    destination = open_destination(spark, data_dir, out_dir, key=["stream_id", "account_id", "record_id"])
+    with destination.transaction() as transaction:
+        if record_load(transaction, _backlog_id(records)):
+            write_newest(transaction, records, _LOG_ORDER, update_columns=["status", "updated_at"])
+    return destination.read()
 
 
 def merge_multi_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,16 +156,10 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _merge_once(
-    destination: Destination, log: DataFrame, source: DataFrame, update_columns: Sequence[str] | None = None
-) -> DataFrame:
-    """A backlog is named by how far its log has grown, so that merging it again changes nothing."""
-    count, last_delivery = log.agg(F.count("*"), F.max("delivery_id")).first()
-    backlog = BatchId(run_id="backlog", stream_id="all", batch_seq=1, checksum=f"{count} rows up to {last_delivery}")
-    with destination.transaction() as transaction:
-        if record_load(transaction, backlog):
-            write_collapsed(transaction, source, update_columns)
-    return destination.read()
+def _backlog_id(records: DataFrame) -> BatchId:
+    """Name a backlog by how far its log has grown, so that merging it again changes nothing."""
+    count, last_delivery = records.agg(F.count("*"), F.max("delivery_id")).first()
+    return BatchId(run_id="backlog", stream_id="all", batch_seq=1, checksum=f"{count} rows up to {last_delivery}")
 
 
 JOBS = [

@@ -19,12 +19,13 @@ from quayside.modes import APPEND, TRUNCATE_INSERT
 from quayside.operators.chains import chain_report
 from quayside.operators.conform import conform
 from quayside.operators.deliveries import BATCH, SENT_ORDER, first_sendings, rows_of, with_write_mode
-from quayside.operators.merge import collapse, distinct_new_rows
+from quayside.operators.merge import distinct_new_rows
 from quayside.plans.casting import quarantine_bad_messages
-from quayside.plans.loads import checked_streams, open_destination
+from quayside.plans.loads import open_destination
 from quayside.sinks.backlog import land_deliveries
-from quayside.sinks.batches import compare_stored, write_collapsed, write_rows
+from quayside.sinks.batches import compare_stored, write_newest, write_rows
 from quayside.sinks.destination import Destination, Transaction
+from quayside.sinks.sync import check_streams
 from quayside.sources.scratch import output_folder
 from quayside.sources.tables import RECORD_KEY, declared_schema, read_table, table_path
 from quayside.streaming.feeds import ordered_stream, table_stream
@@ -64,8 +65,7 @@ def stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None
     deliveries = _counted_deliveries(destination, data_dir)
 
     def write(transaction: Transaction, records: DataFrame, _: int) -> None:
-        last_sent = collapse(rows_of(deliveries, records), RECORD_KEY, position.names)
-        write_collapsed(transaction, last_sent, version=position.names)
+        write_newest(transaction, rows_of(deliveries, records), position.names, keep_newer=True)
 
     return _drain_table(destination, data_dir, "batch_records", write).drop(*position.names)
 
@@ -82,11 +82,10 @@ def stream_keyless_insert(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def stream_raw_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Cast text messages, quarantine the bad ones, and keep each key's newest version."""
-    version = ["updated_at", "message_id"]
 
     def write(transaction: Transaction, messages: DataFrame, _: int) -> None:
         typed = quarantine_bad_messages(transaction, messages)
-        write_collapsed(transaction, collapse(typed, RECORD_KEY, version), version=version)
+        write_newest(transaction, typed, ["updated_at", "message_id"], keep_newer=True)
 
     destination = Destination.create(spark, output_folder(spark, out_dir), NEWEST_MESSAGE, RECORD_KEY)
     return _drain_table(destination, data_dir, "raw_records", write)
@@ -115,7 +114,8 @@ def stream_sync_restart(
 
     destination = open_destination(spark, data_dir, out_dir)
     with destination.transaction() as transaction:
-        streams = transaction.replace(checked_streams(spark, data_dir), "streams").where(F.col("refusal").isNull())
+        checked = check_streams(*[read_table(spark, data_dir, name) for name in ("sync_streams", "catalog_tables")])
+        streams = transaction.replace(checked, "streams").where(F.col("refusal").isNull())
     for deliveries in _delivery_periods(destination, data_dir):
         writer = _delivery_writer(destination, data_dir, with_write_mode(deliveries, streams), after_commit=stop_once)
         try:
@@ -167,7 +167,7 @@ def _maintain(
     """
 
     def write(transaction: Transaction, changed: DataFrame, _: int) -> None:
-        write_collapsed(transaction, transaction.stage(changed))
+        write_newest(transaction, transaction.stage(changed))
 
     folder = output_folder(spark, out_dir)
     summary = summarise(table_stream(spark, data_dir, table, _inbox(folder)))
@@ -204,7 +204,7 @@ def _delivery_writer(
     records = read_table(destination.spark, data_dir, "batch_records")
 
     def write(transaction: Transaction, offered: DataFrame, _: int) -> None:
-        # The stream's session is a copy with its own settings; staged rows belong to the caller's.
+        # A period that was being released when the job stopped is released again, so lines may repeat.
         land_deliveries(transaction, transaction.stage(offered.distinct()), records, mode)
 
     return transactional_writer(deliveries, destination, _checkpoint(destination.path), write, after_commit)

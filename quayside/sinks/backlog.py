@@ -15,7 +15,16 @@ from pyspark.sql import functions as F
 
 from quayside.errors import SchemaMismatch
 from quayside.functions.load_ids import empties_destination
-from quayside.modes import APPEND, INSERT_ONLY, KEYLESS_INSERT, TRUNCATE_INSERT, UPSERT, WRITE_MODES, check_mode
+from quayside.modes import (
+    APPEND,
+    COMPARING_MODES,
+    INSERT_ONLY,
+    KEYLESS_INSERT,
+    TRUNCATE_INSERT,
+    UPSERT,
+    WRITE_MODES,
+    check_mode,
+)
 from quayside.operators.conflicts import all_failures, change_counts, first_failures
 from quayside.operators.conform import conform
 from quayside.operators.deliveries import (
@@ -72,7 +81,10 @@ def land_deliveries(
         return
 
     delivered = _delivered(transaction, outcomes, records)
-    added = [_in_mode(delivered, APPEND, TRUNCATE_INSERT).drop(TURN)] if modes & {APPEND, TRUNCATE_INSERT} else []
+    added = [_in_mode(delivered, APPEND, TRUNCATE_INSERT).drop(TURN)] if modes - COMPARING_MODES else []
+    if len(modes) > 1 and modes & COMPARING_MODES:
+        # Each comparison reads its rows several times, so they are picked from the records only once.
+        delivered = transaction.stage(delivered.where(F.col("write_mode").isin(*COMPARING_MODES)))
     for inserting in sorted(modes & {INSERT_ONLY, KEYLESS_INSERT}):
         added.append(rows_to_insert(transaction, _in_mode(delivered, inserting), inserting))
 
@@ -84,14 +96,15 @@ def land_deliveries(
     else:
         kept = transaction.read_files(files)
 
-    entries = outcomes.where("is_new").drop("is_new")
     if UPSERT in modes:
         comparison = compare(kept, _in_mode(delivered, UPSERT), key)
-        settle = _skip_failures if skip_failed else _stop_at_failures
-        kept = upserted(settle(transaction, comparison, entries, records))
-    else:
-        transaction.append(entries, LEDGER)
+        if skip_failed:
+            comparison, outcomes = _skip_failures(transaction, comparison, outcomes, records)
+        else:
+            comparison, outcomes = _stop_at_failures(transaction, comparison, outcomes)
+        kept = upserted(comparison)
     transaction.rewrite(files, reduce(DataFrame.unionByName, added, kept))
+    transaction.append(outcomes.where("is_new").select(ledger.columns), LEDGER)
 
 
 def _scope(outcomes: DataFrame, records: DataFrame) -> tuple[set[str], DataFrame]:
@@ -120,27 +133,24 @@ def _in_mode(delivered: DataFrame, *modes: str) -> DataFrame:
 
 
 def _stop_at_failures(
-    transaction: Transaction, comparison: Comparison, entries: DataFrame, records: DataFrame
-) -> Comparison:
-    """Record the deliveries up to each stream's first failure, and keep the rows before it."""
-    stop = F.col("failed_at")
-    reached = (
-        lookup(entries, first_failures(comparison), ["stream_id"])
-        .where(stop.isNull() | (sent_order() <= stop))
-        .withColumn("outcome", F.when(sent_order() == stop, FAILED).otherwise(F.col("outcome")))
-    )
-    recorded = transaction.append(reached.drop("failed_at"), LEDGER)
-    return comparison._replace(source=_in_mode(_delivered(transaction, recorded, records), UPSERT))
+    transaction: Transaction, comparison: Comparison, outcomes: DataFrame
+) -> tuple[Comparison, DataFrame]:
+    """Keep the rows before each stream's first failure, and the outcomes up to and including it."""
+    stops, stop = transaction.stage(first_failures(comparison)), F.col("failed_at")
+    before = lookup(comparison.source, stops, ["stream_id"]).where(stop.isNull() | (F.col(TURN) < stop))
+    reached = lookup(outcomes, stops, ["stream_id"]).where(stop.isNull() | (sent_order() <= stop))
+    outcome = F.when(sent_order() == stop, FAILED).otherwise(F.col("outcome"))
+    return comparison._replace(source=before), reached.withColumn("outcome", outcome)
 
 
 def _skip_failures(
-    transaction: Transaction, comparison: Comparison, entries: DataFrame, records: DataFrame
-) -> Comparison:
-    """Record all deliveries, quarantine those that fail, and keep and count the rows of the others."""
-    failures = all_failures(comparison, transaction.stage).withColumn("failure", F.lit(FAILED))
-    marked = entries.join(failures, "delivery_id", "left").withColumn("outcome", F.coalesce("failure", "outcome"))
-    recorded = transaction.append(marked.drop("failure"), LEDGER)
-    transaction.append(rows_of(recorded.where(F.col("outcome") == FAILED).select(*DELIVERY), records), QUARANTINE)
-    comparison = comparison._replace(source=_in_mode(_delivered(transaction, recorded, records), UPSERT))
+    transaction: Transaction, comparison: Comparison, outcomes: DataFrame, records: DataFrame
+) -> tuple[Comparison, DataFrame]:
+    """Quarantine the deliveries that fail, and keep and count the rows of the others."""
+    failures = transaction.stage(all_failures(comparison, transaction.stage))
+    transaction.append(rows_of(failures.select("stream_id", f"{TURN}.delivery_id"), records), QUARANTINE)
+    comparison = comparison._replace(source=lookup(comparison.source, failures, [TURN], "left_anti"))
     transaction.append(change_counts(comparison), MERGE_COUNTS)
-    return comparison
+    marks = failures.select(f"{TURN}.delivery_id", F.lit(FAILED).alias("failure"))
+    marked = outcomes.join(marks, "delivery_id", "left")
+    return comparison, marked.withColumn("outcome", F.coalesce("failure", "outcome"))

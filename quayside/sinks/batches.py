@@ -15,13 +15,14 @@ from quayside.functions.text import column
 from quayside.modes import APPEND, COMPARING_MODES, INSERT_ONLY, KEYLESS_INSERT, TRUNCATE_INSERT, check_mode
 from quayside.operators.conform import conform
 from quayside.operators.merge import (
+    TURN,
     Comparison,
     columns_to_update,
     compare,
     inserted,
     inserted_by_content,
     merge,
-    upserted,
+    upserted_last,
 )
 from quayside.sinks.destination import ROWS, Destination, Transaction
 
@@ -88,17 +89,24 @@ def write_rows(
     _apply(transaction, conform(rows, transaction.schema), mode, update_columns)
 
 
-def write_collapsed(
-    transaction: Transaction, rows: DataFrame, update_columns: Sequence[str] | None = None, version: Sequence[str] = ()
+def write_newest(
+    transaction: Transaction,
+    rows: DataFrame,
+    version: Sequence[str] = (),
+    update_columns: Sequence[str] | None = None,
+    keep_newer: bool = False,
 ) -> None:
-    """Upsert rows that have each key once, as ``collapse`` or an aggregate gives them.
+    """Upsert each key's row with the greatest ``version``, null being lowest, and all keyless rows.
 
-    Such rows cannot match ambiguously, so that check is saved. With ``version``, each key keeps its
-    greatest values of those columns, in whatever order and batches its rows come.
+    The version must tell a key's rows apart, so nothing can match ambiguously. With ``keep_newer``
+    the destination stores the version too, and a row never replaces a newer one. The outcome is then
+    the same in whatever order and batches the rows come.
     """
-    rows, key = conform(rows, transaction.schema), transaction.key
+    turn, key = F.struct(*map(column, version)) if version else F.lit(1), transaction.key
+    rows = conform(rows.withColumn(TURN, turn), transaction.schema, keep=[TURN])
     files = transaction.files_holding(rows, key)
-    transaction.rewrite(files, upserted(compare(transaction.read_files(files), rows, key), update_columns, version))
+    comparison = compare(transaction.read_files(files), rows, key)
+    transaction.rewrite(files, upserted_last(comparison, update_columns, turn if keep_newer else None))
 
 
 def compare_stored(transaction: Transaction, rows: DataFrame, by_content: bool = False) -> Comparison:

@@ -28,6 +28,7 @@ from quayside.sources.scratch import shared_folder
 # The destination's own table. Ledgers, quarantines and reports are tables beside it.
 ROWS = "rows"
 QUARANTINE = "quarantine"
+REPORT = "report"
 
 # With no more files than this, using them all is cheaper than finding the affected ones.
 FEW_FILES = 32
@@ -50,6 +51,10 @@ class Snapshot:
         """The declared schema, with its nullability and metadata."""
         return self._schema_of(ROWS)
 
+    @property
+    def tables(self) -> list[str]:
+        return list(self._tables)
+
     def has(self, table: str) -> bool:
         return table in self._tables
 
@@ -69,7 +74,8 @@ class Snapshot:
         return set(map(path_of, self.read(table).inputFiles()))
 
     def files_smaller_than(self, size: int, table: str = ROWS) -> set[str]:
-        if not self.locations(table):
+        """The small files, which may be rewritten. A partitioned table has none."""
+        if not self.locations(table) or self._tables[table].get("partition_by"):
             return set()
         small = self.read(table).where(F.col("_metadata.file_size") < size)
         return _file_names(small.select("_metadata.file_path"))
@@ -103,7 +109,8 @@ class Transaction(Snapshot):
         size, so that it broadcasts them only if they are small.
         """
         location = f"{self._staged.path}/{self._staged.new_name('stage-')}"
-        rows.write.parquet(location)
+        # Dictionaries cost more to build than they save on rows that are soon removed, and hide their size.
+        rows.write.option("parquet.enable.dictionary", "false").parquet(location)
         return self._scan(rows.schema, [location])
 
     def files_holding(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
@@ -115,9 +122,9 @@ class Transaction(Snapshot):
         wanted = self.stage(rows.select(hashed).distinct())
         return _file_names(lookup(self.read().select(hashed, "_metadata.file_path"), wanted, ["hash"], "left_semi"))
 
-    def append(self, rows: DataFrame, table: str = ROWS) -> DataFrame:
+    def append(self, rows: DataFrame, table: str = ROWS, rows_per_file: int | None = None) -> DataFrame:
         """Add rows that already have the table's columns, and return them as written."""
-        return self._write(rows, table, ())
+        return self._write(rows, table, (), rows_per_file)
 
     def replace(self, rows: DataFrame, table: str = ROWS, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's only content. A partitioned table can only be replaced."""
@@ -147,15 +154,21 @@ class Transaction(Snapshot):
             # Partition values lie in folder names, and a file read on its own would lose them.
             self.append(rows)
 
-    def _write(self, rows: DataFrame, table: str, partition_by: Sequence[str]) -> DataFrame:
+    def _write(
+        self, rows: DataFrame, table: str, partition_by: Sequence[str], rows_per_file: int | None = None
+    ) -> DataFrame:
         entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "paths": []})
         schema = self._schema_of(table)
+        if entry["paths"] and entry.get("partition_by"):
+            raise SchemaMismatch(f"{table} is partitioned, and can only be replaced")
         if _types(rows.schema) != _types(schema):
             raise SchemaMismatch(f"{table} is {schema.simpleString()}, but the rows are {rows.schema.simpleString()}")
         name = self._written.new_name(f"{table}/")
         ordered = rows if rows.columns == schema.names else rows.select(*map(column, schema.names))
-        ordered.write.partitionBy(*partition_by).parquet(f"{self.path}/{name}")
+        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
+        ordered.write.options(**options).parquet(f"{self.path}/{name}", partitionBy=partition_by or None)
         entry["paths"].append(name)
+        entry["partition_by"] = list(partition_by)
         return self._scan(schema, [f"{self.path}/{name}"])
 
     @contextmanager

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.operators.skew import spread
 from quayside.sinks.destination import ROWS, Destination
 from quayside.sources.files import literal_glob
 from quayside.sources.tables import read_table, table_path
@@ -22,14 +23,15 @@ def table_stream(
     lies, and any other is first cut into files in ``inbox``, once. A restart keeps that choice.
     """
     rows, location = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files, feed = len(rows.inputFiles()), Destination(spark, inbox)
-    if files < micro_batches or feed.exists():
-        files = micro_batches * math.ceil(spark.sparkContext.defaultParallelism / micro_batches)
+    files = len(rows.inputFiles())
+    if files < micro_batches or Destination(spark, inbox).exists():
         with Destination.create(spark, inbox, rows.schema).transaction() as transaction:
             if not transaction.locations():
-                transaction.append(rows.repartition(files))
-        (location,) = transaction.locations()
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", max(1, round(files / micro_batches)))
+                # The cap makes enough files even if the source has a single row group, and so one task.
+                rows_per_file = math.ceil(rows.count() / micro_batches)
+                transaction.append(spread(rows), rows_per_file=rows_per_file)
+        files, (location,) = len(transaction.files()), transaction.locations()
+    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", _files_per_batch(files, micro_batches))
     return reader.parquet(literal_glob(location))
 
 
@@ -52,3 +54,9 @@ def ordered_stream(rows: DataFrame, time: str, inbox: str, periods: int = MICRO_
                 transaction.append(rows.where(micros <= end if start is None else micros.between(start + 1, end)))
                 transaction.marks["released_until"] = end
         yield spark.readStream.schema(rows.schema).parquet(f"{literal_glob(feed.path)}/{ROWS}/*")
+
+
+def _files_per_batch(files: int, micro_batches: int) -> int:
+    """As many as still give at least ``micro_batches`` batches."""
+    even = max(1, math.ceil(files / micro_batches))
+    return even if math.ceil(files / even) >= micro_batches else max(1, even - 1)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside import AmbiguousMerge, SchemaMismatch, merge
 from quayside.operators import merge as merge_module
-from quayside.operators.merge import collapse, compare, distinct_new_rows, inserted_by_content, upserted
+from quayside.operators.merge import TURN, compare, distinct_new_rows, inserted_by_content, upserted, upserted_last
 from tests.support import assert_values, final_plan, frame, settings
 
 SCHEMA = "k bigint, a string, b double"
@@ -72,13 +72,14 @@ def test_rows_compare_by_content_with_null_equal_to_null(spark, either_path):
     assert_values(distinct_new_rows(comparison), set(new))
 
 
-def test_the_newest_version_wins_in_any_order(spark):
+def test_the_newest_version_wins_in_any_order(spark, either_path):
     chance, schema = random.Random(1), "k int, version int, n int"
     rows = [(chance.randrange(6), chance.choice([None, 1, 2, 3]), n) for n in range(60)]
     table = frame(spark, schema, [])
-    for batch in (rows[:20], rows[40:], rows[20:40] * 2):
-        source = collapse(frame(spark, schema, batch), ["k"], ["version", "n"])
-        table = upserted(compare(table, source, ["k"]), version=["version", "n"]).checkpoint()
+    turn = F.struct("version", "n")
+    for batch in (rows[:20], rows[40:], rows[20:40], rows[:30]):
+        source = frame(spark, schema, batch).withColumn(TURN, turn)
+        table = upserted_last(compare(table, source, ["k"]), stored_turn=turn).checkpoint()
     newest = {row[0]: row for row in sorted(rows, key=lambda row: (row[1] or 0, row[2]))}
     assert_values(table, newest.values())
 

@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 from quayside import Destination, MissingDestination, write_stream
 from quayside.modes import APPEND, KEYLESS_INSERT, TRUNCATE_INSERT, UPSERT
 from quayside.plans import streams, streams_sql
+from quayside.streaming import sinks
 from quayside.streaming.sinks import drain, transactional_writer
 from tests.backlogs import STREAMS, configured, land_one_by_one, random_backlog, with_ambiguous_delivery
 from tests.support import assert_matches_sql, assert_same_rows, assert_values, frame, stored_rows, write_tables
@@ -89,6 +90,16 @@ def test_a_new_read_of_a_refresh_empties_the_destination_once(spark, tmp_path, i
         assert_values(destination.read(), [(1, "a"), (2, "b")])
 
 
+def test_a_long_stream_folds_its_small_files(spark, tmp_path, inbox, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_COMPACTION", 3)
+    destination = Destination.create(spark, tmp_path / "out", SCHEMA, ["k"])
+    for number in range(4):
+        stream = inbox((number, "a"))
+    drain(write_stream(stream, destination, APPEND, str(tmp_path / "progress")))
+    assert len(destination.snapshot().files()) == 2
+    assert_values(destination.read(), [(number, "a") for number in range(4)])
+
+
 def test_a_missing_destination_fails_before_the_stream_starts(spark, tmp_path, inbox):
     with pytest.raises(MissingDestination):
         write_stream(inbox((1, "a")), Destination(spark, tmp_path / "absent"), APPEND, str(tmp_path / "progress"))
