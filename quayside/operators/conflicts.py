@@ -2,7 +2,7 @@
 
 A delivery fails if it has a key twice that the destination holds by then. The functions here take a
 comparison whose key includes ``stream_id`` and whose turns are places in sent order, and they read
-nothing but keys.
+nothing but keys. To find failures it is enough, and much cheaper, to narrow it to the repeated keys.
 """
 
 from collections.abc import Callable
@@ -11,8 +11,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.merge import TURN, Comparison, key_mentions
-from quayside.operators.skew import SUM, lookup, profile_keys, running, with_group_totals
+from quayside.functions.text import column
+from quayside.operators.merge import TURN, Comparison, has_key, key_mentions
+from quayside.operators.skew import SUM, lookup, profile_keys, running
 
 # The most claims on contested keys that one task follows in order.
 CLAIMS_PER_TASK = 4096
@@ -37,12 +38,12 @@ def all_failures(comparison: Comparison, keep: Keep) -> DataFrame:
     on no undecided one, and follows each stream's earliest claims, so long chains need few passes.
     Nothing is dropped. ``keep`` materialises a DataFrame, which cuts the lineage between passes.
     """
-    keys = comparison.keys
-    mentions = with_group_totals(key_mentions(comparison), keys, {"contested": F.bool_or("would_fail")}, comparison.hot)
     claims = keep(
-        mentions.where("contested").select(
+        key_mentions(comparison)
+        .where(has_key(comparison.keys))
+        .select(
             *_DELIVERY,
-            F.struct(*keys).alias("key"),
+            F.struct(*map(column, comparison.keys)).alias("key"),
             (F.col("batch_rows") > 1).alias("repeated"),
             (F.col("held_rows") > 0).alias("held"),
         )
@@ -57,13 +58,9 @@ def all_failures(comparison: Comparison, keep: Keep) -> DataFrame:
 
 def change_counts(comparison: Comparison) -> DataFrame:
     """``inserted_rows`` and ``updated_rows`` of each upserted delivery. None of them may fail."""
-    first_rows = {"first_rows": F.min_by("batch_rows", TURN)}
-    mentions = with_group_totals(key_mentions(comparison), comparison.keys, first_rows, comparison.hot)
-    rows_of_key = F.when(F.col("held_rows") > 0, F.col("held_rows")).otherwise(F.col("first_rows"))
-    return mentions.groupBy(F.col(TURN)["delivery_id"].alias("delivery_id")).agg(
-        F.sum(F.when(F.col("matches"), 0).otherwise(F.col("batch_rows"))).alias("inserted_rows"),
-        F.sum(F.when(F.col("matches"), rows_of_key).otherwise(0)).alias("updated_rows"),
-    )
+    inserted = F.when(F.col("matched_rows") == 0, F.col("batch_rows")).otherwise(0)
+    deliveries = key_mentions(comparison).groupBy(F.col(TURN)["delivery_id"].alias("delivery_id"))
+    return deliveries.agg(F.sum(inserted).alias("inserted_rows"), F.sum("matched_rows").alias("updated_rows"))
 
 
 def _decide_some(claims: DataFrame, keep: Keep) -> DataFrame:
@@ -78,8 +75,8 @@ def _decide_some(claims: DataFrame, keep: Keep) -> DataFrame:
             F.bool_or(F.col("repeated") & (F.col("first_turn") < F.col(TURN))).alias("waits"),
         )
     )
-    hot = profile_keys(["stream_id"], deliveries).hot
-    deliveries = running(deliveries, ["stream_id"], [TURN], SUM, F.col("claims"), "claims_so_far", hot, keep=keep)
+    profile = profile_keys(["stream_id"], deliveries)
+    deliveries = running(deliveries, ["stream_id"], [TURN], SUM, F.col("claims"), "claims_so_far", profile, keep=keep)
     early = F.col("claims_so_far") <= CLAIMS_PER_TASK
     followed = _follow_in_order(lookup(claims, deliveries.where(early), [TURN], "left_semi"))
     obvious = F.when(F.col("doomed"), True).when(~F.col("waits"), False)

@@ -19,16 +19,26 @@ from pyspark.sql import functions as F
 
 from quayside.errors import AmbiguousMerge, SchemaMismatch
 from quayside.functions.text import column
-from quayside.operators.skew import key_hash, profile_keys, with_group_totals
+from quayside.operators.skew import (
+    BROADCAST_KEYS,
+    KeyProfile,
+    key_hash,
+    lookup,
+    profile_keys,
+    split_by_keys,
+    with_group_totals,
+)
 
 # A source column of any ordered type, never null. A source without it is a single batch.
 TURN = "_turn"
 
 # A source is small if it has at most so many rows, and the target so many times more.
-SMALL_SOURCE_ROWS = 2_000_000
+SMALL_SOURCE_ROWS = BROADCAST_KEYS
 SMALL_SOURCE_RATIO = 8
 
+_ROWS = "_rows"
 _HELD_ROWS = "_held_rows"
+_FIRST_ROWS = "_first_rows"
 _FIRST_TURN = "_first_turn"
 _LAST_TURN = "_last_turn"
 _VALUES = "_values"
@@ -46,14 +56,17 @@ class Comparison(NamedTuple):
     far: DataFrame
     source: DataFrame
     keys: Sequence[str]
-    hot: Column | None
+    profile: KeyProfile
 
 
-def compare(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Comparison:
+def compare(
+    target: DataFrame, source: DataFrame, keys: Sequence[str], drawn_from: DataFrame | None = None
+) -> Comparison:
     """Count both sides' keys. The source is read again later, and must give the same rows then.
 
     Of a small source the key hashes are broadcast, so that only the target rows that it may match
-    are shuffled at all.
+    are shuffled at all. If the source was picked from other rows by a join, pass those as
+    ``drawn_from``: they are counted in its place, which saves the join.
     """
     if not keys:
         raise SchemaMismatch("a merge needs a key")
@@ -62,12 +75,11 @@ def compare(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Compar
     alike = dict(set(target.dtypes) & set(source.dtypes))
     if unlike := [key for key in keys if key not in alike]:
         raise SchemaMismatch(f"both sides must have, with the same type, the key columns {', '.join(unlike)}")
-    (held, offered), hot = profile_keys(keys, target, source)
+    profile = profile_keys(keys, target, source if drawn_from is None else drawn_from)
+    held, offered = profile.sizes
     if offered > min(SMALL_SOURCE_ROWS, held / SMALL_SOURCE_RATIO):
-        return Comparison(target, target.limit(0), source, keys, hot)
-    hashes = F.broadcast(source.select(key_hash(keys).alias(_HASH)).distinct())
-    near, far = (target.join(hashes, key_hash(keys) == F.col(_HASH), how) for how in ("left_semi", "left_anti"))
-    return Comparison(near, far, source, keys, hot)
+        return Comparison(target, target.limit(0), source, keys, profile)
+    return Comparison(*split_by_keys(target, source, keys), source, keys, profile)
 
 
 def merge(
@@ -81,8 +93,11 @@ def merge(
     comparison = compare(target, source, keys)
     if not update_columns:
         return target.unionByName(inserted(comparison))
-    if ambiguous := key_mentions(comparison).where("would_fail").select(*map(column, keys)).take(1):
-        raise AmbiguousMerge(f"several rows of the batch match the key {ambiguous[0].asDict()}")
+    repeats = repeated_keys(source, keys)
+    if not repeats.isEmpty():
+        ambiguous = key_mentions(narrowed(comparison, repeats)).where("would_fail").select(*map(column, keys))
+        if example := ambiguous.first():
+            raise AmbiguousMerge(f"several rows of the batch match the key {example.asDict()}")
     return upserted(comparison, update_columns)
 
 
@@ -106,7 +121,7 @@ def upserted_last(
 
 def inserted(comparison: Comparison) -> DataFrame:
     """The source rows whose key is not held when their turn comes."""
-    near, _, _, keys, _ = comparison
+    near, keys = comparison.near, comparison.keys
     held_keys = near.select(*map(column, keys)).where(has_key(keys))
     rows = _traced(comparison._replace(near=held_keys), near.columns, keys)
     return rows.where(~has_key(keys) | _comes_first()).select(*map(column, near.columns))
@@ -125,25 +140,49 @@ def distinct_new_rows(comparison: Comparison) -> DataFrame:
     return rows.agg(_count_held().alias(_HELD_ROWS)).where(~_is_held()).drop(_HELD_ROWS)
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str], batch: Sequence[str] = ()) -> DataFrame:
+    """The hashes of the keys that come twice within one ``batch``. No other key can match ambiguously."""
+    hashes = rows.where(has_key(keys)).select(key_hash(keys).alias(_HASH), *batch)
+    return hashes.groupBy(_HASH, *batch).count().where(F.col("count") > 1).select(_HASH).distinct()
+
+
+def narrowed(comparison: Comparison, hashes: DataFrame) -> Comparison:
+    """The comparison of only those keys that ``repeated_keys`` found, for a closer look at them."""
+
+    def wanted(rows: DataFrame) -> DataFrame:
+        return lookup(rows.withColumn(_HASH, key_hash(comparison.keys)), hashes, [_HASH], "left_semi").drop(_HASH)
+
+    near = wanted(comparison.near)
+    return comparison._replace(near=near, far=near.limit(0), source=wanted(comparison.source))
+
+
 def key_mentions(comparison: Comparison) -> DataFrame:
     """One row for each turn and each key in it, null keys included, that tells how the key stands.
 
     ``batch_rows`` counts the key's rows in that turn and ``held_rows`` those in the target.
     ``delivered_before`` tells whether an earlier turn has the key. If all earlier turns are applied,
-    ``matches`` tells whether the key is held by then, and ``would_fail`` whether that is ambiguous.
+    ``matched_rows`` counts the rows that have it by then, and ``would_fail`` tells whether they are
+    matched ambiguously.
     """
-    near, _, _, keys, _ = comparison
-    rows = _traced(comparison._replace(near=near.select(*map(column, keys))), keys, keys)
-    mentions = rows.where(F.col(TURN).isNotNull()).groupBy(*map(column, keys), TURN, _HELD_ROWS, _FIRST_TURN).count()
+    keys = comparison.keys
+    rows = _both_sides(comparison._replace(near=comparison.near.select(*map(column, keys))), keys)
+    counted = rows.groupBy(*map(column, keys), TURN).agg(F.count("*").alias(_ROWS))
+    totals = {
+        _HELD_ROWS: F.sum(F.when(F.col(TURN).isNull(), F.col(_ROWS)).otherwise(0)),
+        _FIRST_TURN: F.min(TURN),
+        _FIRST_ROWS: F.min_by(_ROWS, TURN),
+    }
+    mentions = with_group_totals(counted, keys, totals, comparison.profile).where(F.col(TURN).isNotNull())
     matches = has_key(keys) & ~_comes_first()
+    rows_by_then = F.when(_is_held(), F.col(_HELD_ROWS)).otherwise(F.col(_FIRST_ROWS))
     return mentions.select(
         *map(column, keys),
         TURN,
-        F.col("count").alias("batch_rows"),
+        F.col(_ROWS).alias("batch_rows"),
         F.col(_HELD_ROWS).alias("held_rows"),
         (F.col(TURN) > F.col(_FIRST_TURN)).alias("delivered_before"),
-        matches.alias("matches"),
-        (matches & (F.col("count") > 1)).alias("would_fail"),
+        F.when(matches, rows_by_then).otherwise(0).alias("matched_rows"),
+        (matches & (F.col(_ROWS) > 1)).alias("would_fail"),
     )
 
 
@@ -178,7 +217,7 @@ def _merged(
     comparison: Comparison, update_columns: Sequence[str] | None, inserts: Column, updates: Column
 ) -> DataFrame:
     """Keep the held, the keyless and the inserted rows; those that are updated take the last turn's values."""
-    near, far, _, keys, _ = comparison
+    near, far, keys = comparison.near, comparison.far, comparison.keys
     updating = columns_to_update(near.columns, keys, update_columns)
     # The values travel in a struct, so that a null among them is not mistaken for no match.
     last = {_LAST_TURN: F.max(TURN), _VALUES: F.max_by(_struct(updating), TURN)}
@@ -200,7 +239,7 @@ def _traced(
 ) -> DataFrame:
     """Both sides' rows, each with its key's number of target rows and first turn."""
     totals = {_HELD_ROWS: _count_held(), _FIRST_TURN: F.min(TURN), **(more or {})}
-    return with_group_totals(_both_sides(comparison, names), keys, totals, comparison.hot)
+    return with_group_totals(_both_sides(comparison, names), keys, totals, comparison.profile)
 
 
 def _count_held() -> Column:

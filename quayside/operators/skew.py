@@ -3,10 +3,10 @@
 One stream, delivery, key or table may own a third of any input. Aggregations cope by themselves,
 since they combine on the map side. Joins and windows do not, so the library sends joins through
 ``lookup``, and measures its keys with ``profile_keys`` before it opens a window. Ordinary groups
-then take the window, which is one shuffle, and hot ones are split over many tasks.
+then take the window, which is one shuffle, and hot ones are split over many tasks. Both ways give
+the same rows, so what a profile finds changes only how long a job takes.
 """
 
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from typing import NamedTuple
@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 
 from quayside.errors import SchemaMismatch
 from quayside.functions.text import column
-from quayside.sources.scratch import checkpoint
+from quayside.sources.scratch import materialise
 
-# Keys are counted in this many hash buckets for each shuffle partition.
-BUCKETS_PER_TASK = 16
 # Fewer rows than this are not worth splitting, whatever their share.
 LEAST_HOT_ROWS = 20_000
+# A profile probes enough rows to meet a key of that size about this often.
+PROBES_PER_HOT_KEY = 100
+# The most key hashes that are broadcast: 16 MB of them.
+BROADCAST_KEYS = 2_000_000
 
 _KEY_HASH = "_key_hash"
 _GROUP = "_group"
@@ -32,6 +34,7 @@ _CARRY = "_carry"
 class KeyProfile(NamedTuple):
     """How many rows each measured table has, and a test for the rows of hot keys, if there are any."""
 
+    keys: Sequence[str]
     sizes: list[int]
     hot: Column | None
 
@@ -53,21 +56,34 @@ def key_hash(keys: Sequence[str]) -> Column:
 
 
 def profile_keys(keys: Sequence[str], *tables: DataFrame) -> KeyProfile:
-    """Find the keys that have, in all the tables together, more rows than one task's fair share.
+    """Count each table's rows, and find the keys that have more of all rows than one task's fair share.
 
-    Only the key columns are read. They are counted in a number of buckets that follows from the
-    session's parallelism, so neither the shuffle nor the collected counts grow with the data.
+    Only the key columns are read. Every row counts towards its table's size, and one in a few
+    hundred also towards its key, so next to nothing is shuffled. There are fewer hot keys than
+    shuffle partitions, whatever the size of the data.
     """
     tasks = int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    bucket = F.pmod(key_hash(keys), F.lit(BUCKETS_PER_TASK * tasks))
-    tagged = [rows.select(F.lit(place).alias("place"), bucket.alias("bucket")) for place, rows in enumerate(tables)]
-    sizes, loads = [0] * len(tables), Counter()
-    for place, number, count in reduce(DataFrame.union, tagged).groupBy("place", "bucket").count().collect():
-        sizes[place] += count
-        loads[number] += count
-    share = max(LEAST_HOT_ROWS, sum(sizes) / tasks)
-    hot = sorted(number for number, count in loads.items() if count > share)
-    return KeyProfile(sizes, bucket.isin(hot) if hot else None)
+    probed = PROBES_PER_HOT_KEY / max(LEAST_HOT_ROWS, PROBES_PER_HOT_KEY)
+    # The null hash stands for all rows, so it has the greatest count and comes first.
+    counted_under = F.when(F.rand(0) < probed, F.array(F.lit(None), key_hash(keys)))
+    tagged = reduce(
+        DataFrame.union,
+        [rows.select(F.lit(place).alias("_table"), *map(column, keys)) for place, rows in enumerate(tables)],
+    )
+    sizes = F.array(*[F.count_if(F.col("_table") == place) for place in range(len(tables))])
+    found = (
+        tagged.select("_table", F.explode_outer(counted_under).alias("hash"))
+        .groupBy("hash")
+        .agg(F.count("*").alias("rows"), sizes.alias("sizes"))
+        .where(F.col("hash").isNull() | (F.col("rows") > LEAST_HOT_ROWS * probed))
+        .orderBy(F.desc("rows"), "hash")
+        .take(tasks)
+    )
+    if not found:
+        return KeyProfile(keys, [0] * len(tables), None)
+    whole, *largest = found
+    hot = [key.hash for key in largest if key.rows / probed > whole.rows / tasks]
+    return KeyProfile(keys, whole.sizes, key_hash(keys).isin(hot) if hot else None)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -87,21 +103,36 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumns(hashed).join(table.withColumns(hashed), [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def split_by_keys(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share a key with ``few``, and those that do not. No row is shuffled.
+
+    The caller must have counted that ``few`` has at most ``BROADCAST_KEYS`` keys.
+    """
+    hashes = F.broadcast(few.select(key_hash(keys).alias(_KEY_HASH)).distinct())
+    shared = key_hash(keys) == F.col(_KEY_HASH)
+    return rows.join(hashes, shared, "left_semi"), rows.join(hashes, shared, "left_anti")
+
+
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], hot: Column | None
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], profile: KeyProfile
 ) -> DataFrame:
     """Add to each row aggregates of its group, like a window without an order. Null equals null.
 
-    ``hot`` comes from ``profile_keys``, on these keys or some of them. Hot groups are aggregated on
-    the map side and joined back instead, so their rows never meet in one task.
+    ``profile`` is on these keys or some of them. Hot groups are aggregated on the map side and joined
+    back instead, so their rows never meet in one task. If it is on all the keys, there are fewer such
+    groups than shuffle partitions: their totals are broadcast, and their rows are not shuffled at all.
     """
     whole_group = Window.partitionBy(key_hash(keys), *map(column, keys))
-    light = _light(rows, keys, hot).withColumns({name: total.over(whole_group) for name, total in totals.items()})
-    if hot is None:
+    light = _light(rows, keys, profile).withColumns({name: total.over(whole_group) for name, total in totals.items()})
+    if profile.hot is None:
         return light
-    heavy = rows.where(hot).withColumn(_GROUP, F.struct(*map(column, keys)))
+    heavy = rows.where(profile.hot).withColumn(_GROUP, F.struct(*map(column, keys)))
     groups = heavy.groupBy(_GROUP).agg(*[total.alias(name) for name, total in totals.items()])
-    return light.unionByName(lookup(heavy, groups, [_GROUP]).drop(_GROUP))
+    if set(profile.keys) == set(keys):
+        joined = heavy.join(F.broadcast(groups), _GROUP, "left")
+    else:
+        joined = lookup(heavy, groups, [_GROUP])
+    return light.unionByName(joined.drop(_GROUP))
 
 
 def running(
@@ -111,9 +142,9 @@ def running(
     total: Total,
     value: Column,
     name: str,
-    hot: Column | None,
+    profile: KeyProfile,
     include_own: bool = True,
-    keep: Callable[[DataFrame], DataFrame] = checkpoint,
+    keep: Callable[[DataFrame], DataFrame] = materialise,
 ) -> DataFrame:
     """Add a running total of ``value`` within each group, like a window ordered by ``order``.
 
@@ -125,10 +156,10 @@ def running(
         window = Window.partitionBy(prefix, *keys).orderBy(*order)
         return total.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, 0 if include_own else -1))
 
-    light = _light(rows, keys, hot).withColumn(name, so_far(key_hash(keys)))
-    if hot is None:
+    light = _light(rows, keys, profile).withColumn(name, so_far(key_hash(keys)))
+    if profile.hot is None:
         return light
-    sliced = keep(_sliced(rows.where(hot), [*keys, *order]))
+    sliced = keep(_sliced(rows.where(profile.hot), [*keys, *order]))
     joined = sliced.withColumn(name, so_far(F.col(_SLICE))).join(_carried(sliced, keys, total, value), _SLICE, "left")
     carry = F.when(F.col(_GROUP) == F.struct(*keys), F.col(_CARRY))
     return light.unionByName(joined.select(*rows.columns, total.combine(carry, F.col(name)).alias(name)))
@@ -139,7 +170,7 @@ def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     in_order = _sliced(rows, order).sortWithinPartitions(*order)
     # The generated id is the partition's number, shifted by 33 bits, plus the row's place in it.
     place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    sliced = checkpoint(in_order.withColumn(name, place))
+    sliced = materialise(in_order.withColumn(name, place))
     joined = sliced.join(_carried(sliced, [], SUM, F.lit(1)), _SLICE, "left")
     return joined.select(*map(column, rows.columns), SUM.combine(F.col(_CARRY), F.col(name)).alias(name))
 
@@ -150,9 +181,9 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def _light(rows: DataFrame, keys: Sequence[str], hot: Column | None) -> DataFrame:
+def _light(rows: DataFrame, keys: Sequence[str], profile: KeyProfile) -> DataFrame:
     """The rows of ordinary groups, partitioned so that later steps by the same keys need no shuffle."""
-    return (rows if hot is None else rows.where(~hot)).repartition(*map(column, keys))
+    return (rows if profile.hot is None else rows.where(~profile.hot)).repartition(*map(column, keys))
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

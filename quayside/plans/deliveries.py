@@ -1,6 +1,6 @@
 """Reports on the log of deliveries."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.digests import bag_digest, empty_bag_digest, row_digest
@@ -17,7 +17,7 @@ from quayside.operators.deliveries import (
     with_wipes,
     with_write_mode,
 )
-from quayside.operators.skew import MAX, SUM, lookup, profile_keys, running, spread, with_group_totals
+from quayside.operators.skew import MAX, SUM, KeyProfile, lookup, profile_keys, running, spread, with_group_totals
 from quayside.sources.tables import RECORD, read_table
 
 _RUN = ["stream_id", "run_id"]
@@ -100,9 +100,9 @@ def load_token(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncate_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace full refreshes: which deliveries empty the table, append or are skipped, and are wiped later."""
-    deliveries, hot = _refresh_deliveries(spark, data_dir)
-    numbered = _with_epoch_no(with_wipes(deliveries), hot)
-    traced = with_group_totals(numbered, [*BATCH, "epoch_no"], {"first": F.min(sent_order())}, hot)
+    deliveries, profile = _refresh_deliveries(spark, data_dir)
+    numbered = _with_epoch_no(with_wipes(deliveries), profile)
+    traced = with_group_totals(numbered, [*BATCH, "epoch_no"], {"first": F.min(sent_order())}, profile)
     truncation = F.when(F.col("received_rows").isNull(), "truncate_only").otherwise("truncate_and_load")
     action = F.when(empties_destination(), truncation).when(sent_order() == F.col("first"), "append").otherwise("skip")
     return traced.join(received_rows(read_table(spark, data_dir, "batch_records")), DELIVERY, "left").select(
@@ -113,9 +113,9 @@ def truncate_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find refresh batches that may have landed twice because a restarted writer forgot its epoch."""
     loads = F.when(F.col("epoch").isNull(), F.col("sendings")).otherwise(1)
-    deliveries, hot = _refresh_deliveries(spark, data_dir)
+    deliveries, profile = _refresh_deliveries(spark, data_dir)
     return (
-        _with_epoch_no(deliveries, hot)
+        _with_epoch_no(deliveries, profile)
         .where(is_salted())
         .groupBy(*BATCH, "epoch_no", "epoch")
         .agg(F.count("*").alias("sendings"), F.min(sent_order()).alias("first"))
@@ -130,8 +130,8 @@ def batch_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ranges of batch numbers that a run never delivered."""
     seq = F.col("batch_seq")
     delivered = read_table(spark, data_dir, "batch_deliveries").where(seq >= 1).select(*_RUN, seq)
-    hot = profile_keys(_RUN, delivered).hot
-    traced = running(delivered.distinct(), _RUN, ["batch_seq"], MAX, seq, "previous", hot, include_own=False)
+    profile = profile_keys(_RUN, delivered)
+    traced = running(delivered.distinct(), _RUN, ["batch_seq"], MAX, seq, "previous", profile, include_own=False)
     previous = F.coalesce("previous", F.lit(0))
     gaps = traced.where(previous < seq - 1)
     return gaps.select(*_RUN, (previous + 1).alias("first_missing"), (seq - 1).alias("last_missing"))
@@ -186,15 +186,16 @@ def _contents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _refresh_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Column | None]:
-    """The deliveries of the streams that refresh, and a test for those of hot streams."""
+def _refresh_deliveries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, KeyProfile]:
+    """The deliveries of the streams that refresh, and which of those streams are hot."""
     deliveries = configured_deliveries(spark, data_dir).where(F.col("write_mode") == TRUNCATE_INSERT)
-    return deliveries, profile_keys(["stream_id"], deliveries).hot
+    return deliveries, profile_keys(["stream_id"], deliveries)
 
 
-def _with_epoch_no(deliveries: DataFrame, hot: Column | None) -> DataFrame:
+def _with_epoch_no(deliveries: DataFrame, profile: KeyProfile) -> DataFrame:
     """Add ``epoch_no``: how often the stream's destination has been emptied, this delivery included."""
-    return running(deliveries, ["stream_id"], SENT_ORDER, SUM, empties_destination().cast("bigint"), "epoch_no", hot)
+    emptyings = empties_destination().cast("bigint")
+    return running(deliveries, ["stream_id"], SENT_ORDER, SUM, emptyings, "epoch_no", profile)
 
 
 JOBS = [

@@ -221,7 +221,7 @@ def overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count_if(starts).alias("started"), F.sum(F.when(starts, 1).otherwise(-1)).alias("change"))
     )
     return (
-        running(instants, ADDRESS, ["at"], SUM, F.col("change"), "active", profile_keys(ADDRESS, jobs).hot)
+        running(instants, ADDRESS, ["at"], SUM, F.col("change"), "active", profile_keys(ADDRESS, jobs))
         .groupBy(*ADDRESS)
         .agg(
             F.max("active").alias("peak_jobs"),

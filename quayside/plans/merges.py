@@ -7,10 +7,20 @@ from quayside.functions.load_ids import empties_destination
 from quayside.modes import APPEND, TRUNCATE_INSERT
 from quayside.operators.conform import json_text_columns
 from quayside.operators.deliveries import BATCH, DELIVERY, SENT_ORDER, first_sendings, rows_of, sent_order, with_wipes
-from quayside.operators.merge import TURN, collapse, compare, duplicate_keys, has_key, key_mentions
+from quayside.operators.merge import (
+    TURN,
+    collapse,
+    compare,
+    duplicate_keys,
+    has_key,
+    key_mentions,
+    narrowed,
+    repeated_keys,
+)
 from quayside.operators.skew import MAX, key_hash, lookup, profile_keys, running
 from quayside.plans.loads import open_destination
 from quayside.sinks.batches import BatchId, record_load, write_newest, write_rows
+from quayside.sources.scratch import materialise
 from quayside.sources.tables import RECORD, RECORD_KEY, read_table
 
 _ROW = ["stream_id", *RECORD]
@@ -48,7 +58,9 @@ def merge_multi_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     held, records = (
         read_table(spark, data_dir, table).where(has_key(RECORD_KEY)) for table in ("target_rows", "batch_records")
     )
-    repeated = key_mentions(compare(held, rows_of(deliveries, records), RECORD_KEY)).where(F.col("batch_rows") > 1)
+    comparison = compare(held, rows_of(deliveries, records), RECORD_KEY, drawn_from=records)
+    repeats = materialise(repeated_keys(records, RECORD_KEY, ["delivery_id"]))
+    repeated = key_mentions(narrowed(comparison, repeats)).where(F.col("batch_rows") > 1)
     return repeated.select(
         f"{TURN}.delivery_id", "record_id", "stream_id", "batch_rows", "held_rows", "delivered_before", "would_fail"
     )
@@ -121,8 +133,8 @@ def stale_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     # first, so that its own rows never make each other stale.
     order = [*SENT_ORDER, "updated_at", "row_no"]
     versions = rows_of(deliveries, records).select(*RECORD_KEY, *order).unionByName(held, allowMissingColumns=True)
-    hot = profile_keys(RECORD_KEY, records).hot
-    traced = running(versions, RECORD_KEY, order, MAX, F.col("updated_at"), "newest_before", hot)
+    profile = profile_keys(RECORD_KEY, records)
+    traced = running(versions, RECORD_KEY, order, MAX, F.col("updated_at"), "newest_before", profile)
     stale = traced.where(F.col("updated_at") < F.col("newest_before"))
     return stale.select("delivery_id", "row_no", *RECORD_KEY, "updated_at", "newest_before")
 

@@ -14,7 +14,7 @@ from quayside.sinks.batches import BatchId, write_batch
 from quayside.sinks.destination import Destination
 from quayside.sources.files import literal_glob
 from quayside.sources.schemas import DeclaredColumn, destination_schema, landing_schema
-from quayside.sources.scratch import checkpoint, output_folder
+from quayside.sources.scratch import materialise, output_folder
 from quayside.sources.tables import ADDRESS, table_path
 
 logger = logging.getLogger(__name__)
@@ -59,7 +59,7 @@ def replicate_tables(
     """
     spark = catalog.sparkSession
     folder = output_folder(spark, out_dir)
-    plan = checkpoint(plan_replication(catalog, selection))
+    plan = materialise(plan_replication(catalog, selection))
     accepted = plan.where(F.col("source").isNotNull() & F.col("refusal").isNull())
     outcomes = []
     with ThreadPoolExecutor(at_once) as pool:

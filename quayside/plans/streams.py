@@ -15,7 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.failures import permanent_write_error
 from quayside.functions.utc import utc_hour
-from quayside.modes import APPEND, TRUNCATE_INSERT
+from quayside.modes import APPEND, KEYLESS_INSERT, TRUNCATE_INSERT
 from quayside.operators.chains import chain_report
 from quayside.operators.conform import conform
 from quayside.operators.deliveries import BATCH, SENT_ORDER, first_sendings, rows_of, with_write_mode
@@ -74,7 +74,7 @@ def stream_keyless_insert(spark: SparkSession, data_dir: str, out_dir: str | Non
     """Insert each distinct record once. The table itself is the memory, so repeats never expire."""
 
     def write(transaction: Transaction, records: DataFrame, _: int) -> None:
-        comparison = compare_stored(transaction, conform(records, transaction.schema), by_content=True)
+        comparison = compare_stored(transaction, conform(records, transaction.schema), KEYLESS_INSERT)
         transaction.append(distinct_new_rows(comparison))
 
     return _drain_table(open_destination(spark, data_dir, out_dir), data_dir, "batch_records", write)

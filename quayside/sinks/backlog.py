@@ -8,25 +8,20 @@ The work goes from narrow data to wide. Replays and refreshes are settled on the
 failing merges on the rows' keys. Only then are whole records read, and all modes write together.
 """
 
-from functools import reduce
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from quayside.concurrency import concurrently
 from quayside.errors import SchemaMismatch
 from quayside.functions.load_ids import empties_destination
-from quayside.modes import (
-    APPEND,
-    COMPARING_MODES,
-    INSERT_ONLY,
-    KEYLESS_INSERT,
-    TRUNCATE_INSERT,
-    UPSERT,
-    WRITE_MODES,
-    check_mode,
-)
+from quayside.modes import APPEND, COMPARING_MODES, INSERT_ONLY, TRUNCATE_INSERT, UPSERT, WRITE_MODES, check_mode
 from quayside.operators.conflicts import all_failures, change_counts, first_failures
-from quayside.operators.conform import conform
+from quayside.operators.conform import conform, conform_checked
 from quayside.operators.deliveries import (
     APPLIED,
     DELIVERY,
@@ -37,9 +32,9 @@ from quayside.operators.deliveries import (
     rows_of,
     sent_order,
 )
-from quayside.operators.merge import TURN, Comparison, columns_to_update, compare, upserted
-from quayside.operators.skew import lookup
-from quayside.sinks.batches import rows_to_insert
+from quayside.operators.merge import TURN, Comparison, columns_to_update, compare, narrowed, repeated_keys, upserted
+from quayside.operators.skew import BROADCAST_KEYS, lookup, split_by_keys
+from quayside.sinks.batches import INSERTED_ROWS, compared_columns
 from quayside.sinks.destination import QUARANTINE, Snapshot, Transaction
 
 LEDGER = "deliveries"
@@ -76,67 +71,122 @@ def land_deliveries(
     ledger = read_ledger(transaction)
     new = pending(deliveries, ledger, skip_failed) if transaction.has(LEDGER) else deliveries
     outcomes = transaction.stage(decide_outcomes(new, ledger, refreshes=mode in (None, TRUNCATE_INSERT)))
-    modes, records = _scope(outcomes, records)
-    if not modes:
+    shares = _shares(outcomes, records, transaction.schema, mixed=mode is None)
+    if not shares:
         return
 
-    delivered = _delivered(transaction, outcomes, records)
-    added = [_in_mode(delivered, APPEND, TRUNCATE_INSERT).drop(TURN)] if modes - COMPARING_MODES else []
-    if len(modes) > 1 and modes & COMPARING_MODES:
-        # Each comparison reads its rows several times, so they are picked from the records only once.
-        delivered = transaction.stage(delivered.where(F.col("write_mode").isin(*COMPARING_MODES)))
-    for inserting in sorted(modes & {INSERT_ONLY, KEYLESS_INSERT}):
-        added.append(rows_to_insert(transaction, _in_mode(delivered, inserting), inserting))
-
-    files = transaction.files_holding(_in_mode(delivered, UPSERT), key) if UPSERT in modes else set()
-    if TRUNCATE_INSERT in modes:
-        emptied = outcomes.where((F.col("outcome") == APPLIED) & empties_destination()).select("stream_id")
-        files |= transaction.files_holding(emptied, ["stream_id"])
-        kept = lookup(transaction.read_files(files), emptied, ["stream_id"], "left_anti")
-    else:
-        kept = transaction.read_files(files)
-
-    if UPSERT in modes:
-        comparison = compare(kept, _in_mode(delivered, UPSERT), key)
-        if skip_failed:
-            comparison, outcomes = _skip_failures(transaction, comparison, outcomes, records)
-        else:
-            comparison, outcomes = _stop_at_failures(transaction, comparison, outcomes)
-        kept = upserted(comparison)
-    transaction.rewrite(files, reduce(DataFrame.unionByName, added, kept))
-    transaction.append(outcomes.where("is_new").select(ledger.columns), LEDGER)
-
-
-def _scope(outcomes: DataFrame, records: DataFrame) -> tuple[set[str], DataFrame]:
-    """The write modes in use, and the records in the new deliveries' range of ids.
+    files, stored = _rows_to_rewrite(transaction, shares)
+    (kept, outcomes), *added = concurrently(
+        transaction.spark,
+        partial(_upsert, transaction, shares.get(UPSERT), stored, outcomes, skip_failed),
+        *[partial(_added_rows, transaction, share) for share in shares.values() if share.mode != UPSERT],
+    )
+    concurrently(
+        transaction.spark,
+        partial(transaction.rewrite, files, reduce(DataFrame.unionByName, added, kept)),
+        partial(transaction.append, outcomes.where("is_new").select(ledger.columns), LEDGER),
+    )
+
+
+@dataclass(frozen=True)
+class _Share:
+    """The part of a backlog that lands by one write mode. Refreshes append, once their streams are wiped."""
+
+    mode: str
+    applied: DataFrame
+    records: DataFrame
+    schema: T.StructType
+    wipes: bool
+    # Whether other modes have streams too, and those of this one were counted to be few.
+    separable: bool
+
+    def own(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """At least the rows of this share's streams, and the rest, which it need not shuffle."""
+        return split_by_keys(rows, self.applied, ["stream_id"]) if self.separable else (rows, rows.limit(0))
+
+    @cached_property
+    def own_records(self) -> DataFrame:
+        return self.own(self.records)[0]
+
+    @cached_property
+    def rows(self) -> DataFrame:
+        """The rows of the applied deliveries, conformed, each with its turn."""
+        turns = self.applied.select(*DELIVERY, sent_order().alias(TURN))
+        return conform(rows_of(turns, self.own_records), self.schema, keep=[TURN])
+
+    def offered(self, names: Sequence[str]) -> DataFrame:
+        """Some columns and ``delivery_id`` of at least those rows, found without a join to the deliveries."""
+        fields = T.StructType([self.schema[name] for name in names])
+        return conform_checked(self.own_records, fields, keep=[] if "delivery_id" in names else ["delivery_id"])
+
+
+def _shares(outcomes: DataFrame, records: DataFrame, schema: T.StructType, mixed: bool) -> dict[str, _Share]:
+    """A share for each write mode in use, with the records in its deliveries' range of ids.
 
     Ids grow with the log, so the range reaches the scan and a small backlog skips the old records.
     """
-    ranges = outcomes.groupBy("write_mode").agg(F.min("delivery_id"), F.max("delivery_id"))
-    found = ranges.limit(len(WRITE_MODES) + 1).collect()
-    if not found:
-        return set(), records
-    modes, least, greatest = zip(*found)
-    for mode in modes:
+    lands_by = F.when(F.col("write_mode") == TRUNCATE_INSERT, APPEND).otherwise(F.col("write_mode"))
+    extents = outcomes.groupBy(lands_by).agg(
+        F.min("delivery_id"),
+        F.max("delivery_id"),
+        F.bool_or(empties_destination()),
+        F.count_distinct("stream_id") <= BROADCAST_KEYS if mixed else F.lit(False),
+    )
+    found = extents.take(len(WRITE_MODES))
+    shares = {}
+    for mode, least, greatest, wipes, few_streams in found:
         check_mode(mode)
-    return set(modes), records.where(F.col("delivery_id").between(min(least), max(greatest)))
+        applied = outcomes.where((F.col("outcome") == APPLIED) & (lands_by == mode))
+        in_range = records.where(F.col("delivery_id").between(least, greatest))
+        shares[mode] = _Share(mode, applied, in_range, schema, wipes, separable=few_streams and len(found) > 1)
+    return shares
 
 
-def _delivered(transaction: Transaction, outcomes: DataFrame, records: DataFrame) -> DataFrame:
-    """The rows of the applied deliveries, conformed, each with its turn and write mode."""
-    applied = outcomes.where(F.col("outcome") == APPLIED).select(*DELIVERY, "write_mode", sent_order().alias(TURN))
-    return conform(rows_of(applied, records), transaction.schema, keep=["write_mode", TURN])
+def _added_rows(transaction: Transaction, share: _Share) -> DataFrame:
+    """The rows that a share adds, if its mode never changes a stored row."""
+    if share.mode not in COMPARING_MODES:
+        return share.rows.drop(TURN)
+    key = compared_columns(transaction, share.mode)
+    offered = share.offered(key)
+    held, _ = share.own(transaction.read_files(transaction.files_holding(offered, key)))
+    return INSERTED_ROWS[share.mode](compare(held, share.rows, key, drawn_from=offered))
 
 
-def _in_mode(delivered: DataFrame, *modes: str) -> DataFrame:
-    return delivered.where(F.col("write_mode").isin(*modes)).drop("write_mode")
+def _rows_to_rewrite(transaction: Transaction, shares: dict[str, _Share]) -> tuple[set[str], DataFrame]:
+    """The files that an upsert or a refresh touches, and those of their rows that no refresh wipes."""
+    key = transaction.key
+    files = transaction.files_holding(shares[UPSERT].offered(key), key) if UPSERT in shares else set()
+    if APPEND not in shares or not shares[APPEND].wipes:
+        return files, transaction.read_files(files)
+    emptied = shares[APPEND].applied.where(empties_destination()).select("stream_id")
+    files |= transaction.files_holding(emptied, ["stream_id"])
+    return files, lookup(transaction.read_files(files), emptied, ["stream_id"], "left_anti")
+
+
+def _upsert(
+    transaction: Transaction, share: _Share | None, stored: DataFrame, outcomes: DataFrame, skip_failed: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows after the share's merges, if there are any, and the outcomes with its failures marked."""
+    if share is None:
+        return stored, outcomes
+    key = transaction.key
+    offered = share.offered(key)
+    held, others = share.own(stored)
+    comparison, repeats = concurrently(
+        transaction.spark,
+        lambda: compare(held, share.rows, key, drawn_from=offered),
+        lambda: transaction.stage(repeated_keys(offered, key, ["delivery_id"])),
+    )
+    settle = partial(_skip_failures, records=share.records) if skip_failed else _stop_at_failures
+    sound, outcomes = settle(transaction, comparison, narrowed(comparison, repeats), outcomes)
+    return others.unionByName(upserted(sound)), outcomes
 
 
 def _stop_at_failures(
-    transaction: Transaction, comparison: Comparison, outcomes: DataFrame
+    transaction: Transaction, comparison: Comparison, contested: Comparison, outcomes: DataFrame
 ) -> tuple[Comparison, DataFrame]:
     """Keep the rows before each stream's first failure, and the outcomes up to and including it."""
-    stops, stop = transaction.stage(first_failures(comparison)), F.col("failed_at")
+    stops, stop = transaction.stage(first_failures(contested)), F.col("failed_at")
     before = lookup(comparison.source, stops, ["stream_id"]).where(stop.isNull() | (F.col(TURN) < stop))
     reached = lookup(outcomes, stops, ["stream_id"]).where(stop.isNull() | (sent_order() <= stop))
     outcome = F.when(sent_order() == stop, FAILED).otherwise(F.col("outcome"))
@@ -144,13 +194,16 @@ def _stop_at_failures(
 
 
 def _skip_failures(
-    transaction: Transaction, comparison: Comparison, outcomes: DataFrame, records: DataFrame
+    transaction: Transaction, comparison: Comparison, contested: Comparison, outcomes: DataFrame, records: DataFrame
 ) -> tuple[Comparison, DataFrame]:
     """Quarantine the deliveries that fail, and keep and count the rows of the others."""
-    failures = transaction.stage(all_failures(comparison, transaction.stage))
-    transaction.append(rows_of(failures.select("stream_id", f"{TURN}.delivery_id"), records), QUARANTINE)
-    comparison = comparison._replace(source=lookup(comparison.source, failures, [TURN], "left_anti"))
-    transaction.append(change_counts(comparison), MERGE_COUNTS)
-    marks = failures.select(f"{TURN}.delivery_id", F.lit(FAILED).alias("failure"))
-    marked = outcomes.join(marks, "delivery_id", "left")
-    return comparison, marked.withColumn("outcome", F.coalesce("failure", "outcome"))
+    failures = transaction.stage(all_failures(contested, transaction.stage))
+    failed = failures.select("stream_id", f"{TURN}.delivery_id")
+    sound = comparison._replace(source=lookup(comparison.source, failures, [TURN], "left_anti"))
+    concurrently(
+        transaction.spark,
+        lambda: transaction.append(rows_of(failed, records), QUARANTINE),
+        lambda: transaction.append(change_counts(sound), MERGE_COUNTS),
+    )
+    marked = outcomes.join(failed.withColumn("failure", F.lit(FAILED)), DELIVERY, "left")
+    return sound, marked.withColumn("outcome", F.coalesce("failure", "outcome"))

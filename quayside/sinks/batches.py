@@ -24,7 +24,7 @@ from quayside.operators.merge import (
     merge,
     upserted_last,
 )
-from quayside.sinks.destination import ROWS, Destination, Transaction
+from quayside.sinks.destination import ROWS, Destination, Snapshot, Transaction
 
 logger = logging.getLogger(__name__)
 
@@ -32,6 +32,9 @@ logger = logging.getLogger(__name__)
 LOADS = "loads"
 SMALL_FILE_BYTES = 32 * 2**20
 
+# For each mode that compares and only adds, the rows that it adds.
+INSERTED_ROWS = {INSERT_ONLY: inserted, KEYLESS_INSERT: inserted_by_content}
+
 
 @dataclass(frozen=True)
 class BatchId:
@@ -109,17 +112,15 @@ def write_newest(
     transaction.rewrite(files, upserted_last(comparison, update_columns, turn if keep_newer else None))
 
 
-def compare_stored(transaction: Transaction, rows: DataFrame, by_content: bool = False) -> Comparison:
-    """Compare conformed rows with the files that may hold their keys, or if there is none, their content."""
-    key = transaction.key or (transaction.schema.names if by_content else [])
-    return compare(transaction.read_files(transaction.files_holding(rows, key)), rows, key)
+def compared_columns(snapshot: Snapshot, mode: str) -> list[str]:
+    """The columns by which a mode finds stored rows: the key, or for a keyless insert without one, all."""
+    return snapshot.key or (snapshot.schema.names if mode == KEYLESS_INSERT else [])
 
 
-def rows_to_insert(transaction: Transaction, rows: DataFrame, mode: str) -> DataFrame:
-    """The conformed rows that a keyless or an insert-only write adds."""
-    if mode == KEYLESS_INSERT:
-        return inserted_by_content(compare_stored(transaction, rows, by_content=True))
-    return inserted(compare_stored(transaction, rows))
+def compare_stored(transaction: Transaction, rows: DataFrame, mode: str) -> Comparison:
+    """Compare conformed rows with the files that may hold what they match in a write mode."""
+    key = compared_columns(transaction, mode)
+    return compare(transaction.read_files(transaction.files_holding(rows, key)), rows, key)
 
 
 def append_missing(transaction: Transaction, rows: DataFrame, unique_key: Sequence[str], table: str = ROWS) -> None:
@@ -169,7 +170,7 @@ def _apply(
         transaction.replace(rows)
         transaction.drop(LOADS)
     elif mode in (KEYLESS_INSERT, INSERT_ONLY) or not columns_to_update(rows.columns, key, update_columns):
-        transaction.append(rows_to_insert(transaction, rows, mode))
+        transaction.append(INSERTED_ROWS.get(mode, inserted)(compare_stored(transaction, rows, mode)))
     else:
         files = transaction.files_holding(rows, key)
         transaction.rewrite(files, merge(transaction.read_files(files), rows, key, update_columns))

@@ -23,7 +23,7 @@ from quayside.functions.json_text import degraded_leaves
 from quayside.functions.text import column
 from quayside.operators.skew import key_hash, lookup
 from quayside.sources.files import Folder, OwnFolders, literal_glob, path_of
-from quayside.sources.scratch import shared_folder
+from quayside.sources.scratch import materialise, shared_folder
 
 # The destination's own table. Ledgers, quarantines and reports are tables beside it.
 ROWS = "rows"
@@ -103,15 +103,8 @@ class Transaction(Snapshot):
         self._staged = OwnFolders(spark, shared_folder(spark))
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        """Keep rows in the shared folder until the transaction ends.
-
-        They are computed once and survive the loss of an executor, and Spark learns their true
-        size, so that it broadcasts them only if they are small.
-        """
-        location = f"{self._staged.path}/{self._staged.new_name('stage-')}"
-        # Dictionaries cost more to build than they save on rows that are soon removed, and hide their size.
-        rows.write.option("parquet.enable.dictionary", "false").parquet(location)
-        return self._scan(rows.schema, [location])
+        """Materialise rows in the shared folder until the transaction ends."""
+        return materialise(rows, f"{self._staged.path}/{self._staged.new_name('stage-')}")
 
     def files_holding(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
         """At least the files that share a key with the rows. Only the key columns are read."""

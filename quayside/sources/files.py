@@ -56,8 +56,9 @@ class OwnFolders(Folder):
         self._made: list[str] = []
 
     def new_name(self, prefix: str) -> str:
-        self._made.append(f"{prefix}{uuid.uuid4().hex}")
-        return self._made[-1]
+        name = f"{prefix}{uuid.uuid4().hex}"
+        self._made.append(name)
+        return name
 
     def remove_all(self) -> None:
         while self._made:

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import LandingError
+from quayside.sources.files import literal_glob
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -33,10 +34,15 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute rows once and keep them in the shared folder."""
+def materialise(rows: DataFrame, location: str | None = None) -> DataFrame:
+    """Write rows to a new folder, by default in the shared one, and read them back.
+
+    They are computed once and survive the loss of an executor. Unlike a checkpoint, the files tell
+    Spark their true size, so that it broadcasts them only if they are small, and it can read single
+    columns of them.
+    """
     spark = rows.sparkSession
-    folder = shared_folder(spark)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return rows.checkpoint()
+    location = location or f"{shared_folder(spark)}/kept-{uuid.uuid4().hex}"
+    # Dictionaries cost more to build than they save on rows that are read a few times, and hide their size.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(location)
+    return spark.read.schema(rows.schema).parquet(literal_glob(location))

@@ -31,21 +31,22 @@ def largest_share(rows) -> float:
 
 
 def test_only_a_large_share_is_hot(spark, skewed):
-    sizes, hot = profile_keys(["k"], skewed, skewed.limit(7))
+    _, sizes, hot = profile_keys(["k"], skewed, skewed.limit(7))
     assert sizes == [ROWS, 7]
     assert skewed.where(~hot & (F.col("k") == 0)).isEmpty()
-    assert skewed.where(hot).count() < 0.35 * ROWS
+    assert skewed.where(hot).count() == ROWS // 3
     assert profile_keys(["id"], skewed).hot is None
     assert profile_keys(["k"], skewed.limit(100)).hot is None
+    assert profile_keys(["k"], skewed.limit(0)).sizes == [0]
 
 
 def test_no_task_gets_a_hot_group_whole(spark, skewed):
-    hot = profile_keys(["k"], skewed).hot
+    profile = profile_keys(["k"], skewed)
     with settings(spark, SMALL_TASKS):
-        totals = with_group_totals(skewed, ["k"], {"total": F.count("*")}, hot)
+        totals = with_group_totals(skewed, ["k"], {"total": F.count("*")}, profile)
         assert_values(totals.groupBy("total").count(), [(1, ROWS * 2 // 3), (ROWS // 3, ROWS // 3)])
         assert largest_share(totals) < 0.15
-        assert largest_share(running(skewed, ["k"], ["id"], SUM, F.lit(1), "total", hot)) < 0.15
+        assert largest_share(running(skewed, ["k"], ["id"], SUM, F.lit(1), "total", profile)) < 0.15
 
 
 def test_a_lookup_in_an_aggregate_of_the_same_rows_is_split(spark, skewed):
@@ -70,8 +71,8 @@ def test_running_totals(spark, either_path, total, combine, include_own):
         expected += [(*row, so_far) for row, so_far in zip(group, totals if include_own else [None, *totals])]
     table = frame(spark, "k string, n int, v bigint", rows)
     with settings(spark, SMALL_TASKS):
-        hot = profile_keys(["k"], table).hot
-        assert_values(running(table, ["k"], ["n"], total, F.col("v"), "total", hot, include_own), expected)
+        profile = profile_keys(["k"], table)
+        assert_values(running(table, ["k"], ["n"], total, F.col("v"), "total", profile, include_own), expected)
 
 
 def test_numbering_is_dense_and_in_order_across_slices(spark):
