@@ -12,9 +12,10 @@ from quayside.operators.conform import conform, conform_checked, json_text_colum
 from quayside.operators.merge import merge
 from quayside.session import build_session
 from quayside.sinks.backlog import land_deliveries
-from quayside.sinks.batches import BatchId, compact, write_batch
+from quayside.sinks.batches import BatchId, write_batch
 from quayside.sinks.destination import Destination
 from quayside.sinks.sync import sync
+from quayside.sinks.upkeep import compact, superseded_files
 from quayside.sources.schemas import DeclaredColumn, destination_schema, landing_schema
 from quayside.streaming.sinks import write_stream
 
@@ -37,6 +38,7 @@ __all__ = [
     "land_deliveries",
     "landing_schema",
     "merge",
+    "superseded_files",
     "sync",
     "write_batch",
     "write_stream",

@@ -1,19 +1,29 @@
-"""Run the library's jobs from a shell: ``quayside list`` and ``quayside run JOB --data FOLDER``."""
+"""The command line: run the library's jobs, and create, load, inspect and tidy destinations."""
 
 import argparse
 import importlib
 import inspect
+import logging
 import pkgutil
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quayside import plans
+from quayside.errors import LandingError
+from quayside.modes import WRITE_MODES
 from quayside.session import build_session
+from quayside.sinks.batches import BatchId, write_batch
+from quayside.sinks.destination import ROWS, Destination
+from quayside.sinks.upkeep import compact_all, superseded_files
 
 Job = Callable[..., DataFrame]
 
 
+class UsageError(Exception):
+    """The arguments ask for something that does not exist."""
+
+
 def jobs() -> dict[str, Job]:
     """Every job by name: what the modules of ``quayside.plans`` list in ``JOBS``."""
     names = [module.name for module in pkgutil.iter_modules(plans.__path__)]
@@ -22,40 +32,119 @@ def jobs() -> dict[str, Job]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    known = jobs()
+    """Exits with 2 for a mistake in the arguments, and with 1 if a load is refused."""
     parser = _parser()
     arguments = parser.parse_args(argv)
-    if arguments.command == "list":
-        for name, job in known.items():
-            print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
-        return
-    if arguments.job not in known:
-        parser.error(f"there is no job {arguments.job}; see 'quayside list'")
-    job = known[arguments.job]
-    given = dict(arguments.set) | ({"out_dir": arguments.out} if arguments.out else {})
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quayside").setLevel(logging.INFO)
     try:
-        options = _job_options(job, given)
-    except ValueError as error:
+        arguments.command(arguments)
+    except UsageError as error:
         parser.error(str(error))
-    result = job(build_session(f"quayside {arguments.job}", dict(arguments.conf)), arguments.data, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(arguments.show)
+    except LandingError as error:
+        parser.exit(1, f"{type(error).__name__}: {error}\n")
+
+
+def _list(_: argparse.Namespace) -> None:
+    """Name the jobs and say what each does."""
+    for name, job in jobs().items():
+        print(f"{name:28} {inspect.getdoc(job).splitlines()[0]}")
+
+
+def _describe(arguments: argparse.Namespace) -> None:
+    """Explain one job and its parameters."""
+    job = _job(arguments.job)
+    print(inspect.getdoc(job))
+    for name, default in _parameters(job).items():
+        print(f"  --set {name}=... (default: {default})")
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    """Run one job."""
+    job = _job(arguments.job)
+    options = _job_options(job, dict(arguments.set) | ({"out_dir": arguments.out} if arguments.out else {}))
+    _deliver(job(_session(arguments), arguments.data, **options), arguments)
+
+
+def _create(arguments: argparse.Namespace) -> None:
+    """Create a destination, unless one like it is already there."""
+    Destination.create(_session(arguments), arguments.destination, arguments.schema, arguments.key, arguments.existing)
+
+
+def _load(arguments: argparse.Namespace) -> None:
+    """Land files of any schema in an existing destination, as one batch."""
+    destination = _destination(arguments)
+    rows = destination.spark.read.load(arguments.source, arguments.format, **dict(arguments.option))
+    batch = BatchId(arguments.run, arguments.stream, arguments.batch, arguments.checksum)
+    print("landed" if write_batch(destination, rows, arguments.mode, batch, arguments.update) else "landed before")
+
+
+def _show(arguments: argparse.Namespace) -> None:
+    """Read a destination's rows, or a table beside them such as its report or quarantine."""
+    snapshot = _destination(arguments).snapshot(arguments.version)
+    print(f"version {snapshot.version}; key {snapshot.key}; tables {snapshot.tables}")
+    _deliver(snapshot.read(arguments.table), arguments)
+
+
+def _compact(arguments: argparse.Namespace) -> None:
+    """Fold a destination's small files into few."""
+    compact_all(_destination(arguments))
+
+
+def _superseded(arguments: argparse.Namespace) -> None:
+    """List the files that a destination no longer needs. Nothing is removed."""
+    _deliver(superseded_files(_destination(arguments), arguments.keep), arguments, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:
+    session = argparse.ArgumentParser(add_help=False)
+    session.add_argument("--conf", type=_pair, action="append", default=[], help="a Spark setting, as name=value")
+    destination = argparse.ArgumentParser(add_help=False, parents=[session])
+    destination.add_argument("destination", help="the destination's folder")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--save", help="write the result to this new folder instead of printing it")
+    result.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
+
     parser = argparse.ArgumentParser(prog="quayside", description="Land batches and streams in tables, exactly once.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="name the jobs and say what each does")
-    run = commands.add_parser("run", help="run one job")
+    commands = parser.add_subparsers(dest="name", required=True)
+
+    def command(name: str, action: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, parents=shared, help=action.__doc__, description=action.__doc__)
+        added.set_defaults(command=action)
+        return added
+
+    command("list", _list)
+    command("describe", _describe).add_argument("job")
+
+    run = command("run", _run, session, result)
     run.add_argument("job")
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--out", help="the destination's folder, for a job that writes; give it again to resume")
-    run.add_argument("--save", help="write the job's result to this new folder instead of printing it")
-    run.add_argument("--show", type=int, default=20, help="how many rows of the result to print")
     run.add_argument("--set", type=_pair, action="append", default=[], help="a job's own parameter, as name=value")
-    run.add_argument("--conf", type=_pair, action="append", default=[], help="a Spark setting, as name=value")
+
+    create = command("create", _create, destination)
+    create.add_argument("--schema", required=True, help="the columns, such as 'id bigint not null, tags string'")
+    create.add_argument("--key", nargs="+", default=[], help="the columns that merges match on")
+    create.add_argument("--existing", help="a Parquet table whose rows the destination starts with")
+
+    load = command("load", _load, destination)
+    load.add_argument("source", help="the files of the batch")
+    load.add_argument("--mode", required=True, choices=WRITE_MODES)
+    load.add_argument("--run", required=True, help="the run that sends the batch; a retry must give the same")
+    load.add_argument("--stream", default="files", help="the stream that sends the batch")
+    load.add_argument("--batch", type=int, default=1, help="the batch's number; in a refresh, 1 empties the table")
+    load.add_argument("--checksum", help="a checksum of the batch; without one, its rows are digested")
+    load.add_argument("--update", nargs="+", help="the columns that an upsert updates, if not all")
+    load.add_argument("--format", default="parquet", help="any format that Spark reads, such as csv, json or orc")
+    load.add_argument("--option", type=_pair, action="append", default=[], help="a reader's option, as name=value")
+
+    show = command("show", _show, destination, result)
+    show.add_argument("--table", default=ROWS)
+    show.add_argument("--version", type=int, help="an earlier version than the current one")
+
+    command("compact", _compact, destination)
+    superseded = command("superseded", _superseded, destination, result)
+    superseded.add_argument("--keep", type=int, default=1, help="how many of the last versions must stay readable")
     return parser
 
 
@@ -66,9 +155,38 @@ def _pair(text: str) -> tuple[str, str]:
     return name, value
 
 
+def _session(arguments: argparse.Namespace) -> SparkSession:
+    return build_session(f"quayside {getattr(arguments, 'job', arguments.name)}", dict(arguments.conf))
+
+
+def _destination(arguments: argparse.Namespace) -> Destination:
+    return Destination(_session(arguments), arguments.destination)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace, truncate: bool = True) -> None:
+    if arguments.save:
+        result.write.parquet(arguments.save)
+    else:
+        result.show(arguments.show, truncate)
+
+
+def _job(name: str) -> Job:
+    if job := jobs().get(name):
+        return job
+    raise UsageError(f"there is no job {name}; see 'quayside list'")
+
+
+def _parameters(job: Job) -> dict[str, object]:
+    """A job's own parameters, after the session and the input folder, with their defaults."""
+    return {name: found.default for name, found in list(inspect.signature(job).parameters.items())[2:]}
+
+
 def _job_options(job: Job, given: dict[str, str]) -> dict[str, str | int]:
     """The given parameters, each as a number if its default is one."""
-    defaults = {name: found.default for name, found in list(inspect.signature(job).parameters.items())[2:]}
+    defaults = _parameters(job)
     if unknown := sorted(given.keys() - defaults.keys()):
-        raise ValueError(f"{job.__name__} takes no {', '.join(unknown)}; its parameters are {list(defaults)}")
-    return {name: int(value) if isinstance(defaults[name], int) else value for name, value in given.items()}
+        raise UsageError(f"{job.__name__} takes no {', '.join(unknown)}; its parameters are {list(defaults)}")
+    try:
+        return {name: int(value) if isinstance(defaults[name], int) else value for name, value in given.items()}
+    except ValueError as error:
+        raise UsageError(f"a parameter of {job.__name__} must be a whole number: {error}") from error

@@ -16,7 +16,6 @@ _LOSSLESS_JSON = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 _LANES = 3
-_HEX_DIGITS_PER_LANE = 15
 
 
 def row_digest(fields: Iterable[T.StructField]) -> Column:
@@ -32,16 +31,12 @@ def row_digest(fields: Iterable[T.StructField]) -> Column:
 
 
 def bag_digest(digest: Column) -> Column:
-    """Aggregate row digests into one that ignores their order but not their repeats.
+    """Aggregate row digests, none of them null, into one that ignores their order but not their repeats.
 
-    The digests are cut into 60-bit lanes and added up. Sums combine on the map side, and unlike
-    XOR they do not cancel a pair of equal rows. Null digests count as no row.
+    Each digest is hashed into a few 64-bit lanes, which are added up. Sums combine on the map side,
+    and unlike XOR they do not cancel a pair of equal rows.
     """
-    lanes = [
-        F.conv(F.substring(digest, 1 + lane * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE), 16, 10)
-        for lane in range(_LANES)
-    ]
-    sums = [F.sum(lane.cast("decimal(28,0)")) for lane in lanes]
+    sums = [F.sum(F.xxhash64(F.lit(lane), digest).cast("decimal(28,0)")) for lane in range(_LANES)]
     return F.sha2(F.concat_ws("|", *[total.cast("string") for total in (F.count(digest), *sums)]), 256)
 
 

@@ -6,6 +6,7 @@ values (``decimal(18,2)``). The maps are deliberately not each other's inverse:
 columns are read as ``Json`` and written as ``STRING``. A type that no rule names is never guessed.
 """
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -127,7 +128,10 @@ def _first_match(text: Column, rules: Mapping[str, str]) -> Column:
     def outcome(pattern: str, result: str) -> Column | str:
         return F.regexp_replace(text, whole(pattern), result) if "$" in result else result
 
-    return F.coalesce(*[F.when(matches(text, rule[0]), outcome(*rule)) for rule in rules.items()])
+    # Most types are a plain name that a rule spells out, and are found without trying any pattern.
+    names = {name: result for rule, result in rules.items() for name in rule.split("|") if re.fullmatch(rule, name)}
+    by_pattern = [F.when(matches(text, rule), outcome(rule, result)) for rule, result in rules.items()]
+    return F.coalesce(translated(text, names), *by_pattern)
 
 
 def _decimal_digits(canonical: Column) -> list[Column]:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.load_ids import empties_destination
-from quayside.modes import KEYLESS_INSERT
+from quayside.modes import KEYLESS_INSERT, TRUNCATE_INSERT
 from quayside.operators.skew import lookup
 
 # What ties records to their delivery.
@@ -77,19 +77,30 @@ def with_wipes(deliveries: DataFrame, *also: str) -> DataFrame:
     return lookup(deliveries, emptyings, ["stream_id"]).withColumn("wiped", wiped)
 
 
-def pending(deliveries: DataFrame, ledger: DataFrame, resume_stopped: bool = False) -> DataFrame:
-    """The deliveries that the ledger lacks, except those of streams stopped by a failed merge."""
-    unseen = deliveries.join(ledger, "delivery_id", "left_anti")
-    if resume_stopped:
-        return unseen
-    stopped = ledger.where(F.col("outcome") == FAILED).select("stream_id").distinct()
-    return lookup(unseen, stopped, ["stream_id"], "left_anti")
+def with_history(deliveries: DataFrame, ledger: DataFrame, resume_stopped: bool = False) -> DataFrame:
+    """The pending deliveries, marked ``is_new``, and the entries of the ledger that bear on them.
 
+    A delivery is pending if the ledger lacks it, unless a failed merge has stopped its stream. What
+    bears on a refresh is its stream's past, and on any other delivery only the earlier sendings of
+    its batch. So a few deliveries are settled without shuffling a long ledger.
+    """
+    recent = ledger.where(F.col("delivery_id") >= deliveries.agg(F.min("delivery_id")).scalar())
+    pending = deliveries.join(recent, "delivery_id", "left_anti")
+    if not resume_stopped:
+        stopped = ledger.where(F.col("outcome") == FAILED).select("stream_id").distinct()
+        pending = lookup(pending, stopped, ["stream_id"], "left_anti")
+
+    known, refreshes = ledger.drop("outcome"), F.col("write_mode") == TRUNCATE_INSERT
+    of_streams = lookup(known, deliveries.where(refreshes).select("stream_id").distinct(), ["stream_id"], "left_semi")
+    of_batches = lookup(known, deliveries.where(~refreshes).select(BATCH).distinct(), BATCH, "left_semi")
+    past = of_streams.unionByName(of_batches).withColumn("is_new", F.lit(False))
+    return pending.select(*known.columns, F.lit(True).alias("is_new")).unionByName(past)
 
-def decide_outcomes(new: DataFrame, ledger: DataFrame, refreshes: bool = True) -> DataFrame:
+
+def decide_outcomes(history: DataFrame, refreshes: bool = True) -> DataFrame:
     """Decide, without reading any record, which new deliveries are to be applied.
 
-    Gives the ledger's columns and ``is_new``. A delivery before its stream's last emptying is
+    Gives the new ones of ``with_history`` an ``outcome``. One before its stream's last emptying is
     superseded: its rows would only be wiped again. Of the others, each batch's first sending is
     applied, and one in the ledger counts as first. A keyless insert applies replays too, since it
     compares rows. If an emptying is logged late, the deliveries that were sent after it and have
@@ -97,10 +108,7 @@ def decide_outcomes(new: DataFrame, ledger: DataFrame, refreshes: bool = True) -
 
     ``refreshes`` may be false if no delivery belongs to a refresh, which saves a join.
     """
-    known = ledger.drop("outcome")
-    history = new.select(*known.columns, F.lit(True).alias("is_new")).unionByName(
-        known.withColumn("is_new", F.lit(False))
-    )
+    columns = history.columns
     if refreshes:
         history = with_wipes(history, "is_new").withColumn("emptied_now", F.col("emptying.is_new"))
     else:
@@ -114,5 +122,5 @@ def decide_outcomes(new: DataFrame, ledger: DataFrame, refreshes: bool = True) -
         with_is_first(history, [*BATCH, "wiped"], ["is_new", *SENT_ORDER])
         .withColumn("outcome", outcome)
         .where(F.col("is_new") | (F.col("emptied_now") & (F.col("outcome") == APPLIED)))
-        .select(*ledger.columns, "is_new")
+        .select(*columns, "outcome")
     )

@@ -11,9 +11,10 @@ from quayside.modes import APPEND, INSERT_ONLY, KEYLESS_INSERT, TRUNCATE_INSERT,
 from quayside.operators.chains import decide_loads
 from quayside.operators.deliveries import BATCH, DELIVERY, FAILED, first_sendings, rows_of, with_write_mode
 from quayside.sinks.backlog import MERGE_COUNTS, MERGE_COUNTS_SCHEMA, land_deliveries, read_ledger
-from quayside.sinks.batches import compact, write_rows
+from quayside.sinks.batches import write_rows
 from quayside.sinks.destination import REPORT, Destination
 from quayside.sinks.sync import sync
+from quayside.sinks.upkeep import compact
 from quayside.sources.scratch import output_folder
 from quayside.sources.tables import RECORD_KEY, declared_schema, read_table, table_path
 

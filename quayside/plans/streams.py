@@ -23,7 +23,7 @@ from quayside.operators.merge import distinct_new_rows
 from quayside.plans.casting import quarantine_bad_messages
 from quayside.plans.loads import open_destination
 from quayside.sinks.backlog import land_deliveries
-from quayside.sinks.batches import compare_stored, write_newest, write_rows
+from quayside.sinks.batches import compare_stored, replace_by_key, write_newest, write_rows
 from quayside.sinks.destination import Destination, Transaction
 from quayside.sinks.sync import check_streams
 from quayside.sources.scratch import output_folder
@@ -167,7 +167,7 @@ def _maintain(
     """
 
     def write(transaction: Transaction, changed: DataFrame, _: int) -> None:
-        write_newest(transaction, transaction.stage(changed))
+        replace_by_key(transaction, changed)
 
     folder = output_folder(spark, out_dir)
     summary = summarise(table_stream(spark, data_dir, table, _inbox(folder)))
@@ -191,7 +191,7 @@ def _counted_deliveries(destination: Destination, data_dir: str) -> DataFrame:
 
 def _delivery_periods(destination: Destination, data_dir: str) -> Iterator[DataFrame]:
     deliveries = read_table(destination.spark, data_dir, "batch_deliveries")
-    return ordered_stream(deliveries, "sent_at", _inbox(destination.path))
+    return ordered_stream(deliveries, "sent_at", ["delivery_id"], _inbox(destination.path))
 
 
 def _delivery_writer(
@@ -204,8 +204,9 @@ def _delivery_writer(
     records = read_table(destination.spark, data_dir, "batch_records")
 
     def write(transaction: Transaction, offered: DataFrame, _: int) -> None:
-        # A period that was being released when the job stopped is released again, so lines may repeat.
-        land_deliveries(transaction, transaction.stage(offered.distinct()), records, mode)
+        # Each start of a stream has a session of its own. Staged rows belong to the destination's
+        # session instead, which keeps its generated code from one start to the next.
+        land_deliveries(transaction, transaction.stage(offered), records, mode)
 
     return transactional_writer(deliveries, destination, _checkpoint(destination.path), write, after_commit)
 

@@ -28,9 +28,9 @@ from quayside.operators.deliveries import (
     FAILED,
     LEDGER_SCHEMA,
     decide_outcomes,
-    pending,
     rows_of,
     sent_order,
+    with_history,
 )
 from quayside.operators.merge import TURN, Comparison, columns_to_update, compare, narrowed, repeated_keys, upserted
 from quayside.operators.skew import BROADCAST_KEYS, lookup, split_by_keys
@@ -69,8 +69,11 @@ def land_deliveries(
     if not columns_to_update(transaction.schema.names, key):
         deliveries = deliveries.replace(UPSERT, INSERT_ONLY, "write_mode")
     ledger = read_ledger(transaction)
-    new = pending(deliveries, ledger, skip_failed) if transaction.has(LEDGER) else deliveries
-    outcomes = transaction.stage(decide_outcomes(new, ledger, refreshes=mode in (None, TRUNCATE_INSERT)))
+    if transaction.has(LEDGER):
+        history = transaction.stage(with_history(deliveries, ledger, resume_stopped=skip_failed))
+    else:
+        history = deliveries.select(*ledger.drop("outcome").columns, F.lit(True).alias("is_new"))
+    outcomes = transaction.stage(decide_outcomes(history, refreshes=mode in (None, TRUNCATE_INSERT)))
     shares = _shares(outcomes, records, transaction.schema, mixed=mode is None)
     if not shares:
         return

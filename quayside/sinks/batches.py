@@ -25,12 +25,12 @@ from quayside.operators.merge import (
     upserted_last,
 )
 from quayside.sinks.destination import ROWS, Destination, Snapshot, Transaction
+from quayside.sinks.upkeep import BATCHES_PER_COMPACTION, compact_all
 
 logger = logging.getLogger(__name__)
 
 # The tokens of the batches whose rows are in the destination.
 LOADS = "loads"
-SMALL_FILE_BYTES = 32 * 2**20
 
 # For each mode that compares and only adds, the rows that it adds.
 INSERTED_ROWS = {INSERT_ONLY: inserted, KEYLESS_INSERT: inserted_by_content}
@@ -72,6 +72,8 @@ def write_batch(
         mode = APPEND
     if not batch and mode != TRUNCATE_INSERT:
         logger.warning("A batch for %s has no identity, so a retry may land it twice", destination.path)
+    if destination.snapshot().version % BATCHES_PER_COMPACTION == 0:
+        compact_all(destination)
     with destination.transaction() as transaction:
         rows = conform(rows, transaction.schema)
         digested = batch is not None and batch.checksum is None and mode != TRUNCATE_INSERT
@@ -95,7 +97,7 @@ def write_rows(
 def write_newest(
     transaction: Transaction,
     rows: DataFrame,
-    version: Sequence[str] = (),
+    version: Sequence[str],
     update_columns: Sequence[str] | None = None,
     keep_newer: bool = False,
 ) -> None:
@@ -105,13 +107,24 @@ def write_newest(
     the destination stores the version too, and a row never replaces a newer one. The outcome is then
     the same in whatever order and batches the rows come.
     """
-    turn, key = F.struct(*map(column, version)) if version else F.lit(1), transaction.key
+    turn, key = F.struct(*map(column, version)), transaction.key
     rows = conform(rows.withColumn(TURN, turn), transaction.schema, keep=[TURN])
     files = transaction.files_holding(rows, key)
     comparison = compare(transaction.read_files(files), rows, key)
     transaction.rewrite(files, upserted_last(comparison, update_columns, turn if keep_newer else None))
 
 
+def replace_by_key(transaction: Transaction, rows: DataFrame) -> None:
+    """Upsert where every key is whole and comes once, in the rows and in the table, as in an aggregate.
+
+    That needs no merge: the rows are appended, and the files that held their keys are written without them.
+    """
+    key, earlier = transaction.key, transaction.files()
+    written = transaction.append(conform(rows, transaction.schema))
+    if files := earlier & transaction.files_holding(written, key):
+        transaction.rewrite(files, transaction.read_files(files).join(written, key, "left_anti"))
+
+
 def compared_columns(snapshot: Snapshot, mode: str) -> list[str]:
     """The columns by which a mode finds stored rows: the key, or for a keyless insert without one, all."""
     return snapshot.key or (snapshot.schema.names if mode == KEYLESS_INSERT else [])
@@ -137,21 +150,6 @@ def record_load(transaction: Transaction, batch: BatchId) -> bool:
     return True
 
 
-def compact(destination: Destination, table: str = ROWS, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
-    """Fold a table's small files into few. No row changes, and no other table is touched.
-
-    The destination's rows are grouped by their first key column, so that later merges touch fewer
-    files. The record of what has landed is a table of its own, and so outlives this.
-    """
-    with destination.transaction() as transaction:
-        files = transaction.files_smaller_than(small_file_bytes, table)
-        if len(files) > 1:
-            key = [column(name) for name in transaction.key] if table == ROWS else []
-            # Unlike a repartition, a rebalance splits a hot value's rows over several tasks.
-            folded = transaction.read_files(files, table).hint("rebalance", *key[:1])
-            transaction.rewrite(files, folded.sortWithinPartitions(*key) if key else folded, table)
-
-
 def content_digest(rows: DataFrame) -> str:
     """A fingerprint of flat rows that depends on neither their order nor their partitioning."""
     return rows.select(row_digest(rows.schema).alias("digest")).agg(bag_digest(F.col("digest"))).first()[0]

@@ -10,11 +10,14 @@ not overwrite, as on HDFS. Superseded files are left for readers that still use
 """
 
 import json
+import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import reduce
+from operator import and_
 from posixpath import dirname
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,7 +26,9 @@ from quayside.functions.json_text import degraded_leaves
 from quayside.functions.text import column
 from quayside.operators.skew import key_hash, lookup
 from quayside.sources.files import Folder, OwnFolders, literal_glob, path_of
-from quayside.sources.scratch import materialise, shared_folder
+from quayside.sources.scratch import materialise_at, shared_folder
+
+logger = logging.getLogger(__name__)
 
 # The destination's own table. Ledgers, quarantines and reports are tables beside it.
 ROWS = "rows"
@@ -33,7 +38,12 @@ REPORT = "report"
 # With no more files than this, using them all is cheaper than finding the affected ones.
 FEW_FILES = 32
 
+# A version's number, padded to this length, names its file and starts the name of each folder written for it.
+VERSION_DIGITS = 12
+
 _VERSIONS = "_versions"
+# The key types by whose least and greatest values Parquet can safely skip row groups.
+_RANGED_TYPES = (T.IntegralType, T.StringType)
 
 
 class Snapshot:
@@ -104,16 +114,21 @@ class Transaction(Snapshot):
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Materialise rows in the shared folder until the transaction ends."""
-        return materialise(rows, f"{self._staged.path}/{self._staged.new_name('stage-')}")
+        return materialise_at(self.spark, rows, f"{self._staged.path}/{self._staged.new_name('stage-')}")
 
     def files_holding(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
-        """At least the files that share a key with the rows. Only the key columns are read."""
+        """At least the files that share a key with the rows.
+
+        Only the key columns are read, and only in row groups that reach into the range of the rows'
+        keys. Changes to recent keys therefore skip the old part of a table that grew in key order.
+        """
         files = self.files()
         if len(files) <= FEW_FILES or not keys:
             return files
-        hashed = key_hash(keys).alias("hash")
-        wanted = self.stage(rows.select(hashed).distinct())
-        return _file_names(lookup(self.read().select(hashed, "_metadata.file_path"), wanted, ["hash"], "left_semi"))
+        wanted = self.stage(rows.select(*map(column, keys)).distinct())
+        stored, hashed = self.read().where(_within_range_of(wanted)), key_hash(keys).alias("hash")
+        holders = lookup(stored.select(hashed, "_metadata.file_path"), wanted.select(hashed), ["hash"], "left_semi")
+        return _file_names(holders)
 
     def append(self, rows: DataFrame, table: str = ROWS, rows_per_file: int | None = None) -> DataFrame:
         """Add rows that already have the table's columns, and return them as written."""
@@ -156,7 +171,7 @@ class Transaction(Snapshot):
             raise SchemaMismatch(f"{table} is partitioned, and can only be replaced")
         if _types(rows.schema) != _types(schema):
             raise SchemaMismatch(f"{table} is {schema.simpleString()}, but the rows are {rows.schema.simpleString()}")
-        name = self._written.new_name(f"{table}/")
+        name = self._written.new_name(f"{table}/{_padded(self.version + 1)}-")
         ordered = rows if rows.columns == schema.names else rows.select(*map(column, schema.names))
         options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
         ordered.write.options(**options).parquet(f"{self.path}/{name}", partitionBy=partition_by or None)
@@ -176,9 +191,10 @@ class Transaction(Snapshot):
         state = json.dumps(self._state)
         if self.version and state == self._unchanged:
             return
-        if not versions.publish_text(f"{self.version + 1:012d}.json", state):
+        if not versions.publish_text(f"{_padded(self.version + 1)}.json", state):
             self._written.remove_all()
             raise ConcurrentWrite(f"another writer changed {self.path} after version {self.version}")
+        logger.info("Committed version %d of %s", self.version + 1, self.path)
 
 
 class Destination:
@@ -223,8 +239,9 @@ class Destination:
     def exists(self) -> bool:
         return self._versions.last_name("*.json") is not None
 
-    def snapshot(self) -> Snapshot:
-        return Snapshot(self.spark, self.path, *self._latest())
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """The current version, or an earlier one for as long as its files are kept."""
+        return Snapshot(self.spark, self.path, *self._load(version))
 
     def read(self, table: str = ROWS, if_absent: T.StructType | str | None = None) -> DataFrame:
         return self.snapshot().read(table, if_absent)
@@ -232,14 +249,22 @@ class Destination:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit when the block ends, or change nothing if it raises."""
-        with Transaction(self.spark, self.path, *self._latest())._committing(self._versions) as transaction:
+        with Transaction(self.spark, self.path, *self._load())._committing(self._versions) as transaction:
             yield transaction
 
-    def _latest(self) -> tuple[int, dict]:
+    def _load(self, version: int | None = None) -> tuple[int, dict]:
         name = self._versions.last_name("*.json")
         if name is None:
             raise MissingDestination(f"there is no destination at {self.path}; create it before loading")
-        return int(name.removesuffix(".json")), json.loads(self._versions.read_text(name))
+        current = int(name.removesuffix(".json"))
+        version = current if version is None else version
+        if not 1 <= version <= current:
+            raise MissingDestination(f"{self.path} has versions 1 to {current}, not {version}")
+        return version, json.loads(self._versions.read_text(f"{_padded(version)}.json"))
+
+
+def _padded(version: int) -> str:
+    return f"{version:0{VERSION_DIGITS}d}"
 
 
 def _file_names(rows: DataFrame) -> set[str]:
@@ -247,6 +272,14 @@ def _file_names(rows: DataFrame) -> set[str]:
     return {path_of(row.file_path) for row in rows.select("file_path").distinct().collect()}
 
 
+def _within_range_of(keys: DataFrame) -> Column:
+    """A test that all the keys pass, with its bounds as literals so that it reaches the scan."""
+    ranged = [column(field.name) for field in keys.schema if isinstance(field.dataType, _RANGED_TYPES)]
+    bounds = keys.select(*[F.array(F.min(key), F.max(key)) for key in ranged]).first() if ranged else ()
+    tests = [key.isNull() | key.between(*extremes) for key, extremes in zip(ranged, bounds)]
+    return reduce(and_, tests, F.lit(True))
+
+
 def _check_declaration(schema: T.StructType, key: Sequence[str]) -> None:
     for field in schema:
         degraded_leaves(field)

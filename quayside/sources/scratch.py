@@ -34,15 +34,19 @@ def output_folder(spark: SparkSession, out_dir: str | None) -> str:
     return str(out_dir) if out_dir else f"{shared_folder(spark)}/output-{uuid.uuid4().hex}"
 
 
-def materialise(rows: DataFrame, location: str | None = None) -> DataFrame:
-    """Write rows to a new folder, by default in the shared one, and read them back.
+def materialise(rows: DataFrame) -> DataFrame:
+    """Write rows to a new folder in the shared one, and read them back.
 
     They are computed once and survive the loss of an executor. Unlike a checkpoint, the files tell
     Spark their true size, so that it broadcasts them only if they are small, and it can read single
     columns of them.
     """
     spark = rows.sparkSession
-    location = location or f"{shared_folder(spark)}/kept-{uuid.uuid4().hex}"
+    return materialise_at(spark, rows, f"{shared_folder(spark)}/kept-{uuid.uuid4().hex}")
+
+
+def materialise_at(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
+    """Like ``materialise``, in a new folder of the caller's choice and for use in the given session."""
     # Dictionaries cost more to build than they save on rows that are read a few times, and hide their size.
     rows.write.option("parquet.enable.dictionary", "false").parquet(location)
     return spark.read.schema(rows.schema).parquet(literal_glob(location))

@@ -1,18 +1,21 @@
 """Stored tables offered as streams, for backfilling through the same code as live data."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.skew import spread
-from quayside.sinks.destination import ROWS, Destination
-from quayside.sources.files import literal_glob
-from quayside.sources.tables import read_table, table_path
+from quayside.sinks.destination import ROWS, Destination, Snapshot
+from quayside.sources.files import literal_glob, path_of
+from quayside.sources.tables import declared_schema, read_table, table_path
 
 MICRO_BATCHES = 3
 
+_CUT_FILES = "cut_files"
+
 
 def table_stream(
     spark: SparkSession, data_dir: str, table: str, inbox: str, micro_batches: int = MICRO_BATCHES
@@ -20,40 +23,50 @@ def table_stream(
     """Read a table as a stream of about ``micro_batches`` batches, in no particular order.
 
     A file is the least that a batch can take. A table of enough files is therefore read where it
-    lies, and any other is first cut into files in ``inbox``, once. A restart keeps that choice.
+    lies, and the files of any other are first cut into smaller ones in ``inbox``. A restart keeps
+    that choice and takes in the files that were added since. A file must not change once it is read.
     """
-    rows, location = read_table(spark, data_dir, table), table_path(data_dir, table)
-    files = len(rows.inputFiles())
-    if files < micro_batches or Destination(spark, inbox).exists():
-        with Destination.create(spark, inbox, rows.schema).transaction() as transaction:
-            if not transaction.locations():
+    schema, location = declared_schema(table), literal_glob(table_path(data_dir, table))
+    files = set(map(path_of, read_table(spark, data_dir, table).inputFiles()))
+    if len(files) < micro_batches or Destination(spark, inbox).exists():
+        with Destination.create(spark, inbox, schema).transaction() as transaction:
+            if added := sorted(files.difference(transaction.marks.get(_CUT_FILES, ()))):
+                rows = spark.read.schema(schema).parquet(*map(literal_glob, added))
                 # The cap makes enough files even if the source has a single row group, and so one task.
-                rows_per_file = math.ceil(rows.count() / micro_batches)
-                transaction.append(spread(rows), rows_per_file=rows_per_file)
-        files, (location,) = len(transaction.files()), transaction.locations()
-    reader = spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", _files_per_batch(files, micro_batches))
-    return reader.parquet(literal_glob(location))
+                transaction.append(spread(rows), rows_per_file=math.ceil(rows.count() / micro_batches))
+                transaction.marks[_CUT_FILES] = sorted(files)
+        files, location = transaction.files(), _committed_folders(transaction)
+    files_per_batch = _files_per_batch(len(files), micro_batches)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)
 
 
-def ordered_stream(rows: DataFrame, time: str, inbox: str, periods: int = MICRO_BATCHES) -> Iterator[DataFrame]:
+def ordered_stream(
+    rows: DataFrame, time: str, unique_key: Sequence[str], inbox: str, periods: int = MICRO_BATCHES
+) -> Iterator[DataFrame]:
     """Release rows into ``inbox`` one period of time after another, yielding its stream after each.
 
     A file source orders files by their modification time alone, so the caller drains the stream
     before it asks for the next period. The periods hold about equally many rows, and each is written
-    in parallel. The inbox remembers how far it got, so a restart goes on from there.
+    in parallel. A restart releases the rows that the inbox lacks, however late they were logged.
     """
-    spark = rows.sparkSession
-    micros = F.unix_micros(time)
-    shares = [(period + 1) / periods for period in range(periods)]
-    cuts, last = rows.agg(F.percentile_approx(micros, shares), F.max(micros)).first()
+    spark, micros = rows.sparkSession, F.unix_micros(time)
     feed = Destination.create(spark, inbox, rows.schema)
+    waiting = rows.join(feed.read(), list(unique_key), "left_anti")
+    shares = [(period + 1) / periods for period in range(periods)]
+    first_waiting = waiting.agg(F.min(micros)).scalar()
+    cuts, last, start = rows.agg(F.percentile_approx(micros, shares), F.max(micros), first_waiting).first()
     for end in sorted({*cuts[:-1], last}) if last is not None else ():
         with feed.transaction() as transaction:
-            start = transaction.marks.get("released_until")
-            if start is None or start < end:
-                transaction.append(rows.where(micros <= end if start is None else micros.between(start + 1, end)))
-                transaction.marks["released_until"] = end
-        yield spark.readStream.schema(rows.schema).parquet(f"{literal_glob(feed.path)}/{ROWS}/*")
+            if start is not None and start <= end:
+                transaction.append(waiting.where(micros.between(start, end)))
+                start = end + 1
+        yield spark.readStream.schema(rows.schema).parquet(_committed_folders(transaction))
+
+
+def _committed_folders(inbox: Snapshot) -> str:
+    """A pattern for an inbox's files. It leaves out those of a write that stopped before its commit."""
+    names = ",".join(basename(location) for location in inbox.locations()) or "none"
+    return f"{literal_glob(inbox.path)}/{ROWS}/{{{names}}}"
 
 
 def _files_per_batch(files: int, micro_batches: int) -> int:

@@ -12,13 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.modes import APPEND, TRUNCATE_INSERT, check_mode
-from quayside.sinks.batches import compact, write_rows
+from quayside.sinks.batches import write_rows
 from quayside.sinks.destination import Destination, Transaction
+from quayside.sinks.upkeep import BATCHES_PER_COMPACTION, compact_all
 from quayside.sources.files import Folder
 
-# Every micro-batch adds a few small files to each table, so they are folded after this many.
-BATCHES_PER_COMPACTION = 100
-
 BatchWriter = Callable[[Transaction, DataFrame, int], None]
 
 
@@ -70,8 +68,7 @@ def transactional_writer(
         if after_commit:
             after_commit(batch_id)
         if (batch_id + 1) % BATCHES_PER_COMPACTION == 0:
-            for table in transaction.tables:
-                compact(destination, table)
+            compact_all(destination)
 
     return stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(handle)
 

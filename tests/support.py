@@ -93,6 +93,14 @@ def final_plan(frame: DataFrame) -> str:
     return execution.executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def scanned_rows(frame: DataFrame) -> list[int]:
+    """Run a query, without adaptive execution, and tell how many rows each of its scans gave."""
+    execution = frame._jdf.queryExecution()
+    execution.toRdd().count()
+    scans = execution.executedPlan().collectLeaves()
+    return [scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size())]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -1,6 +1,7 @@
 import pytest
 
 from quayside import Destination, cli
+from tests.support import assert_values
 
 
 @pytest.fixture(autouse=True)
@@ -31,3 +32,31 @@ def test_mistakes_are_explained(tiny_dir, arguments, capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", *arguments, "--data", tiny_dir])
     assert "error:" in capsys.readouterr().err
+
+
+def test_a_job_is_described_with_its_parameters(capsys):
+    cli.main(["describe", "read_page_offset"])
+    assert "--set offset=... (default: 200)" in capsys.readouterr().out
+
+
+def test_files_are_loaded_once_and_then_shown_and_tidied(spark, tmp_path, capsys):
+    folder, source = str(tmp_path / "bills"), tmp_path / "bills.csv"
+    load = ["load", folder, str(source), "--mode", "upsert", "--run", "7", "--format", "csv", "--option", "header=true"]
+    cli.main(["create", folder, "--schema", "id bigint not null, paid boolean", "--key", "id"])
+    for lines in ["paid,id\nfalse,1\nfalse,2", "paid,id\nTRUE,2", "id,paid\n2,true"]:
+        source.write_text(lines)
+        cli.main(load)
+    assert capsys.readouterr().out.splitlines() == ["landed", "landed", "landed before"]
+
+    cli.main(["compact", folder])
+    assert_values(Destination(spark, folder).read(), [(1, False), (2, True)])
+    cli.main(["show", folder, "--version", "2"])
+    assert "true" not in capsys.readouterr().out
+    cli.main(["superseded", folder])
+    assert "/rows/000000000002-" in capsys.readouterr().out
+
+
+def test_a_refused_load_is_explained(tiny_dir, tmp_path, capsys):
+    with pytest.raises(SystemExit, match="1"):
+        cli.main(["load", str(tmp_path / "absent"), f"{tiny_dir}/orders.parquet", "--mode", "append", "--run", "7"])
+    assert "MissingDestination" in capsys.readouterr().err

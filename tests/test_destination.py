@@ -20,7 +20,7 @@ from quayside.modes import APPEND, INSERT_ONLY, KEYLESS_INSERT, TRUNCATE_INSERT,
 from quayside.sinks import destination as destination_module
 from quayside.sinks.batches import LOADS, content_digest
 from quayside.sources.scratch import CHECKPOINT_DIR, shared_folder
-from tests.support import assert_values, at, frame
+from tests.support import assert_values, at, frame, scanned_rows, settings
 
 SCHEMA = "k bigint, v string"
 
@@ -210,3 +210,24 @@ def test_a_cluster_must_name_its_shared_folder():
 
     with pytest.raises(LandingError, match=CHECKPOINT_DIR):
         shared_folder(Session())
+
+
+def test_an_earlier_version_stays_readable(destination, rows):
+    for value in "ab":
+        write_batch(destination, rows((1, value)), TRUNCATE_INSERT)
+    assert_values(destination.snapshot(2).read(), [(1, "a")])
+    with pytest.raises(MissingDestination, match="versions 1 to 3"):
+        destination.snapshot(4)
+
+
+def test_only_files_within_the_range_of_the_keys_are_searched(spark, tmp_path, monkeypatch, rows):
+    monkeypatch.setattr(destination_module, "FEW_FILES", 0)
+    stored = spark.range(40, numPartitions=4).selectExpr("nullif(id, 0) AS k", "'old' AS v")
+    stored.write.parquet(str(tmp_path / "old"))
+    searches = []
+    monkeypatch.setattr(destination_module, "_file_names", searches.append)
+    with Destination.create(spark, tmp_path / "new", SCHEMA, ["k"], str(tmp_path / "old")).transaction() as transaction:
+        transaction.files_holding(rows((31, "a"), (99, "a"), (None, "a")), ["k"])
+        assert searches[0].select("file_path").distinct().count() == 2
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            assert scanned_rows(searches[0])[0] == 20

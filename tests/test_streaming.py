@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 from quayside import Destination, MissingDestination, write_stream
 from quayside.modes import APPEND, KEYLESS_INSERT, TRUNCATE_INSERT, UPSERT
 from quayside.plans import streams, streams_sql
+from quayside.sources.tables import declared_schema
 from quayside.streaming import sinks
 from quayside.streaming.sinks import drain, transactional_writer
 from tests.backlogs import STREAMS, configured, land_one_by_one, random_backlog, with_ambiguous_delivery
-from tests.support import assert_matches_sql, assert_same_rows, assert_values, frame, stored_rows, write_tables
+from tests.support import assert_matches_sql, assert_same_rows, assert_values, at, frame, stored_rows, write_tables
 
 SCHEMA = "k bigint, v string"
 
@@ -103,3 +104,19 @@ def test_a_long_stream_folds_its_small_files(spark, tmp_path, inbox, monkeypatch
 def test_a_missing_destination_fails_before_the_stream_starts(spark, tmp_path, inbox):
     with pytest.raises(MissingDestination):
         write_stream(inbox((1, "a")), Destination(spark, tmp_path / "absent"), APPEND, str(tmp_path / "progress"))
+
+
+def test_a_delivery_that_is_logged_late_still_lands(spark, tmp_path):
+    backlog = random_backlog(13)
+    on_time = backlog._replace(batch_deliveries=backlog.batch_deliveries[10:])
+    streams.stream_refresh(spark, write_tables(tmp_path / "early", **on_time._asdict()), tmp_path / "out")
+    refreshed = streams.stream_refresh(spark, write_tables(tmp_path / "late", **backlog._asdict()), tmp_path / "out")
+    assert_same_rows(refreshed, land_one_by_one(backlog, dict.fromkeys(STREAMS, TRUNCATE_INSERT)).rows)
+
+
+def test_a_restart_takes_in_the_files_that_a_table_has_gained(spark, tmp_path):
+    for ids, total in [(range(5), 5), (range(3, 9), 9)]:
+        errors = frame(spark, declared_schema("write_errors"), [{"error_id": n, "raised_at": at(n)} for n in ids])
+        errors.coalesce(1).write.mode("append").parquet(str(tmp_path / "write_errors.parquet"))
+        counts = streams.stream_failure_counts(spark, str(tmp_path), tmp_path / "out")
+        assert_values(counts, [(at(0), "unknown", 0, total)])
