@@ -8,7 +8,7 @@ constant stack space however long the text is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.text import bind, matches, occurrences, replace_repeatedly, translated
+from quayside.functions.text import bind, folded, matches, occurrences, translated
 
 _SPACE = r"[ \t\n\r]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
@@ -32,10 +32,8 @@ def is_json(text: Column) -> Column:
     """Whether the whole text is one JSON value, at any depth of nesting."""
     outline = F.regexp_replace(text, _STRING, "\x01")
     outline = F.translate(F.regexp_replace(outline, _BARE_VALUE, "\x02"), " \t\n\r", "")
-    folded = bind(
-        outline, lambda rest: replace_repeatedly(rest, _FLAT_CONTAINER, "\x02", occurrences(rest, "[{"))
-    )
-    return ~text.rlike(_VALUE) & folded.isin("\x01", "\x02")
+    core = bind(outline, lambda rest: folded(rest, _FLAT_CONTAINER, "\x02", occurrences(rest, "[{")))
+    return ~text.rlike(_VALUE) & F.coalesce(core.isin("\x01", "\x02"), F.lit(False))
 
 
 def json_kind(text: Column) -> Column:

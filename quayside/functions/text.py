@@ -36,13 +36,18 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def replace_repeatedly(text: Column, pattern: str, replacement: str, times: Column) -> Column:
-    """Apply a replacement to its own result, which peels nested brackets from the inside."""
-    return F.aggregate(
-        F.array_repeat(F.lit(0), times),
-        text,
-        lambda rest, _: F.regexp_replace(rest, pattern, replacement),
-    )
+def folded(text: Column, pattern: str, replacement: str, times: Column) -> Column:
+    """Apply a replacement to its own result, which peels nested brackets from the inside.
+
+    The aim is one character or none. Text that stops shrinking before that gives null at once, and
+    is not searched again for the remaining times.
+    """
+
+    def step(rest: Column, _: Column) -> Column:
+        peeled = F.regexp_replace(rest, pattern, replacement)
+        return F.when(F.octet_length(rest) <= 1, rest).when(rest.rlike(pattern), peeled)
+
+    return F.aggregate(F.array_repeat(F.lit(0), times), text, step)
 
 
 def quote(name: Column) -> Column:

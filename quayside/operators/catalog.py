@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import non_empty, quote
 from quayside.functions.type_map import refusal, to_canonical, to_native
+from quayside.modes import STREAM_MODES
 from quayside.operators.skew import lookup
 from quayside.sources.tables import ADDRESS
 
@@ -42,6 +43,13 @@ def check_destinations(streams: DataFrame, tables: DataFrame) -> DataFrame:
     return found.select(*streams.columns, verdict.alias("verdict"))
 
 
+def check_streams(settings: DataFrame, tables: DataFrame) -> DataFrame:
+    """Each configured stream's address and ``write_mode``, and its ``refusal`` if it may not be written."""
+    mode, verdict = F.col("write_mode"), F.col("verdict")
+    reason = F.when(mode.isNull() | ~mode.isin(*STREAM_MODES), "unknown_mode").when(verdict != READY, verdict)
+    return check_destinations(settings, tables).select("stream_id", *ADDRESS, mode, reason.alias("refusal"))
+
+
 def with_native_type(declared: DataFrame) -> DataFrame:
     """Add to declared columns their ``native_type``, or else the ``error`` that prevents one."""
     canonical = F.col("canonical_type")

@@ -24,9 +24,9 @@ Keep = Callable[[DataFrame], DataFrame]
 
 
 def first_failures(comparison: Comparison) -> DataFrame:
-    """``stream_id`` and ``failed_at``, the turn of the delivery that stops that stream."""
+    """The ``stream_id`` and turn of the delivery that stops each stream, if one does."""
     failing = key_mentions(comparison).where("would_fail")
-    return failing.groupBy("stream_id").agg(F.min(TURN).alias("failed_at"))
+    return failing.groupBy("stream_id").agg(F.min(TURN).alias(TURN))
 
 
 def all_failures(comparison: Comparison, keep: Keep) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from quayside.errors import AmbiguousMerge, SchemaMismatch
 from quayside.functions.text import column
 from quayside.operators.skew import (
-    BROADCAST_KEYS,
+    FILTER_KEYS,
     KeyProfile,
     key_hash,
     lookup,
@@ -33,7 +33,7 @@ from quayside.operators.skew import (
 TURN = "_turn"
 
 # A source is small if it has at most so many rows, and the target so many times more.
-SMALL_SOURCE_ROWS = BROADCAST_KEYS
+SMALL_SOURCE_ROWS = FILTER_KEYS
 SMALL_SOURCE_RATIO = 8
 
 _ROWS = "_rows"
@@ -64,7 +64,7 @@ def compare(
 ) -> Comparison:
     """Count both sides' keys. The source is read again later, and must give the same rows then.
 
-    Of a small source the key hashes are broadcast, so that only the target rows that it may match
+    A small source's keys are broadcast as a filter, so that only the target rows that it may match
     are shuffled at all. If the source was picked from other rows by a join, pass those as
     ``drawn_from``: they are counted in its place, which saves the join.
     """

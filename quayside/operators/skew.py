@@ -22,8 +22,9 @@ from quayside.sources.scratch import materialise
 LEAST_HOT_ROWS = 20_000
 # A profile probes enough rows to meet a key of that size about this often.
 PROBES_PER_HOT_KEY = 100
-# The most key hashes that are broadcast: 16 MB of them.
-BROADCAST_KEYS = 2_000_000
+# A key filter has at most so many 64-bit words, and is of use for up to so many keys.
+FILTER_WORDS = 2**21
+FILTER_KEYS = 16 * FILTER_WORDS
 
 _KEY_HASH = "_key_hash"
 _GROUP = "_group"
@@ -103,14 +104,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumns(hashed).join(table.withColumns(hashed), [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
-def split_by_keys(rows: DataFrame, few: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows that may share a key with ``few``, and those that do not. No row is shuffled.
+def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows that may share a key with ``others``, and those that certainly do not. No row is shuffled.
 
-    The caller must have counted that ``few`` has at most ``BROADCAST_KEYS`` keys.
+    The keys of ``others`` go into a Bloom filter in which each sets three bits of one word. It has at
+    most ``FILTER_WORDS`` rows however many keys there are, and so is safe to broadcast. With
+    ``FILTER_KEYS`` keys it still turns away five in six of the rows that do not match.
     """
-    hashes = F.broadcast(few.select(key_hash(keys).alias(_KEY_HASH)).distinct())
-    shared = key_hash(keys) == F.col(_KEY_HASH)
-    return rows.join(hashes, shared, "left_semi"), rows.join(hashes, shared, "left_anti")
+    hashed = key_hash(keys)
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    # A shift uses the six lowest bits of its distance, so these are three separate parts of the hash.
+    places = [F.shiftrightunsigned(hashed, start).cast("int") for start in (46, 52, 58)]
+    first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+    bits = first.bitwiseOR(second).bitwiseOR(third)
+    words = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    found = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(words, found, "left_semi"), rows.join(words, found, "left_anti")
 
 
 def with_group_totals(
@@ -118,21 +127,21 @@ def with_group_totals(
 ) -> DataFrame:
     """Add to each row aggregates of its group, like a window without an order. Null equals null.
 
-    ``profile`` is on these keys or some of them. Hot groups are aggregated on the map side and joined
-    back instead, so their rows never meet in one task. If it is on all the keys, there are fewer such
-    groups than shuffle partitions: their totals are broadcast, and their rows are not shuffled at all.
+    Hot groups are aggregated on the map side instead. There are fewer of them than shuffle
+    partitions, so their totals are broadcast and their rows are not shuffled at all.
+
+    ``profile`` may be on only some of the keys, which is cheaper. If it finds nothing hot, no group
+    can be; otherwise the groups themselves are measured.
     """
+    if profile.hot is not None and set(profile.keys) != set(keys):
+        profile = profile_keys(keys, rows)
     whole_group = Window.partitionBy(key_hash(keys), *map(column, keys))
     light = _light(rows, keys, profile).withColumns({name: total.over(whole_group) for name, total in totals.items()})
     if profile.hot is None:
         return light
     heavy = rows.where(profile.hot).withColumn(_GROUP, F.struct(*map(column, keys)))
     groups = heavy.groupBy(_GROUP).agg(*[total.alias(name) for name, total in totals.items()])
-    if set(profile.keys) == set(keys):
-        joined = heavy.join(F.broadcast(groups), _GROUP, "left")
-    else:
-        joined = lookup(heavy, groups, [_GROUP])
-    return light.unionByName(joined.drop(_GROUP))
+    return light.unionByName(heavy.join(F.broadcast(groups), _GROUP, "left").drop(_GROUP))
 
 
 def running(

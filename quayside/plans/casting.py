@@ -38,7 +38,12 @@ def quarantine_bad_messages(transaction: Transaction, raw: DataFrame) -> DataFra
 
 
 def raw_records_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cast text messages and land each once; those with a bad value go to the quarantine."""
+    """Cast text messages and land each once; those with a bad value go to the quarantine.
+
+    Spaces around a value are ignored, and otherwise each type has one spelling: plain digits, true or
+    false, and ISO-8601 dates and times, in UTC unless they name an offset. Amounts are rounded to
+    cents. Only ``record_id`` may not be null, and ``extra`` lands unread.
+    """
     destination = Destination.create(spark, output_folder(spark, out_dir), TYPED_MESSAGE, MESSAGE_KEY)
     with destination.transaction() as transaction:
         typed = quarantine_bad_messages(transaction, read_table(spark, data_dir, "raw_records"))
@@ -100,7 +105,11 @@ def land_declared(rows: DataFrame, declaration: DataFrame, mode: str, out_dir: s
 
 
 def conform_widen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit shipments to a narrower declaration: widen numbers, fill a missing column, flag overflow."""
+    """Fit shipments to a narrower declaration: widen numbers, fill a missing column, flag overflow.
+
+    An unsigned tracking number that a signed 64-bit integer cannot hold is never wrapped: it becomes
+    null, and its row is not ``loadable``.
+    """
     declared = T.StructType.fromDDL(
         "shipment_id bigint not null, tracking_no bigint, pieces bigint, weight_kg double, depot string"
     )
@@ -109,7 +118,11 @@ def conform_widen(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def wide_decimal_carry(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Carry decimals of up to 76 digits as exact text, and narrow those that fit NUMERIC."""
+    """Carry decimals of up to 76 digits as exact text, and narrow those that fit NUMERIC.
+
+    ``fits`` names the narrowest native type that holds a number without rounding, or is 'too_wide', or
+    'invalid' for text that is no number.
+    """
     text, number = F.col("insured_value"), F.col("exact_text")
     native = native_decimal(digits_before_point(number), digits_after_point(number))
     fits = F.when(number.isNotNull(), F.coalesce(native, F.lit("too_wide"))).when(text.isNotNull(), "invalid")

@@ -6,16 +6,18 @@ from pyspark.sql import functions as F
 from quayside.functions.json_text import compact_json
 from quayside.functions.text import whole
 from quayside.functions.type_map import to_canonical, to_native
-from quayside.modes import TRUNCATE_INSERT
+from quayside.modes import TRUNCATE_INSERT, UPSERT
 from quayside.operators.catalog import (
     BASE_TABLE,
     DATASET,
     PRIMARY_KEY,
     check_destinations,
+    check_streams,
     define_tables,
     describe_tables,
     resolve_catalog,
     user_tables,
+    with_native_type,
 )
 from quayside.operators.chains import is_live
 from quayside.operators.skew import lookup
@@ -86,7 +88,12 @@ def define_destination_tables(spark: SparkSession, data_dir: str, out_dir: str |
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the columns in which existing tables differ from their declarations."""
+    """Find the columns in which existing tables differ from their declarations.
+
+    A column is 'missing' from the table, 'extra' in it, 'unrenderable' if its declared type has no
+    native one, or differs in 'type' or 'nullability'. Types are compared by what they are read as, so
+    aliases such as INT and INT64 agree.
+    """
     declared = (
         read_table(spark, data_dir, "endpoint_columns")
         .withColumn("expected_type", to_native(F.col("canonical_type")))
@@ -160,14 +167,53 @@ def shared_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def destination_preflight(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that every stream's destination exists, since a load never creates one."""
+    """Check that every stream's destination exists, since a load never creates one.
+
+    The verdict is 'ready' or names the first problem: 'no_dataset' or 'no_catalog' in the settings, or
+    'dataset_missing', 'table_missing' or 'not_a_table' in the warehouse. Nothing is written.
+    """
     tables = read_table(spark, data_dir, "catalog_tables")
     checked = check_destinations(read_table(spark, data_dir, "sync_streams"), tables)
     return checked.select("stream_id", F.col("table_catalog").alias("resolved_catalog"), "verdict")
 
 
+def stream_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name for each configured stream the first thing that would fail its load into the warehouse.
+
+    ``blocker`` is the sync's own refusal, if it has one. Otherwise it is 'undeclared' if no column is
+    declared for the stream's table, 'unloadable_type' if one has no native type, 'no_key' for an
+    upsert without a declared key, or 'schema_drift' if the table lacks a declared column or has it
+    with another type. It is null for a stream that is ready.
+    """
+    settings = read_table(spark, data_dir, "sync_streams")
+    checked = check_streams(settings, read_table(spark, data_dir, "catalog_tables"))
+    declared = with_native_type(read_table(spark, data_dir, "endpoint_columns")).groupBy(*ADDRESS).agg(
+        F.count("error").alias("unloadable_columns"), F.count("key_position").alias("key_columns")
+    )
+    drifted = (
+        schema_drift(spark, data_dir)
+        .where(F.col("drift").isin("missing", "type"))
+        .groupBy(*ADDRESS)
+        .agg(F.count("*").alias("drifted_columns"))
+    )
+    blocker = F.coalesce(
+        "refusal",
+        F.when(F.col("key_columns").isNull(), "undeclared")
+        .when(F.col("unloadable_columns") > 0, "unloadable_type")
+        .when((F.col("write_mode") == UPSERT) & (F.col("key_columns") == 0), "no_key")
+        .when(F.col("drifted_columns") > 0, "schema_drift"),
+    )
+    counts = ["unloadable_columns", "drifted_columns"]
+    streams = lookup(checked, declared.join(drifted, ADDRESS, "left"), ADDRESS)
+    return streams.select("stream_id", "write_mode", blocker.alias("blocker"), *counts).fillna(0, counts)
+
+
 def orphan_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find stage tables that merges left behind. One can be dropped if no job is still loading it."""
+    """Find stage tables that merges left behind. One can be dropped if no job is still loading it.
+
+    A merge loads its batch into a stage table and then drops that. If the drop fails after the batch is
+    acknowledged, nothing ever comes back for it.
+    """
     tables = read_table(spark, data_dir, "catalog_tables")
     stages = (
         tables.where(F.col("table_name").rlike(STAGE_NAME))
@@ -204,5 +250,6 @@ JOBS = [
     key_drift,
     shared_destinations,
     destination_preflight,
+    stream_readiness,
     orphan_stage_tables,
 ]

@@ -103,6 +103,27 @@ FROM (
 LEFT JOIN catalog_tables t ON t.table_catalog = resolved_catalog AND t.table_schema = s.table_schema
 GROUP BY stream_id, resolved_catalog, s.table_schema"""
 
+STREAM_READINESS = f"""
+SELECT
+    stream_id, write_mode,
+    CASE
+        WHEN write_mode NOT IN ('append', 'truncate_insert', 'upsert', 'keyless_insert') THEN 'unknown_mode'
+        WHEN verdict <> 'ready' THEN verdict
+        WHEN keyed IS NULL THEN 'undeclared'
+        WHEN unloadable > 0 THEN 'unloadable_type'
+        WHEN write_mode = 'upsert' AND NOT keyed THEN 'no_key'
+        WHEN drifted > 0 THEN 'schema_drift' END AS blocker,
+    coalesce(unloadable, 0) AS unloadable_columns, coalesce(drifted, 0) AS drifted_columns
+FROM (
+    SELECT * REPLACE (resolved_catalog AS table_catalog)
+    FROM sync_streams JOIN ({DESTINATION_PREFLIGHT}) USING (stream_id))
+LEFT JOIN (
+    SELECT {ADDRESS}, count(*) FILTER (native_type IS NULL) AS unloadable, bool_or(key_position IS NOT NULL) AS keyed
+    FROM {_DECLARED} GROUP BY ALL) USING ({ADDRESS})
+LEFT JOIN (
+    SELECT {ADDRESS}, count(*) AS drifted FROM ({SCHEMA_DRIFT}) WHERE drift IN ('missing', 'type') GROUP BY ALL
+) USING ({ADDRESS})"""
+
 ORPHAN_STAGE_TABLES = f"""
 SELECT
     {ADDRESS}, target_name,

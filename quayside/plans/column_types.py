@@ -30,7 +30,11 @@ def map_types_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_types_write(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every declared column the native type it is created with, or the reason it cannot be."""
+    """Give every declared column the native type it is created with, or the reason it cannot be.
+
+    ``error`` is 'unloadable' for durations and intervals, 'invalid_shape' or 'too_wide' for decimals,
+    and 'unmapped' for a type that no rule names.
+    """
     return with_native_type(read_table(spark, data_dir, "endpoint_columns")).select(*_COLUMN, "native_type", "error")
 
 
@@ -67,14 +71,23 @@ def unloadable_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nested_type_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the leaves of every declared nested type, with those that JSON text would harm marked."""
+    """List the leaves of every declared nested type, with those that JSON text would harm marked.
+
+    A leaf is 'clean', 'degraded' if it lands as plain text, or 'rejected' if it fails the load, as
+    durations, intervals, unions and nested map keys do. A type that cannot be read gives one row,
+    'malformed'.
+    """
     declared = F.trim("canonical_type")
     nested = spread(read_table(spark, data_dir, "endpoint_columns").where(is_nested(declared)))
     return nested.select(*_COLUMN, F.inline(leaves(F.col("column_name"), declared))).drop("is_key")
 
 
 def type_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what each native type in use becomes when a table is read and written back."""
+    """Show what each native type in use becomes when a table is read and written back.
+
+    A type is ``stable`` if its copy is read as the same canonical type. JSON and nested types are not,
+    since they are written as STRING.
+    """
     usage = (
         read_table(spark, data_dir, "catalog_columns")
         .select(*_COLUMN, "data_type")

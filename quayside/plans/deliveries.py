@@ -73,7 +73,11 @@ def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the rows received with the sender's count, and find rows of unlogged deliveries."""
+    """Compare the rows received with the sender's count, and find rows of unlogged deliveries.
+
+    The verdict is 'complete', 'short' or 'surplus'; 'uncounted' if the sender gave no count; or
+    'unlogged' for rows without a line in the log.
+    """
     logged = read_table(spark, data_dir, "batch_deliveries").select(
         *DELIVERY, F.col("row_count").alias("declared_rows"), F.lit(True).alias("logged")
     )
@@ -93,13 +97,23 @@ def delivery_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_token(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each delivery's load token from its identity, refresh epoch and checksum."""
+    """Derive each delivery's load token from its identity, refresh epoch and checksum.
+
+    A retry derives the same token, and so finds the jobs of its earlier attempts. The later batches of
+    a refresh are ``salted`` with its epoch, so that they never match a load that was wiped; with an
+    unknown epoch they have no token.
+    """
     deliveries = configured_deliveries(spark, data_dir)
     return deliveries.select("delivery_id", is_salted().alias("salted"), delivery_token().alias("token"))
 
 
 def truncate_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace full refreshes: which deliveries empty the table, append or are skipped, and are wiped later."""
+    """Trace full refreshes: which deliveries empty the table, append or are skipped, and are wiped later.
+
+    ``epoch_no`` counts a stream's emptyings so far. The action is 'truncate_and_load' or
+    'truncate_only' for a batch 1; any other batch is an 'append' the first time in its epoch, and a
+    'skip' after that.
+    """
     deliveries, profile = _refresh_deliveries(spark, data_dir)
     numbered = _with_epoch_no(with_wipes(deliveries), profile)
     traced = with_group_totals(numbered, [*BATCH, "epoch_no"], {"first": F.min(sent_order())}, profile)
@@ -111,7 +125,11 @@ def truncate_epochs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_double_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find refresh batches that may have landed twice because a restarted writer forgot its epoch."""
+    """Find refresh batches that may have landed twice because a restarted writer forgot its epoch.
+
+    Between two emptyings, a batch gets another token for each epoch that it is sent with, and a new one
+    whenever it is sent with none. ``loads`` counts those.
+    """
     loads = F.when(F.col("epoch").isNull(), F.col("sendings")).otherwise(1)
     deliveries, profile = _refresh_deliveries(spark, data_dir)
     return (

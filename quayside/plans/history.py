@@ -12,7 +12,7 @@ from quayside.functions.failures import (
 )
 from quayside.functions.load_ids import delivery_token, empties_destination, is_destructive, is_salted, job_token
 from quayside.functions.utc import utc_date
-from quayside.operators.catalog import resolve_catalog
+from quayside.operators.catalog import DATASET, resolve_catalog
 from quayside.operators.chains import (
     MAX_CHAIN,
     chain_report,
@@ -29,21 +29,38 @@ from quayside.plans.deliveries import configured_deliveries
 from quayside.sources.tables import ADDRESS, read_table
 
 HTTP_CONFLICT = 409
+# The locations in which a job is found by its id alone.
+MULTI_REGIONS = ("US", "EU")
 
 
 def load_chain_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce each batch's chain of load jobs to its state and its next free index."""
+    """Reduce each batch's chain of load jobs to its state and its next free index.
+
+    The chain is walked from index 0 to its first gap, and its last job makes it 'running', 'committed'
+    or 'failed'. It is 'empty' without a job 0, and 'exhausted' at 64 jobs. Jobs that were not reached
+    are counted as ignored.
+    """
     return chain_report(read_table(spark, data_dir, "load_jobs"))
 
 
 def load_decision(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide what a retry of each delivery must do: skip, wait, submit, stop or refuse."""
+    """Decide what a retry of each delivery must do: skip, wait, submit, stop or refuse.
+
+    An empty batch is skipped, or only truncates. An exhausted chain is refused, and a running job
+    awaited. A ``destructive`` load wipes its target first, so it is always prepared and submitted
+    afresh. Any other is skipped after a commit, stopped after a permanent failure, and otherwise
+    submitted under the next free id.
+    """
     decided = decide_loads(configured_deliveries(spark, data_dir), read_table(spark, data_dir, "load_jobs"))
     return decided.select("delivery_id", "destructive", "action", "job_id")
 
 
 def classify_job_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each failed load job whether a retry can heal it, and what decided that."""
+    """Tell for each failed load job whether a retry can heal it, and what decided that.
+
+    A reason that passes with time, such as throttling, makes a failure retryable whatever its status.
+    Otherwise a client error other than 408 or 429 is permanent.
+    """
     decided_by = F.when(holds_any(F.col("errors.reason"), TRANSIENT_REASONS), "reason").otherwise("status")
     failed = read_table(spark, data_dir, "load_jobs").where(has_failed())
     return failed.select(
@@ -58,7 +75,12 @@ def classify_write_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reconcile_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check that each batch committed once and in full, and find commits that no delivery explains."""
+    """Check that each batch committed once and in full, and find commits that no delivery explains.
+
+    Each token is 'ok', 'missing' or 'doubled', or has a row count that is 'short', 'surplus' or
+    'uncounted'. It is 'empty' if there was nothing to load, and 'unexpected' without a delivery. A
+    destructive load may commit twice, since it wipes its earlier tries.
+    """
     expected = (
         configured_deliveries(spark, data_dir)
         .withColumns({"token": delivery_token(), "destructive": is_destructive()})
@@ -206,8 +228,35 @@ def daily_load_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dataset_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find each dataset's location in the job history, and whether a retry must name it.
+
+    Outside the multi-regions, the warehouse finds a job by its id only if it is given the location.
+    A retry without it would see an empty chain, and load its batch again. ``job_location`` is that of
+    the newest job that has one, and ``unlocated_jobs`` counts the jobs that have none.
+    """
+    location = F.col("job_location")
+    newest = F.max(F.when(location.isNotNull(), F.struct("created_at", location)))
+    return (
+        read_table(spark, data_dir, "load_jobs")
+        .select("job_id", *DATASET, "created_at", location)
+        .distinct()
+        .groupBy(*DATASET)
+        .agg(
+            newest["job_location"].alias("job_location"),
+            F.count("*").alias("job_count"),
+            F.count_if(location.isNull()).alias("unlocated_jobs"),
+        )
+        .withColumn("must_be_named", ~location.isin(*MULTI_REGIONS))
+    )
+
+
 def overlapping_loads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find tables that several jobs loaded at once, by a running count of starts and ends."""
+    """Find tables that several jobs loaded at once, by a running count of starts and ends.
+
+    A job is active from its creation until just before its end, so one that starts as another ends does
+    not overlap it.
+    """
     jobs = (
         read_table(spark, data_dir, "load_jobs")
         .where(F.col("ended_at") > F.col("created_at"))
@@ -243,5 +292,6 @@ JOBS = [
     late_commit_after_truncate,
     submit_conflict_actions,
     daily_load_usage,
+    dataset_locations,
     overlapping_loads,
 ]

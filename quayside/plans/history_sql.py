@@ -147,6 +147,15 @@ SELECT
 FROM {DISTINCT_JOBS} j
 GROUP BY 1, 2"""
 
+DATASET_LOCATIONS = f"""
+SELECT *, job_location NOT IN ('US', 'EU') AS must_be_named FROM (
+    SELECT
+        table_catalog, table_schema,
+        last(job_location ORDER BY created_at, job_location) FILTER (job_location IS NOT NULL) AS job_location,
+        count(*) AS job_count, count(*) - count(j.job_location) AS unlocated_jobs
+    FROM {DISTINCT_JOBS} j
+    GROUP BY table_catalog, table_schema)"""
+
 OVERLAPPING_LOADS = f"""
 WITH used AS (SELECT * FROM {DISTINCT_JOBS} WHERE ended_at > created_at), starts AS (
     SELECT {ADDRESS}, a.job_id, a.created_at, count(*) AS active

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quayside.concurrency import concurrently
 from quayside.functions.json_text import has_unusable_key, object_keys
 from quayside.functions.strict_json import json_kind, text_array
 from quayside.operators.conform import conform, json_text_columns, unusable_key_columns
@@ -38,8 +39,11 @@ def land_nested(rows: DataFrame, declared: T.StructType, unique_key: Sequence[st
     checked = rows.withColumn("bad_columns", unusable_key_columns(declared))
     clean = F.size("bad_columns") == 0
     with destination.transaction() as transaction:
-        append_missing(transaction, conform(checked.where(clean), transaction.schema), unique_key)
-        append_missing(transaction, checked.where(~clean), unique_key, QUARANTINE)
+        concurrently(
+            spark,
+            lambda: append_missing(transaction, conform(checked.where(clean), transaction.schema), unique_key),
+            lambda: append_missing(transaction, checked.where(~clean), unique_key, QUARANTINE),
+        )
     return destination.read()
 
 
@@ -89,7 +93,11 @@ def json_nonfinite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def json_key_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the map entries whose keys cannot become JSON object keys, and so would fail a load."""
+    """List the map entries whose keys cannot become JSON object keys, and so would fail a load.
+
+    The problem is a 'null_key', a 'nonfinite_key', or a 'repeated_key' that an earlier entry of the
+    cell has. Entries are numbered from 1 in stored order.
+    """
     shipments = read_table(spark, data_dir, "shipments")
     stored_keys = {"headers": F.col("headers.key"), "rate_bands": F.map_keys("rate_bands")}
 
@@ -122,7 +130,11 @@ def json_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def opaque_json_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check JSON that lands unread against the strict grammar, so that later parsing will not fail."""
+    """Check JSON that lands unread against the strict grammar, so that later parsing will not fail.
+
+    ``json_kind`` is the kind of the value, 'absent' for SQL null, or 'invalid' for anything but exactly
+    one JSON value.
+    """
     messages = read_table(spark, data_dir, "raw_records")
     return messages.select("message_id", "stream_id", json_kind(F.col("extra")).alias("json_kind")).distinct()
 

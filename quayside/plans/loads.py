@@ -44,18 +44,32 @@ def sync_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def append_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append every batch exactly once, however often it was sent."""
+    """Append every batch exactly once, however often it was sent.
+
+    Deliveries with the same stream, run, batch number and checksum are one batch, and only the first
+    lands. No row is merged or removed, so repeated rows and null keys stay. Records whose delivery was
+    never logged do not land.
+    """
     return _land_all(spark, data_dir, out_dir, APPEND).read()
 
 
 def refresh_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run full refreshes: each batch 1 empties its stream's destination, and later batches append."""
+    """Run full refreshes: each batch 1 empties its stream's destination, and later batches append.
+
+    A batch 1 empties the stream even if it is a replay or has no rows. Any other batch is skipped only
+    if it has landed since the last emptying, so one that was wiped lands again when it is resent.
+    Streams without deliveries keep their rows.
+    """
     return _land_all(spark, data_dir, out_dir, TRUNCATE_INSERT).read()
 
 
 def upsert_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the batches in order on the declared key, stopping a stream at an ambiguous match.
 
+    Replays are skipped. A row overwrites every stored row with its key, whichever is newer, and is
+    inserted if there is none or its key is null. If two rows of a delivery match the same stored row,
+    neither that delivery nor any later one of its stream is applied.
+
     The table ``report`` lists each stopped stream with the delivery that failed.
     """
     destination = open_destination(spark, data_dir, out_dir)
@@ -67,7 +81,11 @@ def upsert_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def upsert_skip_failed_batches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Upsert in order, quarantining ambiguous batches and carrying on; return each one's outcome."""
+    """Upsert in order, quarantining ambiguous batches and carrying on; return each one's outcome.
+
+    Each delivery is 'applied', a 'replay' or 'failed', with the rows that it inserted and updated. A
+    failed one changes nothing, so its new keys are still new to the deliveries after it.
+    """
     landed = _land_all(spark, data_dir, out_dir, UPSERT, skip_failed=True).snapshot()
     counts = landed.read(MERGE_COUNTS, MERGE_COUNTS_SCHEMA)
     outcomes = read_ledger(landed).select(*DELIVERY, "outcome").join(counts, "delivery_id", "left")
@@ -75,12 +93,20 @@ def upsert_skip_failed_batches(spark: SparkSession, data_dir: str, out_dir: str
 
 
 def merge_insert_only(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Insert only the rows whose key is new to the destination, and never change one that is there."""
+    """Insert only the rows whose key is new to the destination, and never change one that is there.
+
+    A key is new if it was not stored before the delivery. So all of a delivery's rows with a new key
+    land, as do those with a null key. Replays are skipped, and no delivery can fail.
+    """
     return _land_all(spark, data_dir, out_dir, INSERT_ONLY).read()
 
 
 def keyless_insert_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Insert batches into tables without a key, leaving out the rows that are already there."""
+    """Insert batches into tables without a key, leaving out the rows that are already there.
+
+    Rows are compared exactly in all their columns, with null equal to null. Equal new rows within one
+    delivery all land, since the source holds them all; sending them again adds nothing.
+    """
     return _land_all(spark, data_dir, out_dir, KEYLESS_INSERT).read()
 
 

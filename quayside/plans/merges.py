@@ -43,7 +43,11 @@ def merge_collapsed_backlog(spark: SparkSession, data_dir: str, out_dir: str | N
 
 
 def merge_partial_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge each composite key's last logged row, updating only ``status`` and ``updated_at``."""
+    """Merge each composite key's last logged row, updating only ``status`` and ``updated_at``.
+
+    The key is stream, account and record. Matched rows keep their other columns. Unmatched rows, which
+    include all with a null in the key, are inserted whole.
+    """
     records = read_table(spark, data_dir, "batch_records")
     destination = open_destination(spark, data_dir, out_dir, key=["stream_id", "account_id", "record_id"])
     with destination.transaction() as transaction:
@@ -53,7 +57,11 @@ def merge_partial_update(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def merge_multi_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the keys that a delivery has twice, and tell which of them would make its merge fail."""
+    """Find the keys that a delivery has twice, and tell which of them would make its merge fail.
+
+    A repeated key is legal while it is new. It fails the merge if the destination holds it, or an
+    earlier delivery of the stream brought it.
+    """
     deliveries = read_table(spark, data_dir, "batch_deliveries").select(*DELIVERY, sent_order().alias(TURN))
     held, records = (
         read_table(spark, data_dir, table).where(has_key(RECORD_KEY)) for table in ("target_rows", "batch_records")
@@ -67,7 +75,11 @@ def merge_multi_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what each delivery alone would insert, change or leave as it is. Nothing is written."""
+    """Count what each delivery alone would insert, change or leave as it is. Nothing is written.
+
+    Each row is counted once: its key is null, is new, is held only by rows equal to it, or is held by a
+    row that it would change.
+    """
     values = F.struct(*[name for name in RECORD if name not in RECORD_KEY])
     # A key's rows are all equal if the least equals the greatest. Otherwise any row changes one.
     held = (
@@ -95,7 +107,11 @@ def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find violations of the declared key: null keys, copies of a row, and conflicting rows."""
+    """Find violations of the declared key: null keys, copies of a row, and conflicting rows.
+
+    The key is never enforced, so loads can leave these behind. ``versions`` counts a key's distinct
+    rows, and a stream's rows with a null key are reported together.
+    """
     keys = (
         read_table(spark, data_dir, "target_rows")
         .groupBy(_ROW)
@@ -112,7 +128,11 @@ def key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repair_duplicate_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Leave each key with one row, its newest. Only files that hold a repeated key are rewritten."""
+    """Leave each key with one row, its newest. Only files that hold a repeated key are rewritten.
+
+    Ties in ``updated_at`` go to the greatest of the other values, so the choice is repeatable. Rows
+    with a null key all stay.
+    """
     preference = ["updated_at", "account_id", "status", "amount", "note", "tags"]
     destination = open_destination(spark, data_dir, out_dir)
     with destination.transaction() as transaction:
@@ -122,7 +142,11 @@ def repair_duplicate_keys(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stale_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find rows that a merge would write over newer data, since merges do not compare times."""
+    """Find rows that a merge would write over newer data, since merges do not compare times.
+
+    ``newest_before`` is the key's greatest ``updated_at`` in the destination and in earlier deliveries.
+    Replays are left out, and a null time is never stale.
+    """
     target, records = (
         read_table(spark, data_dir, table).where(has_key([*RECORD_KEY, "updated_at"]))
         for table in ("target_rows", "batch_records")
@@ -140,7 +164,11 @@ def stale_overwrite_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per stream the rows that full refreshes would keep, add and remove. Nothing is written."""
+    """Count per stream the rows that full refreshes would keep, add and remove. Nothing is written.
+
+    Whole rows are compared, repeats included, so a changed row counts as one removed and one added.
+    ``emptied`` warns of a stream that would be left without rows.
+    """
     deliveries = read_table(spark, data_dir, "batch_deliveries").withColumn("write_mode", F.lit(TRUNCATE_INSERT))
     applied = first_sendings(with_wipes(deliveries).where(~F.col("wiped")).select(*BATCH, *SENT_ORDER))
     emptied = deliveries.where(empties_destination()).select("stream_id", F.lit(0).alias("after")).distinct()

@@ -1,13 +1,14 @@
 """Jobs that copy whole tables: discover the schema, map the types, create the destination, fill it."""
 
 import logging
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from itertools import batched
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.concurrency import concurrently
 from quayside.functions.type_map import to_native
 from quayside.modes import INSERT_ONLY, TRUNCATE_INSERT, UPSERT, WRITE_MODES
 from quayside.sinks.batches import BatchId, write_batch
@@ -62,9 +63,8 @@ def replicate_tables(
     plan = materialise(plan_replication(catalog, selection))
     accepted = plan.where(F.col("source").isNotNull() & F.col("refusal").isNull())
     outcomes = []
-    with ThreadPoolExecutor(at_once) as pool:
-        for tables in batched(accepted.toLocalIterator(), 16 * at_once):
-            outcomes += pool.map(lambda table: _copy(spark, table, folder), tables)
+    for tables in batched(accepted.toLocalIterator(), 16 * at_once):
+        outcomes += concurrently(spark, *[partial(_copy, spark, table, folder) for table in tables], at_once=at_once)
     status = F.coalesce("status", F.when(F.col("source").isNull(), "not_selected").otherwise("refused"))
     return plan.join(spark.createDataFrame(outcomes, _OUTCOME), ADDRESS, "left").select(
         *ADDRESS,

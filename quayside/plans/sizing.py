@@ -20,10 +20,15 @@ QUANTILE_ACCURACY = 2000
 # A frequent-items sketch of this size miscounts by under 0.1% of the rows.
 TRACKED_VALUES = 3000
 HOT_SHARE = 0.0075
+SKETCH_GROUPS = 1024
 
 
 def approx_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each stream's distinct keys: held, delivered, and after a merge of the two."""
+    """Estimate each stream's distinct keys: held, delivered, and after a merge of the two.
+
+    Row counts are exact. Key counts leave out nulls, and are exact up to a few thousand keys and within
+    a few per cent above.
+    """
 
     def sketched(table: str, side: str) -> DataFrame:
         rows = read_table(spark, data_dir, table).select(*RECORD_KEY)
@@ -47,17 +52,27 @@ def approx_key_uniqueness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the key values that could skew a merge: all in 1% of the rows, and none in under 0.5%."""
+    """Find the key values that could skew a merge: all in 1% of the rows, and none in under 0.5%.
+
+    Stream, account and record ids are looked at separately, and null counts as a value.
+    """
     names = ["stream_id", "account_id", "record_id"]
-    most_values = int(1 / HOT_SHARE) + 20
+    tracked, most_values = F.lit(TRACKED_VALUES), F.lit(int(1 / HOT_SHARE) + 20)
 
     def frequent(name: str) -> Column:
-        sketch = F.call_function("approx_top_k", F.col(name), F.lit(most_values), F.lit(TRACKED_VALUES))
-        return sketch.cast("array<struct<key_value:string,estimated_rows:bigint>>").alias(name)
+        sketch = F.call_function("approx_top_k_combine", F.col(name), tracked)
+        values = F.call_function("approx_top_k_estimate", sketch, most_values)
+        return values.cast("array<struct<key_value:string,estimated_rows:bigint>>").alias(name)
 
+    # The tasks' sketches are merged in two steps, so that no task has to take in all of them.
+    sketches = [F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in names]
     return (
         read_table(spark, data_dir, "batch_records")
-        .agg(F.count("*").alias("total_rows"), *map(frequent, names))
+        .select(*names, (F.spark_partition_id() % SKETCH_GROUPS).alias("group"))
+        .groupBy("group")
+        .agg(F.count("*").alias("rows"), *sketches)
+        .groupBy(F.lit("all"))
+        .agg(F.sum("rows").alias("total_rows"), *map(frequent, names))
         .unpivot("total_rows", names, "key_column", "frequent")
         .select("key_column", F.inline("frequent"), "total_rows")
         .where(F.col("estimated_rows") >= F.col("total_rows") * HOT_SHARE)
@@ -94,7 +109,12 @@ def approx_json_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_time_model(spark: SparkSession, data_dir: str, test_from: str = "2026-03-22T00:00:00Z") -> DataFrame:
-    """Fit per location a line of load time on payload size, and test it on the later jobs."""
+    """Fit per location a line of load time on payload size, and test it on the later jobs.
+
+    The line is the least-squares fit to the committed jobs created before ``test_from``, and
+    ``test_mae`` its mean absolute error in seconds on the others. It tells how large a batch may be
+    before polling gives up on it.
+    """
     jobs = (
         _timed_jobs(spark, data_dir)
         .where(F.col("job_location").isNotNull() & F.col("input_bytes").isNotNull())

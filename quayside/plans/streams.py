@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from quayside.functions.failures import permanent_write_error
 from quayside.functions.utc import utc_hour
 from quayside.modes import APPEND, KEYLESS_INSERT, TRUNCATE_INSERT
+from quayside.operators.catalog import check_streams
 from quayside.operators.chains import chain_report
 from quayside.operators.conform import conform
 from quayside.operators.deliveries import BATCH, SENT_ORDER, first_sendings, rows_of, with_write_mode
@@ -25,7 +26,6 @@ from quayside.plans.loads import open_destination
 from quayside.sinks.backlog import land_deliveries
 from quayside.sinks.batches import compare_stored, replace_by_key, write_newest, write_rows
 from quayside.sinks.destination import Destination, Transaction
-from quayside.sinks.sync import check_streams
 from quayside.sources.scratch import output_folder
 from quayside.sources.tables import RECORD_KEY, declared_schema, read_table, table_path
 from quayside.streaming.feeds import ordered_stream, table_stream
@@ -43,7 +43,10 @@ class PlannedStop(Exception):
 
 
 def stream_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Append records as they arrive, exactly once; those of replays and unlogged deliveries never land."""
+    """Append records as they arrive, exactly once; those of replays and unlogged deliveries never land.
+
+    The drained table has the rows of ``append_load``, however the stream is cut into micro-batches.
+    """
     destination = open_destination(spark, data_dir, out_dir)
     deliveries = _counted_deliveries(destination, data_dir)
 
@@ -81,7 +84,11 @@ def stream_keyless_insert(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_raw_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Cast text messages, quarantine the bad ones, and keep each key's newest version."""
+    """Cast text messages, quarantine the bad ones, and keep each key's newest version.
+
+    The newest version has the greatest ``updated_at``, and then the greatest ``message_id``. A message
+    that comes late or twice therefore changes nothing.
+    """
 
     def write(transaction: Transaction, messages: DataFrame, _: int) -> None:
         typed = quarantine_bad_messages(transaction, messages)
@@ -92,7 +99,11 @@ def stream_raw_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run full refreshes from a stream of deliveries, emptying a destination whenever its read restarts."""
+    """Run full refreshes from a stream of deliveries, emptying a destination whenever its read restarts.
+
+    The ledger of landed batches is committed with the rows, so the drained table has the rows of
+    ``refresh_load`` even after a restart.
+    """
     destination = open_destination(spark, data_dir, out_dir)
     for deliveries in _delivery_periods(destination, data_dir):
         drain(_delivery_writer(destination, data_dir, deliveries, TRUNCATE_INSERT))
@@ -134,7 +145,11 @@ def stream_chain_state(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def stream_failure_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep counts of permanent and retryable failures per UTC hour and kind, for alerting."""
+    """Keep counts of permanent and retryable failures per UTC hour and kind, for alerting.
+
+    An error counts once however often it is reported, and in its own hour however late it comes. One
+    without a kind is 'unknown'.
+    """
     return _maintain(spark, data_dir, out_dir, "write_errors", _hourly_failures, ["hour_start", "error_kind"])
 
 

@@ -9,7 +9,7 @@ failing merges on the rows' keys. Only then are whole records read, and all mode
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
@@ -33,7 +33,7 @@ from quayside.operators.deliveries import (
     with_history,
 )
 from quayside.operators.merge import TURN, Comparison, columns_to_update, compare, narrowed, repeated_keys, upserted
-from quayside.operators.skew import BROADCAST_KEYS, lookup, split_by_keys
+from quayside.operators.skew import lookup, split_by_keys
 from quayside.sinks.batches import INSERTED_ROWS, compared_columns
 from quayside.sinks.destination import QUARANTINE, Snapshot, Transaction
 
@@ -56,6 +56,8 @@ def land_deliveries(
 ) -> None:
     """Land the deliveries that the ledger does not have yet, by ``mode`` or else by their ``write_mode``.
 
+    All deliveries of a stream must have the same mode.
+
     An upsert that matches ambiguously stops its stream: that delivery is recorded as failed, and
     the later ones stay pending. With ``skip_failed`` the stream carries on instead, even one that
     stopped earlier. Failed batches are then quarantined whole, and the table ``merge_counts`` tells
@@ -74,7 +76,7 @@ def land_deliveries(
     else:
         history = deliveries.select(*ledger.drop("outcome").columns, F.lit(True).alias("is_new"))
     outcomes = transaction.stage(decide_outcomes(history, refreshes=mode in (None, TRUNCATE_INSERT)))
-    shares = _shares(outcomes, records, transaction.schema, mixed=mode is None)
+    shares = _shares(outcomes, records, transaction.schema)
     if not shares:
         return
 
@@ -99,13 +101,14 @@ class _Share:
     applied: DataFrame
     records: DataFrame
     schema: T.StructType
+    # Whether any of its deliveries empties a stream.
     wipes: bool
-    # Whether other modes have streams too, and those of this one were counted to be few.
-    separable: bool
+    # Its streams, if other modes have some too.
+    streams: DataFrame | None
 
     def own(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """At least the rows of this share's streams, and the rest, which it need not shuffle."""
-        return split_by_keys(rows, self.applied, ["stream_id"]) if self.separable else (rows, rows.limit(0))
+        return (rows, rows.limit(0)) if self.streams is None else split_by_keys(rows, self.streams, ["stream_id"])
 
     @cached_property
     def own_records(self) -> DataFrame:
@@ -123,25 +126,23 @@ class _Share:
         return conform_checked(self.own_records, fields, keep=[] if "delivery_id" in names else ["delivery_id"])
 
 
-def _shares(outcomes: DataFrame, records: DataFrame, schema: T.StructType, mixed: bool) -> dict[str, _Share]:
+def _shares(outcomes: DataFrame, records: DataFrame, schema: T.StructType) -> dict[str, _Share]:
     """A share for each write mode in use, with the records in its deliveries' range of ids.
 
     Ids grow with the log, so the range reaches the scan and a small backlog skips the old records.
     """
     lands_by = F.when(F.col("write_mode") == TRUNCATE_INSERT, APPEND).otherwise(F.col("write_mode"))
-    extents = outcomes.groupBy(lands_by).agg(
-        F.min("delivery_id"),
-        F.max("delivery_id"),
-        F.bool_or(empties_destination()),
-        F.count_distinct("stream_id") <= BROADCAST_KEYS if mixed else F.lit(False),
+    extents = (
+        outcomes.groupBy(lands_by)
+        .agg(F.min("delivery_id"), F.max("delivery_id"), F.bool_or(empties_destination()))
+        .take(len(WRITE_MODES))
     )
-    found = extents.take(len(WRITE_MODES))
     shares = {}
-    for mode, least, greatest, wipes, few_streams in found:
+    for mode, least, greatest, wipes in extents:
         check_mode(mode)
         applied = outcomes.where((F.col("outcome") == APPLIED) & (lands_by == mode))
         in_range = records.where(F.col("delivery_id").between(least, greatest))
-        shares[mode] = _Share(mode, applied, in_range, schema, wipes, separable=few_streams and len(found) > 1)
+        shares[mode] = _Share(mode, applied, in_range, schema, wipes, streams=applied if len(extents) > 1 else None)
     return shares
 
 
@@ -180,33 +181,32 @@ def _upsert(
         lambda: compare(held, share.rows, key, drawn_from=offered),
         lambda: transaction.stage(repeated_keys(offered, key, ["delivery_id"])),
     )
-    settle = partial(_skip_failures, records=share.records) if skip_failed else _stop_at_failures
-    sound, outcomes = settle(transaction, comparison, narrowed(comparison, repeats), outcomes)
-    return others.unionByName(upserted(sound)), outcomes
+    settle = _skip_failures if skip_failed else _stop_at_failures
+    sound, outcomes = settle(transaction, share, narrowed(comparison, repeats), outcomes)
+    comparison = comparison._replace(source=sound.rows)
+    if skip_failed:
+        transaction.append(change_counts(comparison), MERGE_COUNTS)
+    return others.unionByName(upserted(comparison)), outcomes
 
 
 def _stop_at_failures(
-    transaction: Transaction, comparison: Comparison, contested: Comparison, outcomes: DataFrame
-) -> tuple[Comparison, DataFrame]:
-    """Keep the rows before each stream's first failure, and the outcomes up to and including it."""
-    stops, stop = transaction.stage(first_failures(contested)), F.col("failed_at")
-    before = lookup(comparison.source, stops, ["stream_id"]).where(stop.isNull() | (F.col(TURN) < stop))
+    transaction: Transaction, share: _Share, contested: Comparison, outcomes: DataFrame
+) -> tuple[_Share, DataFrame]:
+    """Keep the deliveries before each stream's first failure, and the outcomes up to and including it."""
+    stops, stop = transaction.stage(first_failures(contested)), F.col(TURN)
+    from_the_stop = (F.col("stream_id") == F.col("stopped_stream")) & (sent_order() >= stop)
+    before = share.applied.join(stops.withColumnRenamed("stream_id", "stopped_stream"), from_the_stop, "left_anti")
     reached = lookup(outcomes, stops, ["stream_id"]).where(stop.isNull() | (sent_order() <= stop))
     outcome = F.when(sent_order() == stop, FAILED).otherwise(F.col("outcome"))
-    return comparison._replace(source=before), reached.withColumn("outcome", outcome)
+    return replace(share, applied=before), reached.withColumn("outcome", outcome)
 
 
 def _skip_failures(
-    transaction: Transaction, comparison: Comparison, contested: Comparison, outcomes: DataFrame, records: DataFrame
-) -> tuple[Comparison, DataFrame]:
-    """Quarantine the deliveries that fail, and keep and count the rows of the others."""
-    failures = transaction.stage(all_failures(contested, transaction.stage))
-    failed = failures.select("stream_id", f"{TURN}.delivery_id")
-    sound = comparison._replace(source=lookup(comparison.source, failures, [TURN], "left_anti"))
-    concurrently(
-        transaction.spark,
-        lambda: transaction.append(rows_of(failed, records), QUARANTINE),
-        lambda: transaction.append(change_counts(sound), MERGE_COUNTS),
-    )
+    transaction: Transaction, share: _Share, contested: Comparison, outcomes: DataFrame
+) -> tuple[_Share, DataFrame]:
+    """Quarantine the deliveries that fail and mark their outcomes, and keep the others."""
+    failed = transaction.stage(all_failures(contested, transaction.stage).select(f"{TURN}.delivery_id", "stream_id"))
+    transaction.append(rows_of(failed, share.records), QUARANTINE)
+    sound = share.applied.join(failed, DELIVERY, "left_anti")
     marked = outcomes.join(failed.withColumn("failure", F.lit(FAILED)), DELIVERY, "left")
-    return sound, marked.withColumn("outcome", F.coalesce("failure", "outcome"))
+    return replace(share, applied=sound), marked.withColumn("outcome", F.coalesce("failure", "outcome"))

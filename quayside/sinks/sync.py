@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.modes import STREAM_MODES
-from quayside.operators.catalog import READY, check_destinations
+from quayside.operators.catalog import check_streams
 from quayside.operators.deliveries import APPLIED, DELIVERY, FAILED, REPLAY, SUPERSEDED, with_write_mode
 from quayside.sinks.backlog import land_deliveries, read_ledger
 from quayside.sinks.destination import REPORT, Destination
@@ -25,13 +24,6 @@ def sync(
         return transaction.replace(_outcomes(streams, deliveries, read_ledger(transaction)), REPORT)
 
 
-def check_streams(settings: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each configured stream's ``write_mode``, and its ``refusal`` if it may not be written."""
-    mode, verdict = F.col("write_mode"), F.col("verdict")
-    refusal = F.when(mode.isNull() | ~mode.isin(*STREAM_MODES), "unknown_mode").when(verdict != READY, verdict)
-    return check_destinations(settings, catalog).select("stream_id", mode, refusal.alias("refusal"))
-
-
 def _outcomes(streams: DataFrame, deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per stream that is configured or has delivered, with what became of its deliveries."""
     outcome = F.col("outcome")

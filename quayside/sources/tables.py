@@ -18,19 +18,25 @@ RECORD_KEY = ["stream_id", "record_id"]
 _ADDRESS = "table_catalog string, table_schema string, table_name string"
 
 SCHEMAS = {
+    # The settings of each stream: its write mode and the address of its destination.
     "sync_streams": f"stream_id string, write_mode string, {_ADDRESS}, default_catalog string",
+    # The log of sendings: one line, with an id of its own, each time that a batch is sent.
     "batch_deliveries": """
         delivery_id bigint, stream_id string, run_id string, batch_seq int, sent_at timestamp_ltz,
         epoch string, payload_sha256 string, row_count bigint""",
+    # The rows of each delivery.
     "batch_records": """
         delivery_id bigint, row_no int, stream_id string, record_id bigint, account_id bigint,
         status string, amount decimal(18,2), note string, tags array<string>, updated_at timestamp_ltz""",
+    # The rows that the streams' destinations hold before the first delivery.
     "target_rows": """
         stream_id string not null, record_id bigint, account_id bigint, status string,
         amount decimal(18,2), note string, tags string, updated_at timestamp_ltz""",
+    # Messages whose values are still text. A message may come several times.
     "raw_records": """
         message_id bigint, batch_id bigint, stream_id string, received_at timestamp_ltz,
         record_id string, amount string, paid string, due_on string, updated_at string, extra string""",
+    # A source table with wide and nested types.
     "shipments": """
         shipment_id bigint not null, updated_at timestamp_ltz, carrier string, pieces smallint,
         weight_kg float, freight decimal(38,9), tracking_no decimal(20,0), insured_value string,
@@ -44,21 +50,26 @@ SCHEMAS = {
             by_leg:map<int,int>, by_flag:map<boolean,int>, by_day:map<date,int>, by_time:map<timestamp_ltz,int>>,
         rate_bands map<double,int>,
         headers array<struct<key:string, value:string>>""",
+    # The warehouse's job history, each job as last seen. Rows may repeat.
     "load_jobs": f"""
         job_id string, {_ADDRESS}, job_location string, state string, created_at timestamp_ltz,
         ended_at timestamp_ltz, input_bytes bigint, output_rows bigint, error_result string, http_code int,
         errors array<struct<reason:string, message:string>>""",
+    # Failures as the writer saw them. Rows may repeat.
     "write_errors": """
         error_id bigint, delivery_id bigint, raised_at timestamp_ltz, error_kind string,
         class_names array<string>, http_code int, reasons array<string>, flagged_transient boolean,
         oauth_error string, message string""",
+    # The columns of destination tables, as their users declared them.
     "endpoint_columns": f"""
         {_ADDRESS}, column_name string, ordinal_position int, canonical_type string, required boolean,
         key_position int""",
+    # Three extracts of the warehouse's catalog, taken at different times. Rows may repeat.
     "catalog_tables": f"{_ADDRESS}, table_type string, created_at timestamp_ltz, size_bytes bigint",
     "catalog_columns": f"{_ADDRESS}, column_name string, ordinal_position int, is_nullable string, data_type string",
     "catalog_keys": f"""
         {_ADDRESS}, constraint_name string, constraint_type string, column_name string, ordinal_position int""",
+    # A parent and a child source table.
     "orders": """
         o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double,
         o_orderdate timestamp_ntz, o_orderpriority string""",

@@ -36,8 +36,9 @@ def table_stream(
                 transaction.append(spread(rows), rows_per_file=math.ceil(rows.count() / micro_batches))
                 transaction.marks[_CUT_FILES] = sorted(files)
         files, location = transaction.files(), _committed_folders(transaction)
-    files_per_batch = _files_per_batch(len(files), micro_batches)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(location)
+    # By default, a file that turns up over a week older than the newest one read would be ignored.
+    options = {"maxFilesPerTrigger": _files_per_batch(len(files), micro_batches), "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options).parquet(location)
 
 
 def ordered_stream(

@@ -216,6 +216,7 @@ def test_random_text_is_judged_as_python_does(spark, pieces):
     texts = ["".join(piece) for piece in pieces]
     texts += [None, "{'a':1}", "[1,]", "01", "1 2", '{"a":1,"a":2}', "{1:2}", "truefalse", "\ufeff1", "\u00a01", "1\f"]
     texts += ["[" * 300 + "]" * 300, "[" * 300 + "]" * 299, json.dumps(["\\" * 50_000] + [0] * 50_000)]
+    texts += [json.dumps([[0]] * 200_000)[:-1]]
     judged = frame(spark, "text string", [(text,) for text in texts]).withColumn("kind", json_kind(F.col("text")))
     assert values_of(judged) == [(text, strict_kind(text)) for text in texts]
 

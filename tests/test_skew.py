@@ -6,8 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayside import SchemaMismatch
+from quayside.operators import skew
 from quayside.operators.intervals import join_inside
-from quayside.operators.skew import MAX, SUM, lookup, numbered, profile_keys, running, spread, with_group_totals
+from quayside.operators.skew import (
+    MAX,
+    SUM,
+    lookup,
+    numbered,
+    profile_keys,
+    running,
+    split_by_keys,
+    spread,
+    with_group_totals,
+)
 from tests.support import assert_values, at, final_plan, frame, settings
 
 ROWS = 90_000
@@ -49,6 +60,22 @@ def test_no_task_gets_a_hot_group_whole(spark, skewed):
         assert largest_share(running(skewed, ["k"], ["id"], SUM, F.lit(1), "total", profile)) < 0.15
 
 
+def test_hot_groups_are_spread_without_the_help_of_adaptive_execution(spark, skewed):
+    copies = skewed.withColumn("content", F.col("k").cast("string"))
+    with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        totals = with_group_totals(copies, ["k", "content"], {"total": F.count("*")}, profile_keys(["k"], copies))
+        assert largest_share(totals) < 0.15
+
+
+def test_a_key_filter_loses_no_match_and_keeps_its_size_when_it_is_full(spark, monkeypatch):
+    monkeypatch.setattr(skew, "FILTER_WORDS", 64)
+    rows, others = (spark.range(count).select(F.nullif("id", F.lit(0)).alias("k")) for count in (ROWS, 16 * 64))
+    near, far = split_by_keys(rows, others, ["k"])
+    assert others.exceptAll(near).isEmpty()
+    assert near.count() + far.count() == ROWS
+    assert near.count() < ROWS / 5
+
+
 def test_a_lookup_in_an_aggregate_of_the_same_rows_is_split(spark, skewed):
     with settings(spark, SMALL_TASKS):
         joined = lookup(skewed, skewed.groupBy("k").count(), ["k"]).groupBy("k").agg(F.max("id"), F.max("count"))
