@@ -35,12 +35,13 @@ _LETTERED_ESCAPES = (0x0B, 0x0E, 0x0F, 0x1A, 0x1B, 0x1C, 0x1D, 0x1E, 0x1F)
 def json_text(value: Column, field: T.StructField) -> Column:
     """Render a nested column. Null stays null; an unusable map key fails the job."""
     if field.metadata.get(MAP_ENTRIES):
-        ready = _object(value["key"], value["value"], _entries_type(field), field.name)
-    elif _needs_rewrite(field.dataType):
-        ready = _json_ready(value, field.dataType, field.name)
+        dtype = _entries_type(field)
+        ready = _object(value["key"], value["value"], dtype, field.name)
     else:
-        return compact_json(value)
-    return bind(F.to_json(ready, _JSON_OPTIONS), _lower_case_escapes)
+        dtype = field.dataType
+        ready = _json_ready(value, dtype, field.name)
+    # Spark renders the text once for all its uses, unless a lambda has a part in it.
+    return bind(F.to_json(ready, _JSON_OPTIONS), _lower_case_escapes) if _needs_lambda(dtype) else compact_json(ready)
 
 
 def compact_json(value: Column) -> Column:
@@ -136,6 +137,12 @@ def _needs_rewrite(dtype: T.DataType) -> bool:
     return not isinstance(dtype, _WRITTEN_AS_IS)
 
 
+def _needs_lambda(dtype: T.DataType) -> bool:
+    """Whether the elements of any list or map in the type are rewritten."""
+    test = _needs_lambda if isinstance(dtype, T.StructType) else _needs_rewrite
+    return any(test(part) for _, part in _parts(dtype))
+
+
 def _holds_map(dtype: T.DataType) -> bool:
     return isinstance(dtype, T.MapType) or any(_holds_map(part) for _, part in _parts(dtype))
 

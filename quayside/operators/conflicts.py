@@ -2,7 +2,7 @@
 
 A delivery fails if it has a key twice that the destination holds by then. The functions here take a
 comparison whose key includes ``stream_id`` and whose turns are places in sent order, and they read
-nothing but keys. To find failures it is enough, and much cheaper, to narrow it to the repeated keys.
+nothing but keys. To find failures, ``contested_deliveries`` is enough, and much cheaper.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.text import column
-from quayside.operators.merge import TURN, Comparison, has_key, key_mentions
+from quayside.operators.deliveries import rows_in_turn
+from quayside.operators.merge import TURN, Comparison, contested, has_key, key_mentions
 from quayside.operators.skew import SUM, lookup, profile_keys, running
 
 # The most claims on contested keys that one task follows in order.
@@ -23,6 +24,15 @@ _DELIVERY = ["stream_id", TURN]
 Keep = Callable[[DataFrame], DataFrame]
 
 
+def contested_deliveries(comparison: Comparison, deliveries: DataFrame) -> Comparison:
+    """Cut a comparison with records down to the deliveries' rows whose key some delivery has twice.
+
+    The records are cut down first, so that only those few are joined to their deliveries.
+    """
+    few = contested(comparison, "delivery_id")
+    return few.with_source(rows_in_turn(deliveries, few.source.drop(TURN)))
+
+
 def first_failures(comparison: Comparison) -> DataFrame:
     """The ``stream_id`` and turn of the delivery that stops each stream, if one does."""
     failing = key_mentions(comparison).where("would_fail")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.load_ids import empties_destination
 from quayside.modes import KEYLESS_INSERT, TRUNCATE_INSERT
+from quayside.operators.merge import TURN
 from quayside.operators.skew import lookup
 
 # What ties records to their delivery.
@@ -57,6 +58,11 @@ def rows_of(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     return lookup(records, deliveries, DELIVERY, "inner")
 
 
+def rows_in_turn(deliveries: DataFrame, records: DataFrame) -> DataFrame:
+    """The records of the given deliveries, ready to be merged in the order in which they were sent."""
+    return rows_of(deliveries.select(*DELIVERY, sent_order().alias(TURN)), records)
+
+
 def received_rows(records: DataFrame) -> DataFrame:
     return records.groupBy(*DELIVERY).agg(F.count("*").alias("received_rows"))
 

@@ -19,15 +19,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import AmbiguousMerge, SchemaMismatch
 from quayside.functions.text import column
-from quayside.operators.skew import (
-    FILTER_KEYS,
-    KeyProfile,
-    key_hash,
-    lookup,
-    profile_keys,
-    split_by_keys,
-    with_group_totals,
-)
+from quayside.operators.skew import FILTER_KEYS, KeyProfile, key_hash, profile_keys, split_by_keys, with_group_totals
 
 # A source column of any ordered type, never null. A source without it is a single batch.
 TURN = "_turn"
@@ -49,7 +41,6 @@ class Comparison(NamedTuple):
     """A target and a source, measured once for whichever way they are then combined.
 
     ``near`` has at least the target rows that share a key with the source, and ``far`` the others.
-    The source may be replaced by any part of itself.
     """
 
     near: DataFrame
@@ -58,15 +49,19 @@ class Comparison(NamedTuple):
     keys: Sequence[str]
     profile: KeyProfile
 
+    def with_source(self, rows: DataFrame) -> "Comparison":
+        """The comparison with some of the source's rows, which may have gained columns and other turns.
 
-def compare(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], drawn_from: DataFrame | None = None
-) -> Comparison:
+        So rows that a join picks can be measured before that join, and without its cost.
+        """
+        return self._replace(source=rows)
+
+
+def compare(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Comparison:
     """Count both sides' keys. The source is read again later, and must give the same rows then.
 
     A small source's keys are broadcast as a filter, so that only the target rows that it may match
-    are shuffled at all. If the source was picked from other rows by a join, pass those as
-    ``drawn_from``: they are counted in its place, which saves the join.
+    are shuffled at all.
     """
     if not keys:
         raise SchemaMismatch("a merge needs a key")
@@ -75,7 +70,7 @@ def compare(
     alike = dict(set(target.dtypes) & set(source.dtypes))
     if unlike := [key for key in keys if key not in alike]:
         raise SchemaMismatch(f"both sides must have, with the same type, the key columns {', '.join(unlike)}")
-    profile = profile_keys(keys, target, source if drawn_from is None else drawn_from)
+    profile = profile_keys(keys, target, source)
     held, offered = profile.sizes
     if offered > min(SMALL_SOURCE_ROWS, held / SMALL_SOURCE_RATIO):
         return Comparison(target, target.limit(0), source, keys, profile)
@@ -93,9 +88,8 @@ def merge(
     comparison = compare(target, source, keys)
     if not update_columns:
         return target.unionByName(inserted(comparison))
-    repeats = repeated_keys(source, keys)
-    if not repeats.isEmpty():
-        ambiguous = key_mentions(narrowed(comparison, repeats)).where("would_fail").select(*map(column, keys))
+    if not duplicate_keys(source, keys).isEmpty():
+        ambiguous = key_mentions(contested(comparison)).where("would_fail").select(*map(column, keys))
         if example := ambiguous.first():
             raise AmbiguousMerge(f"several rows of the batch match the key {example.asDict()}")
     return upserted(comparison, update_columns)
@@ -140,20 +134,18 @@ def distinct_new_rows(comparison: Comparison) -> DataFrame:
     return rows.agg(_count_held().alias(_HELD_ROWS)).where(~_is_held()).drop(_HELD_ROWS)
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str], batch: Sequence[str] = ()) -> DataFrame:
-    """The hashes of the keys that come twice within one ``batch``. No other key can match ambiguously."""
-    hashes = rows.where(has_key(keys)).select(key_hash(keys).alias(_HASH), *batch)
-    return hashes.groupBy(_HASH, *batch).count().where(F.col("count") > 1).select(_HASH).distinct()
-
-
-def narrowed(comparison: Comparison, hashes: DataFrame) -> Comparison:
-    """The comparison of only those keys that ``repeated_keys`` found, for a closer look at them."""
+def contested(comparison: Comparison, batch: str = TURN) -> Comparison:
+    """The comparison of little more than the keys that come twice with one value of ``batch``.
 
-    def wanted(rows: DataFrame) -> DataFrame:
-        return lookup(rows.withColumn(_HASH, key_hash(comparison.keys)), hashes, [_HASH], "left_semi").drop(_HASH)
-
-    near = wanted(comparison.near)
-    return comparison._replace(near=near, far=near.limit(0), source=wanted(comparison.source))
+    No other key can match ambiguously. Such keys are rare, so looking at them alone is cheap.
+    """
+    keys = comparison.keys
+    near, source = (
+        rows.where(has_key(keys)).withColumn(_HASH, key_hash(keys)) for rows in (comparison.near, comparison.source)
+    )
+    repeats = duplicate_keys(source, [_HASH, batch])
+    near, source = (split_by_keys(rows, repeats, [_HASH])[0].drop(_HASH) for rows in (near, source))
+    return comparison._replace(near=near, far=near.limit(0), source=source)
 
 
 def key_mentions(comparison: Comparison) -> DataFrame:

@@ -4,10 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quayside.functions.json_text import json_text
 from quayside.operators.skew import profile_keys
 
+_TEXT = "_text"
+
 
 def fold_as_json(children: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """One row per parent key, with its children as a JSON array sorted by their columns.
@@ -16,21 +19,21 @@ def fold_as_json(children: DataFrame, keys: Sequence[str], name: str) -> DataFra
     own part of the array. Only the finished text, which is the result, then meets in one place.
     """
     fields = [field for field in children.columns if field not in keys]
+    element = json_text(F.struct(*fields), T.StructField(name, children.select(fields).schema))
     hot = profile_keys(keys, children).hot
     # Lists do not shrink by being built twice, so the rows are shuffled before they are collected.
-    light = _arrays((children if hot is None else children.where(~hot)).repartition(*keys), keys, fields, name)
-    if hot is None:
-        return light
-
-    # Copies of one child are told apart by the partition that they come from, so they spread too.
-    heavy = children.where(hot).withColumn("_origin", F.spark_partition_id())
-    sliced = heavy.repartitionByRange(*keys, *fields, "_origin").withColumn("_slice", F.spark_partition_id())
-    elements = F.substring(name, 2, F.length(name) - 2).alias("elements")
-    in_order = F.sort_array(F.collect_list(F.struct("_slice", elements)))["elements"]
-    whole = F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias(name)
-    return light.unionByName(_arrays(sliced, [*keys, "_slice"], fields, name).groupBy(*keys).agg(whole))
-
-
-def _arrays(children: DataFrame, keys: Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
-    families = children.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
-    return families.withColumn(name, json_text(F.col(name), families.schema[name]))
+    light = (children if hot is None else children.where(~hot)).repartition(*keys)
+    families = _joined(light.withColumn(_TEXT, element), keys, fields)
+    if hot is not None:
+        # Copies of one child are told apart by the partition that they come from, so they spread too.
+        heavy = children.where(hot).withColumn("_origin", F.spark_partition_id())
+        sliced = heavy.repartitionByRange(*keys, *fields, "_origin").withColumn("_slice", F.spark_partition_id())
+        parts = _joined(sliced.withColumn(_TEXT, element), [*keys, "_slice"], fields)
+        families = families.unionByName(_joined(parts, keys, ["_slice"]))
+    return families.select(*keys, F.concat(F.lit("["), _TEXT, F.lit("]")).alias(name))
+
+
+def _joined(texts: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each group's texts in order, with commas between them."""
+    in_order = F.sort_array(F.collect_list(F.struct(*order, _TEXT)))[_TEXT]
+    return texts.groupBy(*keys).agg(F.array_join(in_order, ",").alias(_TEXT))

@@ -118,7 +118,7 @@ def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tu
     first, second, third = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
     bits = first.bitwiseOR(second).bitwiseOR(third)
     words = F.broadcast(others.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    found = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    found = (word == F.col("_word")) & (bits.bitwiseAND(F.bitwise_not("_bits")) == 0)
     return rows.join(words, found, "left_semi"), rows.join(words, found, "left_anti")
 
 

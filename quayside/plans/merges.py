@@ -5,22 +5,13 @@ from pyspark.sql import functions as F
 
 from quayside.functions.load_ids import empties_destination
 from quayside.modes import APPEND, TRUNCATE_INSERT
+from quayside.operators.conflicts import contested_deliveries
 from quayside.operators.conform import json_text_columns
-from quayside.operators.deliveries import BATCH, DELIVERY, SENT_ORDER, first_sendings, rows_of, sent_order, with_wipes
-from quayside.operators.merge import (
-    TURN,
-    collapse,
-    compare,
-    duplicate_keys,
-    has_key,
-    key_mentions,
-    narrowed,
-    repeated_keys,
-)
+from quayside.operators.deliveries import BATCH, DELIVERY, SENT_ORDER, first_sendings, rows_of, with_wipes
+from quayside.operators.merge import TURN, collapse, compare, duplicate_keys, has_key, key_mentions
 from quayside.operators.skew import MAX, key_hash, lookup, profile_keys, running
 from quayside.plans.loads import open_destination
 from quayside.sinks.batches import BatchId, record_load, write_newest, write_rows
-from quayside.sources.scratch import materialise
 from quayside.sources.tables import RECORD, RECORD_KEY, read_table
 
 _ROW = ["stream_id", *RECORD]
@@ -62,13 +53,12 @@ def merge_multi_match_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     A repeated key is legal while it is new. It fails the merge if the destination holds it, or an
     earlier delivery of the stream brought it.
     """
-    deliveries = read_table(spark, data_dir, "batch_deliveries").select(*DELIVERY, sent_order().alias(TURN))
+    deliveries = read_table(spark, data_dir, "batch_deliveries")
     held, records = (
         read_table(spark, data_dir, table).where(has_key(RECORD_KEY)) for table in ("target_rows", "batch_records")
     )
-    comparison = compare(held, rows_of(deliveries, records), RECORD_KEY, drawn_from=records)
-    repeats = materialise(repeated_keys(records, RECORD_KEY, ["delivery_id"]))
-    repeated = key_mentions(narrowed(comparison, repeats)).where(F.col("batch_rows") > 1)
+    comparison = contested_deliveries(compare(held, records, RECORD_KEY), deliveries)
+    repeated = key_mentions(comparison).where(F.col("batch_rows") > 1)
     return repeated.select(
         f"{TURN}.delivery_id", "record_id", "stream_id", "batch_rows", "held_rows", "delivered_before", "would_fail"
     )

@@ -20,7 +20,7 @@ from quayside.concurrency import concurrently
 from quayside.errors import SchemaMismatch
 from quayside.functions.load_ids import empties_destination
 from quayside.modes import APPEND, COMPARING_MODES, INSERT_ONLY, TRUNCATE_INSERT, UPSERT, WRITE_MODES, check_mode
-from quayside.operators.conflicts import all_failures, change_counts, first_failures
+from quayside.operators.conflicts import all_failures, change_counts, contested_deliveries, first_failures
 from quayside.operators.conform import conform, conform_checked
 from quayside.operators.deliveries import (
     APPLIED,
@@ -28,11 +28,12 @@ from quayside.operators.deliveries import (
     FAILED,
     LEDGER_SCHEMA,
     decide_outcomes,
+    rows_in_turn,
     rows_of,
     sent_order,
     with_history,
 )
-from quayside.operators.merge import TURN, Comparison, columns_to_update, compare, narrowed, repeated_keys, upserted
+from quayside.operators.merge import TURN, Comparison, columns_to_update, compare, upserted
 from quayside.operators.skew import lookup, split_by_keys
 from quayside.sinks.batches import INSERTED_ROWS, compared_columns
 from quayside.sinks.destination import QUARANTINE, Snapshot, Transaction
@@ -114,11 +115,9 @@ class _Share:
     def own_records(self) -> DataFrame:
         return self.own(self.records)[0]
 
-    @cached_property
     def rows(self) -> DataFrame:
         """The rows of the applied deliveries, conformed, each with its turn."""
-        turns = self.applied.select(*DELIVERY, sent_order().alias(TURN))
-        return conform(rows_of(turns, self.own_records), self.schema, keep=[TURN])
+        return conform(rows_in_turn(self.applied, self.own_records), self.schema, keep=[TURN])
 
     def offered(self, names: Sequence[str]) -> DataFrame:
         """Some columns and ``delivery_id`` of at least those rows, found without a join to the deliveries."""
@@ -149,11 +148,11 @@ def _shares(outcomes: DataFrame, records: DataFrame, schema: T.StructType) -> di
 def _added_rows(transaction: Transaction, share: _Share) -> DataFrame:
     """The rows that a share adds, if its mode never changes a stored row."""
     if share.mode not in COMPARING_MODES:
-        return share.rows.drop(TURN)
+        return share.rows().drop(TURN)
     key = compared_columns(transaction, share.mode)
     offered = share.offered(key)
     held, _ = share.own(transaction.read_files(transaction.files_holding(offered, key)))
-    return INSERTED_ROWS[share.mode](compare(held, share.rows, key, drawn_from=offered))
+    return INSERTED_ROWS[share.mode](compare(held, offered, key).with_source(share.rows()))
 
 
 def _rows_to_rewrite(transaction: Transaction, shares: dict[str, _Share]) -> tuple[set[str], DataFrame]:
@@ -176,14 +175,10 @@ def _upsert(
     key = transaction.key
     offered = share.offered(key)
     held, others = share.own(stored)
-    comparison, repeats = concurrently(
-        transaction.spark,
-        lambda: compare(held, share.rows, key, drawn_from=offered),
-        lambda: transaction.stage(repeated_keys(offered, key, ["delivery_id"])),
-    )
+    comparison = compare(held, offered, key)
     settle = _skip_failures if skip_failed else _stop_at_failures
-    sound, outcomes = settle(transaction, share, narrowed(comparison, repeats), outcomes)
-    comparison = comparison._replace(source=sound.rows)
+    sound, outcomes = settle(transaction, share, contested_deliveries(comparison, share.applied), outcomes)
+    comparison = comparison.with_source(sound.rows())
     if skip_failed:
         transaction.append(change_counts(comparison), MERGE_COUNTS)
     return others.unionByName(upserted(comparison)), outcomes
