@@ -64,7 +64,8 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         values = F.call_function("approx_top_k_estimate", sketch, most_values)
         return values.cast("array<struct<key_value:string,estimated_rows:bigint>>").alias(name)
 
-    # The tasks' sketches are merged in two steps, so that no task has to take in all of them.
+    # The tasks' sketches are merged in two steps, so that no task has to take in all of them. The
+    # second has a constant key, so that an empty table gives no row instead of an empty sketch.
     sketches = [F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name) for name in names]
     return (
         read_table(spark, data_dir, "batch_records")

@@ -103,7 +103,10 @@ class Snapshot:
 
 
 class Transaction(Snapshot):
-    """Changes that are written at once but become visible together. Reads see them."""
+    """Changes that are written at once but become visible together. Reads see them.
+
+    Several threads may use it at the same time, as long as they change different tables.
+    """
 
     def __init__(self, spark: SparkSession, path: str, version: int, state: dict):
         super().__init__(spark, path, version, state)
@@ -274,10 +277,16 @@ def _file_names(rows: DataFrame) -> set[str]:
 
 def _within_range_of(keys: DataFrame) -> Column:
     """A test that all the keys pass, with its bounds as literals so that it reaches the scan."""
-    ranged = [column(field.name) for field in keys.schema if isinstance(field.dataType, _RANGED_TYPES)]
-    bounds = keys.select(*[F.array(F.min(key), F.max(key)) for key in ranged]).first() if ranged else ()
-    tests = [key.isNull() | key.between(*extremes) for key, extremes in zip(ranged, bounds)]
-    return reduce(and_, tests, F.lit(True))
+
+    def extremes(field: T.StructField) -> Column:
+        ends = [extreme(column(field.name)) for extreme in (F.min, F.max)]
+        # Text that is not valid UTF-8 would change on its way into a literal, so it sets no bound.
+        return F.array(*(map(F.try_validate_utf8, ends) if isinstance(field.dataType, T.StringType) else ends))
+
+    ranged = [field for field in keys.schema if isinstance(field.dataType, _RANGED_TYPES)]
+    found = keys.select(*map(extremes, ranged)).first() if ranged else ()
+    bounds = [(column(field.name), ends) for field, ends in zip(ranged, found) if None not in ends]
+    return reduce(and_, [key.isNull() | key.between(*ends) for key, ends in bounds], F.lit(True))
 
 
 def _check_declaration(schema: T.StructType, key: Sequence[str]) -> None:

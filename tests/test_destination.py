@@ -231,3 +231,13 @@ def test_only_files_within_the_range_of_the_keys_are_searched(spark, tmp_path, m
         assert searches[0].select("file_path").distinct().count() == 2
         with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
             assert scanned_rows(searches[0])[0] == 20
+
+
+def test_text_keys_find_their_files_whatever_their_bytes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(destination_module, "FEW_FILES", 0)
+    destination = Destination.create(spark, tmp_path / "table", "k string, v int", ["k"])
+    # Made up for the test: one key is a byte that is not valid UTF-8.
+    keys = spark.sql("SELECT explode(array('a', string(X'FF'))) AS k")
+    for number in (1, 2):
+        write_batch(destination, keys.selectExpr("k", f"{number} AS v"), UPSERT, batch(number))
+    assert_values(destination.read().select("v"), [(2,), (2,)])
