@@ -74,6 +74,8 @@ def land_deliveries(
     ledger = read_ledger(transaction)
     if transaction.has(LEDGER):
         history = transaction.stage(with_history(deliveries, ledger, resume_stopped=skip_failed))
+        if skip_failed:
+            _quarantine_earlier_failures(transaction, ledger, records)
     else:
         history = deliveries.select(*ledger.drop("outcome").columns, F.lit(True).alias("is_new"))
     outcomes = transaction.stage(decide_outcomes(history, refreshes=mode in (None, TRUNCATE_INSERT)))
@@ -205,3 +207,12 @@ def _skip_failures(
     sound = share.applied.join(failed, DELIVERY, "left_anti")
     marked = outcomes.join(failed.withColumn("failure", F.lit(FAILED)), DELIVERY, "left")
     return replace(share, applied=sound), marked.withColumn("outcome", F.coalesce("failure", "outcome"))
+
+
+def _quarantine_earlier_failures(transaction: Transaction, ledger: DataFrame, records: DataFrame) -> None:
+    """Set aside the deliveries at which streams stopped in earlier runs, now that those carry on."""
+    failed = ledger.where(F.col("outcome") == FAILED).select(*DELIVERY)
+    set_aside = transaction.read(QUARANTINE, failed.schema).select("delivery_id").distinct()
+    missing = failed.join(set_aside, "delivery_id", "left_anti")
+    if not missing.isEmpty():
+        transaction.append(rows_of(missing, records), QUARANTINE)

@@ -116,6 +116,16 @@ def test_a_stopped_stream_is_reported_with_its_failing_delivery(spark, tmp_path)
     assert_values(report.select("stream_id", "delivery_id"), [("busy", 2)])
 
 
+def test_a_stopped_stream_can_carry_on_with_its_failed_batch_quarantined_once(spark, tmp_path):
+    data_dir = write_tables(tmp_path / "in", **scripted((1, [1]), (2, [1, 1, 2]), (3, [3]))._asdict())
+    loads.upsert_load(spark, data_dir, tmp_path / "out")
+    for _ in range(2):
+        loads.upsert_skip_failed_batches(spark, data_dir, tmp_path / "out")
+        destination = Destination(spark, tmp_path / "out")
+        assert_values(destination.read().select("record_id"), [(1,), (3,)])
+        assert_values(destination.read(QUARANTINE).select("delivery_id", "record_id"), [(2, 1), (2, 1), (2, 2)])
+
+
 def assert_skips_like_the_model(spark, tmp_path, backlog):
     data_dir = write_tables(tmp_path / "in", **backlog._asdict())
     expected = land_one_by_one(backlog, everywhere(UPSERT), skip_failed=True)
