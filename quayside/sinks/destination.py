@@ -194,7 +194,7 @@ class Transaction(Snapshot):
         state = json.dumps(self._state)
         if self.version and state == self._unchanged:
             return
-        if not versions.publish_text(f"{_padded(self.version + 1)}.json", state):
+        if not versions.publish(f"{_padded(self.version + 1)}.json", state.encode()):
             self._written.remove_all()
             raise ConcurrentWrite(f"another writer changed {self.path} after version {self.version}")
         logger.info("Committed version %d of %s", self.version + 1, self.path)

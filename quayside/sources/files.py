@@ -31,12 +31,12 @@ class Folder:
         finally:
             stream.close()
 
-    def publish_text(self, name: str, text: str) -> bool:
+    def publish(self, name: str, content: bytes) -> bool:
         """Make a file appear whole. Returns false, changing nothing, if the name is taken."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.exists(self._child(name)) and self._fs.rename(draft, self._child(name)):
