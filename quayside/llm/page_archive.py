@@ -56,10 +56,10 @@ def archived_pages(spark: SparkSession, path: str) -> DataFrame:
         "record_type",
         F.col("target_uri").alias("url"),
     ]
-    responses = read_warc(spark, path).where(F.col("record_type") == "response")
+    responses = read_warc(spark, path, F.col("record_type") == "response")
     responses = materialise(responses.select(*about_page, "record_id", *_about_payload()))
     originals = responses.select("record_id", F.col("page_id").alias("refers_to"), "size", "sha1").distinct()
-    revisits = read_warc(spark, path, payloads=False).where(F.col("record_type") == "revisit")
+    revisits = read_warc(spark, path, F.col("record_type") == "revisit", payloads=False)
     revisits = revisits.select(*about_page, F.col("refers_to").alias("record_id")).join(originals, "record_id", "left")
     return responses.unionByName(revisits, allowMissingColumns=True).select(
         "page_id",

@@ -6,6 +6,9 @@ against them. A block is decoded only if its record passes, and only if the sche
 ``http_head``. A header that is absent is null. An empty folder or file has no rows, and a damaged
 file fails the read with its name.
 
+Predicates are taken only with the option ``push_filters``, because Spark 4.1 keeps one Python reader for
+all the queries on a loaded DataFrame, which would then share their filters. ``read_warc`` uses it safely.
+
 The writer takes the same columns; only ``record_type`` is needed, and unknown ones are ignored. A null
 payload is empty, and a missing id, date or digest of a response is filled in. Tasks write hidden files of
 about ``file_bytes``, and only those of the attempts that Spark accepts get their names, so a task that
@@ -27,8 +30,9 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import datasource as ds
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -76,10 +80,20 @@ def register_warc(spark: SparkSession) -> None:
     spark.dataSource.register(WarcSource)
 
 
-def read_warc(spark: SparkSession, path: str, payloads: bool = True, **options) -> DataFrame:
-    """The records of a file, or of the files under a folder. Without ``payloads``, no block is decoded."""
+def read_warc(
+    spark: SparkSession, path: str, where: Column | str | None = None, payloads: bool = True, **options
+) -> DataFrame:
+    """The records of a file, or of the files under a folder. Without ``payloads``, no block is decoded.
+
+    The predicates in ``where`` are pushed down. Later filters on the result are not, so it can be reused.
+    """
     register_warc(spark)
-    return spark.read.format("warc").schema(FULL_SCHEMA if payloads else HEADER_SCHEMA).options(**options).load(path)
+    reader = spark.read.format("warc").schema(FULL_SCHEMA if payloads else HEADER_SCHEMA).options(**options)
+    if where is None:
+        return reader.load(path)
+    # This is always true, but Spark moves no filter past one that is not deterministic.
+    barrier = F.spark_partition_id() >= 0
+    return reader.load(path, push_filters="true").where(where).where(barrier)
 
 
 def write_warc(records: DataFrame, path: str, **options) -> None:
@@ -96,7 +110,8 @@ class WarcSource(ds.DataSource):
         return FULL_SCHEMA
 
     def reader(self, schema: T.StructType) -> "WarcReader":
-        return WarcReader(self.options["path"], schema, int(self.options.get("partition_bytes", PARTITION_BYTES)))
+        reader = FilteringWarcReader if self.options.get("push_filters") == "true" else WarcReader
+        return reader(self.options["path"], schema, int(self.options.get("partition_bytes", PARTITION_BYTES)))
 
     def writer(self, schema: T.StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -110,10 +125,6 @@ class WarcReader(ds.DataSourceReader):
         self._path, self._schema, self._partition_bytes = path, to_arrow_schema(schema), partition_bytes
         self._filters: list[ds.Filter] = []
 
-    def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
-        self._filters = [condition for condition in filters if _is_on_headers(condition)]
-        return [condition for condition in filters if not _is_on_headers(condition)]
-
     def partitions(self) -> list[ds.InputPartition]:
         groups, room = [[]], self._partition_bytes
         for file in sorted(_visible_files(self._path), key=lambda file: (-file.size, file.path)):
@@ -152,6 +163,12 @@ class WarcReader(ds.DataSourceReader):
                 raise DamagedArchive(f"{path}: {error}") from error
 
 
+class FilteringWarcReader(WarcReader):
+    def pushFilters(self, filters: list[ds.Filter]) -> Iterable[ds.Filter]:
+        self._filters = [condition for condition in filters if _is_on_headers(condition)]
+        return [condition for condition in filters if not _is_on_headers(condition)]
+
+
 @dataclass
 class _Drafts(ds.WriterCommitMessage):
     names: list[str]
