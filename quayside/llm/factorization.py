@@ -1,8 +1,9 @@
-"""A second-order factorization machine (Rendle, 2010) for sets of terms, with a logistic loss.
+"""A second-order factorization machine (Rendle, 2010) for sparse vectors, with a logistic loss.
 
-The logit of a set is a bias, plus a weight for each term, plus the inner product of two terms' factors
-for each pair, divided by the size of the set. The pairs are summed in linear time, as half of the square
-of the factors' sum less the sum of their squares.
+A vector's logit is a bias, plus each value times its term's weight, plus each pair of values times the
+inner product of their terms' factors. The pairs are taken on the vector scaled to length 1, so that they
+do not outweigh all else in a long one. They are summed in linear time, as half of the square of a sum
+less the sum of the squares.
 """
 
 from dataclasses import dataclass
@@ -11,17 +12,39 @@ import numpy as np
 
 from quayside.llm.arrays import offsets_of, owners, ranges
 
-_BATCH_SETS = 64
+_BATCH_VECTORS = 64
+_LEAST_STEPS = 60
 _STEP_SIZE = 0.3
 
 
 @dataclass(frozen=True)
-class TermSets:
-    """Sets of term numbers, end to end, and the size of each."""
+class SparseVectors:
+    """The vectors' terms and values end to end, and how many each vector has."""
 
     terms: np.ndarray
+    values: np.ndarray
     sizes: np.ndarray
 
+    @classmethod
+    def joined(cls, parts: list["SparseVectors"]) -> "SparseVectors":
+        return cls(*map(np.concatenate, zip(*[(part.terms, part.values, part.sizes) for part in parts])))
+
+    def take(self, rows: np.ndarray) -> "SparseVectors":
+        places = ranges(offsets_of(self.sizes)[rows], self.sizes[rows])
+        return SparseVectors(self.terms[places], self.values[places], self.sizes[rows])
+
+    def renumbered(self, numbers: np.ndarray) -> "SparseVectors":
+        """With term t as ``numbers[t]``, or left out where that is negative."""
+        terms = numbers.take(self.terms)
+        kept = np.flatnonzero(terms >= 0)
+        return SparseVectors(terms[kept], self.values[kept], np.diff(np.searchsorted(kept, offsets_of(self.sizes))))
+
+    def totals(self, amounts: np.ndarray) -> np.ndarray:
+        """Sum, for each vector, an array whose last axis runs along the terms."""
+        sums, filled = np.zeros((*amounts.shape[:-1], len(self.sizes))), np.flatnonzero(self.sizes)
+        sums[..., filled] = np.add.reduceat(amounts, offsets_of(self.sizes)[filled], axis=-1)
+        return sums
+
 
 @dataclass
 class FactorizationMachine:
@@ -30,52 +53,47 @@ class FactorizationMachine:
     bias: float
     table: np.ndarray
 
-    def probabilities(self, sets: TermSets) -> np.ndarray:
-        return self._forward(sets)[0]
+    def probabilities(self, vectors: SparseVectors) -> np.ndarray:
+        return self._forward(vectors)[0]
 
-    def fit(self, sets: TermSets, labels: np.ndarray, scales: np.ndarray, steps: int, penalty: float, seed: int) -> None:
-        """Take steps of AdaGrad on shuffled batches.
+    def fit(
+        self, vectors: SparseVectors, labels: np.ndarray, scales: np.ndarray, penalty: float, epochs: int, seed: int
+    ) -> None:
+        """Take steps of AdaGrad on shuffled batches; few vectors get more than ``epochs`` turns.
 
         Each parameter has a normal prior about zero whose width is its entry in ``scales``, and moves in
-        steps of that scale. ``penalty`` is the weight of the prior against the loss of one set.
+        steps of that scale. ``penalty`` is the weight of the prior against the loss of one vector.
         """
-        random = np.random.default_rng(seed)
-        turns = np.concatenate([random.permutation(len(labels)) for _ in range(steps * _BATCH_SETS // len(labels) + 1)])
-        starts = offsets_of(sets.sizes)[:-1]
-        # A term meets its prior only in the sets that hold it, so there it meets a greater share of it.
-        pull = penalty * len(labels) / np.maximum(np.bincount(sets.terms, minlength=self.table.shape[1]), 1)
+        random, count = np.random.default_rng(seed), len(labels)
+        steps = max(_LEAST_STEPS, epochs * count // _BATCH_VECTORS)
+        turns = np.concatenate([random.permutation(count) for _ in range(steps * _BATCH_VECTORS // count + 1)])
+        # A term meets its prior only in the vectors that hold it, so there it meets a greater share of it.
+        pull = np.float32(penalty * count / np.maximum(np.bincount(vectors.terms, minlength=self.table.shape[1]), 1))
         squares, bias_squares = np.ones_like(self.table), 1.0
-        for rows in np.split(turns[: steps * _BATCH_SETS], steps):
-            batch = TermSets(sets.terms[ranges(starts[rows], sets.sizes[rows])], sets.sizes[rows])
-            errors, terms, counts, slopes = self._slopes(batch, labels[rows])
-            values, scale = self.table.take(terms, axis=1), scales.take(terms, axis=1)
-            slopes = slopes * scale + pull[terms] * counts * values / scale
+        for rows in np.split(turns[: steps * _BATCH_VECTORS], steps):
+            errors, terms, counts, slopes = self._slopes(vectors.take(rows), labels[rows])
+            current, scale = self.table.take(terms, axis=1), scales.take(terms, axis=1)
+            slopes = slopes * scale + pull[terms] * np.float32(counts) * current / scale
             squares[:, terms] = so_far = squares.take(terms, axis=1) + slopes**2
-            self.table[:, terms] = values - _STEP_SIZE * scale * slopes / np.sqrt(so_far)
+            self.table[:, terms] = current - _STEP_SIZE * scale * slopes / np.sqrt(so_far)
             bias_squares += errors.sum() ** 2
             self.bias -= _STEP_SIZE * errors.sum() / np.sqrt(bias_squares)
 
-    def _forward(self, sets: TermSets) -> tuple[np.ndarray, np.ndarray]:
-        """Each set's probability, and the sums of its factors."""
-        values = self.table.take(sets.terms, axis=1)
-        sums = _sum_by_set(values, sets.sizes)
-        squares = _sum_by_set(np.einsum("ft,ft->t", values[1:], values[1:])[None], sets.sizes)[0]
-        pairs = ((sums[1:] ** 2).sum(axis=0) - squares) / 2
-        return (1 + np.tanh((self.bias + sums[0] + pairs / np.maximum(sets.sizes, 1)) / 2)) / 2, sums[1:]
-
-    def _slopes(self, sets: TermSets, labels: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each set's error; and the terms that occur, how often, and the loss's gradient in their columns."""
-        probabilities, sums = self._forward(sets)
-        errors, owner = probabilities - labels, owners(sets.sizes)
-        terms, place, counts = np.unique(sets.terms, return_inverse=True, return_counts=True)
-        per_pair = errors / np.maximum(sets.sizes, 1)
-        own, *slopes = (np.bincount(place, row[owner], len(terms)) for row in [per_pair, errors, *(per_pair * sums)])
-        slopes = np.array(slopes, np.float32)
-        slopes[1:] -= own * self.table[1:].take(terms, axis=1)
+    def _forward(self, vectors: SparseVectors) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each vector's probability, the weighted sums of its factors, and its squared length."""
+        parts = self.table.take(vectors.terms, axis=1) * vectors.values
+        sums, squares = vectors.totals(parts), vectors.totals(np.einsum("ft,ft->t", parts[1:], parts[1:]))
+        lengths = np.where(vectors.sizes > 0, vectors.totals(vectors.values**2), 1)
+        logits = self.bias + sums[0] + ((sums[1:] ** 2).sum(axis=0) - squares) / (2 * lengths)
+        return (1 + np.tanh(logits / 2)) / 2, sums[1:], lengths
+
+    def _slopes(self, vectors: SparseVectors, labels: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each vector's error; and the terms that occur, how often, and the loss's gradient in their columns."""
+        probabilities, sums, lengths = self._forward(vectors)
+        errors, owner = probabilities - labels, owners(vectors.sizes)
+        terms, place, counts = np.unique(vectors.terms, return_inverse=True, return_counts=True)
+        by_vector = [errors, *(sums * errors / lengths)]
+        slopes = np.float32([np.bincount(place, row[owner] * vectors.values) for row in by_vector])
+        with_itself = np.bincount(place, (errors / lengths)[owner] * vectors.values**2)
+        slopes[1:] -= np.float32(with_itself) * self.table[1:].take(terms, axis=1)
         return errors, terms, counts, slopes
-
-
-def _sum_by_set(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    sums, filled = np.zeros((len(values), len(sizes))), np.flatnonzero(sizes)
-    sums[:, filled] = np.add.reduceat(values, offsets_of(sizes)[filled], axis=1)
-    return sums

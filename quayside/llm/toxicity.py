@@ -1,38 +1,34 @@
 """Toxicity scores, by a factorization machine over hashed terms.
 
-A text is the set of its terms: its lower-cased words of letters, marks and digits, and their stems of five
-and seven characters, hashed into 2 ** 22 buckets. Besides a weight, each term has factors, whose products
-score pairs of terms. So the model can learn that an insult beside a group's name is toxic while neither
-is alone, which weights that only add cannot express.
+Besides a weight, each term has factors, whose products score pairs of terms. So the model can learn that
+an insult beside a group's name is toxic while neither is alone, which weights that only add cannot express.
 
 Training takes a bounded sample of the labelled documents. Spark counts their terms, and deals them into
-portions; in each round, every portion improves the same model, and the results are averaged.
+portions; in each pass, every portion improves the same model, and the results are averaged.
 
 Every text is scored whole, however long. A null or empty one gets the score of the bias alone. Labels that
-are null or name no document teach nothing, a document with both labels is toxic, and copies of a text
-count once. With no labels every score is 0.5. No other column is read, and no rows give no rows.
+are null or name no document teach nothing, a text with both labels is toxic, and copies of a text count
+once. With no labels every score is 0.5. Only ``text`` enters a score, and no rows give no rows.
 """
 
-import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import SPACE, blocks, folded_characters, offsets_of, owners, scramble, strings_of, tally
-from quayside.llm.factorization import FactorizationMachine, TermSets
+from quayside.llm.arrays import blocks, offsets_of
+from quayside.llm.factorization import FactorizationMachine, SparseVectors
+from quayside.llm.terms import BUCKETS, hashed_terms
 from quayside.llm.workers import ship_package
 from quayside.sources.scratch import materialise
 
 TOXIC_SCORE = 0.7
 
-_BUCKET_BITS = 22
-_STEMS = (5, 7)
-_RADIX = 0x9E3779B97F4A7C15
+# How much the prior counts beside the losses of all examples.
+_PRIOR_WEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -40,16 +36,15 @@ class Training:
     """At most ``most_examples`` labelled documents are used, chosen by a hash of their ids.
 
     The model has the ``most_terms`` most frequent terms, which bounds what is collected and broadcast.
-    A task holds about ``portion`` examples, and goes through them ``epochs`` times in each of the ``rounds``.
+    A task holds about ``portion`` examples, and goes through them ``epochs`` times in each of the ``passes``.
     """
 
-    most_examples: int = 50_000
+    most_examples: int = 30_000
     most_terms: int = 1 << 16
     factors: int = 8
-    portion: int = 4096
-    rounds: int = 3
+    portion: int = 2048
+    passes: int = 3
     epochs: int = 2
-    least_steps: int = 60
 
 
 @dataclass(frozen=True)
@@ -59,6 +54,12 @@ class ToxicityModel:
     buckets: np.ndarray
     machine: FactorizationMachine
 
+    def term_numbers(self) -> np.ndarray:
+        """The term of each bucket, or -1."""
+        numbers = np.full(BUCKETS, -1, np.int32)
+        numbers[self.buckets] = np.arange(len(self.buckets))
+        return numbers
+
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """``labels`` has ``doc_id`` and ``toxic``, which is 0 or 1."""
@@ -66,20 +67,20 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
     examples = _examples(docs, labels, training.most_examples)
     count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     terms = (
-        examples.mapInArrow(_count_terms, "bucket long, texts long, toxic long")
+        examples.mapInArrow(_count_terms, "bucket long, texts float, overall float, toxic float")
         .groupBy("bucket")
-        .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
+        .agg(*[F.sum(name).alias(name) for name in ("texts", "overall", "toxic")])
         .where(F.col("texts") > 1)
         .orderBy(F.desc("texts"), "bucket")
         .limit(training.most_terms)
         .toArrow()
     )
-    scales = _prior_scales(terms["toxic"].to_numpy(), terms["texts"].to_numpy(), toxic, count, training.factors)
+    scales = _prior_scales(terms["toxic"].to_numpy(), terms["overall"].to_numpy(), toxic, count, training.factors)
     table = scales * np.random.default_rng(0).normal(0, 0.1, scales.shape).astype(np.float32)
     table[0] = 0
     bias = float(np.log((toxic + 1) / (count - toxic + 1)))
     model = ToxicityModel(terms["bucket"].to_numpy(), FactorizationMachine(bias, table))
-    for seed in range(training.rounds if terms.num_rows else 0):
+    for seed in range(training.passes if terms.num_rows else 0):
         model = _improved(model, scales, examples, count, training, seed)
     return model
 
@@ -91,107 +92,69 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     @F.arrow_udf("double")
     def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        numbers = _term_numbers(shared.value.buckets)
+        machine, numbers = shared.value.machine, shared.value.term_numbers()
         for texts in batches:
             scores = np.zeros(len(texts))
             for block in blocks(texts):
-                scores[block] = shared.value.machine.probabilities(_known(_hashed_terms(texts[block]), numbers))
+                scores[block] = machine.probabilities(hashed_terms(texts[block]).renumbered(numbers))
             yield pa.array(scores)
 
     return docs.withColumn("toxicity", toxicity("text"))
 
 
 def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """A stored table of distinct ``terms``, with their ``digest`` and ``label``."""
+    """A stored table of ``digest``, ``label`` and distinct ``text``. Texts take less room than their vectors."""
     labelled = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("label")).dropna()
     labelled = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
     sample = labelled.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(most)
-
-    @F.arrow_udf("array<int>")
-    def hashed_terms(texts: pa.Array) -> pa.Array:
-        sets = (_hashed_terms(texts[block]) for block in blocks(texts))
-        return pa.concat_arrays([pa.ListArray.from_arrays(offsets_of(some.sizes), some.terms) for some in sets])
-
-    texts = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
-    distinct = texts.groupBy(F.xxhash64("text").alias("digest")).agg(F.max("label"), F.first("text"))
-    distinct = distinct.toDF("digest", "label", "text")
-    return materialise(distinct.select("digest", "label", hashed_terms("text").alias("terms")))
+    by_text = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy(F.xxhash64("text"))
+    return materialise(by_text.agg(F.max("label"), F.first("text")).toDF("digest", "label", "text"))
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    texts, toxic = np.zeros((2, 1 << _BUCKET_BITS), np.int32)
-    for batch in batches:
-        for totals, rows in ((texts, batch), (toxic, batch.filter(pc.equal(batch["label"], 1)))):
-            buckets, counts = tally(rows["terms"].flatten().to_numpy().copy())
-            totals[buckets] += counts
-    used = np.flatnonzero(texts)
-    yield pa.record_batch({"bucket": used, "texts": texts[used].astype(int), "toxic": toxic[used].astype(int)})
-
-
-def _prior_scales(toxic_with: np.ndarray, texts_with: np.ndarray, toxic: int, texts: int, factors: int) -> np.ndarray:
+    """For each bucket, the texts that have it, and the sums of its values in all of them and in the toxic ones."""
+    texts, overall, toxic = np.zeros((3, BUCKETS), np.float32)
+    for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
+        vectors = hashed_terms(rows["text"])
+        in_toxic = np.repeat(rows["label"].to_numpy() == 1, vectors.sizes)
+        np.add.at(texts, vectors.terms, np.float32(1))
+        np.add.at(overall, vectors.terms, vectors.values)
+        np.add.at(toxic, vectors.terms[in_toxic], vectors.values[in_toxic])
+    used = np.flatnonzero(texts > 0)
+    yield pa.record_batch({"bucket": used, "texts": texts[used], "overall": overall[used], "toxic": toxic[used]})
+
+
+def _prior_scales(in_toxic: np.ndarray, overall: np.ndarray, toxic: int, texts: int, factors: int) -> np.ndarray:
     """How far each parameter is expected to lie from zero.
 
-    Few of very many terms matter, so a term gets room by its log odds ratio, less what chance explains.
-    All keep a little, for the sake of terms that matter only in pairs.
+    Few of very many terms matter alone, so a weight gets room by its term's log odds ratio, less two
+    standard errors. Factors have room in any case, since a term may matter only in pairs.
     """
-    clean_with = texts_with - toxic_with
-    cells = np.array([toxic_with, texts - toxic - clean_with, clean_with, toxic - toxic_with]) + 0.5
+    in_clean = overall - in_toxic
+    cells = np.maximum([in_toxic, texts - toxic - in_clean, in_clean, toxic - in_toxic], 0) + 0.5
     log_odds = np.log(cells[0] * cells[1] / (cells[2] * cells[3]))
     evidence = np.maximum(np.abs(log_odds) - 2 * np.sqrt((1 / cells).sum(axis=0)), 0)
-    return np.array([0.01 + evidence] + [0.1 + evidence] * factors, np.float32)
+    return np.array([0.01 + 5 * evidence] + [1 + evidence] * factors, np.float32)
 
 
 def _improved(
     model: ToxicityModel, scales: np.ndarray, examples: DataFrame, count: int, training: Training, seed: int
 ) -> ToxicityModel:
-    """One round. At most ``most_examples`` / ``portion`` + 1 models come back, to be averaged."""
+    """One pass. At most ``most_examples`` / ``portion`` + 1 models come back, to be averaged."""
     shared = examples.sparkSession.sparkContext.broadcast((model, scales))
 
-    def fit(portion: pa.Table) -> pa.Table:
+    def fit(rows: pa.Table) -> pa.Table:
         start, scales = shared.value
-        portion = portion.sort_by("digest")
-        terms = portion["terms"].combine_chunks()
-        sets = TermSets(terms.flatten().to_numpy(), terms.value_lengths().to_numpy())
+        rows, numbers = rows.sort_by("digest"), start.term_numbers()
+        texts, labels = rows["text"].combine_chunks(), rows["label"].to_numpy()
+        vectors = SparseVectors.joined([hashed_terms(texts[block]).renumbered(numbers) for block in blocks(texts)])
         machine = FactorizationMachine(start.machine.bias, start.machine.table.copy())
-        steps = max(training.least_steps, training.epochs * portion.num_rows // 64)
-        machine.fit(_known(sets, _term_numbers(start.buckets)), portion["label"].to_numpy(), scales, steps, 0.1 / count, seed)
-        return pa.table({"share": [portion.num_rows / count], "bias": [machine.bias], "table": [machine.table.tobytes()]})
+        machine.fit(vectors, labels, scales, _PRIOR_WEIGHT / count, training.epochs, seed)
+        return pa.table({"share": [len(labels) / count], "bias": [machine.bias], "table": [machine.table.tobytes()]})
 
     portions = min(count, training.most_examples) // training.portion + 1
     dealt = examples.withColumn("portion", F.pmod(F.xxhash64("digest", F.lit(seed)), F.lit(portions)))
-    fitted = dealt.groupBy("portion").applyInArrow(fit, "share double, bias double, table binary").collect()
+    fitted = sorted(dealt.groupBy("portion").applyInArrow(fit, "share double, bias double, table binary").collect())
     shared.destroy()
     table = sum(row.share * np.frombuffer(row.table, np.float32) for row in fitted).reshape(scales.shape)
     return ToxicityModel(model.buckets, FactorizationMachine(sum(row.share * row.bias for row in fitted), table))
-
-
-def _hashed_terms(texts: pa.Array) -> TermSets:
-    """The distinct buckets of each text. With polynomial hashes of all prefixes, any word or stem costs the same."""
-    codes, offsets = folded_characters(strings_of(texts), lambda character: unicodedata.category(character)[0] in "LMN")
-    starts, ends = (np.flatnonzero(np.diff(codes != SPACE)) + 1).reshape(-1, 2).T
-    powers, inverses = (np.cumprod(np.full(len(codes), pow(_RADIX, way, 1 << 64), np.uint64)) for way in (1, -1))
-    prefixes = np.cumsum(codes.view(np.uint64) * powers)
-    text = owners(np.diff(np.searchsorted(starts, offsets))) << _BUCKET_BITS
-
-    def tagged(words: np.ndarray | slice, stops: np.ndarray) -> np.ndarray:
-        hashes = (prefixes[stops - 1] - prefixes[starts[words] - 1]) * inverses[starts[words]]
-        return text[words] | (scramble(hashes) >> (64 - _BUCKET_BITS)).view(np.int64)
-
-    longer = {stem: np.flatnonzero(ends - starts > stem) for stem in _STEMS}
-    stems = [tagged(words, starts[words] + stem) for stem, words in longer.items()]
-    found, _ = tally(np.concatenate([tagged(slice(None), ends), *stems]))
-    buckets = (found & (1 << _BUCKET_BITS) - 1).astype(np.int32)
-    return TermSets(buckets, np.bincount(found >> _BUCKET_BITS, minlength=len(texts)))
-
-
-def _term_numbers(buckets: np.ndarray) -> np.ndarray:
-    numbers = np.full(1 << _BUCKET_BITS, -1, np.int32)
-    numbers[buckets] = np.arange(len(buckets))
-    return numbers
-
-
-def _known(sets: TermSets, numbers: np.ndarray) -> TermSets:
-    """Sets of buckets as sets of the model's terms."""
-    terms = numbers[sets.terms]
-    known = np.flatnonzero(terms >= 0)
-    return TermSets(terms[known], np.diff(np.searchsorted(known, offsets_of(sets.sizes))))
