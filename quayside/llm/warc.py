@@ -56,7 +56,8 @@ FULL_SCHEMA = f"{HEADER_SCHEMA}, http_head binary, payload binary"
 PARTITION_BYTES = 16 << 20
 FILE_BYTES = 128 << 20
 
-_BATCH_BYTES = 4 << 20
+_WRITTEN_AT_ONCE = 64
+_BATCH_BYTES = 1 << 20
 _BATCH_RECORDS = 4096
 _COMPARISONS: dict[type[ds.Filter], Callable] = {
     ds.EqualTo: operator.eq,
@@ -182,7 +183,9 @@ class WarcWriter(ds.DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
         now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-        members = (self._member(row, now) for batch in iterator for row in batch.to_pylist())
+        # Only a few rows at a time become Python objects, so that a batch is never held twice.
+        some = (batch[start : start + _WRITTEN_AT_ONCE] for batch in iterator for start in range(0, len(batch), _WRITTEN_AT_ONCE))
+        members = (self._member(row, now) for rows in some for row in rows.to_pylist())
         names = []
         for first in members:
             names.append(f"{uuid.uuid4().hex}.warc.gz")
