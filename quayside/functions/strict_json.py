@@ -8,7 +8,7 @@ constant stack space however long the text is.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.text import bind, folded, matches, occurrences, translated
+from quayside.functions.text import balanced, bind, matches, translated
 
 _SPACE = r"[ \t\n\r]*+"
 _STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
@@ -16,7 +16,9 @@ _BARE_VALUE = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?|true|false|null"
 
 # A text's outline has \x01 for each string and \x02 for each other complete value.
 _VALUE = r"[\x01\x02]"
-_FLAT_CONTAINER = rf"\[(?:{_VALUE}(?:,{_VALUE})*+)?\]|\{{(?:\x01:{_VALUE}(?:,\x01:{_VALUE})*+)?\}}"
+# Which token may follow which is regular; only the matching of brackets is not.
+_ITEM = rf"(?:\[(?!\])|\{{\x01:)*+(?:{_VALUE}|\[\]|\{{\}})[\]}}]*+"
+_TOKEN_ORDER = rf"{_ITEM}(?:,(?:\x01:)?+{_ITEM})*+"
 
 _KIND_BY_FIRST_CHARACTER = {
     "{": "object",
@@ -32,8 +34,13 @@ def is_json(text: Column) -> Column:
     """Whether the whole text is one JSON value, at any depth of nesting."""
     outline = F.regexp_replace(text, _STRING, "\x01")
     outline = F.translate(F.regexp_replace(outline, _BARE_VALUE, "\x02"), " \t\n\r", "")
-    core = bind(outline, lambda rest: folded(rest, _FLAT_CONTAINER, "\x02", occurrences(rest, "[{")))
-    return ~text.rlike(_VALUE) & F.coalesce(core.isin("\x01", "\x02"), F.lit(False))
+
+    def is_grammatical(tokens: Column) -> Column:
+        # A comma closes and reopens its container, so it matches only within one of the right kind.
+        reopened = F.replace(F.replace(tokens, F.lit(",\x01:"), F.lit("}{")), F.lit(","), F.lit("]["))
+        return matches(tokens, _TOKEN_ORDER) & balanced(reopened, "[{", "]}")
+
+    return ~text.rlike(_VALUE) & bind(outline, is_grammatical)
 
 
 def json_kind(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """Small building blocks for expressions over text."""
 
+import re
 from collections.abc import Callable, Mapping
 from functools import cache
 
@@ -36,18 +37,29 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
-def folded(text: Column, pattern: str, replacement: str, times: Column) -> Column:
-    """Apply a replacement to its own result, which peels nested brackets from the inside.
+def balanced(text: Column, openers: str, closers: str) -> Column:
+    """Whether the brackets in a text nest properly, in O(n log n) at any depth. Other characters do not count.
 
-    The aim is one character or none. Text that stops shrinking before that gives null at once, and
-    is not searched again for the remaining times.
+    A bracket's depth follows from its place and its rank among the openers or the closers. At each depth
+    the two alternate, so sorting both by depth and place pairs each opener with its closer.
     """
-
-    def step(rest: Column, _: Column) -> Column:
-        peeled = F.regexp_replace(rest, pattern, replacement)
-        return F.when(F.octet_length(rest) <= 1, rest).when(rest.rlike(pattern), peeled)
-
-    return F.aggregate(F.array_repeat(F.lit(0), times), text, step)
+    brackets = F.regexp_replace(text, f"[^{re.escape(openers + closers)}]+", "")
+    # Shallow texts, which are nearly all, need no more than this.
+    for _ in range(3):
+        brackets = F.regexp_replace(brackets, "|".join(re.escape(a + b) for a, b in zip(openers, closers)), "")
+
+    def by_depth(marks: Column, kinds: str, depth: Callable[[Column, Column], Column]) -> Column:
+        placed = F.transform(marks, lambda mark, at: F.struct(at.alias("at"), F.instr(F.lit(kinds), mark).alias("kind")))
+        own = F.filter(placed, lambda one: one["kind"] > 0)
+        return F.sort_array(F.transform(own, lambda one, rank: F.array(depth(one["at"], rank), one["at"], one["kind"])))
+
+    def paired(marks: Column) -> Column:
+        opening = by_depth(marks, openers, lambda at, rank: 2 * rank - at)
+        closing = by_depth(marks, closers, lambda at, rank: at - 2 * rank - 1)
+        pairs = F.zip_with(opening, closing, lambda left, right: (right[0] >= 0) & (left[2] == right[2]))
+        return F.forall(pairs, lambda fits: fits.eqNullSafe(True))
+
+    return bind(brackets, lambda rest: F.coalesce((rest == "") | bind(F.split(rest, ""), paired), F.lit(False)))
 
 
 def quote(name: Column) -> Column:

@@ -7,7 +7,7 @@ catalog of any size is checked without a shuffle.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quayside.functions.text import bind, folded, matches, occurrences
+from quayside.functions.text import balanced, bind, matches, occurrences
 
 LISTS = ("List", "LargeList", "FixedSizeList")
 CONTAINERS = ("Struct", "Map", *LISTS)
@@ -103,5 +103,4 @@ def _arguments(inside: Column) -> Column:
 
 
 def _balanced(text: Column) -> Column:
-    brackets = F.regexp_replace(text, r"[^<>()]+", "")
-    return folded(brackets, r"<>|\(\)", "", occurrences(text, "<(")).eqNullSafe("")
+    return balanced(text, "<(", ">)")

@@ -2,6 +2,7 @@ import base64
 import json
 import logging
 import math
+import time
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -221,6 +222,22 @@ def test_random_text_is_judged_as_python_does(spark, pieces):
     assert values_of(judged) == [(text, strict_kind(text)) for text in texts]
 
 
+def test_any_depth_is_judged_rightly_within_seconds(spark):
+    depth = 100_000
+    kinds = {
+        "[" * depth + "]" * depth: "array",
+        '{"a":[1,' * depth + "2" + '],"b":3}' * depth: "object",
+        "[" * depth + "]" * (depth - 1) + "}": "invalid",
+        "[" * depth + '1,"a":2' + "]" * depth: "invalid",
+        '{"a":' * depth + "1,2" + "}" * depth: "invalid",
+        "[" * depth + "]" * depth + ",[]": "invalid",
+    }
+    started = time.monotonic()
+    judged = frame(spark, "text string", [(text,) for text in kinds]).select(json_kind(F.col("text")).alias("kind"))
+    assert [kind for (kind,) in values_of(judged)] == list(kinds.values())
+    assert time.monotonic() - started < 30
+
+
 def test_only_strict_arrays_of_text_are_read_back(spark):
     readable = {' [ "a\\u00e9\\n" , null, "null" ] ': ["aé\n", None, "null"], "[]": []}
     others = dict.fromkeys(["[1]", "['a']", '["a",]', '["a"] x', '[["a"]]', '"a"', "null", "", None])
