@@ -2,6 +2,9 @@
 
 Spark's own casts read 'yes' as true and '2026' as a date, cut fractions off integers, and depend on
 the session's time zone and ANSI mode. These accept one spelling per type and none of that.
+
+Only fractions are rounded: half up to a decimal's scale, or to the nearest float. An integer column's
+value that a float cannot hold exactly is refused, and so is a number that is too small for the float.
 """
 
 import re
@@ -85,7 +88,8 @@ def _parse(value: Column, target: T.DataType) -> Column:
     if isinstance(target, FLOAT_TYPES):
         number = text.try_cast(target)
         spelt_out = matches(text, rf"{_NUMBER}(?:[eE][+-]?\d+)?")
-        return F.when(spelt_out, finite(number).cast(target)).when(matches(text, _NON_FINITE), number)
+        vanishes = (number == 0) & text.rlike(r"\A[^eE]*[1-9]")
+        return F.when(spelt_out & ~vanishes, finite(number).cast(target)).when(matches(text, _NON_FINITE), number)
     spelling = next(pattern for family, pattern in _SPELLINGS if isinstance(target, family))
     return F.when(matches(text, spelling), text.try_cast(target))
 
@@ -97,8 +101,10 @@ def _number(value: Column, source: T.DataType, target: T.DataType) -> Column:
         return F.when((cast == value) & (value < 2.0**63), cast)
     if isinstance(target, T.IntegralType) and isinstance(source, T.DecimalType):
         return F.when(value % 1 == 0, cast)
+    if isinstance(target, FLOAT_TYPES) and isinstance(source, T.IntegralType):
+        return F.when((cast.try_cast("bigint") == value) & (cast < 2.0**63), cast)
     if isinstance(target, T.FloatType):
-        return F.when(finite(cast).isNull() == finite(value).isNull(), cast)
+        return F.when((finite(cast).isNull() == finite(value).isNull()) & ((cast != 0) | (value == 0)), cast)
     return cast
 
 

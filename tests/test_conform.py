@@ -45,6 +45,8 @@ CASTS = [
     ("decimal(20,0)", "UInt64", {Decimal(2**63 - 1): 2**63 - 1, Decimal(2**63): None}),
     ("decimal(9,1)", "Int32", {Decimal("2.0"): 2, Decimal("2.5"): None}),
     ("double", "Int64", {2.0: 2, 2.5: None, 2.0**63: None, float("inf"): None}),
+    ("bigint", "Float64", {2**53: 2.0**53, 2**53 + 1: None, 2**62: 2.0**62, 2**63 - 1: None}),
+    ("string", "Float64", {"1e-999": None, "0e-999": 0.0, "0.1": 0.1}),
     ("double", "Float16", {65504.0: 65504.0, 7e4: None}),
     ("timestamp", "Date32", {at(0): date(2026, 3, 1)}),
     ("date", "Timestamp(SECOND, UTC)", {date(2026, 3, 8): datetime(2026, 3, 8, tzinfo=UTC)}),
@@ -63,6 +65,11 @@ def test_casts(spark, source, canonical, outcomes, ansi):
     assert [row["problems"] is not None for row in checked] == [cast is None for cast in outcomes.values()] + [False]
 
 
+def test_a_number_too_small_for_a_float_is_refused(spark):
+    checked = conform_checked(frame(spark, "v double", [(1e-60,), (0.0,), (0.5,)]), T.StructType.fromDDL("v float"))
+    assert values_of(checked.selectExpr("v", "problems[0].problem")) == [(None, "invalid"), (0.0, None), (0.5, None)]
+
+
 def test_columns_are_matched_by_name(spark):
     rows = frame(spark, "extra int, b array<int>, a smallint", [(0, [1, None], 2)])
     conformed = conform(rows, T.StructType.fromDDL("a bigint not null, b string, c date"))
