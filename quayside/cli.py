@@ -16,9 +16,13 @@ from quayside.session import build_session
 from quayside.sinks.batches import BatchId, write_batch
 from quayside.sinks.destination import ROWS, Destination
 from quayside.sinks.upkeep import compact_all, superseded_files
+from quayside.sources.files import literal_glob
 
 Job = Callable[..., DataFrame]
 
+# The exit status that sysexits.h gives a failure that may pass.
+TEMPORARY_FAILURE = 75
+
 
 class UsageError(Exception):
     """The arguments ask for something that does not exist."""
@@ -32,7 +36,7 @@ def jobs() -> dict[str, Job]:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Exits with 2 for a mistake in the arguments, and with 1 if a load is refused."""
+    """Exits with 2 for a mistake in the arguments, with 1 if a load is refused, and with 75 if it may be retried."""
     parser = _parser()
     arguments = parser.parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
@@ -42,7 +46,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     except UsageError as error:
         parser.error(str(error))
     except LandingError as error:
-        parser.exit(1, f"{type(error).__name__}: {error}\n")
+        parser.exit(1 if error.permanent else TEMPORARY_FAILURE, f"{type(error).__name__}: {error}\n")
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -68,7 +72,16 @@ def _run(arguments: argparse.Namespace) -> None:
 
 def _create(arguments: argparse.Namespace) -> None:
     """Create a destination, unless one like it is already there."""
-    Destination.create(_session(arguments), arguments.destination, arguments.schema, arguments.key, arguments.existing)
+    if not arguments.schema and not arguments.existing:
+        raise UsageError("give --schema, or an --existing table to take it from")
+    spark = _session(arguments)
+    schema = arguments.schema or spark.read.parquet(literal_glob(arguments.existing)).schema
+    Destination.create(spark, arguments.destination, schema, arguments.key, arguments.existing)
+
+
+def _publish(arguments: argparse.Namespace) -> None:
+    """Show a destination's rows as a view in Spark's catalog, which follows every commit."""
+    _destination(arguments).publish(arguments.view)
 
 
 def _load(arguments: argparse.Namespace) -> None:
@@ -123,7 +136,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--set", type=_pair, action="append", default=[], help="a job's own parameter, as name=value")
 
     create = command("create", _create, destination)
-    create.add_argument("--schema", required=True, help="the columns, such as 'id bigint not null, tags string'")
+    create.add_argument("--schema", help="the columns, such as 'id bigint not null, tags string'")
     create.add_argument("--key", nargs="+", default=[], help="the columns that merges match on")
     create.add_argument("--existing", help="a Parquet table whose rows the destination starts with")
 
@@ -142,6 +155,7 @@ def _parser() -> argparse.ArgumentParser:
     show.add_argument("--table", default=ROWS)
     show.add_argument("--version", type=int, help="an earlier version than the current one")
 
+    command("publish", _publish, destination).add_argument("view")
     command("compact", _compact, destination)
     superseded = command("superseded", _superseded, destination, result)
     superseded.add_argument("--keep", type=int, default=1, help="how many of the last versions must stay readable")

@@ -1,8 +1,23 @@
-"""Failures that a job raises before it changes a destination."""
+"""Failures of a load. None of them leaves a destination changed, and each says whether a retry can help."""
+
+import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from time import sleep
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import AnalysisException, PySparkException
+
+logger = logging.getLogger(__name__)
+
+# SQLSTATE classes: a data exception, a violated constraint, and an error that the query itself raised.
+_FAULTS_IN_DATA = ("22", "23", "P0")
 
 
 class LandingError(Exception):
-    """Base class of this library's failures."""
+    """Base class of this library's failures. A ``permanent`` one would only happen again."""
+
+    permanent = True
 
 
 class UnloadableType(LandingError):
@@ -13,6 +28,10 @@ class SchemaMismatch(LandingError):
     """Rows or settings do not fit the declared schema."""
 
 
+class BadValue(LandingError):
+    """A value cannot be cast, is missing, or is a map key that JSON cannot hold."""
+
+
 class MissingDestination(LandingError):
     """The destination was never created. Loads do not create one from their data."""
 
@@ -21,5 +40,36 @@ class AmbiguousMerge(LandingError):
     """Several rows of one batch would update the same destination row."""
 
 
-class ConcurrentWrite(LandingError):
-    """Another writer committed first. Nothing was changed, and the load may be run again."""
+class RetryableFailure(LandingError):
+    """Storage, memory or the cluster failed, and may recover."""
+
+    permanent = False
+
+
+class ConcurrentWrite(RetryableFailure):
+    """Another writer committed first."""
+
+
+@contextmanager
+def classified_failures() -> Iterator[None]:
+    """Raise the failures of Spark and of the system as ``LandingError``. What is not known to be hopeless is retryable."""
+    try:
+        yield
+    except (PySparkException, Py4JJavaError, OSError, MemoryError) as error:
+        summary = str(getattr(error, "java_exception", error)).partition("\n")[0] or type(error).__name__
+        if isinstance(error, PySparkException) and (error.getSqlState() or "").startswith(_FAULTS_IN_DATA):
+            raise BadValue(summary) from error
+        if isinstance(error, (AnalysisException, TypeError, ValueError)):
+            raise LandingError(summary) from error
+        raise RetryableFailure(summary) from error
+
+
+def with_retries[Result](load: Callable[[], Result], attempts: int = 3, first_pause: float = 1.0) -> Result:
+    """Run a load until it succeeds, fails for good, or has used its attempts. The pause, in seconds, doubles."""
+    for retry in range(attempts - 1):
+        try:
+            return classified_failures()(load)()
+        except RetryableFailure as failure:
+            logger.warning("Attempt %d of %d failed: %s", retry + 1, attempts, failure)
+            sleep(first_pause * 2**retry)
+    return classified_failures()(load)()

@@ -88,6 +88,27 @@ def has_unusable_key(value: Column, field: T.StructField) -> Column:
     return F.coalesce(found, F.lit(False))
 
 
+def first_key_problem(value: Column, field: T.StructField) -> Column:
+    """Why ``json_text`` would fail on this cell, or null if it would not.
+
+    For a map column, that is what is wrong with its first bad entry: 'null_key', 'nonfinite_key' or
+    'repeated_key'. For a map further down it is 'unusable_key'.
+    """
+    problem = F.lit("unusable_key")
+    if field.metadata.get(MAP_ENTRIES) or isinstance(field.dataType, T.MapType):
+        stored = value["key"] if field.metadata.get(MAP_ENTRIES) else F.map_keys(value)
+
+        def of_first_bad(texts: Column) -> Column:
+            # Until the first bad key, the keys are the same as the distinct usable ones.
+            agree = F.zip_with(texts, F.array_distinct(F.array_compact(texts)), lambda key, usable: key == usable)
+            place = (F.array_position(F.transform(agree, lambda same: same.eqNullSafe(True)), False) - 1).cast("int")
+            kind = F.when(F.get(stored, place).isNull(), "null_key").when(F.get(texts, place).isNull(), "nonfinite_key")
+            return F.when(place >= 0, kind.otherwise("repeated_key"))
+
+        problem = F.coalesce(bind(object_keys(value, field), of_first_bad), problem)
+    return F.when(has_unusable_key(value, field), problem)
+
+
 def finite(number: Column) -> Column:
     """A float widened to 64 bits, with NaN and the infinities as null."""
     # Spark sorts NaN above infinity, so one comparison rules out all three.

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import non_empty, quote
 from quayside.functions.type_map import refusal, to_canonical, to_native
+from quayside.functions.type_tree import is_nested, leaves
 from quayside.modes import STREAM_MODES
 from quayside.operators.skew import lookup
 from quayside.sources.tables import ADDRESS
@@ -57,6 +58,30 @@ def with_native_type(declared: DataFrame) -> DataFrame:
     return typed.withColumn("error", F.when(F.col("native_type").isNull(), refusal(canonical)))
 
 
+def with_faults(declared: DataFrame) -> DataFrame:
+    """Like ``with_native_type``, but nested types are walked to their leaves.
+
+    ``error`` may then also be 'malformed' or 'rejected', and ``failed_path`` leads to the first fault.
+    ``degraded_paths`` lead to the leaves that land as plain text. Each distinct type is walked once.
+    """
+    canonical = F.trim("canonical_type")
+
+    def found(*verdicts: str) -> Column:
+        return F.filter("leaves", lambda leaf: leaf["verdict"].isin(*verdicts))
+
+    nested = declared.where(is_nested(canonical)).select("canonical_type").distinct()
+    walked = nested.withColumn("leaves", leaves(F.lit(""), canonical)).select(
+        "canonical_type", F.get(found("malformed", "rejected"), 0).alias("leaf"), found("degraded")["path"].alias("steps")
+    )
+    name, error = F.col("column_name"), F.col("error")
+    findings = {
+        "error": F.coalesce(error, "leaf.verdict"),
+        "failed_path": F.when(error.isNotNull(), name).otherwise(F.concat(name, "leaf.path")),
+        "degraded_paths": F.coalesce(F.transform("steps", lambda steps: F.concat(name, steps)), F.array()),
+    }
+    return lookup(with_native_type(declared), walked, ["canonical_type"]).withColumns(findings).drop("leaf", "steps")
+
+
 def describe_tables(tables: DataFrame, columns: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per table, with ``columns`` (name, canonical type, nullable) and ``primary_key``.
 
@@ -79,12 +104,15 @@ def describe_tables(tables: DataFrame, columns: DataFrame, keys: DataFrame) -> D
     return described.withColumns({name: F.coalesce(name, F.array()) for name in ("columns", "primary_key")})
 
 
-def define_tables(declared: DataFrame) -> DataFrame:
-    """One row per declared table: the parts of its CREATE TABLE, or the first column that fails."""
+def define_tables(typed: DataFrame) -> DataFrame:
+    """One row per declared table: the parts of its CREATE TABLE, or the first column that fails.
+
+    The columns come from ``with_native_type`` or ``with_faults``.
+    """
     name = quote(F.col("column_name"))
     definition = F.concat_ws(" ", name, "native_type", F.when(F.col("required"), "NOT NULL"))
     fault = F.when(F.col("error").isNotNull(), F.struct("ordinal_position", "column_name", "error"))
-    tables = with_native_type(declared).groupBy(*ADDRESS).agg(
+    tables = typed.groupBy(*ADDRESS).agg(
         _in_order("ordinal_position", definition).alias("columns"),
         _in_order("key_position", name).alias("key"),
         F.min(fault).alias("fault"),

@@ -17,7 +17,7 @@ from quayside.functions.load_ids import (
     job_index,
     job_token,
 )
-from quayside.operators.skew import lookup
+from quayside.operators.skew import optional_lookup
 
 MAX_CHAIN = 64
 
@@ -92,7 +92,7 @@ def chain_report(jobs: DataFrame) -> DataFrame:
 
 def decide_loads(deliveries: DataFrame, jobs: DataFrame) -> DataFrame:
     """Add ``destructive``, ``action`` and ``job_id`` to deliveries given with their ``write_mode``."""
-    known = lookup(deliveries.withColumn("token", delivery_token()), chain_states(job_facts(jobs)), ["token"])
+    known = optional_lookup(deliveries.withColumn("token", delivery_token()), chain_states(job_facts(jobs)), ["token"])
     state = F.col("chain_state")
     action = (
         F.when(F.col("row_count") == 0, F.when(empties_destination(), "truncate_only").otherwise("skip"))

@@ -5,7 +5,6 @@ comparison whose key includes ``stream_id`` and whose turns are places in sent o
 nothing but keys. To find failures, ``contested_deliveries`` is enough, and much cheaper.
 """
 
-from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,16 +12,15 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import column
 from quayside.operators.deliveries import rows_in_turn
-from quayside.operators.merge import TURN, Comparison, contested, has_key, key_mentions
-from quayside.operators.skew import SUM, lookup, profile_keys, running
+from quayside.operators.merge import TURN, Comparison, contested, key_mentions
+from quayside.operators.skew import SUM, has_key, lookup, profile_keys, running
+from quayside.sources.scratch import Keep
 
 # The most claims on contested keys that one task follows in order.
 CLAIMS_PER_TASK = 4096
 
 _DELIVERY = ["stream_id", TURN]
 
-Keep = Callable[[DataFrame], DataFrame]
-
 
 def contested_deliveries(comparison: Comparison, deliveries: DataFrame) -> Comparison:
     """Cut a comparison with records down to the deliveries' rows whose key some delivery has twice.

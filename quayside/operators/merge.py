@@ -10,16 +10,23 @@ whole backlog takes one shuffle by key, the same as a single batch.
 """
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.errors import AmbiguousMerge, SchemaMismatch
+from quayside.functions.digests import row_digest
 from quayside.functions.text import column
-from quayside.operators.skew import FILTER_KEYS, KeyProfile, key_hash, profile_keys, split_by_keys, with_group_totals
+from quayside.operators.skew import (
+    FILTER_KEYS,
+    KeyProfile,
+    has_key,
+    key_hash,
+    profile_keys,
+    split_by_keys,
+    with_group_totals,
+)
 
 # A source column of any ordered type, never null. A source without it is a single batch.
 TURN = "_turn"
@@ -35,6 +42,7 @@ _FIRST_TURN = "_first_turn"
 _LAST_TURN = "_last_turn"
 _VALUES = "_values"
 _HASH = "_hash"
+_DIGEST = "_digest"
 
 
 class Comparison(NamedTuple):
@@ -124,14 +132,15 @@ def inserted(comparison: Comparison) -> DataFrame:
 def inserted_by_content(comparison: Comparison) -> DataFrame:
     """The source rows that equal no held row when their turn comes. Here null equals null."""
     names = comparison.near.columns
-    return _traced(comparison, names, names).where(_comes_first()).select(*map(column, names))
+    rows = _traced(_by_digest(comparison), [*names, _DIGEST], [_DIGEST])
+    return rows.where(_comes_first()).select(*map(column, names))
 
 
 def distinct_new_rows(comparison: Comparison) -> DataFrame:
     """One copy of each source row that equals no target row."""
-    names = comparison.near.columns
-    rows = _both_sides(comparison, names).groupBy(*map(column, names))
-    return rows.agg(_count_held().alias(_HELD_ROWS)).where(~_is_held()).drop(_HELD_ROWS)
+    digested = _by_digest(comparison)
+    distinct = digested.source.select(*map(column, comparison.near.columns), _DIGEST).distinct()
+    return distinct.join(digested.near.distinct(), _DIGEST, "left_anti").drop(_DIGEST)
 
 
 def contested(comparison: Comparison, batch: str = TURN) -> Comparison:
@@ -192,11 +201,6 @@ def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where(F.col(_HELD_ROWS) > 1).drop(_HELD_ROWS)
 
 
-def has_key(keys: Sequence[str]) -> Column:
-    """Whether no part of the key is null."""
-    return reduce(and_, [column(key).isNotNull() for key in keys])
-
-
 def columns_to_update(columns: Sequence[str], keys: Sequence[str], chosen: Sequence[str] | None = None) -> list[str]:
     """The chosen columns, or by default all that are not part of the key."""
     others = [name for name in columns if name not in keys]
@@ -220,6 +224,12 @@ def _merged(
     return far.unionByName(chosen.select(*others, f"{_VALUES}.*"))
 
 
+def _by_digest(comparison: Comparison) -> Comparison:
+    """Give source rows the digest of their content, and cut target rows down to theirs, which is all they shuffle."""
+    digest = F.unhex(row_digest(comparison.near.schema)).alias(_DIGEST)
+    return comparison._replace(near=comparison.near.select(digest), source=comparison.source.select("*", digest))
+
+
 def _both_sides(comparison: Comparison, names: Sequence[str]) -> DataFrame:
     """Target and source rows together. Those of the target have no turn."""
     offered = comparison.source.select(*map(column, names), TURN)

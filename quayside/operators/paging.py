@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.text import column
 from quayside.operators.skew import numbered
+from quayside.sources.scratch import Keep, materialise
 
 # The deepest row that is fetched by a top-n, which passes that many rows through one task.
 TOP_N_ROWS = 100_000
@@ -14,11 +15,11 @@ TOP_N_ROWS = 100_000
 _PLACE = "_place"
 
 
-def all_pages(rows: DataFrame, order: Sequence[str], size: int) -> DataFrame:
+def all_pages(rows: DataFrame, order: Sequence[str], size: int, keep: Keep = materialise) -> DataFrame:
     """Give every row its page, ``batch_seq``, and its place in the page, ``row_no``; both from 1."""
     page = F.expr(f"{_PLACE} div {size:d}") + 1
     row_no = (F.col(_PLACE) % size + 1).cast("int")
-    placed = numbered(rows, [column(name) for name in order], _PLACE)
+    placed = numbered(rows, [column(name) for name in order], _PLACE, keep)
     return placed.withColumns({"batch_seq": page, "row_no": row_no}).drop(_PLACE)
 
 

@@ -9,6 +9,7 @@ the same rows, so what a profile finds changes only how long a job takes.
 
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quayside.errors import SchemaMismatch
 from quayside.functions.text import column
-from quayside.sources.scratch import materialise
+from quayside.sources.scratch import Keep, materialise
 
 # Fewer rows than this are not worth splitting, whatever their share.
 LEAST_HOT_ROWS = 20_000
@@ -56,6 +57,11 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*map(column, keys))
 
 
+def has_key(keys: Sequence[str]) -> Column:
+    """Whether no part of the key is null."""
+    return reduce(and_, [column(key).isNotNull() for key in keys])
+
+
 def profile_keys(keys: Sequence[str], *tables: DataFrame) -> KeyProfile:
     """Count each table's rows, and find the keys that have more of all rows than one task's fair share.
 
@@ -104,6 +110,12 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.withColumns(hashed).join(table.withColumns(hashed), [_KEY_HASH, *keys], how).drop(_KEY_HASH)
 
 
+def optional_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` for rows that often lack a key. Those can match nothing, and go around the join."""
+    found = lookup(rows.where(has_key(keys)), table, keys)
+    return found.unionByName(rows.where(~has_key(keys)), allowMissingColumns=True)
+
+
 def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The rows that may share a key with ``others``, and those that certainly do not. No row is shuffled.
 
@@ -153,7 +165,7 @@ def running(
     name: str,
     profile: KeyProfile,
     include_own: bool = True,
-    keep: Callable[[DataFrame], DataFrame] = materialise,
+    keep: Keep = materialise,
 ) -> DataFrame:
     """Add a running total of ``value`` within each group, like a window ordered by ``order``.
 
@@ -174,12 +186,12 @@ def running(
     return light.unionByName(joined.select(*rows.columns, total.combine(carry, F.col(name)).alias(name)))
 
 
-def numbered(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
+def numbered(rows: DataFrame, order: Sequence[Column], name: str, keep: Keep = materialise) -> DataFrame:
     """Number all rows from 0 in the given order, with one shuffle and no single-task sort."""
     in_order = _sliced(rows, order).sortWithinPartitions(*order)
     # The generated id is the partition's number, shifted by 33 bits, plus the row's place in it.
     place = F.monotonically_increasing_id().bitwiseAND(2**33 - 1)
-    sliced = materialise(in_order.withColumn(name, place))
+    sliced = keep(in_order.withColumn(name, place))
     joined = sliced.join(_carried(sliced, [], SUM, F.lit(1)), _SLICE, "left")
     return joined.select(*map(column, rows.columns), SUM.combine(F.col(_CARRY), F.col(name)).alias(name))
 

@@ -3,6 +3,7 @@
 A module lists its jobs in ``JOBS``, where the command line finds them.
 
 A job that writes also takes ``out_dir``. Given the same folder again it resumes or changes nothing;
-given none, it works in a new folder under ``spark.checkpoint.dir``. Beside each module, one ending
+given none, it works in a new folder under ``spark.checkpoint.dir``. One that lands deliveries needs the
+named destination to exist; see ``loads.create_destination``. Beside each module, one ending
 in ``_sql`` states the same results in plain DuckDB SQL, which the tests compare them with.
 """

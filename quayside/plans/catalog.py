@@ -17,11 +17,13 @@ from quayside.operators.catalog import (
     describe_tables,
     resolve_catalog,
     user_tables,
+    with_faults,
     with_native_type,
 )
 from quayside.operators.chains import is_live
 from quayside.operators.skew import lookup
-from quayside.sinks.destination import Destination
+from quayside.sinks.batches import append_missing
+from quayside.sinks.destination import REPORT, Destination
 from quayside.sources.scratch import output_folder
 from quayside.sources.tables import ADDRESS, read_table
 
@@ -31,6 +33,7 @@ STAGE_NAME = whole(r"(.+)__stage_[0-9a-f]{16}")
 
 UNMAPPED = "unmapped_columns"
 REFUSALS = "refusals"
+WARNINGS = "warnings"
 
 
 def list_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +80,7 @@ def define_destination_tables(spark: SparkSession, data_dir: str, out_dir: str |
 
     Accepted definitions are written as the rows, and refusals apart, in the table ``refusals``.
     """
-    tables = define_tables(read_table(spark, data_dir, "endpoint_columns"))
+    tables = define_tables(with_native_type(read_table(spark, data_dir, "endpoint_columns")))
     definition, fault = ["column_list", "key_clause"], ["failed_column", "error"]
     destination = Destination.create(spark, output_folder(spark, out_dir), tables.drop(*fault).schema, ADDRESS)
     with destination.transaction() as transaction:
@@ -87,6 +90,42 @@ def define_destination_tables(spark: SparkSession, data_dir: str, out_dir: str |
     return accepted.unionByName(refused, allowMissingColumns=True)
 
 
+def provision_destinations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Register the declared tables that the warehouse lacks, and refuse any that could never be loaded.
+
+    The outcome is 'refused' for a bad column, also for a leaf deep in a nested type; else 'no_dataset',
+    'exists', 'name_taken' if something other than a table is there, or 'create'. Only the last are added
+    to the register, once, with their native columns and key. The tables ``refusals`` and ``warnings``
+    beside it have the paths of the bad leaves, and of those that will land as plain text.
+    """
+    definition = [*ADDRESS, "qualified_name", "column_list", "key_clause"]
+    schema = ", ".join(f"{name} string" for name in definition)
+    register = Destination.create(spark, output_folder(spark, out_dir), schema, ADDRESS)
+    existing = read_table(spark, data_dir, "catalog_tables").select(*ADDRESS, "table_type").distinct()
+    outcome = (
+        F.when(F.col("error").isNotNull(), "refused")
+        .when(F.col("table_schema") == "", "no_dataset")
+        .when(F.col("table_type") == BASE_TABLE, "exists")
+        .when(F.col("table_type").isNotNull(), "name_taken")
+        .otherwise("create")
+    )
+    with register.transaction() as transaction:
+        columns = transaction.stage(with_faults(read_table(spark, data_dir, "endpoint_columns")))
+        bad = columns.select(*ADDRESS, F.col("column_name").alias("failed_column"), "failed_path", "error")
+        refusals = transaction.replace(bad.where(F.col("error").isNotNull()), REFUSALS)
+        degraded = columns.where(F.size("degraded_paths") > 0).select(*ADDRESS, "column_name", "degraded_paths")
+        warned = transaction.replace(degraded, WARNINGS).groupBy(*ADDRESS).agg(F.count("*").alias("warned_columns"))
+        judged = define_tables(columns).join(existing, ADDRESS, "left").withColumn("outcome", outcome)
+        tables = transaction.replace(judged, REPORT)
+        append_missing(transaction, tables.where(F.col("outcome") == "create").select(definition), ADDRESS)
+    return (
+        tables.join(refusals.drop("error"), [*ADDRESS, "failed_column"], "left")
+        .join(warned, ADDRESS, "left")
+        .fillna(0, ["warned_columns"])
+        .select(*ADDRESS, "outcome", "failed_column", "failed_path", F.col("error").alias("reason"), "warned_columns")
+    )
+
+
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the columns in which existing tables differ from their declarations.
 
@@ -181,15 +220,24 @@ def stream_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name for each configured stream the first thing that would fail its load into the warehouse.
 
     ``blocker`` is the sync's own refusal, if it has one. Otherwise it is 'undeclared' if no column is
-    declared for the stream's table, 'unloadable_type' if one has no native type, 'no_key' for an
-    upsert without a declared key, or 'schema_drift' if the table lacks a declared column or has it
-    with another type. It is null for a stream that is ready.
+    declared for the stream's table, 'unloadable_type' if one has no native type or holds a leaf that
+    JSON text would corrupt, 'no_key' for an upsert without a declared key, 'schema_drift' if the table
+    lacks a declared column or has it with another type, or 'unfilled_column' if the table has a NOT NULL
+    column that is not declared. It is null for a stream that is ready.
     """
     settings = read_table(spark, data_dir, "sync_streams")
     checked = check_streams(settings, read_table(spark, data_dir, "catalog_tables"))
-    declared = with_native_type(read_table(spark, data_dir, "endpoint_columns")).groupBy(*ADDRESS).agg(
+    columns = read_table(spark, data_dir, "endpoint_columns")
+    declared = with_faults(columns).groupBy(*ADDRESS).agg(
         F.count("error").alias("unloadable_columns"), F.count("key_position").alias("key_columns")
     )
+    unfilled = (
+        read_table(spark, data_dir, "catalog_columns")
+        .where(F.col("is_nullable") == "NO")
+        .join(columns, [*ADDRESS, "column_name"], "left_anti")
+        .groupBy(*ADDRESS)
+        .agg(F.count_distinct("column_name").alias("unfilled_columns"))
+    )
     drifted = (
         schema_drift(spark, data_dir)
         .where(F.col("drift").isin("missing", "type"))
@@ -201,10 +249,11 @@ def stream_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("key_columns").isNull(), "undeclared")
         .when(F.col("unloadable_columns") > 0, "unloadable_type")
         .when((F.col("write_mode") == UPSERT) & (F.col("key_columns") == 0), "no_key")
-        .when(F.col("drifted_columns") > 0, "schema_drift"),
+        .when(F.col("drifted_columns") > 0, "schema_drift")
+        .when(F.col("unfilled_columns") > 0, "unfilled_column"),
     )
-    counts = ["unloadable_columns", "drifted_columns"]
-    streams = lookup(checked, declared.join(drifted, ADDRESS, "left"), ADDRESS)
+    counts = ["unloadable_columns", "drifted_columns", "unfilled_columns"]
+    streams = lookup(checked, declared.join(drifted, ADDRESS, "left").join(unfilled, ADDRESS, "left"), ADDRESS)
     return streams.select("stream_id", "write_mode", blocker.alias("blocker"), *counts).fillna(0, counts)
 
 
@@ -246,6 +295,7 @@ JOBS = [
     list_datasets,
     discover_endpoints,
     define_destination_tables,
+    provision_destinations,
     schema_drift,
     key_drift,
     shared_destinations,

@@ -103,6 +103,10 @@ FROM (
 LEFT JOIN catalog_tables t ON t.table_catalog = resolved_catalog AND t.table_schema = s.table_schema
 GROUP BY stream_id, resolved_catalog, s.table_schema"""
 
+_BAD_NESTED = r"""regexp_matches(canonical_type, '^ *(Struct|Map|\w*List)<') AND (
+    regexp_matches(canonical_type, '\b(Duration|Interval|Union) *[(<,>]|Map< *(Struct|Map|\w*List)<|[<,:] *[,>]')
+    OR len(string_split(canonical_type, '<')) <> len(string_split(canonical_type, '>')))"""
+
 STREAM_READINESS = f"""
 SELECT
     stream_id, write_mode,
@@ -112,16 +116,25 @@ SELECT
         WHEN keyed IS NULL THEN 'undeclared'
         WHEN unloadable > 0 THEN 'unloadable_type'
         WHEN write_mode = 'upsert' AND NOT keyed THEN 'no_key'
-        WHEN drifted > 0 THEN 'schema_drift' END AS blocker,
-    coalesce(unloadable, 0) AS unloadable_columns, coalesce(drifted, 0) AS drifted_columns
+        WHEN drifted > 0 THEN 'schema_drift'
+        WHEN unfilled > 0 THEN 'unfilled_column' END AS blocker,
+    coalesce(unloadable, 0) AS unloadable_columns, coalesce(drifted, 0) AS drifted_columns,
+    coalesce(unfilled, 0) AS unfilled_columns
 FROM (
     SELECT * REPLACE (resolved_catalog AS table_catalog)
     FROM sync_streams JOIN ({DESTINATION_PREFLIGHT}) USING (stream_id))
 LEFT JOIN (
-    SELECT {ADDRESS}, count(*) FILTER (native_type IS NULL) AS unloadable, bool_or(key_position IS NOT NULL) AS keyed
+    SELECT
+        {ADDRESS}, count(*) FILTER (native_type IS NULL OR {_BAD_NESTED}) AS unloadable,
+        bool_or(key_position IS NOT NULL) AS keyed
     FROM {_DECLARED} GROUP BY ALL) USING ({ADDRESS})
 LEFT JOIN (
     SELECT {ADDRESS}, count(*) AS drifted FROM ({SCHEMA_DRIFT}) WHERE drift IN ('missing', 'type') GROUP BY ALL
+) USING ({ADDRESS})
+LEFT JOIN (
+    SELECT {ADDRESS}, count(DISTINCT column_name) AS unfilled
+    FROM catalog_columns ANTI JOIN endpoint_columns USING ({ADDRESS}, column_name)
+    WHERE is_nullable = 'NO' GROUP BY ALL
 ) USING ({ADDRESS})"""
 
 ORPHAN_STAGE_TABLES = f"""

@@ -1,7 +1,5 @@
 """Jobs that read source tables, whole, by page or by cursor, and export them as flat Parquet."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +9,8 @@ from quayside.operators.deliveries import BATCH, SENT_ORDER, first_sendings, row
 from quayside.operators.nesting import fold_as_json
 from quayside.operators.paging import all_pages, page_after, page_at
 from quayside.sinks.destination import Destination
-from quayside.sources.scratch import output_folder
+from quayside.sinks.exports import export
+from quayside.sources.scratch import output_folder, scratch_tables
 from quayside.sources.tables import RECORD, read_table
 
 CURSOR = "cursor_micros"
@@ -45,8 +44,9 @@ def paged_table_extract(spark: SparkSession, data_dir: str, out_dir: str | None
     """Export all shipments as numbered batches of equal size, by id, with nested columns as JSON text."""
     values = ["updated_at", "carrier", "pieces", "freight", "recipient", "parcels"]
     shipments = read_table(spark, data_dir, "shipments").withColumn("pieces", F.col("pieces").cast("bigint"))
-    pages = all_pages(json_text_columns(shipments.select("shipment_id", *values)), ["shipment_id"], size)
-    return export(pages.select("shipment_id", "batch_seq", "row_no", *values), out_dir)
+    with scratch_tables(spark) as keep:
+        pages = all_pages(shipments.select("shipment_id", *values), ["shipment_id"], size, keep)
+        return export(pages.select("shipment_id", "batch_seq", "row_no", *values), output_folder(spark, out_dir))
 
 
 def incremental_extract(
@@ -81,7 +81,7 @@ def export_batches_parquet(spark: SparkSession, data_dir: str, out_dir: str | No
     dated = deliveries.withColumn("sent_on", utc_date(F.col("sent_at")))
     rows = rows_of(dated, read_table(spark, data_dir, "batch_records"))
     rows = rows.select("delivery_id", "row_no", "run_id", "batch_seq", "sent_on", "stream_id", *RECORD)
-    return export(rows, out_dir, partition_by=["sent_on"])
+    return export(rows, output_folder(spark, out_dir), partition_by=["sent_on"])
 
 
 def export_nested_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -90,19 +90,8 @@ def export_nested_orders(spark: SparkSession, data_dir: str, out_dir: str | None
         F.col("l_orderkey").alias("o_orderkey"), "l_linenumber", "l_partkey", "l_returnflag", "l_shipdate"
     )
     orders = read_table(spark, data_dir, "orders").select("o_orderkey", "o_custkey")
-    return export(orders.join(fold_as_json(lines, ["o_orderkey"], "lines"), "o_orderkey", "left"), out_dir)
-
-
-def export(rows: DataFrame, out_dir: str | None, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write rows as Parquet without nested columns, in place of any earlier export; read them back."""
-    spark, flat = rows.sparkSession, json_text_columns(rows)
-    if partition_by:
-        # Few files per folder, while a very large folder is still written by many tasks.
-        flat = flat.hint("rebalance", *partition_by)
-    destination = Destination.create(spark, output_folder(spark, out_dir), flat.schema)
-    with destination.transaction() as transaction:
-        transaction.replace(flat, partition_by=partition_by)
-    return destination.read().select(*flat.columns)
+    nested = orders.join(fold_as_json(lines, ["o_orderkey"], "lines"), "o_orderkey", "left")
+    return export(nested, output_folder(spark, out_dir))
 
 
 JOBS = [

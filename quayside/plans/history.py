@@ -24,7 +24,7 @@ from quayside.operators.chains import (
 )
 from quayside.operators.deliveries import DELIVERY, received_rows
 from quayside.operators.intervals import join_inside
-from quayside.operators.skew import SUM, lookup, profile_keys, running
+from quayside.operators.skew import SUM, lookup, optional_lookup, profile_keys, running
 from quayside.plans.deliveries import configured_deliveries
 from quayside.sources.tables import ADDRESS, read_table
 
@@ -148,7 +148,7 @@ def chain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(index > walked, "behind_gap")
         .when(F.col("live") & (index < walked - 1), "live_not_last")
     )
-    judged = lookup(jobs, chains, ["token"]).select("job_id", "token", anomaly.alias("anomaly"), "committed")
+    judged = optional_lookup(jobs, chains, ["token"]).select("job_id", "token", anomaly.alias("anomaly"), "committed")
     return judged.where(F.col("anomaly").isNotNull()).distinct()
 
 
@@ -193,7 +193,8 @@ def submit_conflict_actions(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(~is_salted() | F.col("epoch").isNotNull())
         .select("delivery_id", F.when(is_destructive(), "retry").otherwise("attach").alias("action"))
     )
-    return lookup(conflicts, actions, ["delivery_id"]).fillna("fail", ["action"]).select(*conflicts.columns, "action")
+    decided = optional_lookup(conflicts, actions, ["delivery_id"])
+    return decided.fillna("fail", ["action"]).select(*conflicts.columns, "action")
 
 
 def daily_load_usage(spark: SparkSession, data_dir: str) -> DataFrame:

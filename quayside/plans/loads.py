@@ -1,5 +1,6 @@
 """Jobs that land delivered batches in their streams' destinations."""
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,20 +14,30 @@ from quayside.operators.deliveries import BATCH, DELIVERY, FAILED, first_sending
 from quayside.sinks.backlog import MERGE_COUNTS, MERGE_COUNTS_SCHEMA, land_deliveries, read_ledger
 from quayside.sinks.batches import write_rows
 from quayside.sinks.destination import REPORT, Destination
-from quayside.sinks.sync import sync
+from quayside.sinks.sync import publish_by_address, sync
 from quayside.sinks.upkeep import compact
 from quayside.sources.scratch import output_folder
-from quayside.sources.tables import RECORD_KEY, declared_schema, read_table, table_path
+from quayside.sources.tables import ADDRESS, RECORD_KEY, declared_schema, read_table, table_path
 
 SUBMITTED = "submitted"
 
 
+def create_destination(
+    spark: SparkSession, data_dir: str, out_dir: str, key: Sequence[str] = RECORD_KEY, more_columns: str | None = None
+) -> Destination:
+    """Create the table of all streams' destinations. It starts as ``target_rows``, which must exist."""
+    return Destination.create(spark, out_dir, _layout(more_columns), key, table_path(data_dir, "target_rows"))
+
+
 def open_destination(
-    spark: SparkSession, data_dir: str, out_dir: str | None, key: Sequence[str] = RECORD_KEY
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None,
+    key: Sequence[str] = RECORD_KEY,
+    more_columns: str | None = None,
 ) -> Destination:
-    """The table of all streams' destinations. It starts as ``target_rows``, which must exist."""
-    folder, existing = output_folder(spark, out_dir), table_path(data_dir, "target_rows")
-    return Destination.create(spark, folder, declared_schema("target_rows"), key, existing)
+    """The table that ``create_destination`` made at ``out_dir``; or with no folder, a new one for a trial run."""
+    return Destination.for_job(spark, out_dir, _layout(more_columns), key, table_path(data_dir, "target_rows"))
 
 
 def sync_all_streams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -43,6 +54,41 @@ def sync_report(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     return _sync(spark, data_dir, out_dir).read(REPORT)
 
 
+def publish_destinations(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    view: str = "",
+    first_sync_before: str = "2026-03-15T00:00:00Z",
+) -> DataFrame:
+    """Publish the destinations as a view in Spark's catalog, sync twice, and show what SQL readers see each time.
+
+    The view has each row with its stream's address, and leaves out refused and unlisted streams. Unless
+    it is named, it is called after the destination's folder. ``sync_no`` is 0 before any sync, 1 after
+    the deliveries sent before ``first_sync_before``, and 2 after all.
+    """
+    settings, catalog = (read_table(spark, data_dir, table) for table in ("sync_streams", "catalog_tables"))
+    destination = open_destination(spark, data_dir, out_dir)
+    view = view or f"destinations_{hashlib.sha256(destination.path.encode()).hexdigest()[:16]}"
+    addresses = publish_by_address(destination, settings, catalog, view)
+
+    def seen(sync_no: int) -> DataFrame:
+        figures = spark.table(view).groupBy(*ADDRESS).agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("record_id").alias("key_count"),
+            F.sum(F.col("amount").cast("decimal(28,2)")).alias("total_amount"),
+            F.max("updated_at").alias("newest_updated_at"),
+        )
+        return addresses.withColumn("sync_no", F.lit(sync_no)).join(figures, ADDRESS, "left")
+
+    deliveries, records = _log(spark, data_dir)
+    report = seen(0)
+    for sync_no, due in enumerate([deliveries.where(F.col("sent_at") < instant(first_sync_before)), deliveries], 1):
+        sync(destination, settings, catalog, due, records)
+        report = report.unionByName(seen(sync_no))
+    return report.fillna(0, ["row_count", "key_count"])
+
+
 def append_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append every batch exactly once, however often it was sent.
 
@@ -155,6 +201,10 @@ def compact_appended_loads(
     return both.select("stream_id", "row_count", appended.alias("appended_rows"), "total_amount")
 
 
+def _layout(more_columns: str | None) -> T.StructType:
+    return T.StructType([*declared_schema("target_rows"), *(T.StructType.fromDDL(more_columns) if more_columns else ())])
+
+
 def _sync(spark: SparkSession, data_dir: str, out_dir: str | None) -> Destination:
     settings, catalog = (read_table(spark, data_dir, table) for table in ("sync_streams", "catalog_tables"))
     destination = open_destination(spark, data_dir, out_dir)
@@ -179,6 +229,7 @@ def _log(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 JOBS = [
     sync_all_streams,
     sync_report,
+    publish_destinations,
     append_load,
     refresh_load,
     upsert_load,

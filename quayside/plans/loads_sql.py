@@ -124,3 +124,18 @@ SELECT
     sum(amount) AS total_amount
 FROM ({APPEND_LOAD}) landed
 GROUP BY stream_id"""
+
+PUBLISH_DESTINATIONS = f"""
+WITH addresses AS (
+    SELECT stream_id, coalesce(nullif(table_catalog, ''), default_catalog) AS table_catalog, table_schema, table_name
+    FROM sync_streams SEMI JOIN (FROM ({SYNC_REPORT}) WHERE status IN ('synced', 'stopped')) USING (stream_id)),
+early AS (FROM batch_deliveries WHERE sent_at < '2026-03-15 00:00:00+00'),
+seen AS (
+    SELECT 0 AS sync_no, * FROM target_rows
+    UNION ALL BY NAME SELECT 1 AS sync_no, * FROM (WITH batch_deliveries AS (FROM early) FROM ({SYNC_ALL_STREAMS}))
+    UNION ALL BY NAME SELECT 2 AS sync_no, * FROM ({SYNC_ALL_STREAMS}))
+SELECT
+    table_catalog, table_schema, table_name, sync_no, count(seen.stream_id) AS row_count,
+    count(DISTINCT record_id) AS key_count, sum(amount) AS total_amount, max(updated_at) AS newest_updated_at
+FROM (FROM addresses, (VALUES (0), (1), (2)) syncs(sync_no)) LEFT JOIN seen USING (stream_id, sync_no)
+GROUP BY ALL"""

@@ -4,16 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.load_ids import empties_destination
-from quayside.modes import APPEND, TRUNCATE_INSERT
+from quayside.modes import TRUNCATE_INSERT
 from quayside.operators.conflicts import contested_deliveries
 from quayside.operators.conform import json_text_columns
 from quayside.operators.deliveries import BATCH, DELIVERY, SENT_ORDER, first_sendings, rows_of, with_wipes
-from quayside.operators.merge import TURN, collapse, compare, duplicate_keys, has_key, key_mentions
-from quayside.operators.skew import MAX, key_hash, lookup, profile_keys, running
+from quayside.operators.merge import TURN, collapse, compare, duplicate_keys, key_mentions
+from quayside.operators.skew import MAX, has_key, key_hash, lookup, optional_lookup, profile_keys, running
 from quayside.plans.loads import open_destination
-from quayside.sinks.batches import BatchId, record_load, write_newest, write_rows
+from quayside.sinks.batches import KEYLESS_ROWS, mirror_keyless, write_newest
 from quayside.sources.tables import RECORD, RECORD_KEY, read_table
 
+ACCOUNT_KEY = ["stream_id", "account_id", "record_id"]
+
 _ROW = ["stream_id", *RECORD]
 # The order in which records were logged. No two have the same place in it.
 _LOG_ORDER = ["delivery_id", "row_no"]
@@ -22,28 +24,35 @@ _LOG_ORDER = ["delivery_id", "row_no"]
 def merge_collapsed_backlog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Catch up with one merge that carries only each key's newest version, by ``updated_at``.
 
-    Rows without a key are inserted, once for each distinct content.
+    Rows without a key are inserted, once for each distinct content. A second run brings the destination
+    up to a log that has grown or been corrected, and doubles nothing.
     """
     records = read_table(spark, data_dir, "batch_records")
     destination = open_destination(spark, data_dir, out_dir)
     with destination.transaction() as transaction:
-        if record_load(transaction, _backlog_id(records)):
-            write_newest(transaction, records.where(has_key(RECORD_KEY)), ["updated_at", *_LOG_ORDER])
-            write_rows(transaction, records.where(~has_key(RECORD_KEY)).select(_ROW).distinct(), APPEND)
+        write_newest(transaction, records.where(has_key(RECORD_KEY)), ["updated_at", *_LOG_ORDER])
+        mirror_keyless(transaction, records.where(~has_key(RECORD_KEY)).select(_ROW).distinct())
     return destination.read()
 
 
 def merge_partial_update(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge each composite key's last logged row, updating only ``status`` and ``updated_at``.
 
-    The key is stream, account and record. Matched rows keep their other columns. Unmatched rows, which
-    include all with a null in the key, are inserted whole.
+    The key is stream, account and record. Rows that ``target_rows`` held keep their other columns.
+    Unmatched rows, which include all with a null in the key, are inserted whole. A second run brings
+    the destination up to a log that has grown or been corrected, and doubles nothing.
     """
     records = read_table(spark, data_dir, "batch_records")
-    destination = open_destination(spark, data_dir, out_dir, key=["stream_id", "account_id", "record_id"])
+    keyed = records.where(has_key(ACCOUNT_KEY))
+    destination = open_destination(spark, data_dir, out_dir, ACCOUNT_KEY)
     with destination.transaction() as transaction:
-        if record_load(transaction, _backlog_id(records)):
-            write_newest(transaction, records, _LOG_ORDER, update_columns=["status", "updated_at"])
+        if transaction.has(KEYLESS_ROWS):
+            # What an earlier run inserted came whole from the log, and so is replaced whole.
+            held = read_table(spark, data_dir, "target_rows").select(*ACCOUNT_KEY).distinct()
+            write_newest(transaction, lookup(keyed, held, ACCOUNT_KEY, "left_anti"), _LOG_ORDER)
+            keyed = lookup(keyed, held, ACCOUNT_KEY, "left_semi")
+        write_newest(transaction, keyed, _LOG_ORDER, update_columns=["status", "updated_at"])
+        mirror_keyless(transaction, records.where(~has_key(ACCOUNT_KEY)))
     return destination.read()
 
 
@@ -88,7 +97,7 @@ def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     counts = (
         json_text_columns(read_table(spark, data_dir, "batch_records"))
-        .transform(lookup, held, RECORD_KEY)
+        .transform(optional_lookup, held, RECORD_KEY)
         .groupBy(*DELIVERY)
         .agg(*[F.count_if(condition).alias(name) for name, condition in kinds.items()])
     )
@@ -126,7 +135,8 @@ def repair_duplicate_keys(spark: SparkSession, data_dir: str, out_dir: str | Non
     preference = ["updated_at", "account_id", "status", "amount", "note", "tags"]
     destination = open_destination(spark, data_dir, out_dir)
     with destination.transaction() as transaction:
-        files = transaction.files_holding(duplicate_keys(transaction.read(), RECORD_KEY), RECORD_KEY)
+        repeated = transaction.stage(duplicate_keys(transaction.read(), RECORD_KEY))
+        files = transaction.files_holding(repeated, RECORD_KEY)
         transaction.rewrite(files, collapse(transaction.read_files(files), RECORD_KEY, preference))
     return destination.read()
 
@@ -186,12 +196,6 @@ def refresh_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _backlog_id(records: DataFrame) -> BatchId:
-    """Name a backlog by how far its log has grown, so that merging it again changes nothing."""
-    count, last_delivery = records.agg(F.count("*"), F.max("delivery_id")).first()
-    return BatchId(run_id="backlog", stream_id="all", batch_seq=1, checksum=f"{count} rows up to {last_delivery}")
-
-
 JOBS = [
     merge_collapsed_backlog,
     merge_partial_update,

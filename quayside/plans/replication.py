@@ -1,7 +1,8 @@
 """Jobs that copy whole tables: discover the schema, map the types, create the destination, fill it."""
 
 import logging
-from functools import partial
+from collections.abc import Sequence
+from functools import partial, reduce
 from itertools import batched
 from urllib.parse import quote
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.concurrency import concurrently
 from quayside.functions.type_map import to_native
 from quayside.modes import INSERT_ONLY, TRUNCATE_INSERT, UPSERT, WRITE_MODES
-from quayside.sinks.batches import BatchId, write_batch
+from quayside.sinks.batches import write_batch, write_source
 from quayside.sinks.destination import Destination
 from quayside.sources.files import literal_glob
 from quayside.sources.schemas import DeclaredColumn, destination_schema, landing_schema
@@ -56,7 +57,8 @@ def replicate_tables(
     ``at_once`` of them at a time, and one that fails does not stop the others.
 
     Returns every table's ``status``: 'copied', 'unchanged', 'failed', 'refused' or 'not_selected'.
-    ``problem`` tells why a table failed, or why it was or would be refused.
+    It is unchanged only if its content is that of its last copy. ``problem`` tells why a table failed,
+    or why it was or would be refused.
     """
     spark = catalog.sparkSession
     folder = output_folder(spark, out_dir)
@@ -77,6 +79,28 @@ def replicate_tables(
     )
 
 
+def reload_versions(
+    offers: Sequence[tuple[str, DataFrame]], key: Sequence[str], modes: Sequence[str], out_dir: str | None = None
+) -> DataFrame:
+    """Offer versions of one source in turn, each with its run's id, to a destination for each write mode.
+
+    A retry of the offer before lands nothing. Returns every destination's rows after every offer, with
+    their ``write_mode`` and ``offer_no``.
+    """
+    spark, schema = offers[0][1].sparkSession, landing_schema(offers[0][1].schema)
+    folder = output_folder(spark, out_dir)
+    destinations = {mode: Destination.create(spark, f"{folder}/{mode}", schema, key) for mode in modes}
+
+    def offer(mode: str, offer_no: int, run_id: str, source: DataFrame) -> DataFrame:
+        write_source(destinations[mode], source, mode, run_id)
+        return destinations[mode].read().withColumns({"write_mode": F.lit(mode), "offer_no": F.lit(offer_no)})
+
+    states = []
+    for offer_no, version in enumerate(offers, 1):
+        states += concurrently(spark, *[partial(offer, mode, offer_no, *version) for mode in modes])
+    return reduce(DataFrame.unionByName, states)
+
+
 def plan_replication(catalog: DataFrame, selection: DataFrame) -> DataFrame:
     """Give every table its write mode, and a ``refusal`` if no destination can be made for it."""
     keyed, mode, names = F.size("primary_key") > 0, F.col("write_mode"), F.col("columns.name")
@@ -106,9 +130,7 @@ def _copy(spark: SparkSession, table: Row, folder: str) -> tuple:
         schema = destination_schema([DeclaredColumn(*described) for described in table.columns])
         source = spark.read.parquet(table.source)
         destination = Destination.create(spark, replica_path(folder, address), schema, table.primary_key)
-        # A refresh is safe to repeat. Any other mode knows a source that it has copied by its content.
-        batch = None if table.write_mode == TRUNCATE_INSERT else BatchId("replication", table.table_name, 1)
-        landed = write_batch(destination, source, table.write_mode, batch)
+        landed = write_source(destination, source, table.write_mode, "replication")
         return (*address, "copied" if landed else "unchanged", None, destination.read().count())
     except Exception as error:
         logger.exception("Could not copy %s", ".".join(address))

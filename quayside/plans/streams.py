@@ -1,7 +1,8 @@
 """Continuous jobs. Each drains its input in micro-batches and returns the table that it keeps.
 
-A job's inbox and checkpoint lie in its destination's folder, so running it again with the same
-``out_dir`` goes on from the saved progress.
+Files are read where they lie: in the folder ``source``, or else in the table's own. A micro-batch takes
+at most ``batch_bytes`` of them, or at most ``batch_deliveries`` deliveries of a log. A job's checkpoint
+lies in its destination's folder, so running it again with the same ``out_dir`` goes on from there.
 """
 
 import logging
@@ -10,7 +11,6 @@ from collections.abc import Callable, Iterator, Sequence
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 from quayside.functions.failures import permanent_write_error
@@ -28,7 +28,7 @@ from quayside.sinks.batches import compare_stored, replace_by_key, write_newest,
 from quayside.sinks.destination import Destination, Transaction
 from quayside.sources.scratch import output_folder
 from quayside.sources.tables import RECORD_KEY, declared_schema, read_table, table_path
-from quayside.streaming.feeds import ordered_stream, table_stream
+from quayside.streaming.feeds import BATCH_BYTES, BATCH_DELIVERIES, file_stream, ordered_stream
 from quayside.streaming.sinks import BatchWriter, drain, transactional_writer
 
 logger = logging.getLogger(__name__)
@@ -36,13 +36,17 @@ logger = logging.getLogger(__name__)
 NEWEST_MESSAGE = """
     stream_id string, record_id bigint not null, message_id bigint, amount decimal(18,2), paid boolean,
     due_on date, updated_at timestamp_ltz, extra string"""
+# The columns that the destination of ``stream_upsert`` has beside those of ``target_rows``.
+SENT_POSITION = "sent_at timestamp_ltz, delivery_id bigint, row_no int"
 
 
 class PlannedStop(Exception):
     """Ends a stream between a commit and the saving of its progress."""
 
 
-def stream_append(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_append(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str = "", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Append records as they arrive, exactly once; those of replays and unlogged deliveries never land.
 
     The drained table has the rows of ``append_load``, however the stream is cut into micro-batches.
@@ -53,37 +57,43 @@ def stream_append(spark: SparkSession, data_dir: str, out_dir: str | None = None
     def write(transaction: Transaction, records: DataFrame, _: int) -> None:
         write_rows(transaction, rows_of(deliveries, records), APPEND)
 
-    return _drain_table(destination, data_dir, "batch_records", write)
+    return _drain_into(destination, _arrivals(spark, data_dir, "batch_records", source, batch_bytes), write)
 
 
-def stream_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str = "", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep each key at the record that was sent last, in whatever order the records arrive.
 
     A stored row remembers when it was sent, so an older record that arrives late cannot replace it.
     """
-    position = T.StructType.fromDDL("sent_at timestamp_ltz, delivery_id bigint, row_no int")
-    schema = T.StructType([*declared_schema("target_rows"), *position])
-    existing = table_path(data_dir, "target_rows")
-    destination = Destination.create(spark, output_folder(spark, out_dir), schema, RECORD_KEY, existing)
+    position = [*SENT_ORDER, "row_no"]
+    destination = open_destination(spark, data_dir, out_dir, more_columns=SENT_POSITION)
     deliveries = _counted_deliveries(destination, data_dir)
 
     def write(transaction: Transaction, records: DataFrame, _: int) -> None:
-        write_newest(transaction, rows_of(deliveries, records), position.names, keep_newer=True)
+        write_newest(transaction, rows_of(deliveries, records), position, keep_newer=True)
 
-    return _drain_table(destination, data_dir, "batch_records", write).drop(*position.names)
+    records = _arrivals(spark, data_dir, "batch_records", source, batch_bytes)
+    return _drain_into(destination, records, write).drop(*position)
 
 
-def stream_keyless_insert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_keyless_insert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str = "", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Insert each distinct record once. The table itself is the memory, so repeats never expire."""
 
     def write(transaction: Transaction, records: DataFrame, _: int) -> None:
         comparison = compare_stored(transaction, conform(records, transaction.schema), KEYLESS_INSERT)
         transaction.append(distinct_new_rows(comparison))
 
-    return _drain_table(open_destination(spark, data_dir, out_dir), data_dir, "batch_records", write)
+    destination = open_destination(spark, data_dir, out_dir)
+    return _drain_into(destination, _arrivals(spark, data_dir, "batch_records", source, batch_bytes), write)
 
 
-def stream_raw_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_raw_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str = "", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Cast text messages, quarantine the bad ones, and keep each key's newest version.
 
     The newest version has the greatest ``updated_at``, and then the greatest ``message_id``. A message
@@ -95,23 +105,29 @@ def stream_raw_upsert(spark: SparkSession, data_dir: str, out_dir: str | None =
         write_newest(transaction, typed, ["updated_at", "message_id"], keep_newer=True)
 
     destination = Destination.create(spark, output_folder(spark, out_dir), NEWEST_MESSAGE, RECORD_KEY)
-    return _drain_table(destination, data_dir, "raw_records", write)
+    return _drain_into(destination, _arrivals(spark, data_dir, "raw_records", source, batch_bytes), write)
 
 
-def stream_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_deliveries: int = BATCH_DELIVERIES
+) -> DataFrame:
     """Run full refreshes from a stream of deliveries, emptying a destination whenever its read restarts.
 
     The ledger of landed batches is committed with the rows, so the drained table has the rows of
     ``refresh_load`` even after a restart.
     """
     destination = open_destination(spark, data_dir, out_dir)
-    for deliveries in _delivery_periods(destination, data_dir):
+    for deliveries in _delivery_periods(destination, data_dir, batch_deliveries):
         drain(_delivery_writer(destination, data_dir, deliveries, TRUNCATE_INSERT))
     return destination.read()
 
 
 def stream_sync_restart(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, stop_after_batch: int | None = 0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    stop_after_batch: int | None = 0,
+    batch_deliveries: int = BATCH_DELIVERIES,
 ) -> DataFrame:
     """Sync all streams continuously, each by its own write mode, and prove that a restart is safe.
 
@@ -127,7 +143,7 @@ def stream_sync_restart(
     with destination.transaction() as transaction:
         checked = check_streams(*[read_table(spark, data_dir, name) for name in ("sync_streams", "catalog_tables")])
         streams = transaction.replace(checked, "streams").where(F.col("refusal").isNull())
-    for deliveries in _delivery_periods(destination, data_dir):
+    for deliveries in _delivery_periods(destination, data_dir, batch_deliveries):
         writer = _delivery_writer(destination, data_dir, with_write_mode(deliveries, streams), after_commit=stop_once)
         try:
             drain(writer)
@@ -139,18 +155,23 @@ def stream_sync_restart(
     return destination.read()
 
 
-def stream_chain_state(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_chain_state(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str = "", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep each batch's load state current as job history arrives; a late job may close a gap."""
-    return _maintain(spark, data_dir, out_dir, "load_jobs", chain_report, ["token"])
+    return _maintain(chain_report(_arrivals(spark, data_dir, "load_jobs", source, batch_bytes)), ["token"], out_dir)
 
 
-def stream_failure_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_failure_counts(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, source: str = "", batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Keep counts of permanent and retryable failures per UTC hour and kind, for alerting.
 
     An error counts once however often it is reported, and in its own hour however late it comes. One
     without a kind is 'unknown'.
     """
-    return _maintain(spark, data_dir, out_dir, "write_errors", _hourly_failures, ["hour_start", "error_kind"])
+    errors = _arrivals(spark, data_dir, "write_errors", source, batch_bytes)
+    return _maintain(_hourly_failures(errors), ["hour_start", "error_kind"], out_dir)
 
 
 def _hourly_failures(errors: DataFrame) -> DataFrame:
@@ -168,14 +189,7 @@ def _hourly_failures(errors: DataFrame) -> DataFrame:
     )
 
 
-def _maintain(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    table: str,
-    summarise: Callable[[DataFrame], DataFrame],
-    key: Sequence[str],
-) -> DataFrame:
+def _maintain(summary: DataFrame, key: Sequence[str], out_dir: str | None) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate after each micro-batch.
 
     There is no watermark, because rows may repeat or come late by any amount.
@@ -184,15 +198,17 @@ def _maintain(
     def write(transaction: Transaction, changed: DataFrame, _: int) -> None:
         replace_by_key(transaction, changed)
 
-    folder = output_folder(spark, out_dir)
-    summary = summarise(table_stream(spark, data_dir, table, _inbox(folder)))
-    destination = Destination.create(spark, folder, summary.schema, key)
+    folder = output_folder(summary.sparkSession, out_dir)
+    destination = Destination.create(summary.sparkSession, folder, summary.schema, key)
     drain(transactional_writer(summary, destination, _checkpoint(folder), write).outputMode("update"))
     return destination.read()
 
 
-def _drain_table(destination: Destination, data_dir: str, table: str, write: BatchWriter) -> DataFrame:
-    stream = table_stream(destination.spark, data_dir, table, _inbox(destination.path))
+def _arrivals(spark: SparkSession, data_dir: str, table: str, source: str, batch_bytes: int) -> DataFrame:
+    return file_stream(spark, source or table_path(data_dir, table), declared_schema(table), batch_bytes)
+
+
+def _drain_into(destination: Destination, stream: DataFrame, write: BatchWriter) -> DataFrame:
     drain(transactional_writer(stream, destination, _checkpoint(destination.path), write))
     return destination.read()
 
@@ -204,9 +220,9 @@ def _counted_deliveries(destination: Destination, data_dir: str) -> DataFrame:
         return transaction.replace(first_sendings(deliveries).select("stream_id", *SENT_ORDER), "first_sendings")
 
 
-def _delivery_periods(destination: Destination, data_dir: str) -> Iterator[DataFrame]:
+def _delivery_periods(destination: Destination, data_dir: str, size: int) -> Iterator[DataFrame]:
     deliveries = read_table(destination.spark, data_dir, "batch_deliveries")
-    return ordered_stream(deliveries, "sent_at", ["delivery_id"], _inbox(destination.path))
+    return ordered_stream(deliveries, "sent_at", ["delivery_id"], f"{destination.path}/inbox", size)
 
 
 def _delivery_writer(
@@ -226,10 +242,6 @@ def _delivery_writer(
     return transactional_writer(deliveries, destination, _checkpoint(destination.path), write, after_commit)
 
 
-def _inbox(folder: str) -> str:
-    return f"{folder}/inbox"
-
-
 def _checkpoint(folder: str) -> str:
     return f"{folder}/checkpoint"
 

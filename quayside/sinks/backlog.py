@@ -4,38 +4,36 @@ The destination holds the rows of all streams, told apart by ``stream_id``, and
 deliveries that it has dealt with. The result is what landing the deliveries one at a time would
 give, but the number of Spark jobs does not depend on how many streams and deliveries there are.
 
-The work goes from narrow data to wide. Replays and refreshes are settled on the delivery log, and
-failing merges on the rows' keys. Only then are whole records read, and all modes write together.
+Replays and refreshes are settled on the delivery log. The records are then read and joined to the
+deliveries that count, once for all modes. Failing merges are settled on the rows' keys, and all modes
+write together.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass, replace
-from functools import cached_property, partial, reduce
+from functools import partial, reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from quayside.concurrency import concurrently
 from quayside.errors import SchemaMismatch
 from quayside.functions.load_ids import empties_destination
 from quayside.modes import APPEND, COMPARING_MODES, INSERT_ONLY, TRUNCATE_INSERT, UPSERT, WRITE_MODES, check_mode
-from quayside.operators.conflicts import all_failures, change_counts, contested_deliveries, first_failures
-from quayside.operators.conform import conform, conform_checked
+from quayside.operators.conflicts import all_failures, change_counts, first_failures
+from quayside.operators.conform import conform
 from quayside.operators.deliveries import (
     APPLIED,
     DELIVERY,
     FAILED,
     LEDGER_SCHEMA,
     decide_outcomes,
-    rows_in_turn,
     rows_of,
     sent_order,
     with_history,
 )
-from quayside.operators.merge import TURN, Comparison, columns_to_update, compare, upserted
-from quayside.operators.skew import lookup, split_by_keys
-from quayside.sinks.batches import INSERTED_ROWS, compared_columns
+from quayside.operators.merge import TURN, Comparison, columns_to_update, compare, contested, upserted
+from quayside.operators.skew import lookup
+from quayside.sinks.batches import INSERTED_ROWS, compare_stored
 from quayside.sinks.destination import QUARANTINE, Snapshot, Transaction
 
 LEDGER = "deliveries"
@@ -74,145 +72,112 @@ def land_deliveries(
     ledger = read_ledger(transaction)
     if transaction.has(LEDGER):
         history = transaction.stage(with_history(deliveries, ledger, resume_stopped=skip_failed))
-        if skip_failed:
-            _quarantine_earlier_failures(transaction, ledger, records)
     else:
         history = deliveries.select(*ledger.drop("outcome").columns, F.lit(True).alias("is_new"))
     outcomes = transaction.stage(decide_outcomes(history, refreshes=mode in (None, TRUNCATE_INSERT)))
-    shares = _shares(outcomes, records, transaction.schema)
-    if not shares:
+    backlog = _due_rows(transaction, outcomes, records)
+    if backlog is None:
         return
 
-    files, stored = _rows_to_rewrite(transaction, shares)
-    (kept, outcomes), *added = concurrently(
+    (files, kept, outcomes), *added = concurrently(
         transaction.spark,
-        partial(_upsert, transaction, shares.get(UPSERT), stored, outcomes, skip_failed),
-        *[partial(_added_rows, transaction, share) for share in shares.values() if share.mode != UPSERT],
+        partial(_changed_files, transaction, backlog, outcomes, skip_failed),
+        *[partial(_added_rows, transaction, rows, mode) for mode, rows in backlog.by_mode.items() if mode != UPSERT],
     )
+    # Plain appends are written as they come, without the shuffle that puts rows in key order.
+    only_appends = backlog.by_mode.keys() == {APPEND} and backlog.emptied is None
+    write = transaction.append if only_appends else partial(transaction.rewrite, files)
     concurrently(
         transaction.spark,
-        partial(transaction.rewrite, files, reduce(DataFrame.unionByName, added, kept)),
+        partial(write, reduce(DataFrame.unionByName, added, kept)),
         partial(transaction.append, outcomes.where("is_new").select(ledger.columns), LEDGER),
     )
+    if skip_failed:
+        _quarantine_failures(transaction, records)
 
 
-@dataclass(frozen=True)
-class _Share:
-    """The part of a backlog that lands by one write mode. Refreshes append, once their streams are wiped."""
-
-    mode: str
-    applied: DataFrame
-    records: DataFrame
-    schema: T.StructType
-    # Whether any of its deliveries empties a stream.
-    wipes: bool
-    # Its streams, if other modes have some too.
-    streams: DataFrame | None
-
-    def own(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """At least the rows of this share's streams, and the rest, which it need not shuffle."""
-        return (rows, rows.limit(0)) if self.streams is None else split_by_keys(rows, self.streams, ["stream_id"])
-
-    @cached_property
-    def own_records(self) -> DataFrame:
-        return self.own(self.records)[0]
-
-    def rows(self) -> DataFrame:
-        """The rows of the applied deliveries, conformed, each with its turn."""
-        return conform(rows_in_turn(self.applied, self.own_records), self.schema, keep=[TURN])
-
-    def offered(self, names: Sequence[str]) -> DataFrame:
-        """Some columns and ``delivery_id`` of at least those rows, found without a join to the deliveries."""
-        fields = T.StructType([self.schema[name] for name in names])
-        return conform_checked(self.own_records, fields, keep=[] if "delivery_id" in names else ["delivery_id"])
+class _Backlog(NamedTuple):
+    """The conformed rows for each write mode in use, with their turns. Refreshes append, after their wipes."""
 
+    by_mode: dict[str, DataFrame]
+    # The streams that a delivery empties, if there are any.
+    emptied: DataFrame | None
 
-def _shares(outcomes: DataFrame, records: DataFrame, schema: T.StructType) -> dict[str, _Share]:
-    """A share for each write mode in use, with the records in its deliveries' range of ids.
 
-    Ids grow with the log, so the range reaches the scan and a small backlog skips the old records.
-    """
-    lands_by = F.when(F.col("write_mode") == TRUNCATE_INSERT, APPEND).otherwise(F.col("write_mode"))
-    extents = (
-        outcomes.groupBy(lands_by)
-        .agg(F.min("delivery_id"), F.max("delivery_id"), F.bool_or(empties_destination()))
-        .take(len(WRITE_MODES))
-    )
-    shares = {}
-    for mode, least, greatest, wipes in extents:
+def _due_rows(transaction: Transaction, outcomes: DataFrame, records: DataFrame) -> _Backlog | None:
+    """Ids grow with the log, so the deliveries' range of ids reaches the scan and a small backlog skips old records."""
+    lands_by = F.when(F.col("write_mode") == TRUNCATE_INSERT, APPEND).otherwise(F.col("write_mode")).alias("_mode")
+    extent = [F.min("delivery_id"), F.max("delivery_id"), F.bool_or(empties_destination())]
+    extents = outcomes.groupBy(lands_by).agg(*extent).take(len(WRITE_MODES))
+    if not extents:
+        return None
+    modes, least, greatest, wipes = zip(*extents)
+    for mode in modes:
         check_mode(mode)
-        applied = outcomes.where((F.col("outcome") == APPLIED) & (lands_by == mode))
-        in_range = records.where(F.col("delivery_id").between(least, greatest))
-        shares[mode] = _Share(mode, applied, in_range, schema, wipes, streams=applied if len(extents) > 1 else None)
-    return shares
-
-
-def _added_rows(transaction: Transaction, share: _Share) -> DataFrame:
-    """The rows that a share adds, if its mode never changes a stored row."""
-    if share.mode not in COMPARING_MODES:
-        return share.rows().drop(TURN)
-    key = compared_columns(transaction, share.mode)
-    offered = share.offered(key)
-    held, _ = share.own(transaction.read_files(transaction.files_holding(offered, key)))
-    return INSERTED_ROWS[share.mode](compare(held, offered, key).with_source(share.rows()))
 
-
-def _rows_to_rewrite(transaction: Transaction, shares: dict[str, _Share]) -> tuple[set[str], DataFrame]:
-    """The files that an upsert or a refresh touches, and those of their rows that no refresh wipes."""
-    key = transaction.key
-    files = transaction.files_holding(shares[UPSERT].offered(key), key) if UPSERT in shares else set()
-    if APPEND not in shares or not shares[APPEND].wipes:
-        return files, transaction.read_files(files)
-    emptied = shares[APPEND].applied.where(empties_destination()).select("stream_id")
-    files |= transaction.files_holding(emptied, ["stream_id"])
-    return files, lookup(transaction.read_files(files), emptied, ["stream_id"], "left_anti")
-
-
-def _upsert(
-    transaction: Transaction, share: _Share | None, stored: DataFrame, outcomes: DataFrame, skip_failed: bool
-) -> tuple[DataFrame, DataFrame]:
-    """The stored rows after the share's merges, if there are any, and the outcomes with its failures marked."""
-    if share is None:
-        return stored, outcomes
-    key = transaction.key
-    offered = share.offered(key)
-    held, others = share.own(stored)
-    comparison = compare(held, offered, key)
+    applied = outcomes.where(F.col("outcome") == APPLIED)
+    in_range = records.where(F.col("delivery_id").between(min(least), max(greatest)))
+    rows = rows_of(applied.select(*DELIVERY, sent_order().alias(TURN), lands_by), in_range)
+    rows = conform(rows, transaction.schema, keep=[TURN, "_mode"])
+    if modes != (APPEND,):
+        rows = transaction.hold(rows)
+    emptied = applied.where(empties_destination()).select("stream_id") if any(wipes) else None
+    return _Backlog({mode: rows.where(F.col("_mode") == mode).drop("_mode") for mode in modes}, emptied)
+
+
+def _added_rows(transaction: Transaction, rows: DataFrame, mode: str) -> DataFrame:
+    """The rows that a mode adds, if it never changes a stored one."""
+    return INSERTED_ROWS[mode](compare_stored(transaction, rows, mode)) if mode in COMPARING_MODES else rows.drop(TURN)
+
+
+def _changed_files(
+    transaction: Transaction, backlog: _Backlog, outcomes: DataFrame, skip_failed: bool
+) -> tuple[set[str], DataFrame, DataFrame]:
+    """The files that refreshes and upserts touch, the rows that take their place, and the outcomes with failures."""
+    key, rows = transaction.key, backlog.by_mode.get(UPSERT)
+    wanted = [(backlog.emptied, ["stream_id"]), (rows, key)]
+    searches = [partial(transaction.files_holding, *search) for search in wanted if search[0] is not None]
+    files = set().union(*concurrently(transaction.spark, *searches, at_once=len(wanted)))
+    stored = transaction.read_files(files)
+    if backlog.emptied is not None:
+        stored = lookup(stored, backlog.emptied, ["stream_id"], "left_anti")
+    if rows is None:
+        return files, stored, outcomes
+
+    comparison = compare(stored, rows, key)
     settle = _skip_failures if skip_failed else _stop_at_failures
-    sound, outcomes = settle(transaction, share, contested_deliveries(comparison, share.applied), outcomes)
-    comparison = comparison.with_source(sound.rows())
+    sound, outcomes = settle(transaction, rows, contested(comparison), outcomes)
+    comparison = comparison.with_source(sound)
     if skip_failed:
         transaction.append(change_counts(comparison), MERGE_COUNTS)
-    return others.unionByName(upserted(comparison)), outcomes
+    return files, upserted(comparison), outcomes
 
 
 def _stop_at_failures(
-    transaction: Transaction, share: _Share, contested: Comparison, outcomes: DataFrame
-) -> tuple[_Share, DataFrame]:
-    """Keep the deliveries before each stream's first failure, and the outcomes up to and including it."""
-    stops, stop = transaction.stage(first_failures(contested)), F.col(TURN)
-    from_the_stop = (F.col("stream_id") == F.col("stopped_stream")) & (sent_order() >= stop)
-    before = share.applied.join(stops.withColumnRenamed("stream_id", "stopped_stream"), from_the_stop, "left_anti")
+    transaction: Transaction, rows: DataFrame, repeats: Comparison, outcomes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Keep the rows before each stream's first failure, and the outcomes up to and including it."""
+    stops, stop = transaction.stage(first_failures(repeats).withColumnRenamed(TURN, "_stop")), F.col("_stop")
+    before = lookup(rows, stops, ["stream_id"]).where(stop.isNull() | (F.col(TURN) < stop))
     reached = lookup(outcomes, stops, ["stream_id"]).where(stop.isNull() | (sent_order() <= stop))
     outcome = F.when(sent_order() == stop, FAILED).otherwise(F.col("outcome"))
-    return replace(share, applied=before), reached.withColumn("outcome", outcome)
+    return before.drop(stop), reached.withColumn("outcome", outcome)
 
 
 def _skip_failures(
-    transaction: Transaction, share: _Share, contested: Comparison, outcomes: DataFrame
-) -> tuple[_Share, DataFrame]:
-    """Quarantine the deliveries that fail and mark their outcomes, and keep the others."""
-    failed = transaction.stage(all_failures(contested, transaction.stage).select(f"{TURN}.delivery_id", "stream_id"))
-    transaction.append(rows_of(failed, share.records), QUARANTINE)
-    sound = share.applied.join(failed, DELIVERY, "left_anti")
-    marked = outcomes.join(failed.withColumn("failure", F.lit(FAILED)), DELIVERY, "left")
-    return replace(share, applied=sound), marked.withColumn("outcome", F.coalesce("failure", "outcome"))
-
-
-def _quarantine_earlier_failures(transaction: Transaction, ledger: DataFrame, records: DataFrame) -> None:
-    """Set aside the deliveries at which streams stopped in earlier runs, now that those carry on."""
-    failed = ledger.where(F.col("outcome") == FAILED).select(*DELIVERY)
+    transaction: Transaction, rows: DataFrame, repeats: Comparison, outcomes: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Keep the rows of the deliveries that do not fail, and mark the outcomes of those that do."""
+    failed = transaction.stage(all_failures(repeats, transaction.stage))
+    marks = failed.select(f"{TURN}.delivery_id", "stream_id", F.lit(FAILED).alias("failure"))
+    marked = outcomes.join(marks, DELIVERY, "left").withColumn("outcome", F.coalesce("failure", "outcome"))
+    return lookup(rows, failed, ["stream_id", TURN], "left_anti"), marked
+
+
+def _quarantine_failures(transaction: Transaction, records: DataFrame) -> None:
+    """Set aside the failed deliveries that are not there yet, also those at which streams stopped in earlier runs."""
+    failed = read_ledger(transaction).where(F.col("outcome") == FAILED).select(*DELIVERY)
     set_aside = transaction.read(QUARANTINE, failed.schema).select("delivery_id").distinct()
     missing = failed.join(set_aside, "delivery_id", "left_anti")
-    if not missing.isEmpty():
-        transaction.append(rows_of(missing, records), QUARANTINE)
+    recent = records.where(F.col("delivery_id") >= missing.agg(F.min("delivery_id")).scalar())
+    transaction.append(rows_of(missing, recent), QUARANTINE)

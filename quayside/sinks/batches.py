@@ -17,6 +17,7 @@ from quayside.operators.conform import conform
 from quayside.operators.merge import (
     TURN,
     Comparison,
+    collapse,
     columns_to_update,
     compare,
     inserted,
@@ -31,6 +32,11 @@ logger = logging.getLogger(__name__)
 
 # The tokens of the batches whose rows are in the destination.
 LOADS = "loads"
+# The rows without a key that ``mirror_keyless`` has put in the destination.
+KEYLESS_ROWS = "keyless_rows"
+# The versions of a whole source that have landed, and the mark that names the last of them.
+SOURCE_VERSIONS = "source_versions"
+LAST_SOURCE_VERSION = "last source version"
 
 # For each mode that compares and only adds, the rows that it adds.
 INSERTED_ROWS = {INSERT_ONLY: inserted, KEYLESS_INSERT: inserted_by_content}
@@ -86,6 +92,25 @@ def write_batch(
     return True
 
 
+def write_source(destination: Destination, rows: DataFrame, mode: str, run_id: str) -> bool:
+    """Land a whole source that brings no checksum. Returns false, changing nothing, for a retry.
+
+    A retry has the run and the content of the last version that landed. Any other lands, even with
+    content that was seen before, since a source may be corrected and then reverted.
+    """
+    check_mode(mode)
+    with destination.transaction() as transaction:
+        rows = transaction.stage(conform(rows, transaction.schema))
+        identity = {"run_id": run_id, "digest": content_digest(rows)}
+        if transaction.marks.get(LAST_SOURCE_VERSION) == identity:
+            return False
+        _apply(transaction, rows, mode, None, staged=True)
+        entry = transaction.spark.sql("SELECT :run_id AS run_id, :digest AS digest", identity)
+        transaction.append(entry.withColumn("version", F.lit(transaction.version + 1)), SOURCE_VERSIONS)
+        transaction.marks[LAST_SOURCE_VERSION] = identity
+    return True
+
+
 def write_rows(
     transaction: Transaction, rows: DataFrame, mode: str, update_columns: Sequence[str] | None = None
 ) -> None:
@@ -105,24 +130,43 @@ def write_newest(
 
     The version must tell a key's rows apart, so nothing can match ambiguously. With ``keep_newer``
     the destination stores the version too, and a row never replaces a newer one. The outcome is then
-    the same in whatever order and batches the rows come.
+    the same in whatever order and batches the rows come. Older versions are dropped on the map side.
     """
     turn, key = F.struct(*map(column, version)), transaction.key
     rows = conform(rows.withColumn(TURN, turn), transaction.schema, keep=[TURN])
+    rows = transaction.hold(collapse(rows, key, [TURN]))
     files = transaction.files_holding(rows, key)
     comparison = compare(transaction.read_files(files), rows, key)
     transaction.rewrite(files, upserted_last(comparison, update_columns, turn if keep_newer else None))
 
 
-def replace_by_key(transaction: Transaction, rows: DataFrame) -> None:
+def replace_by_key(transaction: Transaction, rows: DataFrame) -> DataFrame:
     """Upsert where every key is whole and comes once, in the rows and in the table, as in an aggregate.
 
-    That needs no merge: the rows are appended, and the files that held their keys are written without them.
+    That needs no window: the files that held the keys are written again with the new rows for the old.
+    Returns the new rows, staged until the transaction ends.
     """
-    key, earlier = transaction.key, transaction.files()
-    written = transaction.append(conform(rows, transaction.schema))
-    if files := earlier & transaction.files_holding(written, key):
-        transaction.rewrite(files, transaction.read_files(files).join(written, key, "left_anti"))
+    key = transaction.key
+    rows = transaction.stage(conform(rows, transaction.schema))
+    files = transaction.files_holding(rows, key)
+    transaction.rewrite(files, transaction.read_files(files).join(rows, key, "left_anti").unionByName(rows))
+    return rows
+
+
+def mirror_keyless(transaction: Transaction, rows: DataFrame) -> None:
+    """Land all of a source's rows without a key, in place of those that an earlier call landed.
+
+    No merge can match such rows, so a source that is merged again would double them. They are recorded
+    beside the destination, and only the difference is added or taken back.
+    """
+    earlier = transaction.read(KEYLESS_ROWS) if transaction.has(KEYLESS_ROWS) else None
+    rows = transaction.replace(conform(rows, transaction.schema), KEYLESS_ROWS)
+    if earlier is None:
+        transaction.append(rows)
+        return
+    withdrawn = transaction.stage(earlier.exceptAll(rows))
+    files = transaction.files_holding(withdrawn, transaction.key)
+    transaction.rewrite(files, transaction.read_files(files).exceptAll(withdrawn).union(rows.exceptAll(earlier)))
 
 
 def compared_columns(snapshot: Snapshot, mode: str) -> list[str]:
@@ -131,9 +175,9 @@ def compared_columns(snapshot: Snapshot, mode: str) -> list[str]:
 
 
 def compare_stored(transaction: Transaction, rows: DataFrame, mode: str) -> Comparison:
-    """Compare conformed rows with the files that may hold what they match in a write mode."""
+    """Compare conformed rows with the stored ones that they may match in a write mode."""
     key = compared_columns(transaction, mode)
-    return compare(transaction.read_files(transaction.files_holding(rows, key)), rows, key)
+    return compare(transaction.rows_near(rows, key), rows, key)
 
 
 def append_missing(transaction: Transaction, rows: DataFrame, unique_key: Sequence[str], table: str = ROWS) -> None:

@@ -12,7 +12,7 @@ not overwrite, as on HDFS. Superseded files are left for readers that still use
 import json
 import logging
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import reduce
 from operator import and_
 from posixpath import dirname
@@ -21,12 +21,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quayside.errors import ConcurrentWrite, MissingDestination, SchemaMismatch
-from quayside.functions.json_text import degraded_leaves
+from quayside.errors import ConcurrentWrite, MissingDestination, SchemaMismatch, classified_failures
+from quayside.functions.json_text import NESTED_TYPES, degraded_leaves
 from quayside.functions.text import column
 from quayside.operators.skew import key_hash, lookup
+from quayside.sinks.views import define_view, files_as_sql
 from quayside.sources.files import Folder, OwnFolders, literal_glob, path_of
-from quayside.sources.scratch import materialise_at, shared_folder
+from quayside.sources.scratch import output_folder, scratch_tables
 
 logger = logging.getLogger(__name__)
 
@@ -35,9 +36,6 @@ ROWS = "rows"
 QUARANTINE = "quarantine"
 REPORT = "report"
 
-# With no more files than this, using them all is cheaper than finding the affected ones.
-FEW_FILES = 32
-
 # A version's number, padded to this length, names its file and starts the name of each folder written for it.
 VERSION_DIGITS = 12
 
@@ -113,29 +111,37 @@ class Transaction(Snapshot):
         self._state = state
         self._unchanged = json.dumps(state)
         self._written = OwnFolders(spark, path)
-        self._staged = OwnFolders(spark, shared_folder(spark))
+        self._ending = ExitStack()
+        self._keep = self._ending.enter_context(scratch_tables(spark))
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Materialise rows in the shared folder until the transaction ends."""
-        return materialise_at(self.spark, rows, f"{self._staged.path}/{self._staged.new_name('stage-')}")
+        return self._keep(rows)
 
-    def files_holding(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
-        """At least the files that share a key with the rows.
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Cache rows until the transaction ends. What an executor loses is computed again, and must come out the same."""
+        self._ending.callback(rows.unpersist)
+        return rows.persist()
+
+    def rows_near(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the stored rows that share a key with the given ones.
 
-        Only the key columns are read, and only in row groups that reach into the range of the rows'
-        keys. Changes to recent keys therefore skip the old part of a table that grew in key order.
+        Only row groups that reach into the range of the given keys are read. Changes to recent keys
+        therefore skip the old part of a table that is in key order.
         """
-        files = self.files()
-        if len(files) <= FEW_FILES or not keys:
-            return files
-        wanted = self.stage(rows.select(*map(column, keys)).distinct())
-        stored, hashed = self.read().where(_within_range_of(wanted)), key_hash(keys).alias("hash")
-        holders = lookup(stored.select(hashed, "_metadata.file_path"), wanted.select(hashed), ["hash"], "left_semi")
-        return _file_names(holders)
-
-    def append(self, rows: DataFrame, table: str = ROWS, rows_per_file: int | None = None) -> DataFrame:
+        return self.read().where(_within_range_of(rows.select(*map(column, keys))))
+
+    def files_holding(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
+        """At least the files that share a key with the rows, found by the key columns of ``rows_near``."""
+        if not self.locations() or not keys:
+            return self.files()
+        hashed = key_hash(keys).alias("hash")
+        stored = self.rows_near(rows, keys).select(hashed, "_metadata.file_path")
+        return _file_names(lookup(stored, rows.select(hashed).distinct(), ["hash"], "left_semi"))
+
+    def append(self, rows: DataFrame, table: str = ROWS) -> DataFrame:
         """Add rows that already have the table's columns, and return them as written."""
-        return self._write(rows, table, (), rows_per_file)
+        return self._write(rows, table, ())
 
     def replace(self, rows: DataFrame, table: str = ROWS, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make the rows the table's only content. A partitioned table can only be replaced."""
@@ -148,14 +154,22 @@ class Transaction(Snapshot):
         self._tables.pop(table, None)
 
     def rewrite(self, files: set[str], rows: DataFrame, table: str = ROWS) -> None:
-        """Put rows in the place of some files, and leave the others as they are."""
+        """Put rows in the place of some files, and leave the others as they are.
+
+        The destination's own rows are written in key order, so that each new file holds a narrow range
+        of keys and the next small merge again rewrites few.
+        """
         if files:
             folders = set(map(dirname, files))
             whole = [location for location in self.locations(table) if location not in folders]
             rest = [file for file in sorted(self.files(table)) if dirname(file) in folders]
             kept = [location for location in dict.fromkeys([*whole, *rest]) if location not in files]
             self._tables[table]["paths"] = [location.removeprefix(f"{self.path}/") for location in kept]
-        self.append(rows, table)
+        self.append(_in_key_order(rows, self.key) if table == ROWS and self.key else rows, table)
+
+    def publish(self, view: str, query: str = f"SELECT * FROM {ROWS}", tables: Sequence[str] = (ROWS,)) -> None:
+        """Show a query over some of the tables as a view in Spark's catalog, which follows every commit."""
+        self._state.setdefault("views", {})[view] = {"query": query, "tables": list(tables)}
 
     def _adopt(self, location: str) -> None:
         rows = self._scan(self.schema, [location])
@@ -165,9 +179,7 @@ class Transaction(Snapshot):
             # Partition values lie in folder names, and a file read on its own would lose them.
             self.append(rows)
 
-    def _write(
-        self, rows: DataFrame, table: str, partition_by: Sequence[str], rows_per_file: int | None = None
-    ) -> DataFrame:
+    def _write(self, rows: DataFrame, table: str, partition_by: Sequence[str]) -> DataFrame:
         entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "paths": []})
         schema = self._schema_of(table)
         if entry["paths"] and entry.get("partition_by"):
@@ -176,29 +188,37 @@ class Transaction(Snapshot):
             raise SchemaMismatch(f"{table} is {schema.simpleString()}, but the rows are {rows.schema.simpleString()}")
         name = self._written.new_name(f"{table}/{_padded(self.version + 1)}-")
         ordered = rows if rows.columns == schema.names else rows.select(*map(column, schema.names))
-        options = {"maxRecordsPerFile": rows_per_file} if rows_per_file else {}
-        ordered.write.options(**options).parquet(f"{self.path}/{name}", partitionBy=partition_by or None)
+        ordered.write.parquet(f"{self.path}/{name}", partitionBy=partition_by or None)
         entry["paths"].append(name)
         entry["partition_by"] = list(partition_by)
         return self._scan(schema, [f"{self.path}/{name}"])
 
     @contextmanager
     def _committing(self, versions: Folder) -> Iterator["Transaction"]:
-        try:
-            yield self
-        except BaseException:
-            self._written.remove_all()
-            raise
-        finally:
-            self._staged.remove_all()
+        with classified_failures():
+            try:
+                with self._ending:
+                    yield self
+            except BaseException:
+                self._written.remove_all()
+                raise
+            self._commit(versions)
+        # A job that stops here leaves its views one commit behind, until any later transaction ends.
+        for view, shown in self._state.get("views", {}).items():
+            define_view(self.spark, view, shown["query"], {table: self._as_sql(table) for table in shown["tables"]})
+
+    def _commit(self, versions: Folder) -> None:
         state = json.dumps(self._state)
         if self.version and state == self._unchanged:
             return
-        if not versions.publish(f"{_padded(self.version + 1)}.json", state.encode()):
+        if not versions.publish(_version_file(self.version + 1), state.encode()):
             self._written.remove_all()
             raise ConcurrentWrite(f"another writer changed {self.path} after version {self.version}")
         logger.info("Committed version %d of %s", self.version + 1, self.path)
 
+    def _as_sql(self, table: str) -> str:
+        return files_as_sql(self.spark, self._schema_of(table), self.path, self.locations(table))
+
 
 class Destination:
     """A handle on a destination's folder. Using one that was never created fails."""
@@ -206,6 +226,7 @@ class Destination:
     def __init__(self, spark: SparkSession, path: str):
         self._versions = Folder(spark, f"{path}/{_VERSIONS}")
         self.spark, self.path = spark, dirname(self._versions.path)
+        self._last_seen = 0
 
     @classmethod
     def create(
@@ -226,10 +247,7 @@ class Destination:
         _check_declaration(schema, key)
         destination = cls(spark, path)
         if destination.exists():
-            found = destination.snapshot()
-            if (_types(found.schema), found.key) != (_types(schema), list(key)):
-                raise SchemaMismatch(f"{path} is already {found.schema.simpleString()} with key {found.key}")
-            return destination
+            return destination._expecting(schema, key)
         state = {"key": list(key), "marks": {}, "tables": {ROWS: {"schema": schema.jsonValue(), "paths": []}}}
         with Transaction(spark, destination.path, 0, state)._committing(destination._versions) as transaction:
             if existing is not None:
@@ -239,8 +257,25 @@ class Destination:
                 transaction._adopt(table.path)
         return destination
 
+    @classmethod
+    def for_job(
+        cls, spark: SparkSession, out_dir: str | None, schema: T.StructType, key: Sequence[str], existing: str | None = None
+    ) -> "Destination":
+        """The destination that a job was given, or else a new one in the shared folder.
+
+        A named one must exist: were it created here, a mistyped name would land everything again.
+        """
+        if out_dir:
+            return cls(spark, out_dir)._expecting(schema, key)
+        return cls.create(spark, output_folder(spark, None), schema, key, existing)
+
     def exists(self) -> bool:
-        return self._versions.last_name("*.json") is not None
+        return self._versions.has(_version_file(1))
+
+    def publish(self, view: str) -> None:
+        """Show the rows as a view in Spark's catalog, which follows every commit."""
+        with self.transaction() as transaction:
+            transaction.publish(view)
 
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The current version, or an earlier one for as long as its files are kept."""
@@ -255,21 +290,49 @@ class Destination:
         with Transaction(self.spark, self.path, *self._load())._committing(self._versions) as transaction:
             yield transaction
 
+    def _expecting(self, schema: T.StructType, key: Sequence[str]) -> "Destination":
+        if not self.exists():
+            raise MissingDestination(f"there is no destination at {self.path}; create it as {schema.toDDL()}, key {key}")
+        found = self.snapshot()
+        if (_types(found.schema), found.key) != (_types(schema), list(key)):
+            raise SchemaMismatch(f"{self.path} is already {found.schema.simpleString()} with key {found.key}")
+        return self
+
+    def _current_version(self) -> int:
+        """Versions have no gaps, so a galloping search from the last one seen finds it without listing them."""
+        found, step = self._last_seen, 1
+        while self._versions.has(_version_file(found + step)):
+            found, step = found + step, 2 * step
+        while step := step // 2:
+            found += step * self._versions.has(_version_file(found + step))
+        self._last_seen = found
+        return found
+
     def _load(self, version: int | None = None) -> tuple[int, dict]:
-        name = self._versions.last_name("*.json")
-        if name is None:
+        current = self._current_version()
+        if not current:
             raise MissingDestination(f"there is no destination at {self.path}; create it before loading")
-        current = int(name.removesuffix(".json"))
         version = current if version is None else version
         if not 1 <= version <= current:
             raise MissingDestination(f"{self.path} has versions 1 to {current}, not {version}")
-        return version, json.loads(self._versions.read_text(f"{_padded(version)}.json"))
+        return version, json.loads(self._versions.read_text(_version_file(version)))
 
 
 def _padded(version: int) -> str:
     return f"{version:0{VERSION_DIGITS}d}"
 
 
+def _version_file(version: int) -> str:
+    return f"{_padded(version)}.json"
+
+
+def _in_key_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Within a key, a hash of the values decides, so that a hot key's rows still go to several tasks."""
+    flat = [column(field.name) for field in rows.schema if not isinstance(field.dataType, (*NESTED_TYPES, T.VariantType))]
+    spread = rows.withColumn("_spread", F.xxhash64(F.lit(0), *flat)).repartitionByRange(*map(column, key), "_spread")
+    return spread.drop("_spread").sortWithinPartitions(*map(column, key))
+
+
 def _file_names(rows: DataFrame) -> set[str]:
     """The distinct values of ``file_path``: no more names than Spark's own listing holds."""
     return {path_of(row.file_path) for row in rows.select("file_path").distinct().collect()}

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 from quayside.operators.catalog import check_streams
 from quayside.operators.deliveries import APPLIED, DELIVERY, FAILED, REPLAY, SUPERSEDED, with_write_mode
 from quayside.sinks.backlog import land_deliveries, read_ledger
-from quayside.sinks.destination import REPORT, Destination
+from quayside.sinks.destination import REPORT, ROWS, Destination
+from quayside.sources.tables import ADDRESS
+
+ADDRESSES = "addresses"
 
 
 def sync(
@@ -24,6 +27,15 @@ def sync(
         return transaction.replace(_outcomes(streams, deliveries, read_ledger(transaction)), REPORT)
 
 
+def publish_by_address(destination: Destination, settings: DataFrame, catalog: DataFrame, view: str) -> DataFrame:
+    """Show the rows of the streams that ``sync`` accepts, each with its address, as a view; return the addresses."""
+    accepted = check_streams(settings, catalog).where(F.col("refusal").isNull())
+    with destination.transaction() as transaction:
+        streams = transaction.replace(accepted.select("stream_id", *ADDRESS), ADDRESSES)
+        transaction.publish(view, f"SELECT * FROM {ADDRESSES} JOIN {ROWS} USING (stream_id)", [ADDRESSES, ROWS])
+    return streams.select(*ADDRESS).distinct()
+
+
 def _outcomes(streams: DataFrame, deliveries: DataFrame, ledger: DataFrame) -> DataFrame:
     """One row per stream that is configured or has delivered, with what became of its deliveries."""
     outcome = F.col("outcome")

@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.functions.text import column
 from quayside.sinks.destination import ROWS, VERSION_DIGITS, Destination
 from quayside.sources.files import Folder, literal_glob
 
@@ -17,16 +16,14 @@ BATCHES_PER_COMPACTION = 100
 def compact(destination: Destination, table: str = ROWS, small_file_bytes: int = SMALL_FILE_BYTES) -> None:
     """Fold a table's small files into few. No row changes, and no other table is touched.
 
-    The destination's rows are grouped by their first key column, so that later merges touch fewer
-    files. The record of what has landed is a table of its own, and so outlives this.
+    The destination's rows are put in key order, so that later merges touch fewer files.
+    The record of what has landed is a table of its own, and so outlives this.
     """
     with destination.transaction() as transaction:
         files = transaction.files_smaller_than(small_file_bytes, table)
         if len(files) > 1:
-            key = [column(name) for name in transaction.key] if table == ROWS else []
-            # Unlike a repartition, a rebalance splits a hot value's rows over several tasks.
-            folded = transaction.read_files(files, table).hint("rebalance", *key[:1])
-            transaction.rewrite(files, folded.sortWithinPartitions(*key) if key else folded, table)
+            rows, is_reordered = transaction.read_files(files, table), table == ROWS and transaction.key
+            transaction.rewrite(files, rows if is_reordered else rows.hint("rebalance"), table)
 
 
 def compact_all(destination: Destination) -> None:

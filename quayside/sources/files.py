@@ -19,6 +19,16 @@ class Folder:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path(self.path))
 
+    def has(self, name: str) -> bool:
+        return self._fs.exists(self._child(name))
+
+    def is_empty(self) -> bool:
+        return not self._fs.listStatusIterator(self._hadoop_path(self.path)).hasNext()
+
+    def rename(self, name: str, new_name: str) -> None:
+        if self.has(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"could not rename {name} to {new_name} in {self.path}")
+
     def last_name(self, pattern: str) -> str | None:
         """The greatest file name that matches a glob pattern."""
         found = self._fs.globStatus(self._hadoop_path(f"{literal_glob(self.path)}/{pattern}"))
@@ -72,4 +82,4 @@ def path_of(uri: str) -> str:
 
 def literal_glob(path: str) -> str:
     """Spark takes every path that it reads for a pattern; this one matches only itself."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)

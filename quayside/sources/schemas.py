@@ -15,8 +15,10 @@ from quayside.functions.casts import CANONICAL_TYPE
 from quayside.functions.decimals import NATIVE_DECIMALS, SPARK_DECIMAL_DIGITS
 from quayside.functions.json_text import MAP_ENTRIES, degraded_leaves
 from quayside.functions.type_map import DECIMAL, READ_RULES, SPARK_TYPES, UNLOADABLE_FAMILIES, WRITE_RULES
+from quayside.functions.type_tree import CONTAINERS, REJECTED
 
-MOST_COLUMNS = 10_000
+# Within a nested type, a leaf or a map's key that JSON text would corrupt. A field's name ends in a colon.
+_REJECTED_PART = rf"[<,:] *({'|'.join(REJECTED)}) *[(<,>]|\bMap< *({'|'.join(CONTAINERS)})<"
 
 _CANONICAL_NAMES = {
     T.BooleanType: "Boolean",
@@ -80,7 +82,13 @@ def carrier_type(declared: DeclaredColumn) -> str:
 
 
 def destination_schema(columns: Sequence[DeclaredColumn]) -> T.StructType:
-    """The schema in which declared columns land. Each field remembers its canonical type."""
+    """The schema in which declared columns land. Each field remembers its canonical type.
+
+    Raises ``UnloadableType`` also for a part deep in a nested type that JSON text would corrupt.
+    """
+    for name, canonical, _ in columns:
+        if part := re.search(_REJECTED_PART, canonical or ""):
+            raise UnloadableType(f"column {name} of type {canonical} is refused: cast its {part[1] or part[2]} to text")
     carriers = [T.DataType.fromDDL(carrier_type(declared)) for declared in columns]
     return T.StructType(
         [
@@ -102,9 +110,9 @@ def landing_schema(source: T.StructType) -> T.StructType:
 
 def declared_table(columns: DataFrame) -> tuple[T.StructType, list[str]]:
     """The schema and key of a destination, from one table's rows of ``endpoint_columns``."""
-    rows = columns.orderBy("ordinal_position", "column_name").take(MOST_COLUMNS + 1)
-    if not 0 < len(rows) <= MOST_COLUMNS:
-        raise SchemaMismatch(f"a table must declare from 1 to {MOST_COLUMNS} columns")
+    rows = columns.orderBy("ordinal_position", "column_name").collect()
+    if not rows:
+        raise SchemaMismatch("a table must declare a column")
     declared = [DeclaredColumn(row.column_name, row.canonical_type, not row.required) for row in rows]
     key = sorted((row.key_position, row.column_name) for row in rows if row.key_position is not None)
     return destination_schema(declared), [name for _, name in key]

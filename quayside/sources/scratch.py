@@ -4,14 +4,19 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.errors import LandingError
-from quayside.sources.files import literal_glob
+from quayside.sources.files import OwnFolders, literal_glob
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+# Stores rows and reads them back, as ``materialise`` does.
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the cluster names in ``spark.checkpoint.dir``.
@@ -45,6 +50,16 @@ def materialise(rows: DataFrame) -> DataFrame:
     return materialise_at(spark, rows, f"{shared_folder(spark)}/kept-{uuid.uuid4().hex}")
 
 
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Keep]:
+    """A ``materialise`` whose tables are removed when the block ends."""
+    folders = OwnFolders(spark, shared_folder(spark))
+    try:
+        yield lambda rows: materialise_at(spark, rows, f"{folders.path}/{folders.new_name('stage-')}")
+    finally:
+        folders.remove_all()
+
+
 def materialise_at(spark: SparkSession, rows: DataFrame, location: str) -> DataFrame:
     """Like ``materialise``, in a new folder of the caller's choice and for use in the given session."""
     # Dictionaries cost more to build than they save on rows that are read a few times, and hide their size.

@@ -1,4 +1,8 @@
-"""Stored tables offered as streams, for backfilling through the same code as live data."""
+"""Stored tables offered as streams, for backfilling through the same code as live data.
+
+A micro-batch is one transaction, and a failure repeats all of it. So its size has a bound that does not
+depend on the table's.
+"""
 
 import math
 from collections.abc import Iterator, Sequence
@@ -6,71 +10,66 @@ from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quayside.operators.skew import spread
+from quayside.errors import LandingError
+from quayside.functions.text import column
+from quayside.operators.skew import numbered
 from quayside.sinks.destination import ROWS, Destination, Snapshot
-from quayside.sources.files import literal_glob, path_of
-from quayside.sources.tables import declared_schema, read_table, table_path
-
-MICRO_BATCHES = 3
+from quayside.sources.files import literal_glob
+from quayside.sources.scratch import scratch_tables
 
-_CUT_FILES = "cut_files"
+BATCH_BYTES = 8 * 2**30
+BATCH_DELIVERIES = 50_000
+# Even a short log is released in this many periods, so that progress is saved along the way.
+LEAST_PERIODS = 3
 
 
-def table_stream(
-    spark: SparkSession, data_dir: str, table: str, inbox: str, micro_batches: int = MICRO_BATCHES
-) -> DataFrame:
-    """Read a table as a stream of about ``micro_batches`` batches, in no particular order.
+def file_stream(spark: SparkSession, path: str, schema: T.StructType, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Read a Parquet file, or a folder of them, where it lies and in no particular order.
 
-    A file is the least that a batch can take. A table of enough files is therefore read where it
-    lies, and the files of any other are first cut into smaller ones in ``inbox``. A restart keeps
-    that choice and takes in the files that were added since. A file must not change once it is read.
+    A batch takes files up to ``batch_bytes``, or a single larger one. A restart takes in the files that
+    were added since. A file must not change once it is read.
     """
-    schema, location = declared_schema(table), literal_glob(table_path(data_dir, table))
-    files = set(map(path_of, read_table(spark, data_dir, table).inputFiles()))
-    if len(files) < micro_batches or Destination(spark, inbox).exists():
-        with Destination.create(spark, inbox, schema).transaction() as transaction:
-            if added := sorted(files.difference(transaction.marks.get(_CUT_FILES, ()))):
-                rows = spark.read.schema(schema).parquet(*map(literal_glob, added))
-                # The cap makes enough files even if the source has a single row group, and so one task.
-                transaction.append(spread(rows), rows_per_file=math.ceil(rows.count() / micro_batches))
-                transaction.marks[_CUT_FILES] = sorted(files)
-        files, location = transaction.files(), _committed_folders(transaction)
     # By default, a file that turns up over a week older than the newest one read would be ignored.
-    options = {"maxFilesPerTrigger": _files_per_batch(len(files), micro_batches), "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options).parquet(location)
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
+    # Spark streams a single file only if it is named by a pattern.
+    folder, slash, name = _streamable(str(path).rstrip("/")).rpartition("/")
+    return spark.readStream.schema(schema).options(**options).parquet(f"{folder}{slash}{{{name}}}")
 
 
 def ordered_stream(
-    rows: DataFrame, time: str, unique_key: Sequence[str], inbox: str, periods: int = MICRO_BATCHES
+    rows: DataFrame, time: str, unique_key: Sequence[str], inbox: str, batch_rows: int = BATCH_DELIVERIES
 ) -> Iterator[DataFrame]:
-    """Release rows into ``inbox`` one period of time after another, yielding its stream after each.
+    """Release rows into ``inbox`` one period after another, yielding its stream after each.
 
     A file source orders files by their modification time alone, so the caller drains the stream
-    before it asks for the next period. The periods hold about equally many rows, and each is written
-    in parallel. A restart releases the rows that the inbox lacks, however late they were logged.
+    before it asks for the next period. Periods are cut by time and then by key, and hold at most
+    ``batch_rows`` rows. A restart releases the rows that the inbox lacks, however late they were logged.
     """
-    spark, micros = rows.sparkSession, F.unix_micros(time)
+    spark = rows.sparkSession
     feed = Destination.create(spark, inbox, rows.schema)
-    waiting = rows.join(feed.read(), list(unique_key), "left_anti")
-    shares = [(period + 1) / periods for period in range(periods)]
-    first_waiting = waiting.agg(F.min(micros)).scalar()
-    cuts, last, start = rows.agg(F.percentile_approx(micros, shares), F.max(micros), first_waiting).first()
-    for end in sorted({*cuts[:-1], last}) if last is not None else ():
-        with feed.transaction() as transaction:
-            if start is not None and start <= end:
-                transaction.append(waiting.where(micros.between(start, end)))
-                start = end + 1
-        yield spark.readStream.schema(rows.schema).parquet(_committed_folders(transaction))
+    size = max(1, min(batch_rows, math.ceil(rows.count() / LEAST_PERIODS)))
+    with scratch_tables(spark) as keep:
+        waiting = rows.join(feed.read(), list(unique_key), "left_anti")
+        queue = keep(numbered(waiting, [column(name) for name in (time, *unique_key)], "_place", keep))
+        count = queue.count()
+        # With nothing to release, an earlier run may still have left its last period undrained.
+        for start in range(0, count or 1, size):
+            with feed.transaction() as transaction:
+                if count:
+                    transaction.append(queue.where(F.col("_place").between(start, start + size - 1)).drop("_place"))
+            yield spark.readStream.schema(rows.schema).parquet(_committed_folders(transaction))
 
 
 def _committed_folders(inbox: Snapshot) -> str:
     """A pattern for an inbox's files. It leaves out those of a write that stopped before its commit."""
     names = ",".join(basename(location) for location in inbox.locations()) or "none"
-    return f"{literal_glob(inbox.path)}/{ROWS}/{{{names}}}"
+    return f"{_streamable(inbox.path)}/{ROWS}/{{{names}}}"
 
 
-def _files_per_batch(files: int, micro_batches: int) -> int:
-    """As many as still give at least ``micro_batches`` batches."""
-    even = max(1, math.ceil(files / micro_batches))
-    return even if math.ceil(files / even) >= micro_batches else max(1, even - 1)
+def _streamable(path: str) -> str:
+    """Spark gives a streamed file's rows several times over if its path looks like a pattern, so that is refused."""
+    if any(character in path for character in "*?[]{}\\"):
+        raise LandingError(f"cannot stream from {path}, whose name has a wildcard, bracket or backslash")
+    return literal_glob(path)

@@ -5,6 +5,7 @@ import pytest
 
 from quayside import build_session
 from quayside.operators import skew
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -39,6 +40,12 @@ def either_path(request):
         request.getfixturevalue("hot_keys")
 
 
+@pytest.fixture
+def run(spark, tmp_path):
+    """Run a job on the given rows of some input tables; the other tables are empty."""
+    return lambda job, **tables: job(spark, write_tables(tmp_path / "in", **tables))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -9,7 +9,6 @@ from quayside import Destination, MissingDestination, SchemaMismatch, land_deliv
 from quayside.modes import APPEND, INSERT_ONLY, KEYLESS_INSERT, STREAM_MODES, TRUNCATE_INSERT, UPSERT, WRITE_MODES
 from quayside.operators import conflicts
 from quayside.plans import loads, merges
-from quayside.sinks import destination as destination_module
 from quayside.sinks.backlog import read_ledger
 from quayside.sinks.destination import QUARANTINE, Transaction
 from quayside.sources.scratch import shared_folder
@@ -23,7 +22,7 @@ def everywhere(mode: str) -> dict[str, str]:
 
 
 def land(spark, data_dir, out_dir, mode, where="true") -> Destination:
-    destination = loads.open_destination(spark, data_dir, out_dir)
+    destination = loads.create_destination(spark, data_dir, out_dir)
     deliveries = read_table(spark, data_dir, "batch_deliveries").where(where)
     with destination.transaction() as transaction:
         land_deliveries(transaction, deliveries, read_table(spark, data_dir, "batch_records"), mode)
@@ -59,8 +58,7 @@ def test_each_merging_mode_with_a_hot_key(spark, tmp_path, hot_keys, mode):
 
 
 @pytest.mark.parametrize("mode", STREAM_MODES)
-def test_landing_in_two_runs_touches_only_some_files(spark, tmp_path, monkeypatch, mode):
-    monkeypatch.setattr(destination_module, "FEW_FILES", 0)
+def test_landing_in_two_runs_touches_only_some_files(spark, tmp_path, mode):
     backlog = with_ambiguous_delivery(random_backlog(3), 42)
     data_dir = write_tables(tmp_path / "in", **backlog._asdict())
     land(spark, data_dir, tmp_path / "out", mode, F.col("sent_at") < at(38))
@@ -90,6 +88,7 @@ def test_sync_mixes_modes_refuses_streams_and_survives_a_stop(spark, tmp_path, m
     backlog = with_ambiguous_delivery(random_backlog(4), 30)
     data_dir = write_tables(tmp_path / "in", **backlog._asdict(), **configured(modes | {"fourth": "Append"}))
     out_dir, expected = str(tmp_path / "out"), land_one_by_one(backlog, modes)
+    loads.create_destination(spark, data_dir, out_dir)
 
     def stop(*_):
         raise KeyboardInterrupt
@@ -111,6 +110,7 @@ def test_sync_mixes_modes_refuses_streams_and_survives_a_stop(spark, tmp_path, m
 
 def test_a_stopped_stream_is_reported_with_its_failing_delivery(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", **scripted((1, [1, 1]), (2, [1, 1, 2]), (3, [3]))._asdict())
+    loads.create_destination(spark, data_dir, tmp_path / "out")
     assert_values(loads.upsert_load(spark, data_dir, tmp_path / "out").select("record_id"), [(1,), (1,)])
     report = Destination(spark, tmp_path / "out").read(loads.REPORT)
     assert_values(report.select("stream_id", "delivery_id"), [("busy", 2)])
@@ -118,6 +118,7 @@ def test_a_stopped_stream_is_reported_with_its_failing_delivery(spark, tmp_path)
 
 def test_a_stopped_stream_can_carry_on_with_its_failed_batch_quarantined_once(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", **scripted((1, [1]), (2, [1, 1, 2]), (3, [3]))._asdict())
+    loads.create_destination(spark, data_dir, tmp_path / "out")
     loads.upsert_load(spark, data_dir, tmp_path / "out")
     for _ in range(2):
         loads.upsert_skip_failed_batches(spark, data_dir, tmp_path / "out")
@@ -129,6 +130,7 @@ def test_a_stopped_stream_can_carry_on_with_its_failed_batch_quarantined_once(sp
 def assert_skips_like_the_model(spark, tmp_path, backlog):
     data_dir = write_tables(tmp_path / "in", **backlog._asdict())
     expected = land_one_by_one(backlog, everywhere(UPSERT), skip_failed=True)
+    loads.create_destination(spark, data_dir, tmp_path / "out")
     outcomes = loads.upsert_skip_failed_batches(spark, data_dir, tmp_path / "out")
     assert_values(outcomes.drop("stream_id"), [(number, *merged) for number, merged in expected.merges.items()])
     destination = Destination(spark, tmp_path / "out")
@@ -176,6 +178,8 @@ def test_compaction_leaves_fewer_files_and_remembers_what_landed(spark, tmp_path
 )
 def test_running_again_changes_nothing(spark, tmp_path, job):
     data_dir = write_tables(tmp_path / "in", **random_backlog(8)._asdict(), **configured(everywhere(APPEND)))
+    if job is not loads.resume_append_after_stop:
+        loads.create_destination(spark, data_dir, tmp_path / "out")
     first = rows_of(job(spark, data_dir, tmp_path / "out"))
     assert first
     assert_same_rows(job(spark, data_dir, tmp_path / "out"), first)
@@ -183,10 +187,17 @@ def test_running_again_changes_nothing(spark, tmp_path, job):
 
 def test_a_missing_table_is_never_created(spark, tmp_path):
     with pytest.raises(MissingDestination):
-        loads.open_destination(spark, str(tmp_path / "nowhere"), tmp_path / "out")
+        loads.create_destination(spark, str(tmp_path / "nowhere"), tmp_path / "out")
     assert not Destination(spark, tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize("job", [loads.sync_all_streams, loads.publish_destinations, merges.merge_partial_update])
+def test_a_mistyped_destination_fails(spark, tiny_dir, tmp_path, job):
+    with pytest.raises(MissingDestination):
+        job(spark, tiny_dir, tmp_path / "mistyped")
+    assert not (tmp_path / "mistyped").exists()
+
+
 def test_an_upsert_without_columns_to_update_only_inserts(spark, tmp_path):
     data_dir = write_tables(tmp_path / "in", **scripted((1, [1]), (2, [1, 1, 2]))._asdict())
     key = ["stream_id", "record_id"]
@@ -202,6 +213,6 @@ def test_unknown_modes_and_keys_across_streams_are_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="unknown write mode"):
         land(spark, data_dir, tmp_path / "out", "merge")
     nothing = frame(spark, "delivery_id bigint", [])
-    destination = loads.open_destination(spark, data_dir, tmp_path / "other", key=["record_id"])
+    destination = loads.create_destination(spark, data_dir, tmp_path / "other", key=["record_id"])
     with pytest.raises(SchemaMismatch, match="stream_id"), destination.transaction() as transaction:
         land_deliveries(transaction, nothing, nothing, UPSERT)

@@ -2,10 +2,10 @@ import logging
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
 from quayside import (
     AmbiguousMerge,
+    BadValue,
     BatchId,
     ConcurrentWrite,
     Destination,
@@ -19,6 +19,7 @@ from quayside import (
 from quayside.modes import APPEND, INSERT_ONLY, KEYLESS_INSERT, TRUNCATE_INSERT, UPSERT
 from quayside.sinks import destination as destination_module
 from quayside.sinks.batches import LOADS, content_digest
+from quayside.sources.files import Folder
 from quayside.sources.scratch import CHECKPOINT_DIR, shared_folder
 from tests.support import assert_values, at, frame, scanned_rows, settings
 
@@ -112,7 +113,7 @@ def test_a_failed_batch_leaves_no_trace_and_may_be_retried(spark, tmp_path, dest
     files = stored_files(tmp_path)
     with pytest.raises(AmbiguousMerge):
         write_batch(destination, rows((1, "b"), (1, "c"), (2, "d")), UPSERT, batch(2))
-    with pytest.raises(PySparkException, match="a value of k is invalid"):
+    with pytest.raises(BadValue, match="a value of k is invalid"):
         write_batch(destination, frame(spark, "k string", [("7",), ("seven",)]), APPEND, batch(2))
     assert stored_files(tmp_path) == files
     assert not list(Path(shared_folder(spark)).glob("stage-*"))
@@ -141,8 +142,7 @@ def test_the_second_of_two_writers_is_refused(destination, rows):
     assert_values(destination.read(), [(1, "faster")])
 
 
-def test_an_upsert_rewrites_only_the_files_that_it_matches(spark, tmp_path, monkeypatch, rows):
-    monkeypatch.setattr(destination_module, "FEW_FILES", 0)
+def test_an_upsert_rewrites_only_the_files_that_it_matches(spark, tmp_path, rows):
     existing = tmp_path / "old table"
     spark.range(40, numPartitions=4).selectExpr("id AS k", "'old' AS v").write.parquet(str(existing))
     originals = stored_files(existing)
@@ -221,7 +221,6 @@ def test_an_earlier_version_stays_readable(destination, rows):
 
 
 def test_only_files_within_the_range_of_the_keys_are_searched(spark, tmp_path, monkeypatch, rows):
-    monkeypatch.setattr(destination_module, "FEW_FILES", 0)
     stored = spark.range(40, numPartitions=4).selectExpr("nullif(id, 0) AS k", "'old' AS v")
     stored.write.parquet(str(tmp_path / "old"))
     searches = []
@@ -233,11 +232,41 @@ def test_only_files_within_the_range_of_the_keys_are_searched(spark, tmp_path, m
             assert scanned_rows(searches[0])[0] == 20
 
 
-def test_text_keys_find_their_files_whatever_their_bytes(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(destination_module, "FEW_FILES", 0)
+def test_text_keys_find_their_files_whatever_their_bytes(spark, tmp_path):
     destination = Destination.create(spark, tmp_path / "table", "k string, v int", ["k"])
     # Made up for the test: one key is a byte that is not valid UTF-8.
     keys = spark.sql("SELECT explode(array('a', string(X'FF'))) AS k")
     for number in (1, 2):
         write_batch(destination, keys.selectExpr("k", f"{number} AS v"), UPSERT, batch(number))
     assert_values(destination.read().select("v"), [(2,), (2,)])
+
+
+def test_the_current_version_is_found_in_few_probes(spark, destination, monkeypatch):
+    for version in range(2, 71):
+        with destination.transaction() as transaction:
+            transaction.marks["version"] = version
+        assert Destination(spark, destination.path).snapshot().version == version
+    probes, has = [], Folder.has
+    monkeypatch.setattr(Folder, "has", lambda folder, name: probes.append(name) or has(folder, name))
+    monkeypatch.delattr(Folder, "last_name")
+    assert Destination(spark, destination.path).snapshot().marks == {"version": 70}
+    assert len(probes) <= 14
+
+
+def test_a_published_view_follows_commits_and_nothing_else(spark, destination, rows):
+    destination.publish("published_rows")
+    assert spark.table("published_rows").dtypes == destination.read().dtypes
+    assert_values(spark.table("published_rows"), [])
+    write_batch(destination, rows((1, "a")), APPEND, batch(1))
+    write_batch(destination, rows((2, "b")), APPEND, batch(2))
+    write_batch(destination, rows((2, "c")), UPSERT, batch(3))
+    with pytest.raises(KeyboardInterrupt), destination.transaction() as transaction:
+        transaction.append(rows((3, "uncommitted")))
+        raise KeyboardInterrupt
+    assert_values(spark.newSession().sql("SELECT * FROM published_rows"), [(1, "a"), (2, "c")])
+
+
+def test_a_view_fills_the_columns_that_a_table_taken_over_lacks(spark, tmp_path):
+    spark.range(1).toDF("k").write.parquet(str(tmp_path / "old, short"))
+    Destination.create(spark, tmp_path / "new", SCHEMA, ["k"], str(tmp_path / "old, short")).publish("widened_rows")
+    assert_values(spark.table("widened_rows"), [(0, None)])

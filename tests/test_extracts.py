@@ -5,11 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from quayside import Destination
+from quayside import BadValue, Destination, LandingError, export
 from quayside.operators import paging
 from quayside.operators.nesting import fold_as_json
 from quayside.plans import catalog, extracts
 from quayside.sinks.destination import Transaction
+from quayside.sources.scratch import shared_folder
 from tests.support import (
     assert_same_rows,
     assert_values,
@@ -66,18 +67,34 @@ def test_the_cursor_moves_only_with_the_rows(spark, tmp_path, monkeypatch):
     assert extract(at(9), None, at(10), at(20), at(20)) == [(3, at(20)), (4, at(20))]
 
 
-def test_an_export_is_flat_lies_in_one_folder_per_day_and_replaces_the_last(spark, tiny_dir, tmp_path):
-    first = rows_of(extracts.export_batches_parquet(spark, tiny_dir, tmp_path))
-    assert_same_rows(extracts.export_batches_parquet(spark, tiny_dir, tmp_path), first)
-    files = [Path(file.removeprefix("file:")) for file in Destination(spark, tmp_path).snapshot().files()]
-    assert {file.parent.name for file in files} == {f"sent_on={row['sent_on']}" for row in first}
+@pytest.mark.parametrize(
+    "job", [extracts.export_batches_parquet, extracts.paged_table_extract, extracts.export_nested_orders]
+)
+def test_a_second_export_replaces_the_first_for_any_reader(spark, tiny_dir, tmp_path, job):
+    scratch = set(Path(shared_folder(spark)).iterdir())
+    first = rows_of(job(spark, tiny_dir, tmp_path / "out"))
+    job(spark, tiny_dir, tmp_path / "out")
+    assert_same_rows(spark.read.parquet(str(tmp_path / "out")), first)
+    files = list((tmp_path / "out").rglob("*.parquet"))
+    assert sum(pq.read_metadata(file).num_rows for file in files) == len(first)
+    assert {file.parent.name for file in files} == {f"sent_on={row['sent_on']}" if "sent_on" in row else "out" for row in first}
     assert not any(field.type.num_fields for field in pq.read_schema(files[0]))
+    assert set(Path(shared_folder(spark)).iterdir()) == scratch
+
+
+def test_a_failed_export_keeps_the_last_and_other_folders_are_refused(spark, tmp_path):
+    export(spark.range(2), str(tmp_path / "out"))
+    with pytest.raises(BadValue):
+        export(spark.range(2).selectExpr("map(double('NaN'), id) AS bands"), str(tmp_path / "out"))
+    assert [path.name for path in tmp_path.iterdir()] == ["out"]
+    assert_values(spark.read.parquet(str(tmp_path / "out")), [(0,), (1,)])
+    with pytest.raises(LandingError, match="not an earlier export"):
+        export(spark.range(2), str(tmp_path))
 
 
-@pytest.mark.parametrize("job", [extracts.paged_table_extract, catalog.discover_endpoints])
-def test_running_again_replaces_the_rows(spark, tiny_dir, tmp_path, job):
-    first = rows_of(job(spark, tiny_dir, tmp_path))
-    assert_same_rows(job(spark, tiny_dir, tmp_path), first)
+def test_discovering_again_replaces_the_descriptions(spark, tiny_dir, tmp_path):
+    first = rows_of(catalog.discover_endpoints(spark, tiny_dir, tmp_path))
+    assert_same_rows(catalog.discover_endpoints(spark, tiny_dir, tmp_path), first)
 
 
 def test_refused_definitions_are_written_apart(spark, tiny_dir, tmp_path):

@@ -57,6 +57,8 @@ def test_each_table_is_copied_with_its_own_schema_key_and_mode(spark, catalog, t
     replicate("second", [(2, ["b"])], ["keyed", "../plain"])
     assert replicate("third", [(2, ["b"])], ["keyed"])["keyed"] == ("unchanged", None)
     assert_values(copy_of("keyed"), [(1, '["a"]'), (2, '["b"]')])
+    assert replicate("reverted", [(1, ["a"]), (2, None)], ["keyed"])["keyed"] == ("copied", None)
+    assert_values(copy_of("keyed"), [(1, '["a"]'), (2, None)])
     assert copy_of("../plain").dtypes == [("id", "decimal(5,1)")]
     assert_values(copy_of("../plain"), [(2,)])
     assert [path.name for path in (tmp_path / "out" / "shop").iterdir()] == ["sales"]

@@ -1,15 +1,20 @@
 """A stream that stops between a write and its acknowledgement must neither lose nor repeat rows."""
 
+from functools import partial
 from itertools import count
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from quayside import Destination, MissingDestination, write_stream
+from quayside import Destination, LandingError, MissingDestination, write_stream
 from quayside.modes import APPEND, KEYLESS_INSERT, TRUNCATE_INSERT, UPSERT
-from quayside.plans import streams, streams_sql
+from quayside.plans import loads, streams, streams_sql
 from quayside.sources.tables import declared_schema
 from quayside.streaming import sinks
+from quayside.streaming.feeds import file_stream, ordered_stream
 from quayside.streaming.sinks import drain, transactional_writer
 from tests.backlogs import STREAMS, configured, land_one_by_one, random_backlog, with_ambiguous_delivery
 from tests.support import assert_matches_sql, assert_same_rows, assert_values, at, frame, stored_rows, write_tables
@@ -19,9 +24,15 @@ SCHEMA = "k bigint, v string"
 
 @pytest.fixture(scope="module")
 def odd_dir(spark, tiny_dir, tmp_path_factory) -> str:
-    """A random backlog, beside logs in which every row comes three times."""
+    """A random backlog, beside logs in which every row comes three times. Streamed tables have three files each."""
     logs = {table: stored_rows(tiny_dir, table) * 3 for table in ("raw_records", "load_jobs", "write_errors")}
-    return write_tables(tmp_path_factory.mktemp("odd"), **random_backlog(11)._asdict(), **logs)
+    folder = tmp_path_factory.mktemp("odd")
+    for table, rows in (random_backlog(11)._asdict() | logs).items():
+        (folder / f"{table}.parquet").mkdir()
+        for part in range(3):
+            third = pa.Table.from_pylist(rows[part::3], to_arrow_schema(declared_schema(table)))
+            pq.write_table(third, folder / f"{table}.parquet" / f"{part}.parquet")
+    return str(folder)
 
 
 @pytest.fixture
@@ -60,9 +71,13 @@ def test_a_restart_hands_a_micro_batch_over_again(spark, odd_dir, tmp_path, monk
         return transactional_writer(stream, destination, checkpoint, write, stop_at_the_second)
 
     monkeypatch.setattr(streams, "transactional_writer", writer)
+    if job in (streams.stream_append, streams.stream_upsert, streams.stream_keyless_insert, streams.stream_refresh):
+        position = streams.SENT_POSITION if job is streams.stream_upsert else None
+        loads.create_destination(spark, odd_dir, tmp_path / "out", more_columns=position)
+    run = partial(job, spark, odd_dir, tmp_path / "out", **({} if job is streams.stream_refresh else {"batch_bytes": 1}))
     with pytest.raises(StreamingQueryException, match="PlannedStop"):
-        job(spark, odd_dir, tmp_path / "out")
-    assert_matches_sql(job(spark, odd_dir, tmp_path / "out"), odd_dir, getattr(streams_sql, job.__name__.upper()))
+        run()
+    assert_matches_sql(run(), odd_dir, getattr(streams_sql, job.__name__.upper()))
     assert batches == [0, 1, 2]
 
 
@@ -109,7 +124,8 @@ def test_a_missing_destination_fails_before_the_stream_starts(spark, tmp_path, i
 def test_a_delivery_that_is_logged_late_still_lands(spark, tmp_path):
     backlog = random_backlog(13)
     on_time = backlog._replace(batch_deliveries=backlog.batch_deliveries[10:])
-    streams.stream_refresh(spark, write_tables(tmp_path / "early", **on_time._asdict()), tmp_path / "out")
+    early = write_tables(tmp_path / "early", **on_time._asdict())
+    streams.stream_refresh(spark, early, loads.create_destination(spark, early, tmp_path / "out").path)
     refreshed = streams.stream_refresh(spark, write_tables(tmp_path / "late", **backlog._asdict()), tmp_path / "out")
     assert_same_rows(refreshed, land_one_by_one(backlog, dict.fromkeys(STREAMS, TRUNCATE_INSERT)).rows)
 
@@ -120,3 +136,24 @@ def test_a_restart_takes_in_the_files_that_a_table_has_gained(spark, tmp_path):
         errors.coalesce(1).write.mode("append").parquet(str(tmp_path / "write_errors.parquet"))
         counts = streams.stream_failure_counts(spark, str(tmp_path), tmp_path / "out")
         assert_values(counts, [(at(0), "unknown", 0, total)])
+
+
+def test_a_table_of_many_files_is_read_in_place_in_bounded_batches(spark, tmp_path):
+    table, sizes = tmp_path / "many, many files", []
+    spark.range(40, numPartitions=40).write.parquet(str(table))
+    ten_files = 10 * max(file.stat().st_size for file in table.glob("*.parquet"))
+    stream = file_stream(spark, str(table), spark.range(0).schema, ten_files)
+    writer = stream.writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+    drain(writer.option("checkpointLocation", str(tmp_path / "progress")))
+    assert sizes == [10] * 4
+    assert len(list(tmp_path.rglob("*.parquet"))) == 40
+    with pytest.raises(LandingError, match="bracket"):
+        file_stream(spark, str(tmp_path / "[files]"), spark.range(0).schema)
+
+
+@pytest.mark.parametrize(("batch_rows", "released"), [(100, [4, 8, 10]), (3, [3, 6, 9, 10])])
+def test_a_log_with_a_single_time_is_released_in_bounded_periods(spark, tmp_path, batch_rows, released):
+    log = frame(spark, "id bigint, sent_at timestamp", [(number, at(0)) for number in reversed(range(10))])
+    periods = ordered_stream(log, "sent_at", ["id"], str(tmp_path), batch_rows)
+    inboxes = [sorted(row.id for row in Destination(spark, tmp_path).read().collect()) for _ in periods]
+    assert inboxes == [list(range(size)) for size in released]
