@@ -27,7 +27,8 @@ WINDOW_WORDS = 13
 GRAM_WORDS = 8
 CONTAMINATED_PERCENT = 5
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Java looks single characters up in a bitmap, but tests ranges one by one, which is several times slower.
+_WORD = "[^" + "".join(rf"\x{code:02x}" for code in range(128) if not chr(code).isalnum()) + "]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 # The benchmark's fingerprints are broadcast as a bitmap of at most this many longs, whatever its size.
 _BITMAP_LONGS = 1 << 21
@@ -125,19 +126,16 @@ def _schemes(lengths: list[int], window: int, gram: int) -> list[_Winnowing]:
 def _shared_runs(texts: DataFrame, items: DataFrame, scheme: _Winnowing) -> DataFrame:
     """Join fingerprints, and keep the seeds that extend to a whole window of their item."""
     items = items.where(F.col("window").between(scheme.shortest, scheme.longest))
-    wanted = _fingerprints(items, scheme).drop("position").withColumnRenamed("context", "item_context")
+    wanted = _fingerprints(items, scheme).drop("position")
+    wanted = wanted.withColumnsRenamed({"left": "its_left", "right": "its_right"})
     seeds = _in_bitmap(_fingerprints(texts, scheme), wanted).join(wanted, "fingerprint")
 
-    def agreeing(places: range) -> Column:
-        same = [F.coalesce(F.get("context", at) == F.get("item_context", at), F.lit(False)) for at in places]
-        return (F.array_position(F.array(*same, F.lit(False)), False) - 1).cast("int")
+    def agreeing(ours: Column, theirs: Column) -> Column:
+        same = F.zip_with(ours, theirs, lambda word, other: word.eqNullSafe(other))
+        return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
-    seeds = seeds.withColumns(
-        {
-            "behind": agreeing(range(scheme.reach - 1, -1, -1)),
-            "ahead": agreeing(range(scheme.reach, scheme.reach + scheme.longest)),
-        }
-    )
+    behind, ahead = agreeing(F.reverse("left"), F.reverse("its_left")), agreeing(F.col("right"), F.col("its_right"))
+    seeds = seeds.withColumns({"behind": behind, "ahead": ahead})
     run = span(F.col("position") - F.col("behind"), F.col("position") + F.col("ahead"))
     whole = F.col("behind") + F.col("ahead") >= F.col("window")
     return seeds.where(whole).select("key", "n_words", "item_id", run.alias("run"))
@@ -146,7 +144,8 @@ def _shared_runs(texts: DataFrame, items: DataFrame, scheme: _Winnowing) -> Data
 def _fingerprints(rows: DataFrame, scheme: _Winnowing) -> DataFrame:
     """Replace ``words`` by a row for each ``fingerprint``, with its ``position`` and the words around it.
 
-    That ``context`` is all that extension needs, so no text is joined back to its seeds.
+    Those, ``left`` and ``right``, are all that extension needs, so no text is joined back to its seeds.
+    The code generated for a window must stay short, or the JVM will not compile it.
     """
     carried = [name for name in rows.columns if name != "words"]
     last = F.size("words") - scheme.shortest
@@ -158,11 +157,13 @@ def _fingerprints(rows: DataFrame, scheme: _Winnowing) -> DataFrame:
     rightmost = F.coalesce(*[F.when(value == least, at + step) for step, value in reversed(list(enumerate(hashes)))])
     # A window chooses anew if the gram that entered is least, or if the one that left was.
     chosen_anew = (at == 0) | (hashes[-1] == least) | (F.get("grams", at - 1) < least)
-    context = [F.get("words", F.col("position") + step) for step in range(-scheme.reach, scheme.longest)]
+    position = F.col("position")
+    left = F.slice("words", F.greatest(position - scheme.reach, F.lit(0)) + 1, F.least(position, F.lit(scheme.reach)))
+    right = F.slice("words", position + 1, scheme.longest)
     return (
         windows.where(chosen_anew)
         .withColumns({"fingerprint": least, "position": rightmost})
-        .select(*carried, "fingerprint", "position", F.array(*context).alias("context"))
+        .select(*carried, "fingerprint", "position", left.alias("left"), right.alias("right"))
     )
 
 
