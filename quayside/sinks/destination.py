@@ -82,8 +82,7 @@ class Snapshot:
         return set(map(path_of, self.read(table).inputFiles()))
 
     def files_smaller_than(self, size: int, table: str = ROWS) -> set[str]:
-        """The small files, which may be rewritten. A partitioned table has none."""
-        if not self.locations(table) or self._tables[table].get("partition_by"):
+        if not self.locations(table):
             return set()
         small = self.read(table).where(F.col("_metadata.file_size") < size)
         return _file_names(small.select("_metadata.file_path"))
@@ -119,7 +118,7 @@ class Transaction(Snapshot):
         return self._keep(rows)
 
     def hold(self, rows: DataFrame) -> DataFrame:
-        """Cache rows until the transaction ends. What an executor loses is computed again, and must come out the same."""
+        """Cache rows until the transaction ends. What is lost is computed again, and must come out the same."""
         self._ending.callback(rows.unpersist)
         return rows.persist()
 
@@ -141,13 +140,21 @@ class Transaction(Snapshot):
 
     def append(self, rows: DataFrame, table: str = ROWS) -> DataFrame:
         """Add rows that already have the table's columns, and return them as written."""
-        return self._write(rows, table, ())
+        entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "paths": []})
+        schema = self._schema_of(table)
+        if _types(rows.schema) != _types(schema):
+            raise SchemaMismatch(f"{table} is {schema.simpleString()}, but the rows are {rows.schema.simpleString()}")
+        name = self._written.new_name(f"{table}/{_padded(self.version + 1)}-")
+        ordered = rows if rows.columns == schema.names else rows.select(*map(column, schema.names))
+        ordered.write.parquet(f"{self.path}/{name}")
+        entry["paths"].append(name)
+        return self._scan(schema, [f"{self.path}/{name}"])
 
-    def replace(self, rows: DataFrame, table: str = ROWS, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Make the rows the table's only content. A partitioned table can only be replaced."""
+    def replace(self, rows: DataFrame, table: str = ROWS) -> DataFrame:
+        """Make the rows the table's only content."""
         if self.has(table):
             self._tables[table]["paths"] = []
-        return self._write(rows, table, partition_by)
+        return self.append(rows, table)
 
     def drop(self, table: str) -> None:
         """Forget one of the tables beside the rows, if it is there."""
@@ -179,20 +186,6 @@ class Transaction(Snapshot):
             # Partition values lie in folder names, and a file read on its own would lose them.
             self.append(rows)
 
-    def _write(self, rows: DataFrame, table: str, partition_by: Sequence[str]) -> DataFrame:
-        entry = self._tables.setdefault(table, {"schema": rows.schema.jsonValue(), "paths": []})
-        schema = self._schema_of(table)
-        if entry["paths"] and entry.get("partition_by"):
-            raise SchemaMismatch(f"{table} is partitioned, and can only be replaced")
-        if _types(rows.schema) != _types(schema):
-            raise SchemaMismatch(f"{table} is {schema.simpleString()}, but the rows are {rows.schema.simpleString()}")
-        name = self._written.new_name(f"{table}/{_padded(self.version + 1)}-")
-        ordered = rows if rows.columns == schema.names else rows.select(*map(column, schema.names))
-        ordered.write.parquet(f"{self.path}/{name}", partitionBy=partition_by or None)
-        entry["paths"].append(name)
-        entry["partition_by"] = list(partition_by)
-        return self._scan(schema, [f"{self.path}/{name}"])
-
     @contextmanager
     def _committing(self, versions: Folder) -> Iterator["Transaction"]:
         with classified_failures():
@@ -259,7 +252,12 @@ class Destination:
 
     @classmethod
     def for_job(
-        cls, spark: SparkSession, out_dir: str | None, schema: T.StructType, key: Sequence[str], existing: str | None = None
+        cls,
+        spark: SparkSession,
+        out_dir: str | None,
+        schema: T.StructType,
+        key: Sequence[str],
+        existing: str | None = None,
     ) -> "Destination":
         """The destination that a job was given, or else a new one in the shared folder.
 
@@ -292,7 +290,8 @@ class Destination:
 
     def _expecting(self, schema: T.StructType, key: Sequence[str]) -> "Destination":
         if not self.exists():
-            raise MissingDestination(f"there is no destination at {self.path}; create it as {schema.toDDL()}, key {key}")
+            wanted = f"the key {' '.join(key)} and the schema '{schema.toDDL()}'"
+            raise MissingDestination(f"there is no destination at {self.path}; create it with {wanted}")
         found = self.snapshot()
         if (_types(found.schema), found.key) != (_types(schema), list(key)):
             raise SchemaMismatch(f"{self.path} is already {found.schema.simpleString()} with key {found.key}")
@@ -328,7 +327,8 @@ def _version_file(version: int) -> str:
 
 def _in_key_order(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Within a key, a hash of the values decides, so that a hot key's rows still go to several tasks."""
-    flat = [column(field.name) for field in rows.schema if not isinstance(field.dataType, (*NESTED_TYPES, T.VariantType))]
+    unhashed = (*NESTED_TYPES, T.VariantType)
+    flat = [column(field.name) for field in rows.schema if not isinstance(field.dataType, unhashed)]
     spread = rows.withColumn("_spread", F.xxhash64(F.lit(0), *flat)).repartitionByRange(*map(column, key), "_spread")
     return spread.drop("_spread").sortWithinPartitions(*map(column, key))
 

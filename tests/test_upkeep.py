@@ -45,7 +45,7 @@ def test_a_write_under_way_and_a_table_taken_over_are_never_superseded(spark, tm
     destination = Destination.create(spark, tmp_path / "new", SCHEMA, ["k"], str(tmp_path / "old"))
     write_batch(destination, rows((1, "new")), TRUNCATE_INSERT)
     with destination.transaction() as transaction:
-        transaction.replace(rows((1, "newer")), partition_by=["v"])
+        transaction.replace(rows((1, "newer")))
         assert superseded(destination) == set()
     assert superseded(destination) == destination.snapshot(2).files()
 
