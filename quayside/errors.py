@@ -52,7 +52,7 @@ class ConcurrentWrite(RetryableFailure):
 
 @contextmanager
 def classified_failures() -> Iterator[None]:
-    """Raise the failures of Spark and of the system as ``LandingError``. What is not known to be hopeless is retryable."""
+    """Raise failures of Spark and the system as ``LandingError``; retryable, unless known to be hopeless."""
     try:
         yield
     except (PySparkException, Py4JJavaError, OSError, MemoryError) as error:

@@ -53,7 +53,10 @@ def cast_durations(rows: DataFrame, forms: Mapping[str, str]) -> DataFrame:
             return F.transform_values(keyed, lambda _, item: cast(item, dtype.valueType, f"{path}<item>"))
         return value
 
-    columns = [cast(column(one.name), one.dataType, one.name).alias(one.name, metadata=one.metadata) for one in rows.schema]
+    columns = [
+        cast(column(field.name), field.dataType, field.name).alias(field.name, metadata=field.metadata)
+        for field in rows.schema
+    ]
     if unused:
         raise SchemaMismatch(f"these name no duration, or neither of the forms {' and '.join(FORMS)}: {unused}")
     return rows.select(columns)

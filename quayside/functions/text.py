@@ -48,14 +48,14 @@ def balanced(text: Column, openers: str, closers: str) -> Column:
     for _ in range(3):
         brackets = F.regexp_replace(brackets, "|".join(re.escape(a + b) for a, b in zip(openers, closers)), "")
 
-    def by_depth(marks: Column, kinds: str, depth: Callable[[Column, Column], Column]) -> Column:
-        placed = F.transform(marks, lambda mark, at: F.struct(at.alias("at"), F.instr(F.lit(kinds), mark).alias("kind")))
+    def by_depth(marks: Column, kinds: Column, depth: Callable[[Column, Column], Column]) -> Column:
+        placed = F.transform(marks, lambda mark, at: F.struct(at.alias("at"), F.instr(kinds, mark).alias("kind")))
         own = F.filter(placed, lambda one: one["kind"] > 0)
         return F.sort_array(F.transform(own, lambda one, rank: F.array(depth(one["at"], rank), one["at"], one["kind"])))
 
     def paired(marks: Column) -> Column:
-        opening = by_depth(marks, openers, lambda at, rank: 2 * rank - at)
-        closing = by_depth(marks, closers, lambda at, rank: at - 2 * rank - 1)
+        opening = by_depth(marks, F.lit(openers), lambda at, rank: 2 * rank - at)
+        closing = by_depth(marks, F.lit(closers), lambda at, rank: at - 2 * rank - 1)
         pairs = F.zip_with(opening, closing, lambda left, right: (right[0] >= 0) & (left[2] == right[2]))
         return F.forall(pairs, lambda fits: fits.eqNullSafe(True))
 

@@ -71,7 +71,9 @@ def with_faults(declared: DataFrame) -> DataFrame:
 
     nested = declared.where(is_nested(canonical)).select("canonical_type").distinct()
     walked = nested.withColumn("leaves", leaves(F.lit(""), canonical)).select(
-        "canonical_type", F.get(found("malformed", "rejected"), 0).alias("leaf"), found("degraded")["path"].alias("steps")
+        "canonical_type",
+        F.get(found("malformed", "rejected"), 0).alias("leaf"),
+        found("degraded")["path"].alias("steps"),
     )
     name, error = F.col("column_name"), F.col("error")
     findings = {

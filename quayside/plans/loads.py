@@ -202,7 +202,8 @@ def compact_appended_loads(
 
 
 def _layout(more_columns: str | None) -> T.StructType:
-    return T.StructType([*declared_schema("target_rows"), *(T.StructType.fromDDL(more_columns) if more_columns else ())])
+    more = T.StructType.fromDDL(more_columns) if more_columns else ()
+    return T.StructType([*declared_schema("target_rows"), *more])
 
 
 def _sync(spark: SparkSession, data_dir: str, out_dir: str | None) -> Destination:

@@ -22,6 +22,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
+    def size(self) -> int:
+        """The bytes of all the files at or under the path."""
+        return self._fs.getContentSummary(self._hadoop_path(self.path)).getLength()
+
     def is_empty(self) -> bool:
         return not self._fs.listStatusIterator(self._hadoop_path(self.path)).hasNext()
 

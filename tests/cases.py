@@ -17,8 +17,8 @@ STREAMS = [stream(mode) for mode in ("append", "truncate_insert", "upsert", "key
 
 def delivery(number: int, stream_id: str = "append", batch_seq: int = 1, checksum: str | None = None, **more) -> dict:
     """Sent at the second of its number, with a checksum of its own unless it is given one."""
-    identity = {"stream_id": stream_id, "run_id": "r", "batch_seq": batch_seq, "payload_sha256": checksum or f"c{number}"}
-    return identity | {"delivery_id": number, "sent_at": at(number)} | more
+    identity = {"stream_id": stream_id, "run_id": "r", "batch_seq": batch_seq}
+    return identity | {"payload_sha256": checksum or f"c{number}", "delivery_id": number, "sent_at": at(number)} | more
 
 
 def records(number: int, *keys: int | None, stream_id: str = "append", **values) -> list[dict]:
@@ -45,7 +45,8 @@ def table(name: str, kind: str = "BASE TABLE", **more) -> dict:
 
 
 def declared(name: str, column: str, canonical: str | None = "Int64", place: int = 1, **more) -> dict:
-    return BILLS | {"table_name": name, "column_name": column, "ordinal_position": place, "canonical_type": canonical} | more
+    described = {"column_name": column, "ordinal_position": place, "canonical_type": canonical}
+    return BILLS | {"table_name": name} | described | more
 
 
 def actual(name: str, column: str, native: str = "INT64", nullable: str = "YES") -> dict:

@@ -40,7 +40,8 @@ def test_each_verdict_of_the_preflight(run):
         "not_a_table": {"table_name": "a view"},
     }
     streams = [stream("append", verdict, **settings) for verdict, settings in cases.items()]
-    found = run(catalog.destination_preflight, sync_streams=streams, catalog_tables=[table("bills"), table("a view", "VIEW")] * 2)
+    tables = [table("bills"), table("a view", "VIEW")]
+    found = run(catalog.destination_preflight, sync_streams=streams, catalog_tables=tables * 2)
     assert_values(found, [(verdict, None if verdict == "no_catalog" else "shop", verdict) for verdict in cases])
 
 
@@ -48,8 +49,9 @@ def test_stage_tables_left_behind(run):
     busy, idle = (f"{name}__stage_{'0a' * 8}" for name in ("bills", "gone"))
     tables = [table(name, size_bytes=5) for name in ("bills", busy, busy, idle, busy.upper(), f"__stage_{'0a' * 8}")]
     jobs = [job("a", table_name=busy), *[job("b", "PENDING", table_name=busy)] * 2]
-    found = run(catalog.orphan_stage_tables, catalog_tables=tables, load_jobs=jobs).drop("table_catalog", "table_schema")
-    assert_values(found, [(busy, "bills", True, 5, 2, False), (idle, "gone", False, 5, 0, True)])
+    found = run(catalog.orphan_stage_tables, catalog_tables=tables, load_jobs=jobs)
+    expected = [(busy, "bills", True, 5, 2, False), (idle, "gone", False, 5, 0, True)]
+    assert_values(found.drop("table_catalog", "table_schema"), expected)
 
 
 def test_datasets(run):
@@ -64,7 +66,9 @@ def test_keys_that_differ(run):
     found = run(
         catalog.key_drift,
         catalog_tables=[table("t")],
-        endpoint_columns=[declared(*column, key_position=1) for column in [("t", "both"), ("t", "ours"), ("planned", "a")]],
+        endpoint_columns=[
+            declared(*column, key_position=1) for column in [("t", "both"), ("t", "ours"), ("planned", "a")]
+        ],
         catalog_keys=[actual("t", column) | {"constraint_type": kind} for column, kind in keys],
     )
     assert_values(found.select("column_name", "drift"), [("ours", "missing"), ("theirs", "extra")])
@@ -96,7 +100,9 @@ def test_each_thing_that_blocks_a_stream(run):
         endpoint_columns=[declared(name, "a", case[0]) for name, case in cases.items()],
         catalog_columns=[actual(name, *column) for name, case in cases.items() for column in case[1]],
     )
-    assert_values(found.select("stream_id", "blocker"), [*((name, case[2]) for name, case in cases.items()), *others.items()])
+    assert_values(
+        found.select("stream_id", "blocker"), [*((name, case[2]) for name, case in cases.items()), *others.items()]
+    )
 
 
 def test_only_loadable_tables_that_are_lacking_are_registered_and_only_once(spark, tmp_path):
@@ -110,7 +116,9 @@ def test_only_loadable_tables_that_are_lacking_are_registered_and_only_once(spar
         declared("a view", "a"),
         declared("nowhere", "a", table_schema=""),
     ]
-    data_dir = write_tables(tmp_path / "in", endpoint_columns=columns, catalog_tables=[table("there"), table("a view", "VIEW")] * 2)
+    data_dir = write_tables(
+        tmp_path / "in", endpoint_columns=columns, catalog_tables=[table("there"), table("a view", "VIEW")] * 2
+    )
     expected = [
         ("new", "create", None, None, None, 1),
         ("deep", "refused", "z", "z.b<item>", "rejected", 1),

@@ -22,7 +22,9 @@ def test_a_job_takes_its_own_parameters_and_saves_its_result(spark, tiny_dir, tm
 
 
 def test_a_load_writes_to_the_given_folder(spark, tiny_dir, tmp_path, capsys):
-    cli.main(["create", str(tmp_path), "--existing", f"{tiny_dir}/target_rows.parquet", "--key", "stream_id", "record_id"])
+    cli.main(
+        ["create", str(tmp_path), "--existing", f"{tiny_dir}/target_rows.parquet", "--key", "stream_id", "record_id"]
+    )
     cli.main(["run", "append_load", "--data", tiny_dir, "--out", str(tmp_path), "--show", "1"])
     assert "record_id" in capsys.readouterr().out
     assert Destination(spark, tmp_path).snapshot().version == 2

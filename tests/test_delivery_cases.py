@@ -22,7 +22,9 @@ def test_only_later_batches_of_a_refresh_are_salted(run):
 def test_epochs_of_a_refresh(run):
     log = [delivery(number, REFRESH, batch_seq, "same") for number, batch_seq in enumerate([2, 1, 2, 2, 1, 2], 1)]
     rows = records(2, 7, stream_id=REFRESH)
-    found = run(deliveries.truncate_epochs, sync_streams=STREAMS, batch_deliveries=[*log, delivery(7)], batch_records=rows)
+    found = run(
+        deliveries.truncate_epochs, sync_streams=STREAMS, batch_deliveries=[*log, delivery(7)], batch_records=rows
+    )
     expected = [
         (1, 0, "append", True),
         (2, 1, "truncate_and_load", True),
@@ -49,7 +51,9 @@ def test_a_runs_summary(run):
         batch_deliveries=[*log, delivery(5, run_id="next")],
         write_errors=[dict(zip(["error_id", "delivery_id", "error_kind"], error)) for error in errors],
     )
-    assert_values(found, [("append", "r", 4, 2, 1, 1, at(1), at(4), 2, 1), ("append", "next", 1, 1, 0, 0, at(5), at(5), 0, 0)])
+    assert_values(
+        found, [("append", "r", 4, 2, 1, 1, at(1), at(4), 2, 1), ("append", "next", 1, 1, 0, 0, at(5), at(5), 0, 0)]
+    )
 
 
 def test_each_verdict_on_a_deliverys_completeness(run):
@@ -63,7 +67,9 @@ def test_each_verdict_on_a_deliverys_completeness(run):
         (5, 0, 0, "complete"),
         (6, None, 1, "unlogged"),
     ]
-    assert_values(run(deliveries.delivery_completeness, batch_deliveries=log, batch_records=rows).drop("stream_id"), expected)
+    assert_values(
+        run(deliveries.delivery_completeness, batch_deliveries=log, batch_records=rows).drop("stream_id"), expected
+    )
 
 
 def test_how_long_streams_have_been_silent(run):
@@ -91,14 +97,18 @@ def test_a_repeated_key_fails_only_once_it_is_held(run):
         batch_deliveries=[delivery(1), delivery(2)],
         batch_records=records(1, 1, 1, 2, 2, 3, None, None) + records(2, 3, 3) + records(9, 1, 1),
     )
-    assert_values(found.drop("stream_id"), [(1, 1, 2, 3, False, True), (1, 2, 2, 0, False, False), (2, 3, 2, 0, True, True)])
+    assert_values(
+        found.drop("stream_id"), [(1, 1, 2, 3, False, True), (1, 2, 2, 0, False, False), (2, 3, 2, 0, True, True)]
+    )
 
 
 def test_stale_overwrites(run):
     times = {1: [at(4), at(8), at(6)], 2: [at(7), at(8), None], 3: [at(0)]}
     rows = [row | {"updated_at": time} for n in times for row, time in zip(records(n, 1, 1, 1), times[n])]
     log = [delivery(1), delivery(2), delivery(3, checksum="c1")]
-    found = run(merges.stale_overwrite_audit, target_rows=held(1, updated_at=at(5)), batch_deliveries=log, batch_records=rows)
+    found = run(
+        merges.stale_overwrite_audit, target_rows=held(1, updated_at=at(5)), batch_deliveries=log, batch_records=rows
+    )
     assert_values(found, [(1, 0, "append", 1, at(4), at(5)), (2, 0, "append", 1, at(7), at(8))])
 
 
@@ -109,4 +119,6 @@ def test_what_a_refresh_would_keep_add_and_remove(run):
         batch_deliveries=[delivery(1), delivery(2), delivery(3, "emptied")],
         batch_records=records(1, 2) + records(2, 1, None, 3),
     )
-    assert_values(found, [("append", 4, 3, 2, 1, 2, False), ("emptied", 1, 0, 0, 0, 1, True), ("idle", 1, 1, 1, 0, 0, False)])
+    assert_values(
+        found, [("append", 4, 3, 2, 1, 2, False), ("emptied", 1, 0, 0, 0, 1, True), ("idle", 1, 1, 1, 0, 0, False)]
+    )

@@ -77,7 +77,9 @@ def test_a_second_export_replaces_the_first_for_any_reader(spark, tiny_dir, tmp_
     assert_same_rows(spark.read.parquet(str(tmp_path / "out")), first)
     files = list((tmp_path / "out").rglob("*.parquet"))
     assert sum(pq.read_metadata(file).num_rows for file in files) == len(first)
-    assert {file.parent.name for file in files} == {f"sent_on={row['sent_on']}" if "sent_on" in row else "out" for row in first}
+    assert {file.parent.name for file in files} == {
+        f"sent_on={row['sent_on']}" if "sent_on" in row else "out" for row in first
+    }
     assert not any(field.type.num_fields for field in pq.read_schema(files[0]))
     assert set(Path(shared_folder(spark)).iterdir()) == scratch
 

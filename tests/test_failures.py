@@ -45,7 +45,7 @@ def test_an_unusable_map_key_is_a_permanent_failure(spark, tmp_path, mode):
 
 @pytest.mark.parametrize(
     ("error", "raised", "waits"),
-    [(OSError("disk"), RetryableFailure, [1, 2]), (MemoryError(), RetryableFailure, [1, 2]), (BadValue(), BadValue, [])],
+    [(OSError(), RetryableFailure, [1, 2]), (MemoryError(), RetryableFailure, [1, 2]), (BadValue(), BadValue, [])],
 )
 def test_retries_are_bounded_and_never_follow_a_permanent_failure(pauses, error, raised, waits):
     def load():

@@ -62,7 +62,9 @@ def test_a_reason_wins_over_the_status(run):
         job("running", "RUNNING", 400),
     ]
     by_status = {399: False, 400: True, 408: False, 429: False, 499: True, 500: False}
-    expected = [("throttled", 403, False, "reason"), ("other case", 403, True, "status"), ("no code", None, False, "status")]
+    expected = [
+        ("throttled", 403, False, "reason"), ("other case", 403, True, "status"), ("no code", None, False, "status")
+    ]
     expected += [(str(code), code, permanent, "status") for code, permanent in by_status.items()]
     assert_values(run(history.classify_job_failures, load_jobs=jobs), expected)
 
@@ -93,7 +95,7 @@ def test_which_write_errors_are_permanent(run):
 
 def test_each_verdict_of_a_reconciliation(run):
     loaded = {1: [2], 4: [2, 2], 5: [None], 6: [1], 7: [3], 99: [5]}
-    jobs = [job(f"{chain(n)}_{index}", output_rows=rows) for n, counts in loaded.items() for index, rows in enumerate(counts)]
+    jobs = [job(f"{chain(n)}_{index}", output_rows=rows) for n in loaded for index, rows in enumerate(loaded[n])]
     jobs += [job(f"{chain(8, 'upsert')}_9", output_rows=7), job(f"{chain(8, 'upsert')}_10", output_rows=1)]
     reconciled = run(
         history.reconcile_loads,
@@ -118,7 +120,9 @@ def test_each_verdict_of_a_reconciliation(run):
 
 def test_jobs_that_a_retry_would_miss(run):
     jobs = [job(f"{chain(1)}_0", "PENDING"), *[job(f"{chain(1)}_{index}") for index in (1, 3, 64, "02", "02")]]
-    expected = [("0", "live_not_last", False), ("3", "behind_gap", True), ("64", "over_cap", True), ("02", "no_chain", True)]
+    expected = [
+        ("0", "live_not_last", False), ("3", "behind_gap", True), ("64", "over_cap", True), ("02", "no_chain", True)
+    ]
     found = run(history.chain_anomalies, load_jobs=jobs).drop("token")
     assert_values(found, [(f"{chain(1)}_{index}", *rest) for index, *rest in expected])
 
@@ -172,7 +176,9 @@ def test_how_often_failures_healed(run):
 
 
 def test_the_newest_job_tells_a_datasets_location(run):
-    jobs = [job("a", job_location="US"), job("b", job_location="asia-east1", created_at=at(1)), job("c", created_at=at(2))]
+    jobs = [
+        job("a", job_location="US"), job("b", job_location="asia-east1", created_at=at(1)), job("c", created_at=at(2))
+    ]
     jobs += [job("d", job_location="EU", table_schema="europe"), job("e", table_schema="unknown")]
     expected = [("sales", "asia-east1", 3, 1, True), ("europe", "EU", 1, 0, False), ("unknown", None, 1, 1, None)]
     assert_values(run(history.dataset_locations, load_jobs=jobs).drop("table_catalog"), expected)

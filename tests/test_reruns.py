@@ -28,7 +28,9 @@ def test_a_grown_and_then_corrected_log_gives_the_rows_of_a_fresh_run(spark, tmp
 def test_a_source_that_is_corrected_and_reverted_lands_each_time(spark, tmp_path, mode, held):
     Destination.create(spark, tmp_path, "k int, v string", ["k"])
     versions = [frame(spark, "k int, v string", [(1, value)]) for value in "aaba"]
-    assert [write_source(Destination(spark, tmp_path), rows, mode, "run") for rows in versions] == [True, False, True, True]
+    assert [write_source(Destination(spark, tmp_path), rows, mode, "run") for rows in versions] == [
+        True, False, True, True
+    ]
     assert_values(Destination(spark, tmp_path).read(), [(1, value) for value in held])
 
 
@@ -53,12 +55,18 @@ def test_after_a_large_merge_small_changes_rewrite_only_their_own_files(spark, t
         sending = {"delivery_id": 1, "stream_id": "s12", "run_id": "r", "batch_seq": 1, "payload_sha256": "x"}
         deliveries = frame(spark, declared_schema("batch_deliveries"), [sending | {"sent_at": at(0)}])
         with destination.transaction() as transaction:
-            land_deliveries(transaction, deliveries, rows.withColumn("delivery_id", F.lit(1).cast("long")), TRUNCATE_INSERT)
+            land_deliveries(
+                transaction, deliveries, rows.withColumn("delivery_id", F.lit(1).cast("long")), TRUNCATE_INSERT
+            )
 
-    rows = spark.range(16_000).selectExpr("format_string('s%02d', id div 1000) AS stream_id", "id AS record_id", "id AS v")
+    rows = spark.range(16_000).selectExpr(
+        "format_string('s%02d', id div 1000) AS stream_id", "id AS record_id", "id AS v"
+    )
     hot = spark.range(8000).selectExpr("'s03' AS stream_id", "-1L AS record_id", "id AS v")
     destination = Destination.create(spark, tmp_path, rows.schema, RECORD_KEY)
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "12"}):
+    with settings(
+        spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "12"}
+    ):
         write_batch(destination, rows.union(hot).repartition(12), APPEND, BatchId("r", "s", 1, ""))
         write_batch(destination, rows.where("record_id % 2 = 0"), UPSERT, BatchId("r", "s", 2, ""))
     sizes = [row[1] for row in destination.read().groupBy(F.input_file_name()).count().collect()]

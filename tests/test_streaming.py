@@ -74,7 +74,9 @@ def test_a_restart_hands_a_micro_batch_over_again(spark, odd_dir, tmp_path, monk
     if job in (streams.stream_append, streams.stream_upsert, streams.stream_keyless_insert, streams.stream_refresh):
         position = streams.SENT_POSITION if job is streams.stream_upsert else None
         loads.create_destination(spark, odd_dir, tmp_path / "out", more_columns=position)
-    run = partial(job, spark, odd_dir, tmp_path / "out", **({} if job is streams.stream_refresh else {"batch_bytes": 1}))
+    run = partial(
+        job, spark, odd_dir, tmp_path / "out", **({} if job is streams.stream_refresh else {"batch_bytes": 1})
+    )
     with pytest.raises(StreamingQueryException, match="PlannedStop"):
         run()
     assert_matches_sql(run(), odd_dir, getattr(streams_sql, job.__name__.upper()))
