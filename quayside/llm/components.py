@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.sources.scratch import materialise
+from quayside.operators.skew import lookup
+from quayside.sources.scratch import Keep, materialise
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, keep: Keep = materialise) -> DataFrame:
     """``node`` and ``root``, the least of its component, for each node of two columns that is no root itself.
 
-    A step finds every node's least neighbour by an aggregate and hands it on by a join, so that no task
-    gathers the neighbours of a hub, and the number of edges never grows. Each pass is stored.
+    A step finds every node's least neighbour by an aggregate and hands it on by a join that Spark can
+    split, so no task gathers the neighbours of a hub. The edges never grow in number. ``keep`` stores each pass.
     """
     ends = [F.col(name) for name in links.columns]
     edges = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    edges = materialise(edges.where(F.col("node") != F.col("root")).distinct())
+    edges = keep(edges.where(F.col("node") != F.col("root")).distinct())
     while not _are_stars(edges):
-        edges = materialise(_small_stars(_large_stars(edges)))
+        edges = keep(_small_stars(_large_stars(edges)))
     return edges
 
 
@@ -27,13 +28,13 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 def _large_stars(edges: DataFrame) -> DataFrame:
     """Tie each node's greater neighbours to its least one."""
     onward = _least_neighbours(edges).withColumnRenamed("node", "root")
-    return edges.join(onward, "root", "left").select("node", F.coalesce("least", "root").alias("root"))
+    return lookup(edges, onward, ["root"]).select("node", F.coalesce("least", "root").alias("root"))
 
 
 def _small_stars(edges: DataFrame) -> DataFrame:
     """Tie each node, and its lesser neighbours, to the least of them."""
     moved = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
-    tied = edges.join(_least_neighbours(edges), "node")
+    tied = lookup(edges, _least_neighbours(edges), ["node"], "inner")
     return tied.select(moved.alias("node"), F.col("least").alias("root")).distinct()
 
 

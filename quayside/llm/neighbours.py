@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from quayside.llm.arrays import offsets_of, owners, ranges, runs
 from quayside.llm.pruned_graph import PrunedGraph
@@ -93,11 +94,8 @@ class GraphIndex:
         asked = queries.withColumn("block", _dealt_to(blocks)).withColumn("shard", _each_of(self.shards))
         offered = self.rows.withColumn("block", _each_of(blocks))
         meeting = ["dimensions", "shard", "block"]
-        matches = (
-            offered.groupBy(*meeting)
-            .cogroup(asked.groupBy(*meeting))
-            .applyInArrow(lambda shard, some: _search(shard, some, k, propose), "query_id long, vec_id long, score double")
-        )
+        pairs = offered.groupBy(*meeting).cogroup(asked.groupBy(*meeting))
+        matches = pairs.applyInArrow(lambda shard, some: _search(shard, some, k, propose), from_arrow_schema(_MATCHES))
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
         return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

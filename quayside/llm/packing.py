@@ -98,7 +98,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
-    """One row for each ``sequence_id``: its packed ``ids`` without padding, and its pieces' ``lengths`` for the mask."""
+    """One row for each ``sequence_id``: its ``ids`` without padding, and its pieces' ``lengths`` for the mask."""
     ordered = pieces.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "length", "ids"))))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     return ordered.toDF("sequence_id", "pieces").select(

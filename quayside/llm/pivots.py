@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 
 from quayside.llm.arrays import scramble
 from quayside.llm.workers import ship_package
-from quayside.sources.scratch import materialise
+from quayside.sources.scratch import Keep, materialise
 
 PIVOTS = 32
 CELL_SIZE = 1024
 
 
 def spanning_links(
-    fingerprints: DataFrame, distance: int, pivots: int = PIVOTS, cell_size: int = CELL_SIZE
+    fingerprints: DataFrame, distance: int, pivots: int = PIVOTS, cell_size: int = CELL_SIZE, keep: Keep = materialise
 ) -> DataFrame:
     """Pairs ``left``, ``right`` that connect exactly what the links within ``distance`` bits connect.
 
@@ -37,11 +37,11 @@ def spanning_links(
     if distance < 0 or pivots < 1 or cell_size < 1 << distance:
         raise ValueError("the distance must not be negative, and needs a pivot and cells of 2 ** distance fingerprints")
     ship_package(fingerprints.sparkSession)
-    cells = _cells(fingerprints, distance, cell_size).repartition("cell").sortWithinPartitions("cell")
+    cells = _cells(fingerprints, distance, cell_size, keep).repartition("cell").sortWithinPartitions("cell")
     return cells.mapInArrow(partial(_link_cells, distance=distance, pivots=pivots), "left long, right long")
 
 
-def _cells(fingerprints: DataFrame, distance: int, cell_size: int) -> DataFrame:
+def _cells(fingerprints: DataFrame, distance: int, cell_size: int, keep: Keep) -> DataFrame:
     """Rows of ``cell`` and ``fingerprint``. Every division fixes a share of the bits, so there are few."""
     bits = np.int64(1) << np.arange(64)
     bands = F.array(*[F.lit(int(bits[first :: distance + 1].sum())).cast("long") for first in range(distance + 1)])
@@ -49,11 +49,11 @@ def _cells(fingerprints: DataFrame, distance: int, cell_size: int) -> DataFrame:
     while True:
         varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))
         sizes = dealt.groupBy("cell").agg(F.count("*").alias("size"), varying.alias("varying"))
-        crowded = materialise(sizes.where(F.col("size") > cell_size).select("cell", _bands(F.col("varying"), distance)))
+        crowded = keep(sizes.where(F.col("size") > cell_size).select("cell", _bands(F.col("varying"), distance)))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, dealt)
         settled.append(dealt.join(crowded, "cell", "left_anti"))
-        dealt = materialise(_divide(dealt.join(crowded, "cell")))
+        dealt = keep(_divide(dealt.join(crowded, "cell")))
 
 
 def _bands(varying: Column, distance: int) -> Column:

@@ -21,7 +21,8 @@ from quayside.llm.components import connected_components
 from quayside.llm.pivots import spanning_links
 from quayside.llm.rows import document_key, filter_by_keys
 from quayside.llm.workers import ship_package
-from quayside.sources.scratch import materialise
+from quayside.operators.skew import lookup
+from quayside.sources.scratch import materialise, scratch_tables
 
 SHINGLE_WORDS = 4
 LINK_BITS = 4
@@ -75,13 +76,15 @@ def _fingerprinted(docs: DataFrame, shingle: int) -> DataFrame:
 
 
 def _leaders(prints: DataFrame, distance: int) -> DataFrame:
-    """The key of the group's ``leader``, for each ``fingerprint`` with a row that may not be the leader itself."""
-    distinct = materialise(prints.groupBy("fingerprint").agg(_first_key().alias("key"), F.count("*").alias("rows")))
-    stars = connected_components(spanning_links(distinct, distance)).withColumnRenamed("node", "fingerprint")
-    rooted = distinct.join(stars, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    leaders = rooted.groupBy("root").agg(_first_key().alias("leader"))
-    led = rooted.join(leaders, "root").where((F.col("rows") > 1) | (F.col("key") != F.col("leader")))
-    return led.select("fingerprint", "leader")
+    """A stored table with the key of the ``leader`` for each ``fingerprint`` in a group of several rows."""
+    with scratch_tables(prints.sparkSession) as keep:
+        distinct = keep(prints.groupBy("fingerprint").agg(_first_key().alias("key"), F.count("*").alias("rows")))
+        stars = connected_components(spanning_links(distinct, distance, keep=keep), keep).toDF("fingerprint", "root")
+        centres = stars.select(F.col("root").alias("fingerprint"), "root").distinct()
+        rooted = distinct.join(stars.union(centres), "fingerprint", "left").where("rows > 1 OR root IS NOT NULL")
+        rooted = rooted.withColumn("root", F.coalesce("root", "fingerprint"))
+        leaders = rooted.groupBy("root").agg(_first_key().alias("leader"))
+        return materialise(lookup(rooted, leaders, ["root"], "inner").select("fingerprint", "leader"))
 
 
 def _first_key() -> Column:

@@ -19,11 +19,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.llm.arrays import blocks, offsets_of
+from quayside.llm.arrays import blocks
 from quayside.llm.factorization import FactorizationMachine, SparseVectors
 from quayside.llm.terms import BUCKETS, hashed_terms
 from quayside.llm.workers import ship_package
-from quayside.sources.scratch import materialise
+from quayside.sources.scratch import scratch_tables
 
 TOXIC_SCORE = 0.7
 
@@ -64,25 +64,9 @@ class ToxicityModel:
 def learn_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Training()) -> ToxicityModel:
     """``labels`` has ``doc_id`` and ``toxic``, which is 0 or 1."""
     ship_package(docs.sparkSession)
-    examples = _examples(docs, labels, training.most_examples)
-    count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    terms = (
-        examples.mapInArrow(_count_terms, "bucket long, texts float, overall float, toxic float")
-        .groupBy("bucket")
-        .agg(*[F.sum(name).alias(name) for name in ("texts", "overall", "toxic")])
-        .where(F.col("texts") > 1)
-        .orderBy(F.desc("texts"), "bucket")
-        .limit(training.most_terms)
-        .toArrow()
-    )
-    scales = _prior_scales(terms["toxic"].to_numpy(), terms["overall"].to_numpy(), toxic, count, training.factors)
-    table = scales * np.random.default_rng(0).normal(0, 0.1, scales.shape).astype(np.float32)
-    table[0] = 0
-    bias = float(np.log((toxic + 1) / (count - toxic + 1)))
-    model = ToxicityModel(terms["bucket"].to_numpy(), FactorizationMachine(bias, table))
-    for seed in range(training.passes if terms.num_rows else 0):
-        model = _improved(model, scales, examples, count, training, seed)
-    return model
+    with scratch_tables(docs.sparkSession) as keep:
+        sample = _sample(keep(_usable(labels, docs)), training.most_examples)
+        return _trained(keep(_examples(docs, sample)), training)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -102,13 +86,43 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.withColumn("toxicity", toxicity("text"))
 
 
-def _examples(docs: DataFrame, labels: DataFrame, most: int) -> DataFrame:
-    """A stored table of ``digest``, ``label`` and distinct ``text``. Texts take less room than their vectors."""
-    labelled = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("label")).dropna()
-    labelled = labelled.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = labelled.groupBy("doc_id").agg(F.max("label").alias("label")).orderBy(F.xxhash64("doc_id")).limit(most)
+def _usable(labels: DataFrame, docs: DataFrame) -> DataFrame:
+    """One ``label`` for each document that has any."""
+    given = labels.select("doc_id", (F.col("toxic").cast("int") != 0).cast("int").alias("label")).dropna()
+    return given.groupBy("doc_id").agg(F.max("label").alias("label")).join(docs.select("doc_id"), "doc_id", "left_semi")
+
+
+def _sample(labels: DataFrame, most: int) -> DataFrame:
+    """The ``most`` rows with the least draws. About twice that many are let through to the final sort."""
+    draw = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / float(1 << 53)
+    return labels.where(draw * labels.count() < 2 * most).orderBy(draw, "doc_id").limit(most)
+
+
+def _examples(docs: DataFrame, sample: DataFrame) -> DataFrame:
+    """``digest``, ``label`` and distinct ``text``. Texts take less room than their vectors, so they are stored."""
     by_text = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").groupBy(F.xxhash64("text"))
-    return materialise(by_text.agg(F.max("label"), F.first("text")).toDF("digest", "label", "text"))
+    return by_text.agg(F.max("label"), F.first("text")).toDF("digest", "label", "text")
+
+
+def _trained(examples: DataFrame, training: Training) -> ToxicityModel:
+    count, toxic = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
+    terms = (
+        examples.mapInArrow(_count_terms, "bucket long, texts float, overall float, toxic float")
+        .groupBy("bucket")
+        .agg(*[F.sum(name).alias(name) for name in ("texts", "overall", "toxic")])
+        .where(F.col("texts") > 1)
+        .orderBy(F.desc("texts"), "bucket")
+        .limit(training.most_terms)
+        .toArrow()
+    )
+    scales = _prior_scales(terms["toxic"].to_numpy(), terms["overall"].to_numpy(), toxic, count, training.factors)
+    table = scales * np.random.default_rng(0).normal(0, 0.1, scales.shape).astype(np.float32)
+    table[0] = 0
+    bias = float(np.log((toxic + 1) / (count - toxic + 1)))
+    model = ToxicityModel(terms["bucket"].to_numpy(), FactorizationMachine(bias, table))
+    for seed in range(training.passes if terms.num_rows else 0):
+        model = _improved(model, scales, examples, count, training, seed)
+    return model
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

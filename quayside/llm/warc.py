@@ -20,7 +20,7 @@ Paths are those that Arrow's file systems reach, such as local, ``hdfs://``, ``s
 import io
 import operator
 import os
-import posixpath
+import re
 import uuid
 import zlib
 from collections.abc import Callable, Iterable, Iterator
@@ -183,9 +183,7 @@ class WarcWriter(ds.DataSourceArrowWriter):
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> _Drafts:
         now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-        # Only a few rows at a time become Python objects, so that a batch is never held twice.
-        some = (batch[start : start + _WRITTEN_AT_ONCE] for batch in iterator for start in range(0, len(batch), _WRITTEN_AT_ONCE))
-        members = (self._member(row, now) for rows in some for row in rows.to_pylist())
+        members = (self._member(row, now) for batch in iterator for row in _rows_of(batch))
         names = []
         for first in members:
             names.append(f"{uuid.uuid4().hex}.warc.gz")
@@ -222,6 +220,12 @@ class WarcWriter(ds.DataSourceArrowWriter):
         return encode_record(headers, (row.get("http_head") or b"") + payload, self._level)
 
 
+def _rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
+    """Only a few rows at a time become Python objects, so that a batch is never held twice."""
+    for start in range(0, len(batch), _WRITTEN_AT_ONCE):
+        yield from batch[start : start + _WRITTEN_AT_ONCE].to_pylist()
+
+
 def _locate(path: str) -> tuple[fs.FileSystem, str]:
     """Local paths are taken as Spark takes them, with no percent-encoding."""
     if path.startswith("file:"):
@@ -236,7 +240,7 @@ def _visible_files(path: str) -> list[fs.FileInfo]:
     if (given := files.get_file_info(root)).is_file:
         return [given]
     found = [file for file in files.get_file_info(fs.FileSelector(root, recursive=True)) if file.is_file]
-    return [file for file in found if all(part[0] not in "._" for part in posixpath.relpath(file.path, root).split("/"))]
+    return [file for file in found if not re.search("/[._]", file.path.removeprefix(root))]
 
 
 def _is_on_headers(condition: ds.Filter) -> bool:

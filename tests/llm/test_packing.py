@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -80,7 +79,8 @@ def test_the_job_places_every_token_once_with_little_padding(spark, tiny_dir):
     assert max(filled) == 2048 and sum(2048 - size for size in filled) < 2048
     for piece in pieces:
         own = np.array(ids[piece["doc_id"]], "<u4")
-        assert (piece["doc_tokens"], piece["ids_crc32"]) == (len(own), zlib.crc32(own[piece["start"] :][: piece["length"]]))
+        assert piece["doc_tokens"] == len(own)
+        assert piece["ids_crc32"] == zlib.crc32(own[piece["start"] :][: piece["length"]])
 
 
 def test_odd_rows_in_many_pools(spark):

@@ -54,7 +54,9 @@ def test_incremental_entropy_equals_a_recount(text):
     assert list(window_entropies(text, 8)) == pytest.approx(expected, abs=1e-9)
 
 
-@pytest.mark.parametrize("alphabet", [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF"])
+@pytest.mark.parametrize(
+    "alphabet", [string.ascii_letters + string.digits, string.ascii_uppercase + "234567", "0123456789ABCDEF"]
+)
 def test_random_keys_are_found(alphabet):
     chance = random.Random(1)
     found = SecretScanner().scan(pa.array(["".join(chance.choices(alphabet, k=40)) for _ in range(300)]))
@@ -94,7 +96,9 @@ def test_odd_rows(spark):
 
 
 def test_redaction_covers_overlaps_and_leaves_clean_rows_alone(spark):
-    rows = [(1, f'é token = "{"ab" * 10}" and {RANDOM_KEY}', 0), (2, "clean", 99), (None, None, None), (3, "0" * 16, 16)]
+    rows = [
+        (1, f'é token = "{"ab" * 10}" and {RANDOM_KEY}', 0), (2, "clean", 99), (None, None, None), (3, "0" * 16, 16)
+    ]
     docs = with_clashes(frame(spark, "doc_id bigint, text string, n_chars bigint", rows))
     redacted = redact_secrets(docs)
     assert redacted.dtypes == docs.dtypes
@@ -108,5 +112,7 @@ def test_the_job_matches_the_patterns(spark, data_dir):
     for row in stored_rows(data_dir, "documents"):
         found = base_findings(row["text"])
         kinds, listed = Counter(kind for kind, *_ in found), ",".join(":".join(map(str, one)) for one in found)
-        expected.append((row["doc_id"], *map(kinds.__getitem__, BASE_KINDS), hashlib.sha256(listed.encode()).hexdigest()))
+        expected.append(
+            (row["doc_id"], *map(kinds.__getitem__, BASE_KINDS), hashlib.sha256(listed.encode()).hexdigest())
+        )
     assert_values(queries.document_secrets(spark, data_dir).drop("spans"), expected)

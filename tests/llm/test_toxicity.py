@@ -38,7 +38,8 @@ def test_it_learns_pairs_that_no_additive_model_can(spark):
     known = labels(spark, [(number, int(pair in toxic_pairs)) for number, pair in enumerate(pairs[:1000])])
     model = learn_toxicity(documents(spark, enumerate(texts)), known, Training(portion=400))
     found = scores(spark, model, texts[1000:])
-    assert np.mean([(score >= TOXIC_SCORE) == (pair in toxic_pairs) for score, pair in zip(found, pairs[1000:])]) >= 0.95
+    right = [(score >= TOXIC_SCORE) == (pair in toxic_pairs) for score, pair in zip(found, pairs[1000:])]
+    assert np.mean(right) >= 0.95
 
 
 def test_held_out_accuracy(spark, data_root):
@@ -54,10 +55,12 @@ def test_held_out_accuracy(spark, data_root):
 def test_odd_rows(spark):
     rows = [(number, prose(number, 20) + " BLARG" * (number % 3 == 0)) for number in range(150)]
     docs = documents(spark, [*rows, *rows[:5], (None, "blarg"), (200, None), (201, "")])
-    known = [*((number, int(number % 3 == 0)) for number in range(150)), (0, 0), (1, None), (None, 1), (200, 0), (999, 1)]
-    model = learn_toxicity(docs, labels(spark, known))
-    null, empty, clean, toxic, long = scores(spark, model, [None, "", prose(500, 20), "ka Blarg!", "ka " * 200_000 + "blarg"])
-    assert 0 < null == empty < 0.5 and clean < 0.3 and toxic > TOXIC_SCORE and long == pytest.approx(toxic)
+    known = [(number, int(number % 3 == 0)) for number in range(150)]
+    model = learn_toxicity(docs, labels(spark, [*known, (0, 0), (1, None), (None, 1), (200, 0), (999, 1)]))
+    null, empty, clean, toxic = scores(spark, model, [None, "", prose(500, 20), "ka Blarg!"])
+    assert 0 < null == empty < 0.5 and clean < 0.3 and toxic > TOXIC_SCORE
+    harmless, one_slip, tirade = scores(spark, model, ["ka " * 200_000 + "blarg " * count for count in (0, 1, 50)])
+    assert harmless < one_slip < TOXIC_SCORE < tirade
     assert score_toxicity(docs, model).count() == 158
     assert_clashes_kept(score_toxicity(docs, model), "toxicity")
 

@@ -135,6 +135,8 @@ def test_an_empty_table(spark, tmp_path):
 def test_the_job_is_a_round_trip(spark, data_dir):
     first, expected = {}, []
     for page_id, html in sorted((row["page_id"], row["html"]) for row in stored_rows(data_dir, "pages")):
-        expected.append((page_id, len(html.encode()), digest(html), "revisit" if html in first else "response", first.get(html)))
+        expected.append(
+            (page_id, len(html.encode()), digest(html), "revisit" if html in first else "response", first.get(html))
+        )
         first.setdefault(html, page_id)
     assert_values(queries.page_records(spark, data_dir).drop("url"), expected)
