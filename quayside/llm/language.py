@@ -27,7 +27,8 @@ from quayside.llm.workers import ship_package
 UNDETERMINED = "und"
 LANGUAGE_GRAMS = 1000
 DOCUMENT_GRAMS = 300
-LEAST_SCORE = 0.25
+# Texts in a learned language score about 0.5 to 1, and those in other languages of the same script about 0.3.
+LEAST_SCORE = 0.35
 # Profiles are collected and broadcast, so a label column that is not one of languages is refused.
 MOST_LANGUAGES = 1000
 
