@@ -19,21 +19,29 @@ from quayside.llm.simhash import near_duplicate_groups
 from quayside.llm.suffix_dedup import remove_repeats
 from quayside.llm.tokens import Vocabulary
 from quayside.llm.toxicity import TOXIC_SCORE, learn_toxicity, score_toxicity
-from quayside.sources.files import literal_glob
+from quayside.sources.files import Folder, literal_glob
 from quayside.sources.scratch import materialise, output_folder
 from quayside.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+SMALL_BYTES = 64 << 20
 
 
 def corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(literal_glob(table_path(data_dir, table)))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work on text is costly, so a small table with fewer files than there are cores is first dealt out to them."""
+    docs, cores = corpus_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    is_lumped = len(docs.inputFiles()) < cores and Folder(spark, table_path(data_dir, "documents")).size() < SMALL_BYTES
+    return docs.repartition(cores) if is_lumped else docs
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in a 13-word passage of the benchmark; a twentieth contaminates it."""
-    found = contamination(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+    found = contamination(read_documents(spark, data_dir), corpus_table(spark, data_dir, "benchmark"))
     items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
     return found.select(
         "doc_id",
@@ -47,7 +55,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, by profiles learned from three quarters of them."""
-    docs = corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     held_out = _in_fold(2, of=4)
     return identify_languages(docs, learn_profiles(docs.where(~held_out))).select(
         "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score"
@@ -76,14 +84,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash of 4-word shingles, and the least id that links of 4 bits or fewer reach."""
-    groups = near_duplicate_groups(corpus_table(spark, data_dir, "documents"))
+    groups = near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove every string of 100 bytes that occurred before, and report what each document loses and keeps."""
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return remove_repeats(corpus_table(spark, data_dir, "documents")).select(
+    return remove_repeats(read_documents(spark, data_dir)).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
         (n_bytes - F.length("kept")).alias("n_removed"),
@@ -94,7 +102,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and list the pieces."""
-    return packing_report(corpus_table(spark, data_dir, "documents"), tokenizer_dir).drop("ids")
+    return packing_report(read_documents(spark, data_dir), tokenizer_dir).drop("ids")
 
 
 def packing_report(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
@@ -114,7 +122,7 @@ def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     def listed(findings: Column) -> Column:
         return F.array_join(F.transform(findings, lambda one: F.concat_ws(":", one.kind, one.start, one.end)), ",")
 
-    return find_secrets(corpus_table(spark, data_dir, "documents")).select(
+    return find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
         *[F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in BASE_KINDS],
         F.sha2(listed(of_kinds(*BASE_KINDS)), 256).alias("base_sha256"),
@@ -131,7 +139,7 @@ def page_records(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, by a model learned from two thirds of the labels."""
-    docs = corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     held_out = _in_fold(1, of=3)
     model = learn_toxicity(docs, corpus_table(spark, data_dir, "labels").where(~held_out))
     return score_toxicity(docs, model).select(
