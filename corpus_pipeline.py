@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.llm.decontamination import drop_contaminated
 from quayside.llm.language import keep_languages, learn_profiles
-from quayside.llm.queries import corpus_table, packing_report
+from quayside.llm.queries import corpus_table, packing_report, read_documents
 from quayside.llm.secret_scan import redact_secrets
 from quayside.llm.simhash import drop_near_duplicates
-from quayside.sources.scratch import materialise
+from quayside.sources.scratch import materialise, scratch_tables
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,8 +53,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the shared folder as Parquet and read again."""
-    docs = corpus_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to ``documents``.
+
+    Each one's result is written to the shared folder as Parquet and read again. Only the last stays there.
+    """
+    *filters, (_, last) = STAGES
+    docs = read_documents(spark, sf_dir)
+    with scratch_tables(spark) as keep:
+        for _, stage in filters:
+            docs = keep(stage(spark, docs, sf_dir))
+        return materialise(last(spark, docs, sf_dir))
