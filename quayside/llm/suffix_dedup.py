@@ -22,7 +22,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -110,18 +109,18 @@ def _repeated_spans(texts: DataFrame, layout: SuffixLayout, bucket_suffixes: int
             held.append(shared.value.deal(records))
             count += len(held[-1][0])
             if count >= BUCKET_SUFFIXES:
-                yield _parcels(held)
+                yield _parcels(held, layout)
                 held, count = [], 0
         if count:
-            yield _parcels(held)
+            yield _parcels(held, layout)
 
     def sort_bucket(bucket: tuple[pa.Scalar, ...], parcels: pa.Table) -> pa.Table:
-        content = bytearray(shared.value.boundary(bucket[0].as_py()).tobytes())
-        for parcel in parcels["suffixes"]:
-            content += zstandard.decompress(parcel.as_py())
-        return pa.Table.from_batches([layout.repeats(np.frombuffer(content, layout.dtype))])
+        packed = list(zip(parcels["numbers"].to_pylist(), parcels["texts"].to_pylist()))
+        if len(boundary := shared.value.boundary(bucket[0].as_py())):
+            packed.append(layout.pack(boundary))
+        return pa.Table.from_batches([layout.repeats(layout.unpack(*zip(*packed)))])
 
-    parcels = texts.mapInArrow(scatter, "bucket long, suffixes binary")
+    parcels = texts.mapInArrow(scatter, "bucket long, numbers binary, texts binary")
     return parcels.groupBy("bucket").applyInArrow(sort_bucket, "doc long, twin long, start long, end long")
 
 
@@ -155,15 +154,14 @@ def _suffixes(batches: Iterator[pa.RecordBatch], layout: SuffixLayout) -> Iterat
         yield from layout.records(*byte_view(batch["text"]), batch["doc"].to_numpy(), batch["twin"].to_numpy())
 
 
-def _parcels(dealt: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def _parcels(dealt: list[tuple[np.ndarray, np.ndarray]], layout: SuffixLayout) -> pa.RecordBatch:
     """One compressed row for each bucket, since a row for each suffix would cost several times the disk."""
     records = np.concatenate([as_bytes(records) for records, _ in dealt])
     buckets = np.concatenate([buckets for _, buckets in dealt])
     order = np.argsort(buckets, kind="stable")
     starts, _ = runs(buckets[order])
-    compress = zstandard.ZstdCompressor(level=1).compress
-    parcels = [compress(records.take(rows).tobytes()) for rows in np.split(order, starts[1:])]
-    return pa.record_batch({"bucket": buckets[order[starts]], "suffixes": pa.array(parcels, pa.binary())})
+    numbers, texts = zip(*[layout.pack(records.take(rows).view(layout.dtype)) for rows in np.split(order, starts[1:])])
+    return pa.record_batch({"bucket": buckets[order[starts]], "numbers": numbers, "texts": texts})
 
 
 def _digests(strings: np.ndarray) -> np.ndarray:

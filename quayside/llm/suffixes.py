@@ -8,11 +8,12 @@ share theirs. One record therefore stands for dozens of windows: it has the suff
 that the anchor has in its windows. Every window of the corpus belongs to exactly one record.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from numpy.lib.stride_tricks import sliding_window_view
 
 from quayside.llm.arrays import offsets_of, owners, runs
@@ -96,6 +97,24 @@ class SuffixLayout:
         parts["before"][single] *= np.arange(parts["before"].shape[1]) < offset[:, None]
         return parts
 
+    def pack(self, records: np.ndarray) -> tuple[bytes, bytes]:
+        """Records in their smallest form: their numbers, byte by byte across them, and their texts without padding."""
+        plain = records.view(np.uint8).reshape(len(records), -1)
+        texts = np.hstack([records["before"][:, ::-1], records["after"]])
+        return zstandard.compress(plain[:, texts.shape[1] :].T.tobytes()), zstandard.compress(texts[self._used(records)])
+
+    def unpack(self, numbers: Sequence[bytes], texts: Sequence[bytes]) -> np.ndarray:
+        """The records of several results of ``pack``."""
+        after, before = self.dtype["after"].shape[0], self.dtype["before"].shape[0]
+        width = self.dtype.itemsize - after - before
+        planes = np.hstack([np.frombuffer(zstandard.decompress(some), np.uint8).reshape(width, -1) for some in numbers])
+        records = np.empty(planes.shape[1], self.dtype)
+        records.view(np.uint8).reshape(len(records), -1)[:, -width:] = planes.T
+        padded = np.zeros((len(records), before + after), np.uint8)
+        padded[self._used(records)] = np.frombuffer(b"".join(map(zstandard.decompress, texts)), np.uint8)
+        records["before"], records["after"] = padded[:, before - 1 :: -1], padded[:, before:]
+        return records
+
     def repeats(self, records: np.ndarray) -> pa.RecordBatch:
         """Sort a bucket, and give each run of windows that equal an earlier one as the span that it covers."""
         records = records.take(multikey_quicksort(records["after"]))
@@ -134,6 +153,12 @@ class SuffixLayout:
             }
         )
 
+    def _used(self, records: np.ndarray) -> np.ndarray:
+        """Which bytes of each record's text, read forwards, lie in one of its windows."""
+        places = np.arange(-records["before"].shape[1], records["after"].shape[1], dtype=np.int32)
+        least, most = (records[name].astype(np.int32)[:, None] for name in ("least", "most"))
+        return (places >= -most) & (places < self.length - least)
+
     def _anchors(self, stretch: np.ndarray) -> np.ndarray:
         """The anchor of the window at each position. Of equal hashes, the leftmost wins."""
         words = np.ndarray(len(stretch) - WORD_BYTES + 1, "<u8", stretch, strides=1).copy()
