@@ -5,6 +5,8 @@ but the last return the columns that they were given. The operators' modules in
 becomes of nulls, ties and repeated rows; extra columns of any name pass through, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.llm.decontamination import drop_contaminated
@@ -12,6 +14,7 @@ from quayside.llm.language import keep_languages, learn_profiles
 from quayside.llm.queries import corpus_table, packing_report, read_documents
 from quayside.llm.secret_scan import redact_secrets
 from quayside.llm.simhash import drop_near_duplicates
+from quayside.session import build_session
 from quayside.sources.scratch import materialise, scratch_tables
 
 
@@ -63,3 +66,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in filters:
             docs = keep(stage(spark, docs, sf_dir))
         return materialise(last(spark, docs, sf_dir))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="a new folder for the pieces")
+    arguments = parser.parse_args()
+    run(build_session("corpus pipeline"), arguments.tables).write.parquet(arguments.out)
