@@ -29,7 +29,8 @@ from quayside.llm.arrays import byte_view, runs, scramble, tally
 from quayside.llm.rows import merged_spans, span, spare_name
 from quayside.llm.suffixes import SuffixLayout, as_bytes
 from quayside.llm.workers import ship_package
-from quayside.sources.scratch import materialise
+from quayside.operators.skew import split_by_keys
+from quayside.sources.scratch import materialise, scratch_tables
 
 REPEAT_BYTES = 100
 HEAD_BYTES = 20
@@ -65,8 +66,12 @@ def remove_repeats(
 
     in_order = F.sort_array(F.collect_list(span(F.col("start"), F.col("end"))))
     removed = spans.groupBy("doc", "twin").agg(in_order.alias("spans")).withColumn("spans", merged_spans("spans"))
+    removed = materialise(removed.toDF(doc, twin, found))
+    # Only the texts that may lose something are shuffled to meet their spans.
+    touched, untouched = split_by_keys(placed, removed, [doc, twin])
     return (
-        placed.join(removed.toDF(doc, twin, found), [doc, twin], "left")
+        touched.join(removed, [doc, twin], "left")
+        .unionByName(untouched, allowMissingColumns=True)
         .withColumn("removed", F.coalesce(found, F.array()))
         .withColumn("kept", _outside("removed"))
         .drop(doc, twin, found)
@@ -136,10 +141,11 @@ def _choose_ranges(texts: DataFrame, layout: SuffixLayout, bucket_suffixes: int,
                 drawn += [record.tobytes() for record in records[luck % one_in == 0]]
             yield pa.record_batch({"suffix": pa.array(drawn, pa.binary())})
 
-    drawn = materialise(texts.mapInArrow(draw, "suffix binary"))
-    thinning = drawn.count() // most_samples + 1
-    rows = drawn.where(F.pmod(F.xxhash64("suffix"), F.lit(thinning)) == 0).collect()
-    sample = np.frombuffer(b"".join(row.suffix for row in rows), layout.dtype)
+    with scratch_tables(texts.sparkSession) as keep:
+        drawn = keep(texts.mapInArrow(draw, "suffix binary"))
+        thinning = drawn.count() // most_samples + 1
+        thinned = drawn.where(F.pmod(F.xxhash64("suffix"), F.lit(thinning)) == 0).toArrow()
+    sample = byte_view(thinned["suffix"].combine_chunks())[0].view(layout.dtype)
 
     heads, counts = tally(layout.heads(sample).copy())
     crowded = heads[(counts > 1) & (2 * counts * thinning >= per_range)]

@@ -48,7 +48,9 @@ class SuffixLayout:
     def heads(self, records: np.ndarray) -> np.ndarray:
         return np.ascontiguousarray(records["after"][:, : self.head]).view(f"S{self.head}")[:, 0]
 
-    def records(self, data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, twins: np.ndarray) -> Iterator[np.ndarray]:
+    def records(
+        self, data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, twins: np.ndarray
+    ) -> Iterator[np.ndarray]:
         """The records of a ragged array of texts, for one stretch of bounded size after another."""
         dtype = self.dtype
         after, before = dtype["after"].shape[0], dtype["before"].shape[0]
@@ -101,7 +103,8 @@ class SuffixLayout:
         """Records in their smallest form: their numbers, byte by byte across them, and their texts without padding."""
         plain = records.view(np.uint8).reshape(len(records), -1)
         texts = np.hstack([records["before"][:, ::-1], records["after"]])
-        return zstandard.compress(plain[:, texts.shape[1] :].T.tobytes()), zstandard.compress(texts[self._used(records)])
+        numbers = plain[:, texts.shape[1] :].T.tobytes()
+        return zstandard.compress(numbers), zstandard.compress(texts[self._used(records)])
 
     def unpack(self, numbers: Sequence[bytes], texts: Sequence[bytes]) -> np.ndarray:
         """The records of several results of ``pack``."""
