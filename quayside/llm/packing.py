@@ -33,7 +33,7 @@ SEQUENCE_TOKENS = 2048
 POOL_BYTES = 8 << 20
 
 _PIECES = "doc_id long, doc_tokens long, start long, ids binary"
-_ENCODED_AT_ONCE = 8 << 20
+_ENCODED_AT_ONCE = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -81,6 +81,8 @@ def pack_documents(
         for batch in batches:
             for block in blocks(batch["text"], _ENCODED_AT_ONCE):
                 yield _pieces(batch[block], shared.value, capacity)
+                # Arrow's allocator would otherwise keep each block's large buffers for the worker's whole life.
+                pa.default_memory_pool().release_unused()
 
     def pack(pool: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         next_id = pool[0].as_py() << 32
