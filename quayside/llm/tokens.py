@@ -1,5 +1,7 @@
 """Token ids of texts, by a ``tokenizers`` file."""
 
+import string
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -15,15 +17,15 @@ ID = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1 << 20
 _LONGEST_REMEMBERED_BYTES = 32
-_STRINGS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """A tokenizer's JSON ``definition``, and the id that ends every document.
 
-    Set ``by_word`` if the tokenizer drops white space and no token spans it. The ids are then the same
-    when each distinct word is encoded only once, which is several times faster.
+    Set ``by_word`` if the tokenizer ignores case, drops white space, and encodes a word apart from its
+    neighbours and from the punctuation after it. The ids are then the same when each distinct word is
+    encoded only once, which is several times faster.
     """
 
     definition: str
@@ -41,7 +43,7 @@ class Vocabulary:
         if self.by_word:
             split = pc.ascii_split_whitespace(texts)
             words = split.flatten().dictionary_encode()
-            content, offsets = byte_view(encoder.remembering(words.dictionary).take(words.indices))
+            content, offsets = byte_view(encoder.punctuated(words.dictionary).take(words.indices))
             offsets = offsets[split.offsets.to_numpy()]
         else:
             content, offsets = byte_view(encoder.afresh(texts))
@@ -62,18 +64,32 @@ class _Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model, self._keeps_plain_words = self._tokenizer.model, _keeps_plain_words(self._tokenizer)
         self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
 
     def afresh(self, strings: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.large_binary())]
-        for start in range(0, len(strings), _STRINGS_PER_CALL):
-            some = strings[start : start + _STRINGS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            ids = np.array([token for tokens in lists for token in tokens], ID)
-            parts.append(packed_ids(ids, offsets_of([len(tokens) for tokens in lists])))
-        return pa.concat_arrays(parts)
-
-    def remembering(self, words: pa.Array) -> pa.Array:
+        ids, sizes = array("I"), []
+        for text in strings.to_numpy(zero_copy_only=False):
+            # Most of the tokenizer's time on a single word goes into steps that leave a plain one as it is.
+            if self._keeps_plain_words and text.isascii() and text.isalpha() and text.islower():
+                found = [token.id for token in self._model.tokenize(text)]
+            else:
+                found = self._tokenizer.encode(text, add_special_tokens=False).ids
+            ids.fromlist(found)
+            sizes.append(len(found))
+        return packed_ids(np.array(ids, ID), offsets_of(sizes))
+
+    def punctuated(self, words: pa.Array) -> pa.Array:
+        """Like ``afresh``, but ``Word,`` is looked up as ``word`` and a comma, so that far fewer are new."""
+        stems = pc.ascii_rtrim(words, string.punctuation)
+        is_plain, nothing = pc.ascii_is_alpha(stems), pa.scalar("", pa.large_string())
+        heads = pc.if_else(is_plain, pc.ascii_lower(stems), words)
+        tails = pc.if_else(is_plain, pc.ascii_ltrim(words, string.ascii_letters), nothing)
+        parts = pa.concat_arrays([heads, tails]).dictionary_encode()
+        ids = self._remembering(parts.dictionary).take(parts.indices)
+        return pc.binary_join_element_wise(ids[: len(words)], ids[len(words) :], nothing.cast(pa.large_binary()))
+
+    def _remembering(self, words: pa.Array) -> pa.Array:
         """Like ``afresh``, for distinct words."""
         places = pc.index_in(self._words, value_set=words)
         source = np.full(len(words), -1)
@@ -88,6 +104,15 @@ class _Encoder:
         return ids.take(source)
 
 
+def _keeps_plain_words(tokenizer: Tokenizer) -> bool:
+    """Whether a word of lower-case ASCII letters reaches the tokenizer's model whole and unchanged."""
+    word = string.ascii_lowercase
+    normal = tokenizer.normalizer.normalize_str(word) if tokenizer.normalizer else word
+    pieces = tokenizer.pre_tokenizer.pre_tokenize_str(normal) if tokenizer.pre_tokenizer else [(normal, None)]
+    adds_words = any(token.content.isalpha() for token in tokenizer.get_added_tokens_decoder().values())
+    return [piece for piece, _ in pieces] == [word] and not adds_words
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> _Encoder:
     """One for each worker process, so that its memory serves the next task too."""

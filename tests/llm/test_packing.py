@@ -1,5 +1,6 @@
 import os
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 
@@ -19,7 +20,7 @@ WORDS = os.path.join(os.environ["TOKENIZER_DIR"], queries.WORD_TOKENIZER)
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 VOCABULARY = Vocabulary.from_file(WORDS, 1, by_word=True)
 TOKENIZER = Tokenizer.from_file(WORDS)
-TRICKY = [*" \t\n\v\x1c\x85\xa0́\0'.1Σİé中😀", "'s", "word", "WORD", "<|endoftext|>", "long" * 12]
+TRICKY = [*" \t\n\v\x1c\x85\xa0́\0'.1Σİé中😀", "'s", "word", "WORD", "<|endoftext|>", "<|ENDOFTEXT|>", "long" * 12]
 
 
 def ids_of(text):
@@ -35,13 +36,18 @@ def assert_tiled(pieces, owner, start):
     return ends
 
 
-@settings(deadline=None)
+@settings(deadline=None, max_examples=300)
 @given(st.lists(st.none() | st.lists(st.sampled_from(TRICKY)).map("".join), min_size=1))
 def test_encoding_by_word_gives_the_tokenizers_ids(texts):
     ids, offsets = VOCABULARY.encode(pa.array(["before", *texts], pa.string())[1:])
     assert [some.tolist() for some in np.split(ids, offsets[1:-1])] == [ids_of(text) for text in texts]
 
 
+def test_any_punctuation_after_a_word_is_encoded_as_the_tokenizer_does():
+    text = " ".join(f"It{first}{second}" for first in string.punctuation for second in ["", "s", *string.punctuation])
+    assert VOCABULARY.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_a_tokenizer_that_keeps_white_space_gets_whole_texts():
     ids, _ = Vocabulary.from_file(BYTES, 7).encode(pa.array(["two  spaces\n", None]))
     assert ids.tolist() == [*Tokenizer.from_file(BYTES).encode("two  spaces\n").ids, 7, 7]
