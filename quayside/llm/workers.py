@@ -1,9 +1,11 @@
 """Makes the package importable in the executors' Python workers."""
 
 import io
+import threading
 import uuid
 import zipfile
 from pathlib import Path
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +14,7 @@ from quayside.sources.scratch import shared_folder
 
 _PACKAGE = Path(__file__).resolve().parent.parent
 _ARCHIVE = "quayside-workers.zip"
+_SHIPPING = threading.Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -21,12 +24,16 @@ def ship_package(spark: SparkSession) -> None:
     package that was itself imported from an archive came by ``--py-files``, and is there already.
     """
     context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
+    with _SHIPPING:
+        if _PACKAGE.is_dir() and not any(path.endswith(_ARCHIVE) for path in context.listFiles):
+            folder = Folder(spark, f"{shared_folder(spark)}/code-{uuid.uuid4().hex}")
+            folder.publish(_ARCHIVE, _zipped_package())
+            context.addPyFile(quote(f"{folder.path}/{_ARCHIVE}", safe=":/@"))
+
+
+def _zipped_package() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
         for module in sorted(_PACKAGE.rglob("*.py")):
             archive.write(module, module.relative_to(_PACKAGE.parent))
-    folder = Folder(spark, f"{shared_folder(spark)}/code-{uuid.uuid4().hex}")
-    folder.publish(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+    return content.getvalue()
