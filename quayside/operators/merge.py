@@ -12,7 +12,7 @@ whole backlog takes one shuffle by key, the same as a single batch.
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.errors import AmbiguousMerge, SchemaMismatch
@@ -49,6 +49,7 @@ class Comparison(NamedTuple):
     """A target and a source, measured once for whichever way they are then combined.
 
     ``near`` has at least the target rows that share a key with the source, and ``far`` the others.
+    With ``in_order``, the rows that are shuffled come out in key order.
     """
 
     near: DataFrame
@@ -56,6 +57,7 @@ class Comparison(NamedTuple):
     source: DataFrame
     keys: Sequence[str]
     profile: KeyProfile
+    in_order: bool = False
 
     def with_source(self, rows: DataFrame) -> "Comparison":
         """The comparison with some of the source's rows, which may have gained columns and other turns.
@@ -65,11 +67,11 @@ class Comparison(NamedTuple):
         return self._replace(source=rows)
 
 
-def compare(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Comparison:
+def compare(target: DataFrame, source: DataFrame, keys: Sequence[str], profile: KeyProfile | None = None) -> Comparison:
     """Count both sides' keys. The source is read again later, and must give the same rows then.
 
     A small source's keys are broadcast as a filter, so that only the target rows that it may match
-    are shuffled at all.
+    are shuffled at all. A ``profile`` of tables that include these two saves the count.
     """
     if not keys:
         raise SchemaMismatch("a merge needs a key")
@@ -78,7 +80,7 @@ def compare(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Compar
     alike = dict(set(target.dtypes) & set(source.dtypes))
     if unlike := [key for key in keys if key not in alike]:
         raise SchemaMismatch(f"both sides must have, with the same type, the key columns {', '.join(unlike)}")
-    profile = profile_keys(keys, target, source)
+    profile = profile or profile_keys(keys, target, source)
     held, offered = profile.sizes
     if offered > min(SMALL_SOURCE_ROWS, held / SMALL_SOURCE_RATIO):
         return Comparison(target, target.limit(0), source, keys, profile)
@@ -195,6 +197,16 @@ def collapse(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> Da
     return rows.where(~has_key(keys)).unionByName(chosen.select(*map(column, keys), f"{_VALUES}.*"))
 
 
+def last_turns(source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each key's row with the last turn, and all keyless rows; no two rows may share a turn.
+
+    Spark applies the limit to each input partition, so earlier versions are not shuffled.
+    """
+    alone = F.when(~has_key(keys), F.col(TURN))
+    latest_first = Window.partitionBy(key_hash(keys), *map(column, keys), alone).orderBy(F.desc(TURN))
+    return source.withColumn("_age", F.row_number().over(latest_first)).where("_age = 1").drop("_age")
+
+
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys without a null that come more than once."""
     counts = rows.where(has_key(keys)).groupBy(*map(column, keys)).agg(F.count("*").alias(_HELD_ROWS))
@@ -241,7 +253,7 @@ def _traced(
 ) -> DataFrame:
     """Both sides' rows, each with its key's number of target rows and first turn."""
     totals = {_HELD_ROWS: _count_held(), _FIRST_TURN: F.min(TURN), **(more or {})}
-    return with_group_totals(_both_sides(comparison, names), keys, totals, comparison.profile)
+    return with_group_totals(_both_sides(comparison, names), keys, totals, comparison.profile, comparison.in_order)
 
 
 def _count_held() -> Column:

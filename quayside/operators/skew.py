@@ -135,7 +135,7 @@ def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tu
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], profile: KeyProfile
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], profile: KeyProfile, in_order: bool = False
 ) -> DataFrame:
     """Add to each row aggregates of its group, like a window without an order. Null equals null.
 
@@ -143,12 +143,14 @@ def with_group_totals(
     partitions, so their totals are broadcast and their rows are not shuffled at all.
 
     ``profile`` may be on only some of the keys, which is cheaper. If it finds nothing hot, no group
-    can be; otherwise the groups themselves are measured.
+    can be; otherwise the groups themselves are measured. ``in_order`` shuffles by ranges of keys, at the
+    cost of a sampling pass, so that the rows come out in key order.
     """
     if profile.hot is not None and set(profile.keys) != set(keys):
         profile = profile_keys(keys, rows)
-    whole_group = Window.partitionBy(key_hash(keys), *map(column, keys))
-    light = _light(rows, keys, profile).withColumns({name: total.over(whole_group) for name, total in totals.items()})
+    whole_group = Window.partitionBy(*([] if in_order else [key_hash(keys)]), *map(column, keys))
+    light = _light(rows, keys, profile, in_order)
+    light = light.withColumns({name: total.over(whole_group) for name, total in totals.items()})
     if profile.hot is None:
         return light
     heavy = rows.where(profile.hot).withColumn(_GROUP, F.struct(*map(column, keys)))
@@ -202,9 +204,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
-def _light(rows: DataFrame, keys: Sequence[str], profile: KeyProfile) -> DataFrame:
+def _light(rows: DataFrame, keys: Sequence[str], profile: KeyProfile, in_order: bool = False) -> DataFrame:
     """The rows of ordinary groups, partitioned so that later steps by the same keys need no shuffle."""
-    return (rows if profile.hot is None else rows.where(~profile.hot)).repartition(*map(column, keys))
+    light = rows if profile.hot is None else rows.where(~profile.hot)
+    return (light.repartitionByRange if in_order else light.repartition)(*map(column, keys))
 
 
 def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

@@ -75,23 +75,8 @@ def land_deliveries(
     else:
         history = deliveries.select(*ledger.drop("outcome").columns, F.lit(True).alias("is_new"))
     outcomes = transaction.stage(decide_outcomes(history, refreshes=mode in (None, TRUNCATE_INSERT)))
-    backlog = _due_rows(transaction, outcomes, records)
-    if backlog is None:
-        return
-
-    (files, kept, outcomes), *added = concurrently(
-        transaction.spark,
-        partial(_changed_files, transaction, backlog, outcomes, skip_failed),
-        *[partial(_added_rows, transaction, rows, mode) for mode, rows in backlog.by_mode.items() if mode != UPSERT],
-    )
-    # Plain appends are written as they come, without the shuffle that puts rows in key order.
-    only_appends = backlog.by_mode.keys() == {APPEND} and backlog.emptied is None
-    write = transaction.append if only_appends else partial(transaction.rewrite, files)
-    concurrently(
-        transaction.spark,
-        partial(write, reduce(DataFrame.unionByName, added, kept)),
-        partial(transaction.append, outcomes.where("is_new").select(ledger.columns), LEDGER),
-    )
+    if backlog := _due_rows(transaction, outcomes, records):
+        _land(transaction, backlog, outcomes, skip_failed)
     if skip_failed:
         _quarantine_failures(transaction, records)
 
@@ -104,6 +89,31 @@ class _Backlog(NamedTuple):
     emptied: DataFrame | None
 
 
+def _land(transaction: Transaction, backlog: _Backlog, outcomes: DataFrame, skip_failed: bool) -> None:
+    key, ledger_columns = transaction.key, outcomes.drop("is_new").columns
+    searches = [(backlog.emptied, ["stream_id"]), (backlog.by_mode.get(UPSERT), key)]
+    searches = [search for search in searches if search[0] is not None]
+    files, measured = concurrently(
+        transaction.spark, partial(transaction.files_holding_any, searches), partial(_measured, transaction, backlog)
+    )
+    kept = transaction.read_files(files)
+    if backlog.emptied is not None:
+        kept = lookup(kept, backlog.emptied, ["stream_id"], "left_anti")
+    # A merge can order its own rows as it shuffles them. Those of several modes are ordered together afterwards.
+    only_merges = backlog.by_mode.keys() == {UPSERT}
+    if UPSERT in backlog.by_mode:
+        comparison = compare(kept, backlog.by_mode[UPSERT], key, measured and measured.profile)
+        kept, outcomes = _upsert(transaction, comparison, outcomes, skip_failed, in_order=only_merges)
+    added = [_added_rows(rows, mode, measured) for mode, rows in backlog.by_mode.items() if mode != UPSERT]
+    # Where rows are only added, they are written without the shuffle that puts them in key order.
+    write = partial(transaction.rewrite, files, in_order=only_merges) if searches else transaction.append
+    concurrently(
+        transaction.spark,
+        partial(write, reduce(DataFrame.unionByName, added, kept)),
+        partial(transaction.append, outcomes.where("is_new").select(ledger_columns), LEDGER),
+    )
+
+
 def _due_rows(transaction: Transaction, outcomes: DataFrame, records: DataFrame) -> _Backlog | None:
     """Ids grow with the log, so the deliveries' range of ids reaches the scan and a small backlog skips old records."""
     lands_by = F.when(F.col("write_mode") == TRUNCATE_INSERT, APPEND).otherwise(F.col("write_mode")).alias("_mode")
@@ -125,32 +135,30 @@ def _due_rows(transaction: Transaction, outcomes: DataFrame, records: DataFrame)
     return _Backlog({mode: rows.where(F.col("_mode") == mode).drop("_mode") for mode in modes}, emptied)
 
 
-def _added_rows(transaction: Transaction, rows: DataFrame, mode: str) -> DataFrame:
+def _measured(transaction: Transaction, backlog: _Backlog) -> Comparison | None:
+    """One comparison for the modes that insert what is new. It takes in any upserts, so that they share its profile."""
+    inserting = sorted(INSERTED_ROWS.keys() & backlog.by_mode.keys())
+    rows = [rows for mode, rows in backlog.by_mode.items() if mode in COMPARING_MODES]
+    return compare_stored(transaction, reduce(DataFrame.union, rows), inserting[0]) if inserting else None
+
+
+def _added_rows(rows: DataFrame, mode: str, measured: Comparison | None) -> DataFrame:
     """The rows that a mode adds, if it never changes a stored one."""
-    return INSERTED_ROWS[mode](compare_stored(transaction, rows, mode)) if mode in COMPARING_MODES else rows.drop(TURN)
-
-
-def _changed_files(
-    transaction: Transaction, backlog: _Backlog, outcomes: DataFrame, skip_failed: bool
-) -> tuple[set[str], DataFrame, DataFrame]:
-    """The files that refreshes and upserts touch, the rows that take their place, and the outcomes with failures."""
-    key, rows = transaction.key, backlog.by_mode.get(UPSERT)
-    wanted = [(backlog.emptied, ["stream_id"]), (rows, key)]
-    searches = [partial(transaction.files_holding, *search) for search in wanted if search[0] is not None]
-    files = set().union(*concurrently(transaction.spark, *searches, at_once=len(wanted)))
-    stored = transaction.read_files(files)
-    if backlog.emptied is not None:
-        stored = lookup(stored, backlog.emptied, ["stream_id"], "left_anti")
-    if rows is None:
-        return files, stored, outcomes
+    if mode not in COMPARING_MODES:
+        return rows.drop(TURN)
+    return INSERTED_ROWS[mode](measured.with_source(rows))
 
-    comparison = compare(stored, rows, key)
+
+def _upsert(
+    transaction: Transaction, comparison: Comparison, outcomes: DataFrame, skip_failed: bool, in_order: bool
+) -> tuple[DataFrame, DataFrame]:
+    """The stored rows after the merges, and the outcomes with the failures marked."""
     settle = _skip_failures if skip_failed else _stop_at_failures
-    sound, outcomes = settle(transaction, rows, contested(comparison), outcomes)
+    sound, outcomes = settle(transaction, comparison.source, contested(comparison), outcomes)
     comparison = comparison.with_source(sound)
     if skip_failed:
         transaction.append(change_counts(comparison), MERGE_COUNTS)
-    return files, upserted(comparison), outcomes
+    return upserted(comparison._replace(in_order=in_order)), outcomes
 
 
 def _stop_at_failures(
@@ -179,5 +187,6 @@ def _quarantine_failures(transaction: Transaction, records: DataFrame) -> None:
     failed = read_ledger(transaction).where(F.col("outcome") == FAILED).select(*DELIVERY)
     set_aside = transaction.read(QUARANTINE, failed.schema).select("delivery_id").distinct()
     missing = failed.join(set_aside, "delivery_id", "left_anti")
-    recent = records.where(F.col("delivery_id") >= missing.agg(F.min("delivery_id")).scalar())
-    transaction.append(rows_of(missing, recent), QUARANTINE)
+    least, greatest = missing.agg(F.min("delivery_id"), F.max("delivery_id")).first()
+    if least is not None:
+        transaction.append(rows_of(missing, records.where(F.col("delivery_id").between(least, greatest))), QUARANTINE)

@@ -17,11 +17,11 @@ from quayside.operators.conform import conform
 from quayside.operators.merge import (
     TURN,
     Comparison,
-    collapse,
     columns_to_update,
     compare,
     inserted,
     inserted_by_content,
+    last_turns,
     merge,
     upserted_last,
 )
@@ -128,16 +128,16 @@ def write_newest(
 ) -> None:
     """Upsert each key's row with the greatest ``version``, null being lowest, and all keyless rows.
 
-    The version must tell a key's rows apart, so nothing can match ambiguously. With ``keep_newer``
+    The version must tell all rows apart, so nothing can match ambiguously. With ``keep_newer``
     the destination stores the version too, and a row never replaces a newer one. The outcome is then
     the same in whatever order and batches the rows come. Older versions are dropped on the map side.
     """
     turn, key = F.struct(*map(column, version)), transaction.key
     rows = conform(rows.withColumn(TURN, turn), transaction.schema, keep=[TURN])
-    rows = transaction.hold(collapse(rows, key, [TURN]))
+    rows = transaction.hold(last_turns(rows, key))
     files = transaction.files_holding(rows, key)
-    comparison = compare(transaction.read_files(files), rows, key)
-    transaction.rewrite(files, upserted_last(comparison, update_columns, turn if keep_newer else None))
+    comparison = compare(transaction.read_files(files), rows, key)._replace(in_order=True)
+    transaction.rewrite(files, upserted_last(comparison, update_columns, turn if keep_newer else None), in_order=True)
 
 
 def replace_by_key(transaction: Transaction, rows: DataFrame) -> DataFrame:

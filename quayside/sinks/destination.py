@@ -14,7 +14,7 @@ import logging
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -128,15 +128,23 @@ class Transaction(Snapshot):
         Only row groups that reach into the range of the given keys are read. Changes to recent keys
         therefore skip the old part of a table that is in key order.
         """
-        return self.read().where(_within_range_of(rows.select(*map(column, keys))))
+        return self.read().where(_within_range_of(rows, keys)) if self.locations() else self.read()
 
     def files_holding(self, rows: DataFrame, keys: Sequence[str]) -> set[str]:
         """At least the files that share a key with the rows, found by the key columns of ``rows_near``."""
-        if not self.locations() or not keys:
+        return self.files_holding_any([(rows, keys)])
+
+    def files_holding_any(self, searches: Sequence[tuple[DataFrame, Sequence[str]]]) -> set[str]:
+        """``files_holding`` for several sets of rows, each with its own key columns, in one scan."""
+        if not searches or not self.locations():
+            return set()
+        if not all(keys for _, keys in searches):
             return self.files()
-        hashed = key_hash(keys).alias("hash")
-        stored = self.rows_near(rows, keys).select(hashed, "_metadata.file_path")
-        return _file_names(lookup(stored, rows.select(hashed).distinct(), ["hash"], "left_semi"))
+        near = self.read().where(reduce(or_, [_within_range_of(*search) for search in searches]))
+        hashes = F.explode(F.array(*[key_hash(keys) for _, keys in searches]))
+        stored = near.select("*", F.col("_metadata.file_path").alias("_file")).select("_file", hashes.alias("hash"))
+        wanted = reduce(DataFrame.union, [rows.select(key_hash(keys).alias("hash")) for rows, keys in searches])
+        return _file_names(lookup(stored, wanted.distinct(), ["hash"], "left_semi").toDF("hash", "file_path"))
 
     def append(self, rows: DataFrame, table: str = ROWS) -> DataFrame:
         """Add rows that already have the table's columns, and return them as written."""
@@ -160,11 +168,11 @@ class Transaction(Snapshot):
         """Forget one of the tables beside the rows, if it is there."""
         self._tables.pop(table, None)
 
-    def rewrite(self, files: set[str], rows: DataFrame, table: str = ROWS) -> None:
+    def rewrite(self, files: set[str], rows: DataFrame, table: str = ROWS, in_order: bool = False) -> None:
         """Put rows in the place of some files, and leave the others as they are.
 
-        The destination's own rows are written in key order, so that each new file holds a narrow range
-        of keys and the next small merge again rewrites few.
+        The destination's own rows are put in key order, unless they are ``in_order`` already. Each new
+        file then holds a narrow range of keys, and the next small merge again rewrites few.
         """
         if files:
             folders = set(map(dirname, files))
@@ -172,7 +180,7 @@ class Transaction(Snapshot):
             rest = [file for file in sorted(self.files(table)) if dirname(file) in folders]
             kept = [location for location in dict.fromkeys([*whole, *rest]) if location not in files]
             self._tables[table]["paths"] = [location.removeprefix(f"{self.path}/") for location in kept]
-        self.append(_in_key_order(rows, self.key) if table == ROWS and self.key else rows, table)
+        self.append(_in_key_order(rows, self.key) if table == ROWS and self.key and not in_order else rows, table)
 
     def publish(self, view: str, query: str = f"SELECT * FROM {ROWS}", tables: Sequence[str] = (ROWS,)) -> None:
         """Show a query over some of the tables as a view in Spark's catalog, which follows every commit."""
@@ -338,8 +346,9 @@ def _file_names(rows: DataFrame) -> set[str]:
     return {path_of(row.file_path) for row in rows.select("file_path").distinct().collect()}
 
 
-def _within_range_of(keys: DataFrame) -> Column:
-    """A test that all the keys pass, with its bounds as literals so that it reaches the scan."""
+def _within_range_of(rows: DataFrame, names: Sequence[str]) -> Column:
+    """A test that the keys of all the rows pass, with its bounds as literals so that it reaches the scan."""
+    keys = rows.select(*map(column, names))
 
     def extremes(field: T.StructField) -> Column:
         ends = [extreme(column(field.name)) for extreme in (F.min, F.max)]

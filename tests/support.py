@@ -101,6 +101,19 @@ def scanned_rows(frame: DataFrame) -> list[int]:
     return [scans.apply(place).metrics().apply("numOutputRows").value() for place in range(scans.size())]
 
 
+def shuffled_bytes(frame: DataFrame) -> int:
+    """Run a query, without adaptive execution, and tell the size of all the rows that it shuffled."""
+
+    def below(node) -> int:
+        own = node.metrics().apply("dataSize").value() if node.nodeName() == "Exchange" else 0
+        return own + sum(below(node.children().apply(place)) for place in range(node.children().size()))
+
+    with settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        execution = frame.select("*")._jdf.queryExecution()
+        execution.toRdd().count()
+    return below(execution.executedPlan())
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from quayside import AmbiguousMerge, SchemaMismatch, merge
 from quayside.operators import merge as merge_module
 from quayside.operators.merge import TURN, compare, distinct_new_rows, inserted_by_content, upserted, upserted_last
-from tests.support import assert_values, final_plan, frame, settings
+from tests.support import assert_values, final_plan, frame, settings, shuffled_bytes
 
 SCHEMA = "k bigint, a string, b double"
 
@@ -72,6 +72,17 @@ def test_rows_compare_by_content_with_null_equal_to_null(spark, either_path):
     assert_values(distinct_new_rows(comparison), set(new))
 
 
+@pytest.mark.parametrize("new_rows", [inserted_by_content, distinct_new_rows])
+def test_a_keyless_insert_shuffles_only_digests_of_the_target(spark, new_rows):
+    def wide(ids: range):
+        noise = "array_join(transform(sequence(1, 50), n -> md5(concat(id, '-', n))), '') AS v"
+        return spark.range(ids.start, ids.stop).selectExpr("id", noise)
+
+    added = new_rows(compare(wide(range(1000)), wide(range(900, 1100)), ["id"]))
+    assert added.count() == 100
+    assert shuffled_bytes(added) < 300 * 1600
+
+
 def test_the_newest_version_wins_in_any_order(spark, either_path):
     chance, schema = random.Random(1), "k int, version int, n int"
     rows = [(chance.randrange(6), chance.choice([None, 1, 2, 3]), n) for n in range(60)]

@@ -1,5 +1,7 @@
 """A second run must neither lose nor double rows, and must leave the files fit for a third."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,3 +78,12 @@ def test_after_a_large_merge_small_changes_rewrite_only_their_own_files(spark, t
     assert 1 <= rewritten_by(lambda: write_batch(destination, narrow, UPSERT, BatchId("r", "s", 3, ""))) <= 2
     assert 1 <= rewritten_by(refresh_one_stream) <= 2
     assert destination.read().count() == 24_000
+
+
+@pytest.mark.parametrize("job", [loads.upsert_load, loads.sync_all_streams, merges.merge_collapsed_backlog])
+def test_large_merges_leave_files_whose_key_ranges_do_not_overlap(spark, tiny_dir, job):
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        keyed = job(spark, tiny_dir).where("record_id IS NOT NULL")
+    key = F.struct(*RECORD_KEY)
+    ranges = sorted(row[1:] for row in keyed.groupBy(F.input_file_name()).agg(F.min(key), F.max(key)).collect())
+    assert len(ranges) == 8 and all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))

@@ -13,13 +13,14 @@ from quayside.operators.skew import (
     SUM,
     lookup,
     numbered,
+    optional_lookup,
     profile_keys,
     running,
     split_by_keys,
     spread,
     with_group_totals,
 )
-from tests.support import assert_values, at, final_plan, frame, settings
+from tests.support import assert_values, at, final_plan, frame, settings, shuffled_bytes
 
 ROWS = 90_000
 SMALL_TASKS = {
@@ -138,3 +139,11 @@ def test_points_meet_exactly_the_intervals_around_them(spark):
         end="e",
     )
     assert_values(joined.select("k", "t", "s", "e"), expected.elements())
+
+
+def test_rows_without_a_key_go_around_an_optional_lookup(spark):
+    rows = spark.range(10_000).selectExpr("if(id < 2, id, NULL) AS k")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = optional_lookup(rows, frame(spark, "k bigint, v string", [(1, "one"), (None, "none")]), ["k"])
+        assert_values(found.groupBy("k", "v").count(), [(0, None, 1), (1, "one", 1), (None, None, 9998)])
+        assert shuffled_bytes(found) < 1000
