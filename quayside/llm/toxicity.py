@@ -154,8 +154,9 @@ def _prior_scales(in_toxic: np.ndarray, overall: np.ndarray, toxic: int, texts:
 def _improved(
     model: ToxicityModel, scales: np.ndarray, examples: DataFrame, count: int, training: Training, seed: int
 ) -> ToxicityModel:
-    """One pass. At most ``most_examples`` / ``portion`` + 1 models come back, to be averaged."""
+    """One pass. Each portion gives a row for each term, and a last one for the bias, and Spark averages them."""
     shared = examples.sparkSession.sparkContext.broadcast((model, scales))
+    names = [f"parameter_{place}" for place in range(len(scales))]
 
     def fit(rows: pa.Table) -> pa.Table:
         start, scales = shared.value
@@ -164,11 +165,13 @@ def _improved(
         vectors = SparseVectors.joined([hashed_terms(texts[block]).renumbered(numbers) for block in blocks(texts)])
         machine = FactorizationMachine(start.machine.bias, start.machine.table.copy())
         machine.fit(vectors, labels, scales, _PRIOR_WEIGHT / count, training.epochs, seed)
-        return pa.table({"share": [len(labels) / count], "bias": [machine.bias], "table": [machine.table.tobytes()]})
+        shares = np.column_stack([machine.table, np.full(len(scales), machine.bias)]) * len(labels) / count
+        return pa.table([np.arange(shares.shape[1]), *np.float32(shares)], ["term", *names])
 
-    portions = min(count, training.most_examples) // training.portion + 1
+    portions = count // training.portion + 1
     dealt = examples.withColumn("portion", F.pmod(F.xxhash64("digest", F.lit(seed)), F.lit(portions)))
-    fitted = sorted(dealt.groupBy("portion").applyInArrow(fit, "share double, bias double, table binary").collect())
+    fitted = dealt.groupBy("portion").applyInArrow(fit, ", ".join(["term long", *(f"{name} float" for name in names)]))
+    averaged = fitted.groupBy("term").sum(*names).toArrow().sort_by("term").drop_columns("term")
     shared.destroy()
-    table = sum(row.share * np.frombuffer(row.table, np.float32) for row in fitted).reshape(scales.shape)
-    return ToxicityModel(model.buckets, FactorizationMachine(sum(row.share * row.bias for row in fitted), table))
+    table = np.float32(averaged.columns)
+    return ToxicityModel(model.buckets, FactorizationMachine(float(table[0, -1]), table[:, :-1].copy()))
