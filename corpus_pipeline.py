@@ -21,7 +21,8 @@ from quayside.sources.scratch import materialise, scratch_tables
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages that ``lang`` names, and drop the texts that have no letter or resemble none of them.
 
-    Null and empty texts go. A row without a label is judged like any other, so with no label at all, all go.
+    Null and empty texts go. A row without a label is judged like any other. With no label at all there
+    is nothing to resemble, and only the texts without a letter go.
     """
     return keep_languages(docs, learn_profiles(docs))
 

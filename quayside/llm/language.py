@@ -81,7 +81,12 @@ def keep_languages(
     languages: Collection[str] | None = None,
     least_score: float = LEAST_SCORE,
 ) -> DataFrame:
-    """The rows, unchanged, that are in one of ``languages`` (by default any learned one) with ``least_score``."""
+    """The rows, unchanged, that are in one of ``languages`` (by default any learned one) with ``least_score``.
+
+    If no language was learned and none is named, no text can be told to be foreign, and all with a letter stay.
+    """
+    if languages is None and not profiles.grams:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = _nearest_language(docs, profiles, DOCUMENT_GRAMS)
     accepted = [name for name in (profiles.grams if languages is None else languages) if name != UNDETERMINED]
     return docs.where(found["lang"].isin(accepted) & (found["score"] >= least_score))

@@ -52,6 +52,14 @@ def test_the_filter_rejects_unknown_scripts_and_unwanted_languages(spark, profil
     assert_clashes_kept(keep_languages(docs, profiles))
 
 
+def test_a_corpus_without_labels_loses_only_texts_without_a_letter(spark):
+    rows = [(1, "word", None), (2, "漢字", None), (3, "42 ?!", None), (4, "", None), (5, None, None)]
+    docs = frame(spark, "doc_id bigint, text string, lang string", rows)
+    nothing = learn_profiles(docs)
+    assert_values(keep_languages(docs, nothing), rows[:2])
+    assert keep_languages(docs, nothing, ["north"]).collect() == []
+
+
 def test_empty_tables(spark, profiles):
     assert identify_languages(documents(spark, []), profiles).collect() == []
     nothing = learn_profiles(frame(spark, "text string, lang string", []))
