@@ -38,6 +38,8 @@ BUCKET_SUFFIXES = 1 << 17
 MOST_SAMPLES = 1 << 18
 
 _SAMPLES_PER_RANGE = 64
+# Finding suffixes is costly, so the splitters' sample is drawn from one part in so many of every stretch of text.
+_SAMPLED_PARTS = 8
 
 
 def remove_repeats(
@@ -131,12 +133,13 @@ def _repeated_spans(texts: DataFrame, layout: SuffixLayout, bucket_suffixes: int
 
 def _choose_ranges(texts: DataFrame, layout: SuffixLayout, bucket_suffixes: int, most_samples: int) -> _Ranges:
     per_range = min(_SAMPLES_PER_RANGE, bucket_suffixes)
-    one_in = bucket_suffixes // per_range
+    parts = min(_SAMPLED_PARTS, bucket_suffixes // per_range)
+    one_in = bucket_suffixes // (per_range * parts)
 
     def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             drawn = []
-            for records in _suffixes([batch], layout):
+            for records in _suffixes([batch], layout, parts):
                 luck = scramble(scramble(records["doc"]) ^ scramble(records["twin"]) ^ records["anchor"])
                 drawn += [record.tobytes() for record in records[luck % one_in == 0]]
             yield pa.record_batch({"suffix": pa.array(drawn, pa.binary())})
@@ -155,9 +158,9 @@ def _choose_ranges(texts: DataFrame, layout: SuffixLayout, bucket_suffixes: int,
     return _Ranges(layout, in_order[per_range::per_range].copy(), crowded, thinning * step)
 
 
-def _suffixes(batches: Iterator[pa.RecordBatch], layout: SuffixLayout) -> Iterator[np.ndarray]:
+def _suffixes(batches: Iterator[pa.RecordBatch], layout: SuffixLayout, one_in: int = 1) -> Iterator[np.ndarray]:
     for batch in batches:
-        yield from layout.records(*byte_view(batch["text"]), batch["doc"].to_numpy(), batch["twin"].to_numpy())
+        yield from layout.records(*byte_view(batch["text"]), batch["doc"].to_numpy(), batch["twin"].to_numpy(), one_in)
 
 
 def _parcels(dealt: list[tuple[np.ndarray, np.ndarray]], layout: SuffixLayout) -> pa.RecordBatch:

@@ -49,15 +49,18 @@ class SuffixLayout:
         return np.ascontiguousarray(records["after"][:, : self.head]).view(f"S{self.head}")[:, 0]
 
     def records(
-        self, data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, twins: np.ndarray
+        self, data: np.ndarray, offsets: np.ndarray, docs: np.ndarray, twins: np.ndarray, one_in: int = 1
     ) -> Iterator[np.ndarray]:
-        """The records of a ragged array of texts, for one stretch of bounded size after another."""
+        """The records of a ragged array of texts, for one stretch of bounded size after another.
+
+        For a sample, only the first of ``one_in`` equal parts of each stretch is read.
+        """
         dtype = self.dtype
         after, before = dtype["after"].shape[0], dtype["before"].shape[0]
         # Bytes that belong to none of a record's windows are cleared, so that they cost no room.
         masks = sliding_window_view(np.repeat(np.uint8([255, 0]), after), after)[::-1]
         for low in range(0, len(data) - self.length + 1, 1 << _STRETCH_BITS):
-            stretch = data[low : low + (1 << _STRETCH_BITS) + self.length - 1]
+            stretch = data[low : low + (1 << _STRETCH_BITS) // one_in + self.length - 1]
             anchors = self._anchors(stretch)
             ends = offsets[np.searchsorted(offsets, low, "right") : np.searchsorted(offsets, low + len(stretch))] - low
             for end in np.unique(ends).tolist():
