@@ -6,7 +6,8 @@ a document is *hit* if it lies in an occurrence of a window.
 Both sides hash their word grams and keep the least hash of each sliding window as a fingerprint
 (Schleimer, Wilkerson and Aiken, 2003). The choice depends on the window's words alone, so every shared
 window has a shared fingerprint. Equal fingerprints are joined, and each such seed is extended word by
-word in both directions. The result is exact: hashes only propose.
+word in both directions. The result is exact: hashes only propose. Items that share a passage, such as
+an instruction, are one partner in that join, however many they are.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A null or
 empty text has none. Texts of any length are read whole. Every row is judged by its own text, also if
@@ -58,16 +59,16 @@ def benchmark_hits(
     """
     if not 1 <= gram <= window:
         raise ValueError(f"a gram must have between 1 and {window} words, not {gram}")
-    items = materialise(_with_words(benchmark, F.col("item_id")))
-    items = items.select("item_id", "words", F.least(F.size("words"), F.lit(window)).alias("window"))
+    items = _with_words(benchmark, F.col("item_id")).withColumn("window", F.least(F.size("words"), F.lit(window)))
     texts = _with_words(docs, document_key().alias("key")).withColumn("n_words", F.size("words").cast("long"))
     lengths = [row.window for row in items.select("window").distinct().collect()]
     runs = reduce(DataFrame.unionByName, (_shared_runs(texts, items, way) for way in _schemes(lengths, window, gram)))
 
     hit_words = F.flatten(F.transform("runs", lambda run: F.sequence(run["start"], run["end"] - 1)))
+    item_ids = F.sort_array(F.array_distinct(F.flatten(F.collect_set("item_ids"))))
     return (
         runs.groupBy("key", "n_words")
-        .agg(F.collect_set("run").alias("runs"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+        .agg(F.collect_set("run").alias("runs"), item_ids.alias("item_ids"))
         .withColumn("hit", F.transform(F.sort_array(F.array_distinct(hit_words)), lambda at: span(at, at + 1)))
         .withColumns({"n_hit": F.size("hit").cast("long"), "spans": merged_spans("hit")})
         .select("key", "n_words", "n_hit", "spans", "item_ids")
@@ -125,9 +126,7 @@ def _schemes(lengths: list[int], window: int, gram: int) -> list[_Winnowing]:
 
 def _shared_runs(texts: DataFrame, items: DataFrame, scheme: _Winnowing) -> DataFrame:
     """Join fingerprints, and keep the seeds that extend to a whole window of their item."""
-    items = items.where(F.col("window").between(scheme.shortest, scheme.longest))
-    wanted = _fingerprints(items, scheme).drop("position")
-    wanted = wanted.withColumnsRenamed({"left": "its_left", "right": "its_right"})
+    wanted = _passages(items, scheme)
     seeds = _in_bitmap(_fingerprints(texts, scheme), wanted).join(wanted, "fingerprint")
 
     def agreeing(ours: Column, theirs: Column) -> Column:
@@ -138,7 +137,17 @@ def _shared_runs(texts: DataFrame, items: DataFrame, scheme: _Winnowing) -> Data
     seeds = seeds.withColumns({"behind": behind, "ahead": ahead})
     run = span(F.col("position") - F.col("behind"), F.col("position") + F.col("ahead"))
     whole = F.col("behind") + F.col("ahead") >= F.col("window")
-    return seeds.where(whole).select("key", "n_words", "item_id", run.alias("run"))
+    return seeds.where(whole).select("key", "n_words", "item_ids", run.alias("run"))
+
+
+def _passages(items: DataFrame, scheme: _Winnowing) -> DataFrame:
+    """Each distinct fingerprint of the items with the words around it, and the ``item_ids`` that have those.
+
+    The table is many times the size of the items. It is stored, so that Spark plans the join by its own size.
+    """
+    chosen = _fingerprints(items.where(F.col("window").between(scheme.shortest, scheme.longest)), scheme)
+    alike = chosen.groupBy("fingerprint", "window", F.col("left").alias("its_left"), F.col("right").alias("its_right"))
+    return materialise(alike.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids")))
 
 
 def _fingerprints(rows: DataFrame, scheme: _Winnowing) -> DataFrame:

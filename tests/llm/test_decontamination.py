@@ -71,6 +71,13 @@ def test_odd_rows(spark):
     assert_exact(spark, docs, [(1, item), (1, item), (2, item), (None, accented), (3, None), (4, "...")])
 
 
+def test_an_instruction_that_many_items_share_names_them_all(spark):
+    instruction = prose(0, 15)
+    items = [(number, f"{instruction} {prose(number, 20)}") for number in range(1, 400)]
+    docs = [(1, f"{instruction} " * 20), (2, items[7][1]), (3, " ".join(instruction.split()[:12])), (4, "a " * 500)]
+    assert_exact(spark, docs, [*items, (500, "a " * 2000)])
+
+
 def test_dropping_keeps_other_rows_whole(spark):
     item = prose(1, 20)
     docs = documents(spark, [(1, item), (1, "clean"), (None, item), (None, None), (2, "twice"), (2, "twice")])
