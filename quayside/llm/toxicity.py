@@ -168,8 +168,10 @@ def _improved(
         shares = np.column_stack([machine.table, np.full(len(scales), machine.bias)]) * len(labels) / count
         return pa.table([np.arange(shares.shape[1]), *np.float32(shares)], ["term", *names])
 
-    portions = count // training.portion + 1
-    dealt = examples.withColumn("portion", F.pmod(F.xxhash64("digest", F.lit(seed)), F.lit(portions)))
+    portion = F.pmod(F.xxhash64("digest", F.lit(seed)), F.lit(count // training.portion + 1)).cast("int")
+    # Portions are few and costly. Hashed, or coalesced by their small size, several would wait in one task.
+    tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = examples.withColumn("portion", portion).repartitionById(tasks, "portion")
     fitted = dealt.groupBy("portion").applyInArrow(fit, ", ".join(["term long", *(f"{name} float" for name in names)]))
     averaged = fitted.groupBy("term").sum(*names).toArrow().sort_by("term").drop_columns("term")
     shared.destroy()
