@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quayside.operators.skew import FILTER_KEYS, split_by_keys
+
 # Keys are of fixed width, so this many make a hash table of a few tens of megabytes.
 MOST_BROADCAST_KEYS = 250_000
 
@@ -23,13 +25,17 @@ def spare_name(rows: DataFrame, name: str) -> str:
 def filter_by_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The documents whose ``document_key`` is (``semi``) or is not (``anti``) in the column ``key``.
 
-    The keys are counted, so they should be stored. If they are few, no text is shuffled.
+    The keys are counted, so they should be stored. If they are few, no text is shuffled. If a key filter
+    can hold them, only the texts that pass it are. The rows are the same either way.
     """
     name = spare_name(docs, "key")
     keys = keys.select(F.col("key").alias(name))
-    if keys.count() <= MOST_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
-    return docs.withColumn(name, document_key()).join(keys, name, f"left_{how}").drop(name)
+    keyed, count = docs.withColumn(name, document_key()), keys.count()
+    if count <= MOST_BROADCAST_KEYS:
+        return keyed.join(F.broadcast(keys), name, f"left_{how}").drop(name)
+    near, far = split_by_keys(keyed, keys, [name]) if count <= FILTER_KEYS else (keyed, keyed.limit(0))
+    judged = near.join(keys, name, f"left_{how}")
+    return (judged.unionByName(far) if how == "anti" else judged).drop(name)
 
 
 def span(start: Column, end: Column) -> Column:
