@@ -1,10 +1,10 @@
 """Web archives as a Spark data source named ``warc``: plain, gzipped whole, or gzipped by record.
 
-The reader plans partitions of whole files, of about ``partition_bytes`` each. It parses a record's
-headers first, and holds Spark's predicates on the record type, the other header columns and the length
-against them. A block is decoded only if its record passes, and only if the schema has ``payload`` or
-``http_head``. A header that is absent is null. An empty folder or file has no rows, and a damaged
-file fails the read with its name.
+The reader plans partitions of whole files, of about ``partition_bytes`` each, or smaller if that gives
+fewer than ``least_partitions``. It parses a record's headers first, and holds Spark's predicates on the
+record type, the other header columns and the length against them. A block is decoded only if its record
+passes, and only if the schema has ``payload`` or ``http_head``. A header that is absent is null. An empty
+folder or file has no rows, and a damaged file fails the read with its name.
 
 Predicates are taken only with the option ``push_filters``, because Spark 4.1 keeps one Python reader for
 all the queries on a loaded DataFrame, which would then share their filters. ``read_warc`` uses it safely.
@@ -89,6 +89,7 @@ def read_warc(
     The predicates in ``where`` are pushed down. Later filters on the result are not, so it can be reused.
     """
     register_warc(spark)
+    options.setdefault("least_partitions", spark.sparkContext.defaultParallelism)
     reader = spark.read.format("warc").schema(FULL_SCHEMA if payloads else HEADER_SCHEMA).options(**options)
     if where is None:
         return reader.load(path)
@@ -112,7 +113,8 @@ class WarcSource(ds.DataSource):
 
     def reader(self, schema: T.StructType) -> "WarcReader":
         reader = FilteringWarcReader if self.options.get("push_filters") == "true" else WarcReader
-        return reader(self.options["path"], schema, int(self.options.get("partition_bytes", PARTITION_BYTES)))
+        partition_bytes = int(self.options.get("partition_bytes", PARTITION_BYTES))
+        return reader(self.options["path"], schema, partition_bytes, int(self.options.get("least_partitions", 1)))
 
     def writer(self, schema: T.StructType, overwrite: bool) -> "WarcWriter":
         if overwrite:
@@ -122,16 +124,21 @@ class WarcSource(ds.DataSource):
 
 
 class WarcReader(ds.DataSourceReader):
-    def __init__(self, path: str, schema: T.StructType, partition_bytes: int = PARTITION_BYTES):
-        self._path, self._schema, self._partition_bytes = path, to_arrow_schema(schema), partition_bytes
+    def __init__(
+        self, path: str, schema: T.StructType, partition_bytes: int = PARTITION_BYTES, least_partitions: int = 1
+    ):
+        self._path, self._schema = path, to_arrow_schema(schema)
+        self._partition_bytes, self._least_partitions = partition_bytes, max(least_partitions, 1)
         self._filters: list[ds.Filter] = []
 
     def partitions(self) -> list[ds.InputPartition]:
-        groups, room = [[]], self._partition_bytes
-        for file in sorted(_visible_files(self._path), key=lambda file: (-file.size, file.path)):
+        files = sorted(_visible_files(self._path), key=lambda file: (-file.size, file.path))
+        share = min(self._partition_bytes, sum(file.size for file in files) // self._least_partitions)
+        groups, room = [[]], share
+        for file in files:
             if file.size > room and groups[-1]:
                 groups.append([])
-                room = self._partition_bytes
+                room = share
             groups[-1].append(file.path)
             room -= file.size
         return [ds.InputPartition(paths) for paths in groups]

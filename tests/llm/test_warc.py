@@ -85,6 +85,14 @@ def test_only_the_accepted_attempt_of_a_task_appears(tmp_path):
         WarcSource({"path": str(tmp_path)}).writer(SCHEMA, overwrite=True)
 
 
+@pytest.mark.parametrize(("least", "expected"), [(1, [6]), (3, [2, 2, 2]), (50, [1] * 6)])
+def test_small_files_are_dealt_to_the_partitions_asked_for(tmp_path, least, expected):
+    for number in range(6):
+        (tmp_path / f"{number}.warc").write_bytes(b"".join(FOREIGN))
+    planned = [partition.value for partition in WarcReader(str(tmp_path), SCHEMA, least_partitions=least).partitions()]
+    assert list(map(len, planned)) == expected and len({path for paths in planned for path in paths}) == 6
+
+
 def test_pushed_predicates_mean_what_they_mean_to_spark(spark, tmp_path):
     (tmp_path / "a.warc").write_bytes(b"".join(FOREIGN))
     for condition, expected in [
