@@ -7,14 +7,14 @@ import re
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import types as T
 
 from quayside.errors import SchemaMismatch, UnloadableType
 from quayside.functions.casts import CANONICAL_TYPE
 from quayside.functions.decimals import NATIVE_DECIMALS, SPARK_DECIMAL_DIGITS
 from quayside.functions.json_text import MAP_ENTRIES, degraded_leaves
-from quayside.functions.type_map import DECIMAL, READ_RULES, SPARK_TYPES, UNLOADABLE_FAMILIES, WRITE_RULES
+from quayside.functions.type_map import DECIMAL, READ_RULES, SPARK_TYPES, UNLOADABLE_FAMILIES, WRITE_RULES, to_native
 from quayside.functions.type_tree import CONTAINERS, REJECTED
 
 # Within a nested type, a leaf or a map's key that JSON text would corrupt. A field's name ends in a colon.
@@ -98,6 +98,11 @@ def destination_schema(columns: Sequence[DeclaredColumn]) -> T.StructType:
     )
 
 
+def is_loadable(canonical: Column) -> Column:
+    """Whether ``destination_schema`` takes a type. Unlike ``to_native``, this looks inside nested ones."""
+    return to_native(canonical).isNotNull() & ~canonical.rlike(_REJECTED_PART)
+
+
 def landing_schema(source: T.StructType) -> T.StructType:
     """The schema in which a source lands: numbers widened, nested columns as text, the rest kept."""
     for field in source:
