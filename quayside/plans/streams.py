@@ -1,7 +1,7 @@
 """Continuous jobs. Each drains its input in micro-batches and returns the table that it keeps.
 
 Files are read where they lie: in the folder ``source``, or else in the table's own. A micro-batch takes
-at most ``batch_bytes`` of them, or at most ``batch_deliveries`` deliveries of a log. A job's checkpoint
+at most ``batch_bytes`` of them, or a share of a log, which ``batch_deliveries`` may bound. A job's checkpoint
 lies in its destination's folder, so running it again with the same ``out_dir`` goes on from there.
 """
 
@@ -28,7 +28,7 @@ from quayside.sinks.batches import compare_stored, replace_by_key, write_newest,
 from quayside.sinks.destination import Destination, Transaction
 from quayside.sources.scratch import output_folder
 from quayside.sources.tables import RECORD_KEY, declared_schema, read_table, table_path
-from quayside.streaming.feeds import BATCH_BYTES, BATCH_DELIVERIES, file_stream, ordered_stream
+from quayside.streaming.feeds import BATCH_BYTES, file_stream, ordered_stream
 from quayside.streaming.sinks import BatchWriter, drain, transactional_writer
 
 logger = logging.getLogger(__name__)
@@ -109,7 +109,7 @@ def stream_raw_upsert(
 
 
 def stream_refresh(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_deliveries: int = BATCH_DELIVERIES
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_deliveries: int | None = None
 ) -> DataFrame:
     """Run full refreshes from a stream of deliveries, emptying a destination whenever its read restarts.
 
@@ -127,7 +127,7 @@ def stream_sync_restart(
     data_dir: str,
     out_dir: str | None = None,
     stop_after_batch: int | None = 0,
-    batch_deliveries: int = BATCH_DELIVERIES,
+    batch_deliveries: int | None = None,
 ) -> DataFrame:
     """Sync all streams continuously, each by its own write mode, and prove that a restart is safe.
 

@@ -1,7 +1,7 @@
 """Stored tables offered as streams, for backfilling through the same code as live data.
 
-A micro-batch is one transaction, and a failure repeats all of it. So its size has a bound that does not
-depend on the table's.
+A micro-batch is one transaction, and a failure repeats all of it. But one with scattered keys rewrites
+most of its destination, so a backlog is best taken in few of them.
 """
 
 import math
@@ -20,8 +20,7 @@ from quayside.sources.files import literal_glob
 from quayside.sources.scratch import scratch_tables
 
 BATCH_BYTES = 8 * 2**30
-BATCH_DELIVERIES = 50_000
-# Even a short log is released in this many periods, so that progress is saved along the way.
+# A log is released in at least this many periods, so that progress is saved along the way.
 LEAST_PERIODS = 3
 
 
@@ -39,17 +38,21 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType, batch_byte
 
 
 def ordered_stream(
-    rows: DataFrame, time: str, unique_key: Sequence[str], inbox: str, batch_rows: int = BATCH_DELIVERIES
+    rows: DataFrame, time: str, unique_key: Sequence[str], inbox: str, batch_rows: int | None = None
 ) -> Iterator[DataFrame]:
     """Release rows into ``inbox`` one period after another, yielding its stream after each.
 
     A file source orders files by their modification time alone, so the caller drains the stream
-    before it asks for the next period. Periods are cut by time and then by key, and hold at most
-    ``batch_rows`` rows. A restart releases the rows that the inbox lacks, however late they were logged.
+    before it asks for the next period. Periods are cut by time and then by key. A restart releases the
+    rows that the inbox lacks, however late they were logged.
+
+    Each period is a share of the log, so a longer log has no more of them. ``batch_rows`` bounds their
+    size instead; a sink that rewrites its table in each then works with the square of the log's length.
     """
     spark = rows.sparkSession
     feed = Destination.create(spark, inbox, rows.schema)
-    size = max(1, min(batch_rows, math.ceil(rows.count() / LEAST_PERIODS)))
+    share = math.ceil(rows.count() / LEAST_PERIODS)
+    size = max(1, share if batch_rows is None else min(batch_rows, share))
     with scratch_tables(spark) as keep:
         waiting = rows.join(feed.read(), list(unique_key), "left_anti")
         queue = keep(numbered(waiting, [column(name) for name in (time, *unique_key)], "_place", keep))

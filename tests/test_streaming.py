@@ -159,3 +159,9 @@ def test_a_log_with_a_single_time_is_released_in_bounded_periods(spark, tmp_path
     periods = ordered_stream(log, "sent_at", ["id"], str(tmp_path), batch_rows)
     inboxes = [sorted(row.id for row in Destination(spark, tmp_path).read().collect()) for _ in periods]
     assert inboxes == [list(range(size)) for size in released]
+
+
+def test_a_long_log_takes_no_more_periods_than_a_short_one(spark, tmp_path):
+    log = spark.range(300_000).selectExpr("id", "timestamp_seconds(id) AS sent_at")
+    periods = ordered_stream(log, "sent_at", ["id"], str(tmp_path))
+    assert [Destination(spark, tmp_path).read().count() for _ in periods] == [100_000, 200_000, 300_000]
