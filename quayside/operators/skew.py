@@ -134,6 +134,19 @@ def split_by_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> tu
     return rows.join(words, found, "left_semi"), rows.join(words, found, "left_anti")
 
 
+def split_exactly(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """A semi join and an anti join that shuffle distinct keys in place of rows, where a key has many rows.
+
+    The keys that pass the table's filter by mistake make a second filter. A row that passes only the first
+    certainly matches, so just the few that pass both are joined. Both sides are read several times.
+    """
+    near, far = split_by_keys(rows, table, keys)
+    mistaken = lookup(near.select(*map(column, keys)).distinct(), table, keys, "left_anti")
+    doubtful, certain = split_by_keys(near, mistaken, keys)
+    matched, unmatched = (lookup(doubtful, table, keys, how) for how in ("left_semi", "left_anti"))
+    return certain.unionByName(matched), far.unionByName(unmatched)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], profile: KeyProfile, in_order: bool = False
 ) -> DataFrame:

@@ -237,7 +237,7 @@ def _delivery_writer(
     def write(transaction: Transaction, offered: DataFrame, _: int) -> None:
         # Each start of a stream has a session of its own. Staged rows belong to the destination's
         # session instead, which keeps its generated code from one start to the next.
-        land_deliveries(transaction, transaction.stage(offered), records, mode)
+        land_deliveries(transaction, transaction.stage(offered), records, mode, reorder=False)
 
     return transactional_writer(deliveries, destination, _checkpoint(destination.path), write, after_commit)
 

@@ -4,9 +4,9 @@ The destination holds the rows of all streams, told apart by ``stream_id``, and
 deliveries that it has dealt with. The result is what landing the deliveries one at a time would
 give, but the number of Spark jobs does not depend on how many streams and deliveries there are.
 
-Replays and refreshes are settled on the delivery log. The records are then read and joined to the
-deliveries that count, once for all modes. Failing merges are settled on the rows' keys, and all modes
-write together.
+Replays and refreshes are settled on the delivery log. Records that are only added are then picked out
+where they lie, and the others are joined to their deliveries, once for all modes. Failing merges are
+settled on the rows' keys, and all modes write together.
 """
 
 from functools import partial, reduce
@@ -32,7 +32,7 @@ from quayside.operators.deliveries import (
     with_history,
 )
 from quayside.operators.merge import TURN, Comparison, columns_to_update, compare, contested, upserted
-from quayside.operators.skew import lookup
+from quayside.operators.skew import lookup, split_exactly
 from quayside.sinks.batches import INSERTED_ROWS, compare_stored
 from quayside.sinks.destination import QUARANTINE, Snapshot, Transaction
 
@@ -52,6 +52,7 @@ def land_deliveries(
     records: DataFrame,
     mode: str | None = None,
     skip_failed: bool = False,
+    reorder: bool = True,
 ) -> None:
     """Land the deliveries that the ledger does not have yet, by ``mode`` or else by their ``write_mode``.
 
@@ -61,6 +62,9 @@ def land_deliveries(
     the later ones stay pending. With ``skip_failed`` the stream carries on instead, even one that
     stopped earlier. Failed batches are then quarantined whole, and the table ``merge_counts`` tells
     what each of the others changed.
+
+    Files that are rewritten come out in key order. Without ``reorder``, rows that are only kept or added
+    stay in the order they have, which spares each micro-batch of a stream a shuffle of the table.
     """
     key = transaction.key
     if key and "stream_id" not in key:
@@ -76,20 +80,20 @@ def land_deliveries(
         history = deliveries.select(*ledger.drop("outcome").columns, F.lit(True).alias("is_new"))
     outcomes = transaction.stage(decide_outcomes(history, refreshes=mode in (None, TRUNCATE_INSERT)))
     if backlog := _due_rows(transaction, outcomes, records):
-        _land(transaction, backlog, outcomes, skip_failed)
+        _land(transaction, backlog, outcomes, skip_failed, reorder)
     if skip_failed:
         _quarantine_failures(transaction, records)
 
 
 class _Backlog(NamedTuple):
-    """The conformed rows for each write mode in use, with their turns. Refreshes append, after their wipes."""
+    """The conformed rows for each write mode in use, with turns if it compares. Refreshes append, after their wipes."""
 
     by_mode: dict[str, DataFrame]
     # The streams that a delivery empties, if there are any.
     emptied: DataFrame | None
 
 
-def _land(transaction: Transaction, backlog: _Backlog, outcomes: DataFrame, skip_failed: bool) -> None:
+def _land(transaction: Transaction, backlog: _Backlog, outcomes: DataFrame, skip_failed: bool, reorder: bool) -> None:
     key, ledger_columns = transaction.key, outcomes.drop("is_new").columns
     searches = [(backlog.emptied, ["stream_id"]), (backlog.by_mode.get(UPSERT), key)]
     searches = [search for search in searches if search[0] is not None]
@@ -98,15 +102,15 @@ def _land(transaction: Transaction, backlog: _Backlog, outcomes: DataFrame, skip
     )
     kept = transaction.read_files(files)
     if backlog.emptied is not None:
-        kept = lookup(kept, backlog.emptied, ["stream_id"], "left_anti")
+        _, kept = split_exactly(kept, backlog.emptied, ["stream_id"])
     # A merge can order its own rows as it shuffles them. Those of several modes are ordered together afterwards.
-    only_merges = backlog.by_mode.keys() == {UPSERT}
+    in_order = not reorder or backlog.by_mode.keys() == {UPSERT}
     if UPSERT in backlog.by_mode:
         comparison = compare(kept, backlog.by_mode[UPSERT], key, measured and measured.profile)
-        kept, outcomes = _upsert(transaction, comparison, outcomes, skip_failed, in_order=only_merges)
+        kept, outcomes = _upsert(transaction, comparison, outcomes, skip_failed, in_order)
     added = [_added_rows(rows, mode, measured) for mode, rows in backlog.by_mode.items() if mode != UPSERT]
     # Where rows are only added, they are written without the shuffle that puts them in key order.
-    write = partial(transaction.rewrite, files, in_order=only_merges) if searches else transaction.append
+    write = partial(transaction.rewrite, files, in_order=in_order) if searches else transaction.append
     concurrently(
         transaction.spark,
         partial(write, reduce(DataFrame.unionByName, added, kept)),
@@ -127,12 +131,17 @@ def _due_rows(transaction: Transaction, outcomes: DataFrame, records: DataFrame)
 
     applied = outcomes.where(F.col("outcome") == APPLIED)
     in_range = records.where(F.col("delivery_id").between(min(least), max(greatest)))
-    rows = rows_of(applied.select(*DELIVERY, sent_order().alias(TURN), lands_by), in_range)
-    rows = conform(rows, transaction.schema, keep=[TURN, "_mode"])
-    if modes != (APPEND,):
-        rows = transaction.hold(rows)
+    due, appends = applied.select(*DELIVERY, sent_order().alias(TURN), lands_by), F.col("_mode") == APPEND
+    by_mode = {}
+    if comparing := sorted(COMPARING_MODES.intersection(modes)):
+        joined = rows_of(due.where(~appends), in_range)
+        rows = transaction.hold(conform(joined, transaction.schema, keep=[TURN, "_mode"]))
+        by_mode = {mode: rows.where(F.col("_mode") == mode).drop("_mode") for mode in comparing}
+    if APPEND in modes:
+        appended, _ = split_exactly(in_range, due.where(appends), DELIVERY)
+        by_mode[APPEND] = conform(appended, transaction.schema)
     emptied = applied.where(empties_destination()).select("stream_id") if any(wipes) else None
-    return _Backlog({mode: rows.where(F.col("_mode") == mode).drop("_mode") for mode in modes}, emptied)
+    return _Backlog(by_mode, emptied)
 
 
 def _measured(transaction: Transaction, backlog: _Backlog) -> Comparison | None:
@@ -145,7 +154,7 @@ def _measured(transaction: Transaction, backlog: _Backlog) -> Comparison | None:
 def _added_rows(rows: DataFrame, mode: str, measured: Comparison | None) -> DataFrame:
     """The rows that a mode adds, if it never changes a stored one."""
     if mode not in COMPARING_MODES:
-        return rows.drop(TURN)
+        return rows
     return INSERTED_ROWS[mode](measured.with_source(rows))
 
 

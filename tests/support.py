@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -114,6 +114,20 @@ def shuffled_bytes(frame: DataFrame) -> int:
     return below(execution.executedPlan())
 
 
+def bytes_shuffled_by(spark: SparkSession, job: Callable[[], DataFrame]) -> tuple[DataFrame, int]:
+    """Run a job as if no table were small enough to broadcast, and tell what all its steps shuffled."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = job()
+    return result, so_far() - before
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name, None) for name in values}

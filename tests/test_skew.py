@@ -17,6 +17,7 @@ from quayside.operators.skew import (
     profile_keys,
     running,
     split_by_keys,
+    split_exactly,
     spread,
     with_group_totals,
 )
@@ -147,3 +148,13 @@ def test_rows_without_a_key_go_around_an_optional_lookup(spark):
         found = optional_lookup(rows, frame(spark, "k bigint, v string", [(1, "one"), (None, "none")]), ["k"])
         assert_values(found.groupBy("k", "v").count(), [(0, None, 1), (1, "one", 1), (None, None, 9998)])
         assert shuffled_bytes(found) < 1000
+
+
+@pytest.mark.parametrize("words", [1, 16, skew.FILTER_WORDS])
+def test_a_split_is_exact_however_full_its_filters_are(spark, monkeypatch, words):
+    monkeypatch.setattr(skew, "FILTER_WORDS", words)
+    values, wanted = [("a", key) for key in [None, *range(900)]] * 2, range(0, 1200, 3)
+    table = frame(spark, "k bigint", [(key,) for key in [None, 0, *wanted]])
+    matched, unmatched = split_exactly(frame(spark, "v string, k bigint", values), table, ["k"])
+    assert_values(matched, [row for row in values if row[1] in wanted])
+    assert_values(unmatched, [row for row in values if row[1] not in wanted])
