@@ -6,7 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import astuple, dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.digests import bag_digest, row_digest
@@ -25,6 +25,7 @@ from quayside.operators.merge import (
     merge,
     upserted_last,
 )
+from quayside.operators.skew import has_key, split_by_keys
 from quayside.sinks.destination import ROWS, Destination, Snapshot, Transaction
 from quayside.sinks.upkeep import BATCHES_PER_COMPACTION, compact_all
 
@@ -143,13 +144,18 @@ def write_newest(
 def replace_by_key(transaction: Transaction, rows: DataFrame) -> DataFrame:
     """Upsert where every key is whole and comes once, in the rows and in the table, as in an aggregate.
 
-    That needs no window: the files that held the keys are written again with the new rows for the old.
+    The files that held the keys are written again with the new rows for the old. Only the new rows and
+    those that they may replace are shuffled, once, which also puts them in key order.
     Returns the new rows, staged until the transaction ends.
     """
     key = transaction.key
     rows = transaction.stage(conform(rows, transaction.schema))
     files = transaction.files_holding(rows, key)
-    transaction.rewrite(files, transaction.read_files(files).join(rows, key, "left_anti").unionByName(rows))
+    near, far = split_by_keys(transaction.read_files(files), rows, key)
+    both = rows.withColumn("_new", F.lit(True)).unionByName(near.withColumn("_new", F.lit(False)))
+    replaced = has_key(key) & ~F.col("_new") & F.max("_new").over(Window.partitionBy(*map(column, key)))
+    current = both.repartitionByRange(*map(column, key)).withColumn("_replaced", replaced).where("NOT _replaced")
+    transaction.rewrite(files, far.unionByName(current.drop("_new", "_replaced")), in_order=True)
     return rows
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.skew import lookup
+from quayside.operators.skew import FILTER_WORDS, key_hash, lookup
 from quayside.sinks.batches import replace_by_key
 from quayside.sinks.destination import Destination
 
@@ -19,16 +19,29 @@ def sync_changes(
     A stream's cursor is the latest change that has been read from it. Without one, all its rows are
     read; with one, those at or after it, so a change with an older or null time is missed. Nothing is
     deleted. Rows, cursors and the run's number are committed together. If the replica has a column
-    ``last_run``, it gets that number in each row read.
+    ``last_run``, it gets that number in each row read. The source is read twice, and must not change between.
     """
     with replica.transaction() as transaction:
         if run <= transaction.marks.get(LAST_RUN, run - 1):
             return False
         cursor, as_cursor = F.col("_cursor"), [stream, F.col(changed_at).alias("_cursor")]
         cursors = transaction.read(CURSORS, source.select(as_cursor).schema)
-        due = lookup(source, cursors, [stream]).where(cursor.isNull() | (F.col(changed_at) >= cursor))
+        recent = _maybe_due(source, cursors, stream, changed_at) if transaction.has(CURSORS) else source
+        due = lookup(recent, cursors, [stream]).where(cursor.isNull() | (F.col(changed_at) >= cursor))
         read = replace_by_key(transaction, due.withColumn(LAST_RUN, F.lit(run)))
         moved = cursors.unionByName(read.select(as_cursor)).groupBy(stream).agg(F.max(cursor).alias("_cursor"))
         transaction.replace(moved, CURSORS)
         transaction.marks[LAST_RUN] = run
     return True
+
+
+def _maybe_due(source: DataFrame, cursors: DataFrame, stream: str, changed_at: str) -> DataFrame:
+    """At least the rows that are due, so that old ones are not shuffled to meet their cursors.
+
+    The streams share at most ``FILTER_WORDS`` slots, whose earliest cursors are safe to broadcast.
+    """
+    cursor, earliest, slot = F.col("_cursor"), F.col("_earliest"), F.pmod(key_hash([stream]), F.lit(FILTER_WORDS))
+    streams = lookup(source.select(stream).distinct(), cursors, [stream]).groupBy(slot.alias("_slot"))
+    slots = streams.agg(F.when(F.bool_and(cursor.isNotNull()), F.min(cursor)).alias("_earliest"))
+    rows = source.join(F.broadcast(slots), slot == F.col("_slot"), "left")
+    return rows.where(earliest.isNull() | (F.col(changed_at) >= earliest)).drop("_slot", "_earliest")
