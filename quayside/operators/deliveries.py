@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quayside.functions.load_ids import empties_destination
 from quayside.modes import KEYLESS_INSERT, TRUNCATE_INSERT
 from quayside.operators.merge import TURN
-from quayside.operators.skew import lookup
+from quayside.operators.skew import lookup, split_by_keys
 
 # What ties records to their delivery.
 DELIVERY = ["delivery_id", "stream_id"]
@@ -58,6 +58,11 @@ def rows_of(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     return lookup(records, deliveries, DELIVERY, "inner")
 
 
+def rows_of_some(deliveries: DataFrame, records: DataFrame) -> DataFrame:
+    """``rows_of`` for a part of the log, which is read twice. Other deliveries' records stay out of the shuffle."""
+    return rows_of(deliveries, split_by_keys(records, deliveries, DELIVERY)[0])
+
+
 def rows_in_turn(deliveries: DataFrame, records: DataFrame) -> DataFrame:
     """The records of the given deliveries, ready to be merged in the order in which they were sent."""
     return rows_of(deliveries.select(*DELIVERY, sent_order().alias(TURN)), records)

@@ -49,7 +49,8 @@ class Comparison(NamedTuple):
     """A target and a source, measured once for whichever way they are then combined.
 
     ``near`` has at least the target rows that share a key with the source, and ``far`` the others.
-    With ``in_order``, the rows that are shuffled come out in key order.
+    With ``in_order``, the rows that are shuffled come out in key order. ``is_narrow`` tells that a
+    filter has picked ``near``.
     """
 
     near: DataFrame
@@ -58,6 +59,7 @@ class Comparison(NamedTuple):
     keys: Sequence[str]
     profile: KeyProfile
     in_order: bool = False
+    is_narrow: bool = False
 
     def with_source(self, rows: DataFrame) -> "Comparison":
         """The comparison with some of the source's rows, which may have gained columns and other turns.
@@ -66,6 +68,13 @@ class Comparison(NamedTuple):
         """
         return self._replace(source=rows)
 
+    def narrowed(self) -> "Comparison":
+        """The comparison with the source's keys as a filter, for a source of any size that matches few rows."""
+        if self.is_narrow:
+            return self
+        near, far = split_by_keys(self.near, self.source, self.keys)
+        return self._replace(near=near, far=self.far.unionByName(far), is_narrow=True)
+
 
 def compare(target: DataFrame, source: DataFrame, keys: Sequence[str], profile: KeyProfile | None = None) -> Comparison:
     """Count both sides' keys. The source is read again later, and must give the same rows then.
@@ -84,7 +93,7 @@ def compare(target: DataFrame, source: DataFrame, keys: Sequence[str], profile:
     held, offered = profile.sizes
     if offered > min(SMALL_SOURCE_ROWS, held / SMALL_SOURCE_RATIO):
         return Comparison(target, target.limit(0), source, keys, profile)
-    return Comparison(*split_by_keys(target, source, keys), source, keys, profile)
+    return Comparison(*split_by_keys(target, source, keys), source, keys, profile, is_narrow=True)
 
 
 def merge(

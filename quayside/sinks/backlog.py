@@ -28,6 +28,7 @@ from quayside.operators.deliveries import (
     LEDGER_SCHEMA,
     decide_outcomes,
     rows_of,
+    rows_of_some,
     sent_order,
     with_history,
 )
@@ -107,8 +108,11 @@ def _land(transaction: Transaction, backlog: _Backlog, outcomes: DataFrame, skip
     in_order = not reorder or backlog.by_mode.keys() == {UPSERT}
     if UPSERT in backlog.by_mode:
         comparison = compare(kept, backlog.by_mode[UPSERT], key, measured and measured.profile)
+        if len(backlog.by_mode) > 1:
+            # The files also hold the streams of the other modes, which no merge can match.
+            comparison = comparison.narrowed()
         kept, outcomes = _upsert(transaction, comparison, outcomes, skip_failed, in_order)
-    added = [_added_rows(rows, mode, measured) for mode, rows in backlog.by_mode.items() if mode != UPSERT]
+    added = [_added_rows(backlog, mode, measured) for mode in backlog.by_mode if mode != UPSERT]
     # Where rows are only added, they are written without the shuffle that puts them in key order.
     write = partial(transaction.rewrite, files, in_order=in_order) if searches else transaction.append
     concurrently(
@@ -134,7 +138,7 @@ def _due_rows(transaction: Transaction, outcomes: DataFrame, records: DataFrame)
     due, appends = applied.select(*DELIVERY, sent_order().alias(TURN), lands_by), F.col("_mode") == APPEND
     by_mode = {}
     if comparing := sorted(COMPARING_MODES.intersection(modes)):
-        joined = rows_of(due.where(~appends), in_range)
+        joined = rows_of_some(due.where(~appends), in_range)
         rows = transaction.hold(conform(joined, transaction.schema, keep=[TURN, "_mode"]))
         by_mode = {mode: rows.where(F.col("_mode") == mode).drop("_mode") for mode in comparing}
     if APPEND in modes:
@@ -151,11 +155,13 @@ def _measured(transaction: Transaction, backlog: _Backlog) -> Comparison | None:
     return compare_stored(transaction, reduce(DataFrame.union, rows), inserting[0]) if inserting else None
 
 
-def _added_rows(rows: DataFrame, mode: str, measured: Comparison | None) -> DataFrame:
+def _added_rows(backlog: _Backlog, mode: str, measured: Comparison | None) -> DataFrame:
     """The rows that a mode adds, if it never changes a stored one."""
+    rows = backlog.by_mode[mode]
     if mode not in COMPARING_MODES:
         return rows
-    return INSERTED_ROWS[mode](measured.with_source(rows))
+    comparison = measured.with_source(rows)
+    return INSERTED_ROWS[mode](comparison.narrowed() if len(backlog.by_mode) > 1 else comparison)
 
 
 def _upsert(

@@ -2,7 +2,9 @@
 
 import random
 
-from quayside.plans import streams
+from quayside.modes import APPEND, KEYLESS_INSERT, UPSERT
+from quayside.plans import loads, streams
+from tests.backlogs import configured
 from tests.support import assert_values, at, bytes_shuffled_by, write_tables
 
 KEYS = range(100)
@@ -38,3 +40,14 @@ def test_a_refresh_shuffles_neither_wiped_nor_kept_nor_new_rows(spark, tmp_path)
     landed, shuffled = bytes_shuffled_by(spark, lambda: streams.stream_refresh(spark, data_dir))
     assert_holds(landed, wide("kept") + fresh)
     assert 0 < shuffled < ONE_SHUFFLE / 4
+
+
+def test_a_sync_of_several_modes_shuffles_uncompared_rows_only_to_order_them(spark, tmp_path):
+    modes = {"added": APPEND, "merged": UPSERT, "keyless": KEYLESS_INSERT}
+    batches = [[{"stream_id": "merged", "record_id": 1}], wide("added"), [{"stream_id": "keyless", "record_id": 50}]]
+    stored = wide("left alone") + wide("merged", [1])
+    data_dir = write_tables(tmp_path / "in", target_rows=stored, **sent(*batches), **configured(modes))
+    destination = loads.create_destination(spark, data_dir, tmp_path / "out")
+    _, shuffled = bytes_shuffled_by(spark, lambda: loads.publish_destinations(spark, data_dir, destination.path))
+    assert_holds(destination.read(), wide("left alone") + [row for rows in batches for row in rows])
+    assert 0 < shuffled < 2.25 * ONE_SHUFFLE
