@@ -19,7 +19,7 @@ from quayside.modes import APPEND, KEYLESS_INSERT, TRUNCATE_INSERT
 from quayside.operators.catalog import check_streams
 from quayside.operators.chains import chain_report
 from quayside.operators.conform import conform
-from quayside.operators.deliveries import BATCH, SENT_ORDER, first_sendings, rows_of, with_write_mode
+from quayside.operators.deliveries import BATCH, SENT_ORDER, first_sendings, rows_of, rows_of_some, with_write_mode
 from quayside.operators.merge import distinct_new_rows
 from quayside.plans.casting import quarantine_bad_messages
 from quayside.plans.loads import open_destination
@@ -72,7 +72,7 @@ def stream_upsert(
     deliveries = _counted_deliveries(destination, data_dir)
 
     def write(transaction: Transaction, records: DataFrame, _: int) -> None:
-        write_newest(transaction, rows_of(deliveries, records), position, keep_newer=True)
+        write_newest(transaction, rows_of_some(deliveries, records), position, keep_newer=True, reorder=False)
 
     records = _arrivals(spark, data_dir, "batch_records", source, batch_bytes)
     return _drain_into(destination, records, write).drop(*position)

@@ -126,18 +126,22 @@ def write_newest(
     version: Sequence[str],
     update_columns: Sequence[str] | None = None,
     keep_newer: bool = False,
+    reorder: bool = True,
 ) -> None:
     """Upsert each key's row with the greatest ``version``, null being lowest, and all keyless rows.
 
     The version must tell all rows apart, so nothing can match ambiguously. With ``keep_newer``
     the destination stores the version too, and a row never replaces a newer one. The outcome is then
     the same in whatever order and batches the rows come. Older versions are dropped on the map side.
+    Without ``reorder``, even a large batch leaves the stored rows that it cannot match in the order they have.
     """
     turn, key = F.struct(*map(column, version)), transaction.key
     rows = conform(rows.withColumn(TURN, turn), transaction.schema, keep=[TURN])
     rows = transaction.hold(last_turns(rows, key))
     files = transaction.files_holding(rows, key)
     comparison = compare(transaction.read_files(files), rows, key)._replace(in_order=True)
+    if not reorder:
+        comparison = comparison.narrowed()
     transaction.rewrite(files, upserted_last(comparison, update_columns, turn if keep_newer else None), in_order=True)
 
 

@@ -38,6 +38,9 @@ REPORT = "report"
 
 # A version's number, padded to this length, names its file and starts the name of each folder written for it.
 VERSION_DIGITS = 12
+# A search for the files of more rows than this starts with one key in so many.
+LARGE_SEARCH_ROWS = 100_000
+KEYS_PER_PROBE = 32
 
 _VERSIONS = "_versions"
 # The key types by whose least and greatest values Parquet can safely skip row groups.
@@ -140,11 +143,23 @@ class Transaction(Snapshot):
             return set()
         if not all(keys for _, keys in searches):
             return self.files()
-        near = self.read().where(reduce(or_, [_within_range_of(*search) for search in searches]))
+        in_range = reduce(or_, [_within_range_of(*search) for search in searches])
         hashes = F.explode(F.array(*[key_hash(keys) for _, keys in searches]))
-        stored = near.select("*", F.col("_metadata.file_path").alias("_file")).select("_file", hashes.alias("hash"))
         wanted = reduce(DataFrame.union, [rows.select(key_hash(keys).alias("hash")) for rows, keys in searches])
-        return _file_names(lookup(stored, wanted.distinct(), ["hash"], "left_semi").toDF("hash", "file_path"))
+
+        def holding(rows: DataFrame, tried: Column) -> set[str]:
+            near = rows.where(in_range).select("*", F.col("_metadata.file_path").alias("_file"))
+            stored = near.select("_file", hashes.alias("hash")).where(tried)
+            matches = lookup(stored, wanted.where(tried).distinct(), ["hash"], "left_semi")
+            return _file_names(matches.toDF("hash", "file_path"))
+
+        if wanted.count() <= LARGE_SEARCH_ROWS:
+            return holding(self.read(), F.lit(True))
+        # Of many keys, a few already find most files. Only the files that they miss are searched for the others.
+        probed = F.col("hash") % KEYS_PER_PROBE == 0
+        found = holding(self.read(), probed)
+        missed = self.files() - found
+        return found | holding(self.read_files(missed), ~probed) if missed else found
 
     def append(self, rows: DataFrame, table: str = ROWS) -> DataFrame:
         """Add rows that already have the table's columns, and return them as written."""

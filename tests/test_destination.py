@@ -232,6 +232,14 @@ def test_only_files_within_the_range_of_the_keys_are_searched(spark, tmp_path, m
             assert scanned_rows(searches[0])[0] == 20
 
 
+def test_a_large_search_finds_the_files_that_hold_a_single_key(spark, tmp_path, monkeypatch, rows):
+    monkeypatch.setattr(destination_module, "LARGE_SEARCH_ROWS", 0)
+    spark.range(5000, numPartitions=5).selectExpr("id AS k", "'old' AS v").write.parquet(str(tmp_path / "old"))
+    with Destination.create(spark, tmp_path / "new", SCHEMA, ["k"], str(tmp_path / "old")).transaction() as transaction:
+        files = transaction.files_holding(rows(*[(k, "a") for k in [*range(1000), 2500, 4500]]), ["k"])
+        assert_values(transaction.read_files(files).selectExpr("k div 1000").distinct(), [(0,), (2,), (4,)])
+
+
 def test_text_keys_find_their_files_whatever_their_bytes(spark, tmp_path):
     destination = Destination.create(spark, tmp_path / "table", "k string, v int", ["k"])
     # Made up for the test: one key is a byte that is not valid UTF-8.

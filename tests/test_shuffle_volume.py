@@ -51,3 +51,11 @@ def test_a_sync_of_several_modes_shuffles_uncompared_rows_only_to_order_them(spa
     _, shuffled = bytes_shuffled_by(spark, lambda: loads.publish_destinations(spark, data_dir, destination.path))
     assert_holds(destination.read(), wide("left alone") + [row for rows in batches for row in rows])
     assert 0 < shuffled < 2.25 * ONE_SHUFFLE
+
+
+def test_a_large_micro_batch_leaves_the_rows_of_other_keys_unshuffled(spark, tmp_path):
+    changes = [{"stream_id": "busy", "record_id": key} for key in range(99, 400)]
+    data_dir = write_tables(tmp_path, target_rows=wide("busy"), **sent(changes))
+    landed, shuffled = bytes_shuffled_by(spark, lambda: streams.stream_upsert(spark, data_dir))
+    assert_holds(landed, wide("busy")[:99] + changes)
+    assert 0 < shuffled < ONE_SHUFFLE / 4
