@@ -178,6 +178,9 @@ def key_mentions(comparison: Comparison) -> DataFrame:
     """
     keys = comparison.keys
     rows = _both_sides(comparison._replace(near=comparison.near.select(*map(column, keys))), keys)
+    if comparison.profile.hot is None:
+        # Without a hot key nothing needs combining on the map side, so count and window share one shuffle.
+        rows = rows.repartition(*map(column, keys))
     counted = rows.groupBy(*map(column, keys), TURN).agg(F.count("*").alias(_ROWS))
     totals = {
         _HELD_ROWS: F.sum(F.when(F.col(TURN).isNull(), F.col(_ROWS)).otherwise(0)),

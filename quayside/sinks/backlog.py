@@ -27,13 +27,12 @@ from quayside.operators.deliveries import (
     FAILED,
     LEDGER_SCHEMA,
     decide_outcomes,
-    rows_of,
     rows_of_some,
     sent_order,
     with_history,
 )
 from quayside.operators.merge import TURN, Comparison, columns_to_update, compare, contested, upserted
-from quayside.operators.skew import lookup, split_exactly
+from quayside.operators.skew import lookup, split_by_keys, split_exactly
 from quayside.sinks.batches import INSERTED_ROWS, compare_stored
 from quayside.sinks.destination import QUARANTINE, Snapshot, Transaction
 
@@ -194,7 +193,8 @@ def _skip_failures(
     failed = transaction.stage(all_failures(repeats, transaction.stage))
     marks = failed.select(f"{TURN}.delivery_id", "stream_id", F.lit(FAILED).alias("failure"))
     marked = outcomes.join(marks, DELIVERY, "left").withColumn("outcome", F.coalesce("failure", "outcome"))
-    return lookup(rows, failed, ["stream_id", TURN], "left_anti"), marked
+    suspect, sound = split_by_keys(rows, failed, ["stream_id", TURN])
+    return sound.unionByName(lookup(suspect, failed, ["stream_id", TURN], "left_anti")), marked
 
 
 def _quarantine_failures(transaction: Transaction, records: DataFrame) -> None:
@@ -204,4 +204,5 @@ def _quarantine_failures(transaction: Transaction, records: DataFrame) -> None:
     missing = failed.join(set_aside, "delivery_id", "left_anti")
     least, greatest = missing.agg(F.min("delivery_id"), F.max("delivery_id")).first()
     if least is not None:
-        transaction.append(rows_of(missing, records.where(F.col("delivery_id").between(least, greatest))), QUARANTINE)
+        in_range = records.where(F.col("delivery_id").between(least, greatest))
+        transaction.append(rows_of_some(missing, in_range), QUARANTINE)

@@ -59,3 +59,11 @@ def test_a_large_micro_batch_leaves_the_rows_of_other_keys_unshuffled(spark, tmp
     landed, shuffled = bytes_shuffled_by(spark, lambda: streams.stream_upsert(spark, data_dir))
     assert_holds(landed, wide("busy")[:99] + changes)
     assert 0 < shuffled < ONE_SHUFFLE / 4
+
+
+def test_a_quarantine_shuffles_only_the_records_of_failed_batches(spark, tmp_path):
+    held = {"stream_id": "busy", "record_id": -1}
+    data_dir = write_tables(tmp_path, target_rows=[held], **sent([held, held], wide("busy"), [held, held]))
+    outcomes, shuffled = bytes_shuffled_by(spark, lambda: loads.upsert_skip_failed_batches(spark, data_dir))
+    assert_values(outcomes.drop("stream_id"), [(1, "failed", 0, 0), (2, "applied", 100, 0), (3, "failed", 0, 0)])
+    assert 0 < shuffled < 2.5 * ONE_SHUFFLE
