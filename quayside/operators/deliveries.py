@@ -13,6 +13,7 @@ from quayside.functions.load_ids import empties_destination
 from quayside.modes import KEYLESS_INSERT, TRUNCATE_INSERT
 from quayside.operators.merge import TURN
 from quayside.operators.skew import lookup, split_by_keys
+from quayside.sources.scratch import Keep, materialise
 
 # What ties records to their delivery.
 DELIVERY = ["delivery_id", "stream_id"]
@@ -88,12 +89,15 @@ def with_wipes(deliveries: DataFrame, *also: str) -> DataFrame:
     return lookup(deliveries, emptyings, ["stream_id"]).withColumn("wiped", wiped)
 
 
-def with_history(deliveries: DataFrame, ledger: DataFrame, resume_stopped: bool = False) -> DataFrame:
+def with_history(
+    deliveries: DataFrame, ledger: DataFrame, resume_stopped: bool = False, keep: Keep = materialise
+) -> DataFrame:
     """The pending deliveries, marked ``is_new``, and the entries of the ledger that bear on them.
 
     A delivery is pending if the ledger lacks it, unless a failed merge has stopped its stream. What
     bears on a refresh is its stream's past, and on any other delivery only the earlier sendings of
-    its batch. So a few deliveries are settled without shuffling a long ledger.
+    its batch. So a few deliveries are settled without a long ledger, even if all the old ones are
+    offered with them. ``keep`` materialises both parts.
     """
     recent = ledger.where(F.col("delivery_id") >= deliveries.agg(F.min("delivery_id")).scalar())
     pending = deliveries.join(recent, "delivery_id", "left_anti")
@@ -102,10 +106,11 @@ def with_history(deliveries: DataFrame, ledger: DataFrame, resume_stopped: bool
         pending = lookup(pending, stopped, ["stream_id"], "left_anti")
 
     known, refreshes = ledger.drop("outcome"), F.col("write_mode") == TRUNCATE_INSERT
-    of_streams = lookup(known, deliveries.where(refreshes).select("stream_id").distinct(), ["stream_id"], "left_semi")
-    of_batches = lookup(known, deliveries.where(~refreshes).select(BATCH).distinct(), BATCH, "left_semi")
+    pending = keep(pending.select(*known.columns, F.lit(True).alias("is_new")))
+    of_streams = lookup(known, pending.where(refreshes).select("stream_id").distinct(), ["stream_id"], "left_semi")
+    of_batches = lookup(known, pending.where(~refreshes).select(BATCH).distinct(), BATCH, "left_semi")
     past = of_streams.unionByName(of_batches).withColumn("is_new", F.lit(False))
-    return pending.select(*known.columns, F.lit(True).alias("is_new")).unionByName(past)
+    return pending.unionByName(keep(past))
 
 
 def decide_outcomes(history: DataFrame, refreshes: bool = True) -> DataFrame:

@@ -75,7 +75,7 @@ def land_deliveries(
         deliveries = deliveries.replace(UPSERT, INSERT_ONLY, "write_mode")
     ledger = read_ledger(transaction)
     if transaction.has(LEDGER):
-        history = transaction.stage(with_history(deliveries, ledger, resume_stopped=skip_failed))
+        history = with_history(deliveries, ledger, resume_stopped=skip_failed, keep=transaction.stage)
     else:
         history = deliveries.select(*ledger.drop("outcome").columns, F.lit(True).alias("is_new"))
     outcomes = transaction.stage(decide_outcomes(history, refreshes=mode in (None, TRUNCATE_INSERT)))

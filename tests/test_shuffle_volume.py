@@ -3,9 +3,10 @@
 import random
 
 from quayside.modes import APPEND, KEYLESS_INSERT, UPSERT
+from quayside.operators.deliveries import LEDGER_SCHEMA, with_history
 from quayside.plans import loads, streams
 from tests.backlogs import configured
-from tests.support import assert_values, at, bytes_shuffled_by, write_tables
+from tests.support import assert_values, at, bytes_shuffled_by, frame, write_tables
 
 KEYS = range(100)
 NOTE_BYTES = 10_000
@@ -67,3 +68,17 @@ def test_a_quarantine_shuffles_only_the_records_of_failed_batches(spark, tmp_pat
     outcomes, shuffled = bytes_shuffled_by(spark, lambda: loads.upsert_skip_failed_batches(spark, data_dir))
     assert_values(outcomes.drop("stream_id"), [(1, "failed", 0, 0), (2, "applied", 100, 0), (3, "failed", 0, 0)])
     assert 0 < shuffled < 2.5 * ONE_SHUFFLE
+
+
+def test_appended_rows_are_shuffled_by_their_compaction_alone(spark, tmp_path):
+    data_dir = write_tables(tmp_path, **sent(wide("early"), wide("late"), seconds_apart=10 * 86_400))
+    totals, shuffled = bytes_shuffled_by(spark, lambda: loads.compact_appended_loads(spark, data_dir))
+    assert_values(totals, [("early", 100, 100, None), ("late", 100, 100, None)])
+    assert 0 < shuffled < 1.5 * ONE_SHUFFLE
+
+
+def test_deliveries_that_are_offered_again_bring_no_history(spark):
+    log = sent(*[[{"stream_id": "busy"}]] * 3)["batch_deliveries"]
+    log = [line | {"write_mode": APPEND, "outcome": "applied"} for line in [*log, log[1] | {"delivery_id": 4}]]
+    history = with_history(frame(spark, LEDGER_SCHEMA, log).drop("outcome"), frame(spark, LEDGER_SCHEMA, log[:3]))
+    assert_values(history.select("delivery_id", "is_new"), [(2, False), (4, True)])
